@@ -8,6 +8,7 @@ from scrimlake.functions.csv_text import csv_table
 from scrimlake.functions.expressions import after_first, computed_once, named, record
 from scrimlake.functions.values import number
 from scrimlake.operators.partitions import on_all_cores
+from scrimlake.sources.inputs import stored_objects
 
 # Cell texts that stand for no value.
 _MISSING = ("", "NaN")
@@ -58,9 +59,18 @@ def typed_cells() -> Column:
     return F.zip_with("columns", "cells", typed_cell)
 
 
+def dataset_table(spark: SparkSession, input_dir: str, dataset: str) -> DataFrame:
+    """One dataset as a table with its own columns, each double or string; LookupError if there is none."""
+    rows = dataset_rows(dataset_file(stored_objects(spark, input_dir), dataset))
+    (columns,) = rows.select("columns").first() or ([],)
+    cells = [(F.get("cells", at), column) for at, column in enumerate(columns)]
+    return rows.select([(number(cell) if column.is_number else cell).alias(column["name"]) for cell, column in cells])
+
+
 def dataset_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every cell of every dataset, with the type inferred for its column in its file."""
-    return dataset_rows(dataset_files(spark, input_dir)).select("object_key", "row_no", F.inline(typed_cells()))
+    rows = dataset_rows(dataset_files(stored_objects(spark, input_dir)))
+    return rows.select("object_key", "row_no", F.inline(typed_cells()))
 
 
 def dataset_served_rows(spark: SparkSession, input_dir: str, dataset: str | None = None) -> DataFrame:
@@ -68,7 +78,8 @@ def dataset_served_rows(spark: SparkSession, input_dir: str, dataset: str | None
 
     With `dataset`, only that one is read, and LookupError says that it doesn't exist.
     """
-    files = dataset_files(spark, input_dir) if dataset is None else dataset_file(spark, input_dir, dataset)
+    objects = stored_objects(spark, input_dir)
+    files = dataset_files(objects) if dataset is None else dataset_file(objects, dataset)
 
     def entry(cell: Column) -> Column:
         return F.struct(cell.column_name, F.coalesce(cell.cell_number.cast("variant"), cell.cell_text.cast("variant")))

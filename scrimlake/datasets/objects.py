@@ -7,14 +7,13 @@ from scrimlake.functions.csv_text import csv_records
 from scrimlake.functions.expressions import computed_once, named
 from scrimlake.functions.json_text import json_elements, json_fields, json_token, json_type
 from scrimlake.functions.text import non_empty, trimmed
-from scrimlake.sources.inputs import read_input
+from scrimlake.sources.inputs import read_input, stored_objects
 
 SUFFIX = ".csv"
 
 
-def dataset_files(spark: SparkSession, input_dir: str) -> DataFrame:
+def dataset_files(objects: DataFrame) -> DataFrame:
     """The object_key and body of every dataset: the CSV file with one tournament's players."""
-    objects = read_input(spark, input_dir, "bucket_files")
     return objects.where(F.col("object_key").endswith(SUFFIX)).select("object_key", "body")
 
 
@@ -22,9 +21,9 @@ def key_of(dataset_name: Column | str) -> Column:
     return F.concat(dataset_name, F.lit(SUFFIX))
 
 
-def dataset_file(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+def dataset_file(objects: DataFrame, name: str) -> DataFrame:
     """The one row of `dataset_files` with this name. A missing dataset, unlike an empty one, is an error."""
-    found = dataset_files(spark, input_dir).where(F.col("object_key") == name + SUFFIX)
+    found = dataset_files(objects).where(F.col("object_key") == name + SUFFIX)
     if found.isEmpty():
         raise LookupError(f"there is no dataset {name!r}")
     return found
@@ -33,7 +32,7 @@ def dataset_file(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 def dataset_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
     """The datasets on offer, named by their keys without any '.csv'."""
     name = F.replace("object_key", F.lit(SUFFIX))
-    return dataset_files(spark, input_dir).select("object_key", name.alias("dataset_name"))
+    return dataset_files(stored_objects(spark, input_dir)).select("object_key", name.alias("dataset_name"))
 
 
 def dataset_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def dataset_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     readable = non_empty(trimmed("body"))
     player_rows = F.greatest(F.size(csv_records("body")) - 1, F.lit(0)).cast("bigint")
-    files = dataset_files(spark, input_dir).select(
+    files = dataset_files(stored_objects(spark, input_dir)).select(
         "object_key",
         *named(lookup_status=F.when(readable, "found").otherwise("unreadable"), player_rows=F.when(readable, player_rows)),
     )
@@ -71,4 +70,4 @@ def json_or_raw(objects: DataFrame) -> DataFrame:
 
 def json_or_raw_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every stored object read as JSON where it is JSON, and kept as text where it isn't."""
-    return json_or_raw(read_input(spark, input_dir, "bucket_files"))
+    return json_or_raw(stored_objects(spark, input_dir))

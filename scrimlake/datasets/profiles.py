@@ -9,7 +9,7 @@ from scrimlake.functions.expressions import named, record
 from scrimlake.functions.values import number
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.merge import aggregate_by
-from scrimlake.sources.inputs import read_input
+from scrimlake.sources.inputs import read_input, stored_objects
 
 # The radar's axes in drawing order, each with the header of its column ('FB ' ends in a space).
 RADAR_HEADERS = {
@@ -32,7 +32,7 @@ _PLAYER = ("object_key", "player_name")
 
 
 def _named_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    rows = dataset_rows(dataset_files(spark, input_dir))
+    rows = dataset_rows(dataset_files(stored_objects(spark, input_dir)))
     return rows.withColumn("player_name", cell_under("Player")).where(F.col("player_name").isNotNull())
 
 

@@ -56,7 +56,7 @@ def upsert(
     The table has a folder for each value of `part`, which must have few values, such as a year.
     Only the folders that hold one of the keys or receive a new row are rewritten.
     """
-    if not store.has(name):
+    if not store.has(name) or not store.folders(name):
         store.append(name, combine(rows), part=part)
         return
     stored = store.read(name).select(*key, stored_part().alias("part"))

@@ -8,7 +8,8 @@ from scrimlake.extract.menus import EARLY_SEASONS, in_scope, player_list_scope
 from scrimlake.extract.pages import site_pages
 from scrimlake.functions.csv_text import csv_document, csv_table
 from scrimlake.functions.expressions import after_first, computed_once, named
-from scrimlake.sources.store import open_store
+from scrimlake.operators.partitions import on_all_cores
+from scrimlake.sources.store import Store, open_store
 from scrimlake.staging.records import typed_player_fields
 from scrimlake.staging.tables import accepted
 
@@ -16,21 +17,44 @@ TOURNAMENT_OBJECTS = "tournament_csv_objects"
 TOURNAMENT_FILES = "tournament_csv"
 PLAYERS_FILES = "players_csv"
 
+# Leaves room for a hash within the 255 bytes that file systems allow.
+_FOLDER_NAME_LENGTH = 200
+
+
+def _folder_name(file_name: Column) -> Column:
+    """The file name itself where every file system can store it, else an ASCII form with a hash."""
+    portable = F.left(F.regexp_replace(file_name, r"[^\w &(),.-]", "_"), F.lit(_FOLDER_NAME_LENGTH))
+    return F.when(portable == file_name, file_name).otherwise(F.concat(portable, F.lit("~"), F.md5(file_name)))
+
+
+def tournament_csv_folder(store: Store, file_name: str) -> str:
+    """The folder whose one part file is the current export of this name."""
+    found = store.read(TOURNAMENT_OBJECTS).where(F.col("object_key") == file_name).select("folder").first()
+    if found is None:
+        raise LookupError(f"no file {file_name!r} has been exported")
+    return f"{store.paths(TOURNAMENT_FILES)[0]}/file_name={found.folder}"
+
 
 def tournament_csv_export(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write one CSV file per tournament from its newest player page, and return the written cells.
 
-    The files lie in one folder each, under `tournament_csv`. They are also stored as the table
+    `tournament_csv_folder` finds a file by its name. The files are also stored as the table
     `tournament_csv_objects`, in the layout of the object store that the dataset jobs read.
     """
-    tables = tournament_player_tables(site_pages(spark, input_dir))
-    body = csv_document(F.array_prepend("rows", F.col("header")))
+    objects = tournament_player_tables(site_pages(spark, input_dir)).select(
+        *named(
+            object_key="file_name",
+            modified_at="fetched_at",
+            body=csv_document(F.array_prepend("rows", F.col("header"))),
+            folder=_folder_name(F.col("file_name")),
+        )
+    )
     store = open_store(spark, warehouse)
-    store.write(TOURNAMENT_OBJECTS, tables.select(*named(object_key="file_name", modified_at="fetched_at", body=body)))
-    files = store.read(TOURNAMENT_OBJECTS).select(F.col("object_key").alias("file_name"), "body")
+    store.write(TOURNAMENT_OBJECTS, objects)
+    files = store.read(TOURNAMENT_OBJECTS).withColumnRenamed("object_key", "file_name")
     # The text writer ends each value with a line feed of its own.
-    lines = files.withColumn("body", F.regexp_replace("body", r"\n\z", ""))
-    store.write(TOURNAMENT_FILES, lines.repartition("file_name"), "text", partition_by=["file_name"])
+    texts = files.select(*named(file_name="folder", body=F.regexp_replace("body", r"\n\z", "")))
+    store.write(TOURNAMENT_FILES, on_all_cores(texts, "file_name"), "text", partition_by=["file_name"])
     store.commit()
     return (
         files.select("file_name", computed_once(table=csv_table("body")))

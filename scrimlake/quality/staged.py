@@ -47,7 +47,8 @@ def dq_references(spark: SparkSession, data_dir: str) -> DataFrame:
         (staging.read(SIDES, "game_url", "team"), side_links),
         (staging.read(LINES, "game_url", "player_name"), line_links),
     ]
-    counts = stack(rows.select(F.inline(link)) for rows, link in links).groupBy("domain", "value", "reference_name").count()
+    mentions = stack(rows.select(F.inline(link)) for rows, link in links).where(F.col("value").isNotNull())
+    counts = mentions.groupBy("domain", "value", "reference_name").count()
     # After counting, a value has one row per kind of link.
     is_defined = F.bool_or(F.isnull("reference_name")).over(Window.partitionBy("domain", "value"))
     dangling = counts.withColumn("is_defined", is_defined).where(~F.col("is_defined"))

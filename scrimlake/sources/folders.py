@@ -16,6 +16,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """The folder's absolute path with its scheme, as Spark reports it for the files inside."""
+        return self._files.makeQualified(self._hadoop_path(self.root)).toString().rstrip("/")
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

@@ -1,6 +1,7 @@
 """The crawler's tables: NAME.parquet, a file or a folder of files, inside one input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrimlake.sources.folders import Folder
 from scrimlake.vocabulary import TEAM_FIGURES
@@ -41,6 +42,26 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{input_dir}/{table}.parquet")
 
 
+def stored_objects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The object store: the table bucket_files or, in a folder without it, the folder's own files."""
+    if Folder(spark, input_dir).exists("bucket_files.parquet"):
+        return read_input(spark, input_dir, "bucket_files")
+    return read_files(spark, input_dir)
+
+
+def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+    """The UTF-8 files at any depth of a folder, in the layout of bucket_files.
+
+    As everywhere in Spark, files that are empty or whose name starts with '_' or '.' are not listed.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return files.select(
+        F.substr("path", F.lit(len(Folder(spark, folder).uri()) + 2)).alias("object_key"),
+        F.col("modificationTime").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
 def stream_input(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
     reader = spark.readStream.schema(SCHEMAS[table])

@@ -18,26 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrimlake.sources.folders import Folder
+from scrimlake.sources.formats import read_folders, write_files
 from scrimlake.sources.scratch import scratch_path
 
 # The column that says why a row was set aside; null for accepted rows.
 REASON = "reason"
 
-# Options under which each format gives back exactly what was written.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "text": {"wholetext": "true"},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    },
-}
 _PART = "part"
 _COMMIT_LOCK = threading.Lock()
 
@@ -83,11 +69,7 @@ class Store:
         """Read a table, or some of its folders, with the schema that was declared on writing."""
         paths = [self._folder.path(folder) for folder in self.folders(name) if folders is None or folder in folders]
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(table["format"]).options(**_FORMAT_OPTIONS[table["format"]])
-        return reader.schema(schema).load(paths).select(*schema.names)
+        return read_folders(self.spark, paths, table["format"], StructType.fromJson(table["schema"]))
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         """Create or replace a table."""
@@ -140,8 +122,7 @@ class Store:
 
     def _write_files(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-        writer.partitionBy(*partition_by).save(self._folder.path(folder))
+        write_files(rows, self._folder.path(folder), file_format, partition_by)
         return folder
 
     def _declare(self, name: str, shape: DataFrame, file_format: str, folders: list[str]) -> None:

@@ -220,7 +220,7 @@ def _match_records(listings: DataFrame) -> DataFrame:
         *("match_url", "team1", "team2", "winner", "loser", "score", "scores.*"),
         *("match_type", "patch", "bo", "game_urls", ARRIVAL, ORIGINAL),
     )
-    return _judged(cleaned, _missing("match_name") | {"bad_match_date": F.col("match_date").isNull()})
+    return _judged(cleaned, _missing("match_name", "tournament_name") | {"bad_match_date": F.col("match_date").isNull()})
 
 
 def archived_match_records(raw_matches: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def extracted_match_records(rows: DataFrame) -> DataFrame:
 
 def _side_records(sides: DataFrame) -> DataFrame:
     """Records from typed team sides with an `arrival`."""
-    return _judged(_with_original(sides), _missing("team"))
+    return _judged(_with_original(sides), _missing("game_url", "team"))
 
 
 def archived_side_records(raw_game_teams: DataFrame) -> DataFrame:
@@ -248,7 +248,7 @@ def extracted_side_records(rows: DataFrame) -> DataFrame:
 
 def _line_records(lines: DataFrame) -> DataFrame:
     """Records from typed player lines with an `arrival`."""
-    return _judged(_with_original(lines), _missing("player_name", "champion"))
+    return _judged(_with_original(lines), _missing("game_url", "player_name", "champion"))
 
 
 def archived_line_records(raw_game_players: DataFrame) -> DataFrame:

@@ -26,12 +26,14 @@ class StagingTable:
 
     `refreshed` columns follow the last record. `archive_refreshed` columns are not on the site's
     pages, so they follow the last archived record. A table with neither only ever gains rows.
+    `subject` is the key column that names what a row is about.
     """
 
     name: str
     archive: str
     clean_archive: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
+    subject: str
     values: tuple[str, ...]
     refreshed: tuple[str, ...] = ()
     archive_refreshed: tuple[str, ...] = ()
@@ -78,6 +80,7 @@ TOURNAMENTS = StagingTable(
     archive="tournament_docs",
     clean_archive=records.tournament_records,
     key=("tournament_name",),
+    subject="tournament_name",
     values=("region", "first_game", "last_game", "number_of_games", "game_duration", "duration_seconds", "season"),
     refreshed=("last_game", "number_of_games", "game_duration", "duration_seconds"),
 )
@@ -87,6 +90,7 @@ PLAYERS = StagingTable(
     archive="raw_players",
     clean_archive=records.archived_player_records,
     key=("player_name", "season", "split"),
+    subject="player_name",
     values=("link", "country", *PLAYER_FIGURES),
     refreshed=("games", "winrate", "kda", "avg_kills", "avg_deaths", "avg_assists", "gpm", "kp", "dmg_pct", "dpm"),
 )
@@ -96,6 +100,7 @@ TEAMS = StagingTable(
     archive="raw_teams",
     clean_archive=records.archived_team_records,
     key=("team_name", "region", "season", "split"),
+    subject="team_name",
     values=tuple(TEAM_FIGURES),
     refreshed=tuple(TEAM_FIGURES),
 )
@@ -105,6 +110,7 @@ MATCHES = StagingTable(
     archive="raw_matches",
     clean_archive=records.archived_match_records,
     key=("match_name", "tournament_name", "match_date"),
+    subject="match_name",
     values=(
         "match_url",
         "team1",
@@ -126,6 +132,7 @@ SIDES = StagingTable(
     archive="raw_game_teams",
     clean_archive=records.archived_side_records,
     key=("game_url", "team"),
+    subject="team",
     values=(
         "team_side",
         "game_result",
@@ -150,6 +157,7 @@ LINES = StagingTable(
     archive="raw_game_players",
     clean_archive=records.archived_line_records,
     key=("game_url", "player_name", "champion"),
+    subject="player_name",
     values=("game_number", "team_side", "player_role", *LINE_FIGURES),
     refreshed=("kills", "deaths", "assists", "cs"),
     archive_refreshed=("gold_earned", "damage_dealt", "wards_placed", "wards_killed", "vision_score"),

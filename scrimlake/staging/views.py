@@ -3,11 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scrimlake.operators.joins import stack
 from scrimlake.session import concurrently
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import Store
-from scrimlake.staging.tables import StagingTable
+from scrimlake.staging.tables import STAGING_TABLES, StagingTable
 
 
 class Staging:
@@ -44,6 +46,17 @@ class Staging:
         concurrently(self.spark, (partial(merge, table) for table in tables))
         return self
 
+    def inventory(self) -> DataFrame:
+        """Per table, its number of rows and of distinct names."""
+        return stack(
+            self.read(table, table.subject).agg(
+                F.lit(table.name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.count_distinct(table.subject).alias("distinct_names"),
+            )
+            for table in STAGING_TABLES
+        )
+
     def _open(self, table: StagingTable) -> None:
         if table.name in self._merged or table.name in self._unmerged:
             return

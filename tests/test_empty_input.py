@@ -1,0 +1,24 @@
+import pytest
+
+from scrimlake.jobs import JOBS
+from tests.support import write_inputs
+
+# Reports that have a row per table or rule whatever the input holds.
+FIXED_ROWS = {
+    "daily_refresh": 6,
+    "stage_snapshot_files": 6,
+    "warehouse_load": 8,
+    "stale_column_audit": 11,
+    "dq_constraints": 13,
+    "dq_duplicate_keys": 4,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables(spark, empty_dir, name):
+    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
