@@ -2,20 +2,23 @@
 
 `from_json` alone is too forgiving for crawled data: it ignores whatever follows the first value,
 and it reads the number 12.5 and the string "12.5" as the same text. The functions here pass
-values around as *tokens*. A token is the value's JSON text, except that a string is its decoded
-content behind an apostrophe, so the first character of a token tells its type.
+values around as *tokens*, whose first character tells their type. A token is the value's JSON
+text, except that a string or an object key is its content behind a space; `json_string` reads it.
 """
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scrimlake.functions.expressions import let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_MARK = "'"
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
-# Group 1 runs over object keys up to the opening quote of the next string value; group 2 is its rest.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+")({_STRING_REST})'
+_MARK = " "
+# A space after every quote marks each string and means nothing outside of one. The first two
+# replacements bring all escaped quotes into one spelling, so that their spaces can be taken out again.
+_MARKING = ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', f'"{_MARK}'))
 
 
 def json_token(text: Column | str) -> Column:
@@ -24,19 +27,22 @@ def json_token(text: Column | str) -> Column:
     The text is parsed as the first element of a list whose second element is the text's own
     hash. Only a complete, single value leaves that hash in second and last place.
     """
-    marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
+    marked = text
+    for old, new in _MARKING:
+        marked = F.replace(marked, F.lit(old), F.lit(new))
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]"))
-    return let(
-        F.from_json(sealed, "array<string>", _STANDARD_JSON),
-        lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1) == seal), F.coalesce(F.get(pair, 0), F.lit("null"))),
-    )
+
+    def unsealed(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1) == seal), F.coalesce(F.get(pair, 0), F.lit("null")))
+
+    return let(F.from_json(sealed, "array<string>", _STANDARD_JSON), unsealed)
 
 
 def json_type(token: Column) -> Column:
     """'string', 'object', 'array', 'boolean', 'null' or 'number'."""
     return (
-        F.when(token.startswith(_STRING_MARK), "string")
+        F.when(token.startswith(_MARK), "string")
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")
@@ -46,8 +52,8 @@ def json_type(token: Column) -> Column:
 
 
 def json_string(token: Column) -> Column:
-    """The content of a string; null for other types."""
-    return F.when(token.startswith(_STRING_MARK), F.substr(token, F.lit(2)))
+    """The content of a string or key; null for other types."""
+    return F.when(token.startswith(_MARK), F.replace(F.substr(token, F.lit(2)), F.lit(f'"{_MARK}'), F.lit('"')))
 
 
 def json_number(token: Column) -> Column:
@@ -66,13 +72,22 @@ def json_elements(token: Column) -> Column:
 
 
 def json_fields(token: Column, value_type: str = "string") -> Column:
-    """An object as a map in the order of its text, with tokens at the string leaves of `value_type`.
+    """An object as a map in the order of its text, with tokens for keys and at the leaves of `value_type`.
 
     Null for other types, and for an object whose values don't have that shape.
     """
     return F.from_json(F.when(token.startswith("{"), token), f"map<string,{value_type}>")
 
 
-def json_object(text: Column | str, value_type: str = "string") -> Column:
-    """`json_fields` of a text that is exactly one JSON object; null for any other text."""
-    return let(json_token(text), lambda token: json_fields(token, value_type))
+def json_key(name: str) -> str:
+    """The token under which `json_fields` holds a field."""
+    return _MARK + name.replace('"', f'"{_MARK}')
+
+
+def json_record(token: Column, names: Collection[str]) -> Column:
+    """A struct with the tokens of an object's named fields, null where absent; null for other types."""
+
+    def struct_of(fields: Iterable[str]) -> StructType:
+        return StructType([StructField(field, StringType()) for field in fields])
+
+    return F.from_json(F.when(token.startswith("{"), token), struct_of(map(json_key, names))).cast(struct_of(names))

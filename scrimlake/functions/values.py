@@ -7,7 +7,7 @@ Every cast is guarded by a pattern, because Spark's casts accept more than the s
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrimlake.functions.text import trimmed
+from scrimlake.functions.text import first_match, trimmed
 
 # What the site prints in a cell that has no value.
 PLACEHOLDERS = ("", "-")
@@ -18,19 +18,19 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SECONDS_PER_DAY = 86_400
 
 
-def _looks_like(text: Column | str, pattern: str) -> Column:
-    return F.rlike(text, F.lit(rf"(?U)\A\s*+{pattern}\s*+\z"))
+def _parsed(text: Column | str, pattern: str, data_type: str) -> Column:
+    return first_match(text, rf"(?U)\A\s*+({pattern})\s*+\z").try_cast(data_type)
 
 
 def integer(text: Column | str) -> Column:
     """An optional sign and ASCII digits, within 32 bits."""
-    return F.when(_looks_like(text, _INTEGER), trimmed(text).try_cast("int"))
+    return _parsed(text, _INTEGER, "int")
 
 
 def number(text: Column | str) -> Column:
     """A finite decimal number such as '12', '.5' or '1e2'."""
-    value = trimmed(text).try_cast("double")
-    return F.when(_looks_like(text, _NUMBER) & (F.abs(value) < float("inf")), value)
+    # The remainder by infinity leaves a finite value as it is, and makes NaN of one that overflowed.
+    return F.nanvl(_parsed(text, _NUMBER, "double") % float("inf"), F.lit(None))
 
 
 def typed(text: Column | str, data_type: str) -> Column:
@@ -40,7 +40,7 @@ def typed(text: Column | str, data_type: str) -> Column:
 
 def calendar_date(text: Column | str) -> Column:
     """A real day written yyyy-mm-dd."""
-    return F.when(_looks_like(text, _DATE), trimmed(text).try_cast("date"))
+    return _parsed(text, _DATE, "date")
 
 
 def text_cell(cell: Column | str) -> Column:
@@ -51,7 +51,7 @@ def text_cell(cell: Column | str) -> Column:
 
 def figure_cell(cell: Column | str, data_type: str) -> Column:
     """The figure in a cell. A clock reading loses its one colon, so '3:05' is 305."""
-    return typed(F.regexp_replace(cell, r"\A([^:]*+):", "$1"), data_type)
+    return typed(F.array_join(F.split(cell, ":", 2), ""), data_type)
 
 
 def clock_seconds(text: Column) -> Column:
@@ -69,7 +69,7 @@ def clock_digits(seconds: Column) -> Column:
 
 def season_number(season: Column | str) -> Column:
     """The 12 of 'S12'; null for any other kind of text."""
-    return F.when(F.rlike(season, F.lit(r"\AS[0-9]+\z")), F.substr(season, F.lit(2)).try_cast("int"))
+    return first_match(season, r"\AS([0-9]+)\z").try_cast("int")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -7,8 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.functions.expressions import computed_once, named, record
-from scrimlake.functions.json_text import json_object, json_type
+from scrimlake.functions.expressions import computed_once, let, named, record
+from scrimlake.functions.json_text import json_record, json_token, json_type
 from scrimlake.functions.measures import total
 from scrimlake.functions.values import calendar_date
 from scrimlake.operators.joins import stack
@@ -32,8 +32,10 @@ _RAW_KEYS = {
 
 
 def _type_name(token: Column) -> Column:
+    """Null for a null token."""
     names = F.create_map(*(F.lit(text) for pair in _TYPE_NAMES.items() for text in pair))
-    return F.coalesce(names[json_type(token)], F.when(token.rlike(r"\A-?[0-9]+\z"), "int").otherwise("float"))
+    number = F.when(token.rlike(r"\A-?[0-9]+\z"), "int").when(token.isNotNull(), "float")
+    return F.coalesce(names[json_type(token)], number)
 
 
 def type_violations(raw: DataFrame, expected_types: Mapping[str, str]) -> DataFrame:
@@ -41,17 +43,17 @@ def type_violations(raw: DataFrame, expected_types: Mapping[str, str]) -> DataFr
 
     Types are 'str', 'int', 'float', 'bool', 'list' and 'dict'. Null and absent fields pass.
     """
-    checks = F.array(*(record(field_name=F.lit(name), expected=F.lit(kind)) for name, kind in expected_types.items()))
-
-    def checked(check: Column) -> Column:
-        token = F.col("fields")[check.field_name]
-        return check.withField("found", F.when(token.isNotNull(), _type_name(token)))
-
-    failures = F.filter(F.transform(checks, checked), lambda check: check.found != check.expected)
-    message = F.format_string("%s should be %s, got %s", "field_name", "expected", "found")
+    fields = let(json_token("payload"), lambda token: json_record(token, expected_types))
+    checks = (
+        record(field_name=F.lit(name), expected=F.lit(expected), token=F.col("fields")[name])
+        for name, expected in expected_types.items()
+    )
+    found = _type_name(F.col("token"))
+    message = F.format_string("%s should be %s, got %s", "field_name", "expected", found)
     return (
-        raw.select("record_id", "scraped_at", computed_once(fields=json_object("payload")))
-        .select("record_id", "scraped_at", F.inline(failures))
+        raw.select("record_id", "scraped_at", computed_once(fields=fields))
+        .select("record_id", "scraped_at", F.inline(F.array(*checks)))
+        .where(found != F.col("expected"))
         .select("record_id", "scraped_at", "field_name", message.alias("message"))
         .distinct()
     )

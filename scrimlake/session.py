@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every Column triples the time to build the wide plans.
+    # The JVM only interprets longer methods, which makes the wide cleaning steps twice as slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site for every Column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -12,8 +12,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrimlake.functions.expressions import computed_once, first_true, named, record
-from scrimlake.functions.json_text import json_number, json_object, json_scalar, json_string
+from scrimlake.functions.expressions import computed_once, first_true, let, named, record
+from scrimlake.functions.json_text import (
+    json_fields,
+    json_key,
+    json_number,
+    json_record,
+    json_scalar,
+    json_string,
+    json_token,
+)
 from scrimlake.functions.scores import team_scores
 from scrimlake.functions.urls import flat_url_list
 from scrimlake.functions.values import (
@@ -27,7 +35,7 @@ from scrimlake.functions.values import (
     typed,
 )
 from scrimlake.sources.store import REASON
-from scrimlake.vocabulary import LINE_FIGURES, PLAYER_FIGURES, TEAM_FIGURES
+from scrimlake.vocabulary import LINE_FIGURES, PLAYER_FIGURES, PLAYER_RECORD_FIELDS, TEAM_FIGURES
 
 ARRIVAL = "arrival"
 ORIGINAL = "original"
@@ -87,46 +95,52 @@ def _with_original(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ORIGINAL, F.to_json(F.struct(*(column for column in rows.columns if column != ARRIVAL))))
 
 
-def tournament_records(documents: DataFrame) -> DataFrame:
-    """One record per tournament in the `{season: [tournament, ...]}` documents, and one per broken document."""
+def _tournament_listings(documents: DataFrame) -> DataFrame:
+    """Each listing's season and fields in order of the text; a broken document gives one row without."""
 
     def listed_in(season: Column) -> Column:
-        return F.transform(season.value, lambda fields: record(season=season.key, fields=fields))
+        return F.transform(season.value, lambda fields: record(season=json_string(season.key), fields=fields))
+
+    def as_written(field: Column) -> Column:
+        return F.concat_ws("=", json_string(field.key), json_scalar(field.value))
 
-    seasons = json_object("body", "array<map<string,string>>")
+    seasons = let(json_token("body"), lambda token: json_fields(token, "array<map<string,string>>"))
     listings = F.flatten(F.array_compact(F.transform(F.map_entries(seasons), listed_in)))
-    parsed = documents.select("*", computed_once(listings=listings))
     broken = F.col("listings").isNull()
-    rows = parsed.where(broken | (F.size("listings") > 0)).select(
-        "doc_id",
-        "scraped_at",
-        F.when(broken, F.col("body")).alias("body"),
-        F.posexplode_outer("listings").alias("place", "listing"),
+    rows = (
+        documents.select("*", computed_once(listings=listings))
+        .where(broken | (F.size("listings") > 0))
+        .withColumn("body", F.when(broken, F.col("body")))
+        .select("doc_id", "scraped_at", "body", F.posexplode_outer("listings").alias("place", "listing"))
     )
+    original = F.coalesce(F.array_join(F.transform(F.map_entries("listing.fields"), as_written), "; "), "body")
+    return rows.select("listing.*", archive_arrival("doc_id", F.col("place")), original.alias(ORIGINAL))
+
+
+def tournament_records(documents: DataFrame) -> DataFrame:
+    """Records from the `{season: [tournament, ...]}` documents."""
 
     def field(name: str) -> Column:
-        return json_scalar(F.col("listing.fields")[name])
+        return json_scalar(F.col("fields")[json_key(name)])
 
-    games = F.when(F.map_contains_key("listing.fields", "nbgames"), integer(field("nbgames"))).otherwise(0)
+    games_given = F.map_contains_key("fields", json_key("nbgames"))
     seconds = integer(field("avgtime"))
-    cleaned = rows.select(
+    cleaned = _tournament_listings(documents).select(
         *named(
             tournament_name=text_cell(field("trname")),
             region=text_cell(field("region")),
             first_game=calendar_date(field("firstgame")),
             last_game=calendar_date(field("lastgame")),
-            number_of_games=games,
+            number_of_games=F.when(games_given, integer(field("nbgames"))).otherwise(0),
             game_duration=clock_digits(seconds),
             duration_seconds=seconds,
-            season=text_cell("listing.season"),
-        ),
-        archive_arrival("doc_id", F.col("place")),
-        F.coalesce(F.to_json(F.transform_values("listing.fields", lambda _, token: json_scalar(token))), "body").alias(
-            ORIGINAL
+            season=text_cell("season"),
         ),
+        ARRIVAL,
+        ORIGINAL,
     )
-    problems = {"broken_document": F.col(ARRIVAL).place.isNull()}
-    return _judged(cleaned, problems | _missing("tournament_name") | _too_long("tournament_name", "region", "season"))
+    broken = {"broken_document": F.col(ARRIVAL).place.isNull()}
+    return _judged(cleaned, broken | _missing("tournament_name") | _too_long("tournament_name", "region", "season"))
 
 
 def typed_player_fields() -> list[Column]:
@@ -141,10 +155,10 @@ def typed_player_fields() -> list[Column]:
 
 
 def _player_records(texts: DataFrame) -> DataFrame:
-    """Records from player rows of text columns with an `arrival`."""
-    cleaned = _with_original(texts).select(*typed_player_fields(), ARRIVAL, ORIGINAL)
+    """Records from player rows of text columns with `arrival` and `is_broken`."""
+    cleaned = _with_original(texts).select(*typed_player_fields(), "is_broken", ARRIVAL, ORIGINAL)
     key = ("player_name", "season", "split")
-    return _judged(cleaned, _missing(*key) | _too_long(*key, "country"))
+    return _judged(cleaned, {"broken_payload": F.col("is_broken")} | _missing(*key) | _too_long(*key, "country"))
 
 
 def archived_player_records(raw_players: DataFrame) -> DataFrame:
@@ -155,26 +169,28 @@ def archived_player_records(raw_players: DataFrame) -> DataFrame:
     """
 
     def text(name: str) -> Column:
-        token = F.col("fields")[name]
-        value = json_scalar(token)
+        token = F.col(f"fields.{name}")
+        as_number = json_number(token)
         if PLAYER_FIGURES.get(name) == "int":
-            value = F.coalesce(json_string(token), json_number(token).try_cast("double").try_cast("int").cast("string"))
+            as_number = as_number.try_cast("double").try_cast("int").cast("string")
+        readings = [json_string(token), as_number]
         if name in PLAYER_FIGURES and name not in _PERCENT_PADDING:
-            return F.coalesce(value, F.when(~F.map_contains_key("fields", name), "0"))
-        return value
-
-    texts = raw_players.select("*", computed_once(fields=json_object("payload"))).select(
-        text("name").alias("player_name"),
-        *(text(name).alias(name) for name in ("season", "split", "link", "country", *PLAYER_FIGURES)),
-        archive_arrival(),
-        F.col("payload").alias(ORIGINAL),
+            readings.append(F.when(~F.array_contains("keys", json_key(name)), "0"))
+        return F.coalesce(*readings).alias("player_name" if name == "name" else name)
+
+    def parsed(token: Column) -> Column:
+        return record(fields=json_record(token, PLAYER_RECORD_FIELDS), keys=F.map_keys(json_fields(token)))
+
+    texts = (
+        raw_players.select("*", computed_once(parsed=let(json_token("payload"), parsed)))
+        .select("parsed.*", archive_arrival(), F.col("payload").alias(ORIGINAL))
+        .select(*map(text, PLAYER_RECORD_FIELDS), F.isnull("fields").alias("is_broken"), ARRIVAL, ORIGINAL)
     )
-    broken = F.col(REASON).isNotNull() & json_object(ORIGINAL).isNull()
-    return _player_records(texts).withColumn(REASON, F.when(broken, "broken_payload").otherwise(F.col(REASON)))
+    return _player_records(texts)
 
 
 def extracted_player_records(rows: DataFrame) -> DataFrame:
-    return _player_records(rows.select("*", page_arrival(F.col("row_no"))))
+    return _player_records(rows.select("*", F.lit(False).alias("is_broken"), page_arrival(F.col("row_no"))))
 
 
 def _team_records(texts: DataFrame) -> DataFrame:
