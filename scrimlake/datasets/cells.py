@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.datasets.objects import dataset_file, dataset_files
 from scrimlake.functions.csv_text import csv_table
-from scrimlake.functions.expressions import after_first, computed_once, named, record
+from scrimlake.functions.expressions import after_first, computed_once, record
 from scrimlake.functions.values import number
 from scrimlake.operators.partitions import on_all_cores
 from scrimlake.sources.inputs import stored_objects

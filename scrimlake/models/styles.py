@@ -1,7 +1,5 @@
 """Compare player seasons by their eight profile figures: who resembles whom, and which styles there are."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scrimlake.operators.merge import extend
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import ConcurrentChange, Store
-from tests.support import assert_same_rows, at, tuples
+from tests.support import assert_same_rows, at
 
 
 def test_tables_and_marks_appear_together_on_commit(spark, warehouse):
