@@ -8,7 +8,8 @@ from scrimlake.functions.expressions import named
 from scrimlake.functions.measures import is_win, per_minute, percent, total_kda
 from scrimlake.functions.text import non_empty
 from scrimlake.operators.joins import lookup
-from scrimlake.operators.ordering import POSITION, with_position
+from scrimlake.operators.ordering import with_position, with_running
+from scrimlake.sources.scratch import materialize
 from scrimlake.staging.tables import PLAYERS
 from scrimlake.staging.views import Staging
 from scrimlake.vocabulary import PROFILE_FIGURES, ROLES
@@ -78,23 +79,26 @@ def player_leaderboards(spark: SparkSession, data_dir: str, places: int = 10, mi
 def player_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season-over-season change of each player's KDA, gold per minute and win rate, per split."""
     figures = ("kda", "gpm", "winrate")
-    return season_changes(Staging(spark, data_dir).read(PLAYERS, *PLAYERS.key, *figures), ("player_name", "split"), figures)
+    seasons = Staging(spark, data_dir).read(PLAYERS, *PLAYERS.key, *figures)
+    return season_changes(seasons, ("player_name", "split"), figures)
 
 
 def player_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each player stands among all players of the split, on each of the eight profile figures.
 
-    All values are sorted across the cluster. The number of smaller peers is then the distance
-    from the first position of the peer group to the first position of the value.
+    A split can hold most of all players, so it is the distinct values that are ranked, across
+    the cluster and each weighted by the number of players who have it.
     """
     peer_group = ("season", "split", "subject")
-    players = Staging(spark, data_dir).read(PLAYERS, *PLAYERS.key, *PROFILE_FIGURES)
-    figures = players.unpivot(list(PLAYERS.key), list(PROFILE_FIGURES), "subject", "stat_value").dropna(subset="stat_value")
-    in_order = with_position(figures, [*peer_group, "stat_value", "player_name"])
-    groups = in_order.groupBy(*peer_group).agg(*named(group_start=F.min(POSITION), peers=F.count("*")))
-    values = in_order.groupBy(*peer_group, "stat_value").agg(F.min(POSITION).alias("value_start"))
-    share = percent(F.col("value_start") - F.col("group_start"), F.col("peers") - 1)
-    standings = lookup(values, groups, peer_group, "inner").withColumn("percentile_pct", F.coalesce(share, F.lit(0.0)))
-    return lookup(in_order, standings, [*peer_group, "stat_value"], "inner").select(
-        *PLAYERS.key, "subject", "stat_value", "peers", "percentile_pct"
+    value = (*peer_group, "stat_value")
+    figures = (
+        materialize(Staging(spark, data_dir).read(PLAYERS, *PLAYERS.key, *PROFILE_FIGURES))
+        .unpivot(list(PLAYERS.key), list(PROFILE_FIGURES), "subject", "stat_value")
+        .dropna(subset="stat_value")
     )
+    values = with_position(figures.groupBy(*value).agg(F.count("*").alias("holders")), value)
+    sizes = values.groupBy(*peer_group).agg(F.sum("holders").alias("peers"))
+    ranked = lookup(with_running(values, peer_group, up_to_here=(F.sum, F.col("holders"))), sizes, peer_group)
+    share = F.coalesce(percent(F.col("up_to_here") - F.col("holders"), F.col("peers") - 1), F.lit(0.0))
+    standings = ranked.select(*value, "peers", share.alias("percentile_pct"))
+    return lookup(figures, standings, value).select(*PLAYERS.key, "subject", "stat_value", "peers", "percentile_pct")

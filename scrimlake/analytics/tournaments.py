@@ -47,7 +47,11 @@ def regional_trends(staging: Staging) -> DataFrame:
         staging.read(TOURNAMENTS, "region", "season", "number_of_games", "duration_seconds")
         .where(F.col("region").isNotNull())
         .groupBy("region", "season")
-        .agg(*named(tournament_count=F.count("*"), games=total(games), avg_seconds=F.sum(weight * seconds) / F.sum(weight)))
+        .agg(
+            F.count("*").alias("tournament_count"),
+            total(games).alias("games"),
+            (F.sum(weight * seconds) / F.sum(weight)).alias("avg_seconds"),
+        )
     )
     return with_previous_season(seasons, ["region"], "games", "avg_seconds")
 
@@ -61,7 +65,7 @@ def tournament_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tournament's staged matches and games, against the number of games that the site announces."""
     staging = Staging(spark, data_dir)
     matches = staging.read(MATCHES, "tournament_name").groupBy("tournament_name").agg(F.count("*").alias("match_count"))
-    staged = staging.read(SIDES, "game_url").distinct().withColumn("is_staged", F.lit(True))
+    staged = staging.key_values(SIDES, "game_url").distinct().withColumn("is_staged", F.lit(True))
     games = (
         lookup(listed_games(staging), staged, "game_url")
         .groupBy("tournament_name")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.extract.menus import player_list_scope, team_list_scope
+from scrimlake.extract.menus import Scope, player_list_scope, team_list_scope
 from scrimlake.extract.pages import fetch_failure, site_pages
 from scrimlake.functions.expressions import named
 from scrimlake.functions.text import first_word
@@ -16,12 +16,13 @@ from scrimlake.staging.tables import FIRST_SEEN, MATCHES, TOURNAMENTS
 from scrimlake.staging.views import Staging
 
 
-def _combinations(scope: DataFrame, kind: str, outer: str, inner: str) -> DataFrame:
+def _combinations(spark: SparkSession, scope: Scope, kind: str, outer: str, inner: str) -> DataFrame:
     """The season and split combinations on one menu, numbered with `outer` changing slowest."""
-    pairs = scope.select("*", F.posexplode(f"{outer}s").alias("outer_at", outer)).select(
-        "*", F.posexplode(f"{inner}s").alias("inner_at", inner)
-    )
-    plan_no = F.col("outer_at") * F.size(f"{inner}s") + F.col("inner_at") + 1
+    lists = {"season": scope.seasons, "split": scope.splits}
+    pairs = spark.range(1)
+    for name in (outer, inner):
+        pairs = pairs.select("*", F.posexplode(F.lit(lists[name]).cast("array<string>")).alias(f"{name}_at", name))
+    plan_no = F.col(f"{outer}_at") * len(lists[inner]) + F.col(f"{inner}_at") + 1
     return pairs.select(*named(kind=F.lit(kind), plan_no=plan_no), "season", "split")
 
 
@@ -30,8 +31,8 @@ def list_crawl_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     pages = site_pages(spark, input_dir)
     plan = stack(
         [
-            _combinations(player_list_scope(pages), "player_list", outer="season", inner="split"),
-            _combinations(team_list_scope(pages), "team_list", outer="split", inner="season"),
+            _combinations(spark, player_list_scope(pages), "player_list", outer="season", inner="split"),
+            _combinations(spark, team_list_scope(pages), "team_list", outer="split", inner="season"),
         ]
     )
     paths = F.array_distinct(F.regexp_extract_all("url", F.lit(r"(?s)(?=(/season-.*?/split-[^/]*/))"), 1))

@@ -20,7 +20,7 @@ def dataset_rows(files: DataFrame) -> DataFrame:
     `columns` holds the file's columns in order, as structs of name and is_number; of equal
     headers the first counts. `cells` holds the row's text for each, null where it is missing.
     """
-    tables = on_all_cores(files, "object_key").select("object_key", computed_once(table=csv_table("body")))
+    tables = on_all_cores(files).select("object_key", computed_once(table=csv_table("body")))
     header = F.get("table", 0)
     names = F.array_distinct(header)
     tables = tables.withColumn("places", F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int")))

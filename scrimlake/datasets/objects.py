@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.csv_text import csv_records
 from scrimlake.functions.expressions import computed_once, named
-from scrimlake.functions.json_text import json_elements, json_fields, json_token, json_type
+from scrimlake.functions.json_text import is_json, json_type
 from scrimlake.functions.text import non_empty, trimmed
 from scrimlake.sources.inputs import read_input, stored_objects
 
@@ -56,15 +56,17 @@ def dataset_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def json_or_raw(objects: DataFrame) -> DataFrame:
     """Per object, its JSON type and number of entries, or else its body as raw text."""
-    token, body = F.col("token"), F.col("body")
-    keys = F.array_distinct(F.map_keys(json_fields(token)))
-    return objects.select("*", computed_once(token=json_token(trimmed(body)))).select(
-        "object_key",
-        *named(
-            content_type=F.coalesce(json_type(token), F.when(body.isNull(), "missing"), F.lit("text")),
-            entries=F.array_size(F.coalesce(json_elements(token), keys)),
-            raw_text=F.when(token.isNull(), body),
-        ),
+    body, text, parses = F.col("body"), F.col("text"), F.col("parses")
+    keys = F.array_distinct(F.json_object_keys(text))
+    return (
+        objects.withColumn("text", trimmed(body))
+        .select("*", computed_once(parses=is_json(text)))
+        .select(
+            "object_key",
+            F.when(parses, json_type(text)).when(body.isNull(), "missing").otherwise("text").alias("content_type"),
+            F.when(parses, F.coalesce(F.json_array_length(text), F.array_size(keys))).alias("entries"),
+            F.when(~parses, body).alias("raw_text"),
+        )
     )
 
 

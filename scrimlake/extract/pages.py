@@ -27,10 +27,15 @@ def fetch_failure() -> Column:
     )
 
 
-def usable(pages: DataFrame, kind: str) -> DataFrame:
-    """The successful fetches of one kind of page, ready for parsing."""
+def successful(pages: DataFrame, kind: str) -> DataFrame:
+    """The fetches of one kind that returned a page; the filter reaches the Parquet scan."""
     good = pages.where((F.col("kind") == kind) & (F.col("http_status") == 200) & non_empty("html"))
-    return on_all_cores(good.select(*FETCH, "html"), "page_id")
+    return good.select(*FETCH, "html")
+
+
+def usable(pages: DataFrame, kind: str) -> DataFrame:
+    """The successful fetches of one kind, spread out for parsing."""
+    return on_all_cores(successful(pages, kind))
 
 
 def failed(pages: DataFrame) -> DataFrame:

@@ -1,93 +1,56 @@
-"""Strict, schema-less JSON reading that keeps each value's JSON type.
+"""Read crawled text as JSON, accepting nothing but a single value of standard JSON."""
 
-`from_json` alone is too forgiving for crawled data: it ignores whatever follows the first value,
-and it reads the number 12.5 and the string "12.5" as the same text. The functions here pass
-values around as *tokens*, whose first character tells their type. A token is the value's JSON
-text, except that a string or an object key is its content behind a space; `json_string` reads it.
-"""
-
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
-from scrimlake.functions.expressions import let
+from scrimlake.functions.expressions import first_true, let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARK = " "
-# A space after every quote marks each string and means nothing outside of one. The first two
-# replacements bring all escaped quotes into one spelling, so that their spaces can be taken out again.
-_MARKING = ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', f'"{_MARK}'))
-
-
-def json_token(text: Column | str) -> Column:
-    """The token of a text that is exactly one value of standard JSON; null for any other text.
-
-    The text is parsed as the first element of a list whose second element is the text's own
-    hash. Only a complete, single value leaves that hash in second and last place.
-    """
-    marked = text
-    for old, new in _MARKING:
-        marked = F.replace(marked, F.lit(old), F.lit(new))
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]"))
-
-    def unsealed(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1) == seal), F.coalesce(F.get(pair, 0), F.lit("null")))
-
-    return let(F.from_json(sealed, "array<string>", _STANDARD_JSON), unsealed)
+# The characters with which a JSON value of each type can begin.
+_FIRST_CHARACTERS = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n", "number": "-0123456789"}
 
 
-def json_type(token: Column) -> Column:
-    """'string', 'object', 'array', 'boolean', 'null' or 'number'."""
-    return (
-        F.when(token.startswith(_MARK), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .when(token == "null", "null")
-        .when(token.isNotNull(), "number")
-    )
+def object_of(names: Iterable[str], value_type: DataType) -> StructType:
+    """The schema of a JSON object whose named fields all have one type."""
+    return StructType([StructField(name, value_type) for name in names])
 
 
-def json_string(token: Column) -> Column:
-    """The content of a string or key; null for other types."""
-    return F.when(token.startswith(_MARK), F.replace(F.substr(token, F.lit(2)), F.lit(f'"{_MARK}'), F.lit('"')))
-
-
-def json_number(token: Column) -> Column:
-    """The digits of a number, as text; null for other types."""
-    return F.when(token.rlike(r"\A-?[0-9]"), token)
-
-
-def json_scalar(token: Column) -> Column:
-    """The text of a string or number; null for other types."""
-    return F.coalesce(json_string(token), json_number(token))
+def _if_json(text: Column | str, schema: DataType, result: Callable[[Column], Column]) -> Column:
+    """`result` of the parsed text, or null unless the text is exactly one value that fits the schema.
 
+    `from_json` alone ignores whatever follows the first value. The text is therefore parsed as
+    the first entry of an object whose second key is the text's own hash. Only a complete, single
+    value leaves that object with just those two keys.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":null}'))
 
-def json_elements(token: Column) -> Column:
-    """The tokens of an array's elements; null for other types."""
-    return F.from_json(F.when(token.startswith("["), token), "array<string>")
+    def unsealed(entries: Column) -> Column:
+        return F.when(F.map_keys(entries) == F.array(F.lit("value"), seal), result(entries["value"]))
 
+    return let(F.from_json(sealed, MapType(StringType(), schema), _STANDARD_JSON), unsealed)
 
-def json_fields(token: Column, value_type: str = "string") -> Column:
-    """An object as a map in the order of its text, with tokens for keys and at the leaves of `value_type`.
 
-    Null for other types, and for an object whose values don't have that shape.
-    """
-    return F.from_json(F.when(token.startswith("{"), token), f"map<string,{value_type}>")
+def strict_json(text: Column | str, schema: DataType) -> Column:
+    """The text's value in the given schema; null if it is cut off, followed by more, or of another shape."""
+    return _if_json(text, schema, lambda value: value)
 
 
-def json_key(name: str) -> str:
-    """The token under which `json_fields` holds a field."""
-    return _MARK + name.replace('"', f'"{_MARK}')
+def is_json(text: Column | str) -> Column:
+    """Whether the text is exactly one JSON value of any type; never null."""
+    return _if_json(text, StringType(), lambda _: F.lit(True)).isNotNull()
 
 
-def json_record(token: Column, names: Collection[str]) -> Column:
-    """A struct with the tokens of an object's named fields, null where absent; null for other types."""
+def json_type(text: Column | str) -> Column:
+    """'object', 'array', 'string', 'boolean', 'null' or 'number', for a trimmed text that `is_json`."""
+    first = F.substring(text, 1, 1)
+    return first_true({name: F.lit(characters).contains(first) for name, characters in _FIRST_CHARACTERS.items()})
 
-    def struct_of(fields: Iterable[str]) -> StructType:
-        return StructType([StructField(field, StringType()) for field in fields])
 
-    return F.from_json(F.when(token.startswith("{"), token), struct_of(map(json_key, names))).cast(struct_of(names))
+def variant_text(value: Column, *types: str) -> Column:
+    """A variant as text if it has one of the types, such as STRING, BIGINT or DECIMAL; else null."""
+    found = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(found.isin(*types), value.cast("string"))

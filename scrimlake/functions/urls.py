@@ -2,13 +2,19 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from scrimlake.functions.expressions import let
-from scrimlake.functions.json_text import json_elements, json_string, json_token
+from scrimlake.functions.json_text import strict_json, variant_text
 from scrimlake.functions.text import first_match
 
 SITE = "https://stats.example"
 
+# Nearly every stored URL list is a JSON array of strings without escapes, on its own or inside another.
+_PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
+_PLAIN_ARRAY = rf"\[(?:{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+)?\]"
+_PLAIN_LIST = rf"\A(?:\[{_PLAIN_ARRAY}\]|{_PLAIN_ARRAY})\z"
+
 
 def path_setting(url: Column | str, name: str) -> Column:
     """The rest of the path segment 'NAME-...': 'S15' is the season of '/season-S15/'."""
@@ -59,12 +65,20 @@ def flat_url_list(text: Column) -> Column:
     """A stored URL list as a flat array.
 
     Over the years the list was stored as a JSON array of arrays, a flat JSON array, a JSON
-    string and a bare URL. Null is an empty list.
+    string and a bare URL. Null is an empty list. The usual form is read by a pattern, which
+    costs a fraction of a JSON parse.
     """
 
-    def strings_in(token: Column) -> Column:
-        nested = F.transform(json_elements(token), lambda item: F.coalesce(json_elements(item), F.array(item)))
-        listed = F.array_compact(F.transform(F.flatten(nested), lambda item: json_string(item)))
-        return F.coalesce(listed, F.array(F.coalesce(json_string(token), text)))
+    def elements(value: Column) -> Column:
+        return value.try_cast("array<variant>")
+
+    def strings_in(value: Column) -> Column:
+        items = F.flatten(F.transform(elements(value), lambda item: F.coalesce(elements(item), F.array(item))))
+        listed = F.array_compact(F.transform(items, lambda item: variant_text(item, "STRING")))
+        return F.coalesce(listed, F.array(F.coalesce(variant_text(value, "STRING"), text)))
 
-    return F.when(text.isNull(), F.array()).otherwise(let(json_token(text), strings_in))
+    return (
+        F.when(text.isNull(), F.array())
+        .when(text.rlike(_PLAIN_LIST), F.regexp_extract_all(text, F.lit(_PLAIN_STRING), 1))
+        .otherwise(let(strict_json(text, VariantType()), strings_in))
+    )

@@ -7,7 +7,8 @@ Every cast is guarded by a pattern, because Spark's casts accept more than the s
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrimlake.functions.text import first_match, trimmed
+from scrimlake.functions.text import first_match
+from scrimlake.vocabulary import ROLES
 
 # What the site prints in a cell that has no value.
 PLACEHOLDERS = ("", "-")
@@ -44,9 +45,8 @@ def calendar_date(text: Column | str) -> Column:
 
 
 def text_cell(cell: Column | str) -> Column:
-    """The trimmed text of a cell, null if it holds a placeholder."""
-    text = trimmed(cell)
-    return F.when(~text.isin(*PLACEHOLDERS), text)
+    """The trimmed text of a cell, null if that is a placeholder."""
+    return first_match(cell, r"(?sU)\A\s*+(?!-\s*+\z)(.*\S)")
 
 
 def figure_cell(cell: Column | str, data_type: str) -> Column:
@@ -72,6 +72,11 @@ def season_number(season: Column | str) -> Column:
     return first_match(season, r"\AS([0-9]+)\z").try_cast("int")
 
 
+def valid_role(role: str) -> Column:
+    """The role if it is exactly one of the five, else null."""
+    return F.when(F.col(role).isin(*ROLES), F.col(role))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

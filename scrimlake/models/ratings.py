@@ -1,11 +1,10 @@
-"""Team ratings. Each step joins the ratings to the pairs of teams that met, so no task holds the whole league."""
+"""Team ratings. Each step joins the ratings to the pairs of teams that met, so no task holds a whole league."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.functions.expressions import named
 from scrimlake.operators.graph import connected_components
-from scrimlake.operators.joins import lookup
+from scrimlake.operators.joins import lookup, stack
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.views import Staging
 from scrimlake.warehouse.facts import match_results, meetings
@@ -19,37 +18,49 @@ _ELO_QUARTER_LIMIT = 640.0
 
 def _pairings(results: DataFrame, *period: str) -> DataFrame:
     """Matches and wins per team and opponent; however often two teams meet, they take two rows."""
-    return results.groupBy(*period, "team", "opponent").agg(*named(matches=F.count("*"), wins=F.count_if("won")))
+    return results.groupBy(*period, "team", "opponent").agg(
+        F.count("*").alias("matches"), F.count_if("won").alias("wins")
+    )
 
 
 def _with_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add team_rating and opponent_rating, null for a team that has no rating yet."""
-    for role in ("team", "opponent"):
-        pairings = lookup(pairings, ratings.select("team", "rating").toDF(role, f"{role}_rating"), role)
-    return pairings
+    """Add `rating` and `opponent_rating` from a frame of team and rating."""
+    return lookup(lookup(pairings, ratings, "team"), ratings.toDF("opponent", "opponent_rating"), "opponent")
 
 
 def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Elo rating after every quarter in which it played.
 
     All matches of a quarter are judged by the ratings at its start, so the number of steps
-    follows the calendar and not the number of matches.
+    follows the calendar and not the number of matches. A step reads that quarter's pairings and
+    one row per team, and writes one row per team.
     """
-    results = match_results(Staging(spark, data_dir), "match_date").withColumn("quarter_start", F.trunc("match_date", "quarter"))
-    pairings = materialize(_pairings(results, "quarter_start").sortWithinPartitions("quarter_start"))
-    quarters = sorted(row.day for row in pairings.select(F.unix_date("quarter_start").alias("day")).distinct().collect())
-
-    own, other = (F.coalesce(f"{role}_rating", F.lit(_ELO_START)) for role in ("team", "opponent"))
-    expected_wins = F.col("matches") / (1 + F.pow(10.0, (other - own) / _ELO_SCALE))
-    k_factor = F.least(F.lit(_ELO_MATCH_LIMIT), _ELO_QUARTER_LIMIT / F.sum("matches"))
-    outcome = named(match_count=F.sum("matches"), rating=F.max(own) + k_factor * F.sum(F.col("wins") - expected_wins))
-
-    history = pairings.select("team", "quarter_start", *named(match_count="matches", rating=F.lit(_ELO_START))).limit(0)
+    quarter_start = F.trunc("match_date", "quarter")
+    results = match_results(Staging(spark, data_dir), "match_date").withColumn("quarter", F.unix_date(quarter_start))
+    pairings = materialize(_pairings(results, "quarter").sortWithinPartitions("quarter"))
+    quarters = sorted(row.quarter for row in pairings.select("quarter").distinct().collect())
+
+    match_count = F.sum("matches")
+    expected_wins = F.col("matches") / (1 + F.pow(10.0, (F.col("opponent_rating") - F.col("rating")) / _ELO_SCALE))
+    k_factor = F.least(F.lit(_ELO_MATCH_LIMIT), _ELO_QUARTER_LIMIT / match_count)
+    gain = F.coalesce(k_factor * F.sum(F.col("wins") - expected_wins), F.lit(0.0))
+    outcome = (
+        F.date_from_unix_date(F.max("quarter")).alias("quarter_start"),
+        match_count.alias("match_count"),
+        (F.max("rating") + gain).alias("rating"),
+    )
+
+    def after_playing(ratings: DataFrame, played: DataFrame) -> DataFrame:
+        """Every team's new rating; an idle team keeps its own, and has no quarter_start."""
+        ratings = ratings.select("team", "rating")
+        return stack([_with_ratings(played, ratings), ratings]).groupBy("team").agg(*outcome)
+
+    ratings = pairings.select("team").distinct().withColumn("rating", F.lit(_ELO_START))
+    history = [after_playing(ratings, pairings).limit(0)]
     for quarter in quarters:
-        ratings = history.groupBy("team").agg(F.max_by("rating", "quarter_start").alias("rating"))
-        played = pairings.where(F.col("quarter_start") == F.date_from_unix_date(F.lit(quarter)))
-        history = materialize(history.union(_with_ratings(played, ratings).groupBy("team", "quarter_start").agg(*outcome)))
-    return history
+        ratings = materialize(after_playing(ratings, pairings.where(F.col("quarter") == quarter)))
+        history.append(ratings)
+    return stack(history).where(F.col("quarter_start").isNotNull())
 
 
 def team_strength(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
@@ -59,13 +70,14 @@ def team_strength(spark: SparkSession, data_dir: str, iterations: int = 20) -> D
     strength of an unbeaten or winless team finite and positive.
     """
     pairings = materialize(_pairings(match_results(Staging(spark, data_dir))))
-    own, other = F.col("team_rating"), F.col("opponent_rating")
-    totals = named(match_count=F.sum("matches"), wins=F.sum("wins"))
-    improved = (F.sum("wins") + 1) / (2 / (F.max(own) + 1) + F.sum(F.col("matches") / (own + other)))
+    own, other = F.col("rating"), F.col("opponent_rating")
+    totals = (F.sum("matches").alias("match_count"), F.sum("wins").alias("wins"))
+    improved = ((F.sum("wins") + 1) / (2 / (F.max(own) + 1) + F.sum(F.col("matches") / (own + other)))).alias("rating")
 
     ratings = pairings.groupBy("team").agg(*totals, F.lit(1.0).alias("rating"))
     for _ in range(iterations):
-        ratings = materialize(_with_ratings(pairings, ratings).groupBy("team").agg(*totals, improved.alias("rating")))
+        faced = _with_ratings(pairings, ratings.select("team", "rating"))
+        ratings = materialize(faced.groupBy("team").agg(*totals, improved))
     return ratings.withColumnRenamed("rating", "strength")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 
-def on_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores; a larger one is not shuffled."""
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan evenly if it has fewer splits than the cluster has cores; a larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_column)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

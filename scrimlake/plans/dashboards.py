@@ -5,8 +5,6 @@ performance tables therefore hold every measure for every setting of the page's
 `filter_level` saying which filters are set.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +13,12 @@ from scrimlake.analytics.tournaments import regional_trends
 from scrimlake.functions.expressions import named, record
 from scrimlake.functions.measures import is_win, per_minute, percent, total_kda
 from scrimlake.functions.text import non_empty
+from scrimlake.functions.values import valid_role
 from scrimlake.operators.joins import stack
-from scrimlake.session import concurrently
+from scrimlake.session import side_by_side
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
 from scrimlake.staging.views import Staging
-from scrimlake.vocabulary import ROLES
 from scrimlake.warehouse.facts import line_facts
 
 FILTERS = ("season", "region", "tournament_name", "player_role")
@@ -75,15 +73,13 @@ def performance(lines: DataFrame, subject: str) -> DataFrame:
 def bi_report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh all dashboard tables in one commit, and return the rows of the performance pages."""
     staging = Staging(spark, data_dir)
-    lines = line_facts(staging, *PERFORMANCE_PAGES.values(), *FILTERS, *_FIGURES)
-    lines = materialize(lines.withColumn("player_role", F.when(F.col("player_role").isin(*ROLES), F.col("player_role"))))
     store = open_store(spark, warehouse)
-    writes = [
-        partial(store.write, report_table(page), performance(lines, subject), partition_by=["filter_level"])
-        for page, subject in PERFORMANCE_PAGES.items()
-    ]
-    writes.append(partial(store.write, report_table("team_comparison"), rival_comparisons(staging)))
-    writes.append(partial(store.write, report_table("tournament_trends"), regional_trends(staging)))
-    concurrently(spark, writes)
+    facts = line_facts(staging, *PERFORMANCE_PAGES.values(), *FILTERS, *_FIGURES)
+    with side_by_side(spark) as start:
+        lines = start(materialize, facts.withColumn("player_role", valid_role("player_role")))
+        start(store.write, report_table("team_comparison"), rival_comparisons(staging))
+        start(store.write, report_table("tournament_trends"), regional_trends(staging))
+        for page, subject in PERFORMANCE_PAGES.items():
+            start(store.write, report_table(page), performance(lines.result(), subject), "parquet", ["filter_level"])
     store.commit()
     return stack(store.read(report_table(page)).select(F.lit(page).alias("page"), "*") for page in PERFORMANCE_PAGES)

@@ -6,12 +6,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from scrimlake.functions.expressions import computed_once, let, named, record
-from scrimlake.functions.json_text import json_record, json_token, json_type
+from scrimlake.functions.expressions import first_true, named, record
+from scrimlake.functions.json_text import object_of, strict_json
 from scrimlake.functions.measures import total
 from scrimlake.functions.values import calendar_date
 from scrimlake.operators.joins import stack
+from scrimlake.operators.partitions import on_all_cores
 from scrimlake.sources.inputs import read_input
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import REASON
@@ -19,8 +21,15 @@ from scrimlake.staging.records import ARRIVAL, MAX_LENGTH
 from scrimlake.staging.tables import LINES, SIDES, STAGING_TABLES, TEAMS
 from scrimlake.vocabulary import BANS_PER_SIDE, PLAYER_RECORD_FIELDS, ROLES
 
-# The type names used in messages, by JSON type; numbers are 'int' or 'float'.
-_TYPE_NAMES = {"string": "str", "boolean": "bool", "array": "list", "object": "dict"}
+# The type names used in messages, each with a pattern for the Spark types that it stands for.
+_TYPE_NAMES = {
+    "str": "^STRING",
+    "int": "^BIGINT",
+    "float": "^DECIMAL|^DOUBLE",
+    "bool": "^BOOLEAN",
+    "list": "^ARRAY",
+    "dict": "^OBJECT",
+}
 
 # The staging keys in terms of the raw columns.
 _RAW_KEYS = {
@@ -31,11 +40,11 @@ _RAW_KEYS = {
 }
 
 
-def _type_name(token: Column) -> Column:
-    """Null for a null token."""
-    names = F.create_map(*(F.lit(text) for pair in _TYPE_NAMES.items() for text in pair))
-    number = F.when(token.rlike(r"\A-?[0-9]+\z"), "int").when(token.isNotNull(), "float")
-    return F.coalesce(names[json_type(token)], number)
+def _type_name(spark_type: Column, as_written: Column) -> Column:
+    """The name of a JSON value's type, null for a JSON null. Only its text tells a huge int from a float."""
+    is_huge_int = spark_type.rlike(_TYPE_NAMES["float"]) & as_written.rlike(r"\A-?[0-9]+\z")
+    names = first_true({name: spark_type.rlike(pattern) for name, pattern in _TYPE_NAMES.items()})
+    return F.when(is_huge_int, "int").otherwise(names)
 
 
 def type_violations(raw: DataFrame, expected_types: Mapping[str, str]) -> DataFrame:
@@ -43,17 +52,20 @@ def type_violations(raw: DataFrame, expected_types: Mapping[str, str]) -> DataFr
 
     Types are 'str', 'int', 'float', 'bool', 'list' and 'dict'. Null and absent fields pass.
     """
-    fields = let(json_token("payload"), lambda token: json_record(token, expected_types))
-    checks = (
-        record(field_name=F.lit(name), expected=F.lit(expected), token=F.col("fields")[name])
-        for name, expected in expected_types.items()
+    fields = strict_json("payload", object_of(expected_types, VariantType()))
+    checks = F.arrays_zip(
+        F.lit(list(expected_types)).alias("field_name"),
+        F.lit(list(expected_types.values())).alias("expected"),
+        F.array("fields.*").alias("value"),
     )
-    found = _type_name(F.col("token"))
-    message = F.format_string("%s should be %s, got %s", "field_name", "expected", found)
+    as_written = F.from_json("payload", "map<string,string>")[F.col("field_name")]
+    message = F.format_string("%s should be %s, got %s", "field_name", "expected", "found")
     return (
-        raw.select("record_id", "scraped_at", computed_once(fields=fields))
-        .select("record_id", "scraped_at", F.inline(F.array(*checks)))
-        .where(found != F.col("expected"))
+        on_all_cores(raw)
+        .withColumn("fields", fields)
+        .select("record_id", "scraped_at", "payload", F.inline(checks))
+        .withColumn("found", _type_name(F.schema_of_variant("value"), as_written))
+        .where(F.col("found") != F.col("expected"))
         .select("record_id", "scraped_at", "field_name", message.alias("message"))
         .distinct()
     )
@@ -143,7 +155,9 @@ def dq_reject_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     def reasons(records: DataFrame) -> DataFrame:
         crawled_at = F.col(ARRIVAL).at
         rejected = records.where(F.col(REASON).isNotNull()).select(ARRIVAL, REASON).distinct()
-        return rejected.groupBy(REASON).agg(*named(records=F.count("*"), first_at=F.min(crawled_at), last_at=F.max(crawled_at)))
+        return rejected.groupBy(REASON).agg(
+            *named(records=F.count("*"), first_at=F.min(crawled_at), last_at=F.max(crawled_at))
+        )
 
     return _per_table({table.name: reasons(table.archived_records(spark, input_dir)) for table in STAGING_TABLES})
 

@@ -38,12 +38,16 @@ def dq_references(spark: SparkSession, data_dir: str) -> DataFrame:
         _refers("side_game", "listed_game", "game_url"),
         _defines("staged_game", "game_url"),
     )
-    line_links = F.array(_refers("line_game", "staged_game", "game_url"), _refers("line_player", "player", "player_name"))
+    line_links = F.array(
+        _refers("line_game", "staged_game", "game_url"),
+        _refers("line_player", "player", "player_name"),
+    )
+    matches = staging.read(MATCHES, "tournament_name", "team1", "team2", "winner", "game_urls")
     links = [
-        (staging.read(TOURNAMENTS, "tournament_name"), F.array(_defines("tournament", "tournament_name"))),
-        (staging.read(TEAMS, "team_name"), F.array(_defines("team", "team_name"))),
-        (staging.read(PLAYERS, "player_name"), F.array(_defines("player", "player_name"))),
-        (staging.read(MATCHES, "tournament_name", "team1", "team2", "winner", "game_urls"), F.concat(match_links, listed_games)),
+        (staging.key_values(TOURNAMENTS, "tournament_name"), F.array(_defines("tournament", "tournament_name"))),
+        (staging.key_values(TEAMS, "team_name"), F.array(_defines("team", "team_name"))),
+        (staging.key_values(PLAYERS, "player_name"), F.array(_defines("player", "player_name"))),
+        (matches, F.concat(match_links, listed_games)),
         (staging.read(SIDES, "game_url", "team"), side_links),
         (staging.read(LINES, "game_url", "player_name"), line_links),
     ]

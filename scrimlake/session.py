@@ -1,9 +1,10 @@
 """Create the Spark session and hand work to it."""
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,21 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # URLs and names compress so well that a table's file size would make it look fit for a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # Sketches per champion and year stay in a hash table; by default 128 groups already cause a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM only interprets longer methods, which makes the wide cleaning steps twice as slow.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load of several tables generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_MAX_THREADS = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; cluster sizing is left to spark-submit."""
@@ -27,14 +36,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the actions at once, wait for all of them, and raise the first failure if there is one."""
-    actions = list(actions)
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Let independent Spark actions share the cluster.
+
+    Yields `start(action, *arguments, after=[...])`, which runs the action in a thread once the
+    earlier ones in `after` have succeeded. The block waits for all actions, and then raises the
+    failure of the first that failed.
+    """
+    started: list[Future] = []
+
+    def start(action: Callable[..., Any], *arguments: Any, after: Sequence[Future] = ()) -> Future:
+        def run() -> Any:
+            for earlier in after:
+                earlier.result()
+            return action(*arguments)
+
+        started.append(pool.submit(inheritable_thread_target(spark)(run)))
+        return started[-1]
+
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        yield start
+    for future in started:
+        future.result()
 
 
 @contextmanager

@@ -1,13 +1,11 @@
 """Load the two game tables crawl batch by crawl batch, each batch wholly or not at all."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named
 from scrimlake.operators.joins import lookup, stack
-from scrimlake.session import concurrently
+from scrimlake.session import side_by_side
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import REASON, open_store
 from scrimlake.staging.load import load
@@ -41,12 +39,11 @@ def stage_games_atomic(spark: SparkSession, input_dir: str, warehouse: str | Non
     )
     voided = batches.where(~F.col("is_committed")).select("scraped_at", F.lit("voided_batch").alias("batch_reason"))
 
-    def load_committed(table: StagingTable) -> None:
-        judged = lookup(records[table], voided, "scraped_at").withColumn(REASON, F.coalesce(REASON, "batch_reason"))
-        load(store, table, judged)
-
     store = open_store(spark, warehouse)
-    concurrently(spark, (partial(load_committed, table) for table in records))
+    with side_by_side(spark) as start:
+        for table, rows in records.items():
+            judged = lookup(rows, voided, "scraped_at").withColumn(REASON, F.coalesce(REASON, "batch_reason"))
+            start(load, store, table, judged)
     store.commit()
 
     first_batch = F.col(FIRST_SEEN).at.alias("scraped_at")
@@ -56,4 +53,5 @@ def stage_games_atomic(spark: SparkSession, input_dir: str, warehouse: str | Non
         .agg(*named(sides_inserted=_count_of(SIDES), lines_inserted=_count_of(LINES)))
     )
     counts = ("sides_inserted", "lines_inserted")
-    return batches.join(inserted, ["scraped_at", "is_committed"], "left").select(*batches.columns, *counts).fillna(0, counts)
+    report = batches.join(inserted, ["scraped_at", "is_committed"], "left")
+    return report.select(*batches.columns, *counts).fillna(0, counts)

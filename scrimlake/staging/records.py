@@ -11,17 +11,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
 
-from scrimlake.functions.expressions import computed_once, first_true, let, named, record
-from scrimlake.functions.json_text import (
-    json_fields,
-    json_key,
-    json_number,
-    json_record,
-    json_scalar,
-    json_string,
-    json_token,
-)
+from scrimlake.functions.expressions import computed_once, first_true, named, record
+from scrimlake.functions.json_text import object_of, strict_json, variant_text
 from scrimlake.functions.scores import team_scores
 from scrimlake.functions.urls import flat_url_list
 from scrimlake.functions.values import (
@@ -31,9 +24,10 @@ from scrimlake.functions.values import (
     clock_seconds,
     figure_cell,
     integer,
+    number,
     text_cell,
-    typed,
 )
+from scrimlake.operators.partitions import on_all_cores
 from scrimlake.sources.store import REASON
 from scrimlake.vocabulary import LINE_FIGURES, PLAYER_FIGURES, PLAYER_RECORD_FIELDS, TEAM_FIGURES
 
@@ -55,6 +49,13 @@ MAX_LENGTH = {
 # dmg_pct is not among them: written with a percent sign, it is unreadable.
 _PERCENT_PADDING = {"winrate": " %", "kp": "%", "fb_pct": " %", "fb_victim_pct": " %"}
 
+_LISTING = object_of(("trname", "region", "nbgames", "avgtime", "firstgame", "lastgame"), VariantType())
+_TOURNAMENT_DOCUMENT = MapType(StringType(), ArrayType(_LISTING))
+_PLAYER_PAYLOAD = object_of(PLAYER_RECORD_FIELDS, StringType())
+
+# How the reason begins for a team record with a figure that cannot be read.
+_UNREADABLE = "unreadable_"
+
 _FROM_ARCHIVE, _FROM_PAGES = 0, 1
 
 
@@ -99,45 +100,44 @@ def _tournament_listings(documents: DataFrame) -> DataFrame:
     """Each listing's season and fields in order of the text; a broken document gives one row without."""
 
     def listed_in(season: Column) -> Column:
-        return F.transform(season.value, lambda fields: record(season=json_string(season.key), fields=fields))
+        return F.transform(season.value, lambda fields: record(season=season.key, fields=fields))
 
-    def as_written(field: Column) -> Column:
-        return F.concat_ws("=", json_string(field.key), json_scalar(field.value))
-
-    seasons = let(json_token("body"), lambda token: json_fields(token, "array<map<string,string>>"))
-    listings = F.flatten(F.array_compact(F.transform(F.map_entries(seasons), listed_in)))
+    seasons = F.map_entries(strict_json("body", _TOURNAMENT_DOCUMENT))
+    listings = F.flatten(F.array_compact(F.transform(seasons, listed_in)))
     broken = F.col("listings").isNull()
-    rows = (
+    original = F.coalesce(F.to_json("listing.fields"), "body")
+    return (
         documents.select("*", computed_once(listings=listings))
         .where(broken | (F.size("listings") > 0))
         .withColumn("body", F.when(broken, F.col("body")))
         .select("doc_id", "scraped_at", "body", F.posexplode_outer("listings").alias("place", "listing"))
+        .select("listing.*", archive_arrival("doc_id", F.col("place")), original.alias(ORIGINAL))
     )
-    original = F.coalesce(F.array_join(F.transform(F.map_entries("listing.fields"), as_written), "; "), "body")
-    return rows.select("listing.*", archive_arrival("doc_id", F.col("place")), original.alias(ORIGINAL))
 
 
 def tournament_records(documents: DataFrame) -> DataFrame:
-    """Records from the `{season: [tournament, ...]}` documents."""
-
-    def field(name: str) -> Column:
-        return json_scalar(F.col("fields")[json_key(name)])
-
-    games_given = F.map_contains_key("fields", json_key("nbgames"))
-    seconds = integer(field("avgtime"))
-    cleaned = _tournament_listings(documents).select(
-        *named(
-            tournament_name=text_cell(field("trname")),
-            region=text_cell(field("region")),
-            first_game=calendar_date(field("firstgame")),
-            last_game=calendar_date(field("lastgame")),
-            number_of_games=F.when(games_given, integer(field("nbgames"))).otherwise(0),
-            game_duration=clock_digits(seconds),
-            duration_seconds=seconds,
-            season=text_cell("season"),
-        ),
-        ARRIVAL,
-        ORIGINAL,
+    """Records from the `{season: [tournament, ...]}` documents, whose values are text or JSON numbers."""
+    fields = F.col("fields")
+
+    def text(name: str) -> Column:
+        return variant_text(fields[name], "STRING", "BIGINT", "DECIMAL", "DOUBLE")
+
+    def whole_number(name: str) -> Column:
+        return integer(variant_text(fields[name], "STRING", "BIGINT"))
+
+    values = computed_once(
+        tournament_name=text_cell(text("trname")),
+        region=text_cell(text("region")),
+        first_game=calendar_date(text("firstgame")),
+        last_game=calendar_date(text("lastgame")),
+        number_of_games=F.when(fields.nbgames.isNull(), 0).otherwise(whole_number("nbgames")),
+        duration_seconds=whole_number("avgtime"),
+        season=text_cell("season"),
+    )
+    cleaned = (
+        _tournament_listings(documents)
+        .select(values, ARRIVAL, ORIGINAL)
+        .withColumn("game_duration", clock_digits(F.col("duration_seconds")))
     )
     broken = {"broken_document": F.col(ARRIVAL).place.isNull()}
     return _judged(cleaned, broken | _missing("tournament_name") | _too_long("tournament_name", "region", "season"))
@@ -161,30 +161,32 @@ def _player_records(texts: DataFrame) -> DataFrame:
     return _judged(cleaned, {"broken_payload": F.col("is_broken")} | _missing(*key) | _too_long(*key, "country"))
 
 
-def archived_player_records(raw_players: DataFrame) -> DataFrame:
-    """Records from the archived JSON payloads.
+def _payload_cell(name: str) -> Column:
+    """A payload's field as the text that a page would show for it.
 
     JSON knows two things that a page's cell does not. A number is cut to a whole one where an
-    integer is wanted, and a figure other than a percentage is 0 when its key is absent.
+    integer is wanted, and a figure other than a percentage is 0 when its key is absent. Both are
+    rare, so only then is the payload looked at a second time.
     """
+    text = F.col(f"fields.{name}")
+    if PLAYER_FIGURES.get(name) == "int":
+        value = F.from_json(ORIGINAL, object_of([name], VariantType()))[name]
+        is_fraction = text.contains(".") & variant_text(value, "DECIMAL", "DOUBLE").isNotNull()
+        text = F.when(is_fraction, text.try_cast("double").try_cast("int").cast("string")).otherwise(text)
+    if name in PLAYER_FIGURES and name not in _PERCENT_PADDING:
+        text = F.when(~F.array_contains("given_keys", name), "0").otherwise(text)
+    return text.alias("player_name" if name == "name" else name)
 
-    def text(name: str) -> Column:
-        token = F.col(f"fields.{name}")
-        as_number = json_number(token)
-        if PLAYER_FIGURES.get(name) == "int":
-            as_number = as_number.try_cast("double").try_cast("int").cast("string")
-        readings = [json_string(token), as_number]
-        if name in PLAYER_FIGURES and name not in _PERCENT_PADDING:
-            readings.append(F.when(~F.array_contains("keys", json_key(name)), "0"))
-        return F.coalesce(*readings).alias("player_name" if name == "name" else name)
-
-    def parsed(token: Column) -> Column:
-        return record(fields=json_record(token, PLAYER_RECORD_FIELDS), keys=F.map_keys(json_fields(token)))
 
+def archived_player_records(raw_players: DataFrame) -> DataFrame:
+    """Records from the archived JSON payloads."""
+    has_gaps = F.exists(F.array("fields.*"), F.isnull)
     texts = (
-        raw_players.select("*", computed_once(parsed=let(json_token("payload"), parsed)))
-        .select("parsed.*", archive_arrival(), F.col("payload").alias(ORIGINAL))
-        .select(*map(text, PLAYER_RECORD_FIELDS), F.isnull("fields").alias("is_broken"), ARRIVAL, ORIGINAL)
+        on_all_cores(raw_players)
+        .withColumnRenamed("payload", ORIGINAL)
+        .select(archive_arrival(), ORIGINAL, computed_once(fields=strict_json(ORIGINAL, _PLAYER_PAYLOAD)))
+        .withColumn("given_keys", F.when(has_gaps, F.json_object_keys(ORIGINAL)))
+        .select(*map(_payload_cell, PLAYER_RECORD_FIELDS), F.isnull("fields").alias("is_broken"), ARRIVAL, ORIGINAL)
     )
     return _player_records(texts)
 
@@ -193,24 +195,34 @@ def extracted_player_records(rows: DataFrame) -> DataFrame:
     return _player_records(rows.select("*", F.lit(False).alias("is_broken"), page_arrival(F.col("row_no"))))
 
 
-def _team_records(texts: DataFrame) -> DataFrame:
-    """Records from team rows of text columns with an `arrival`; one unreadable figure rejects the row."""
+def _team_figure(name: Column, cell: Column) -> Column:
+    """The value of one figure's cell, once the clock's colons or a percentage's signs are removed."""
+    noise = F.when(name == "game_duration", ":").when((name == "winrate") | name.endswith("_pct"), "%").otherwise("")
+    text = F.replace(cell, noise)
+    is_whole = name.isin([figure for figure, data_type in TEAM_FIGURES.items() if data_type == "int"])
+    return F.when(is_whole, integer(text)).otherwise(number(text))
 
-    def figure(name: str) -> Column:
-        noise = ":" if name == "game_duration" else "%" if name == "winrate" or name.endswith("_pct") else ""
-        return typed(F.replace(name, F.lit(noise)) if noise else name, TEAM_FIGURES[name])
 
+def _team_records(texts: DataFrame) -> DataFrame:
+    """Records from team rows of text columns with an `arrival`; one unreadable figure rejects the row.
+
+    The verdict needs all 29 figures, so they are read as one array by one rule, which keeps the plan small.
+    """
     key = ("team_name", "region", "season", "split")
-    figures = record(**{name: figure(name) for name in TEAM_FIGURES})
-    unreadable = {
-        f"unreadable_{name}": F.col(f"figures.{name}").isNull() & ~F.col(name).isin(*PLACEHOLDERS)
-        for name in TEAM_FIGURES
-    }
-    rows = _with_original(texts).select("*", computed_once(figures=figures))
-    return _judged(rows, unreadable | _missing(*key) | _too_long(*key)).select(
-        *key, "figures.*", ARRIVAL, ORIGINAL, REASON
+    rows = (
+        _with_original(texts)
+        .select(*key, ARRIVAL, ORIGINAL, *named(names=F.lit(list(TEAM_FIGURES)), cells=F.array(*TEAM_FIGURES)))
+        .select("*", computed_once(figures=F.zip_with("names", "cells", _team_figure)))
     )
 
+    def is_unreadable(_: Column, at: Column) -> Column:
+        return F.get("figures", at).isNull() & ~F.get("cells", at).isin(*PLACEHOLDERS)
+
+    unreadable = F.concat(F.lit(_UNREADABLE), F.get(F.filter("names", is_unreadable), 0))
+    reason = F.coalesce(unreadable, first_true(_missing(*key) | _too_long(*key)))
+    figures = (f"CAST(figures[{at}] AS {TEAM_FIGURES[name]}) AS {name}" for at, name in enumerate(TEAM_FIGURES))
+    return rows.withColumn(REASON, reason).selectExpr(*key, *figures, ARRIVAL, ORIGINAL, REASON)
+
 
 def archived_team_records(raw_teams: DataFrame) -> DataFrame:
     return _team_records(raw_teams.select("*", archive_arrival()))
@@ -224,7 +236,7 @@ def failing_on_unreadable(records: DataFrame) -> DataFrame:
     """The strict mode of the team load: an unreadable figure fails the job instead of its record."""
     reason = F.col(REASON)
     failure = F.raise_error(F.concat_ws(" in ", reason, ORIGINAL))
-    return records.withColumn(REASON, F.when(reason.startswith("unreadable_"), failure).otherwise(reason))
+    return records.withColumn(REASON, F.when(reason.startswith(_UNREADABLE), failure).otherwise(reason))
 
 
 def _match_records(listings: DataFrame) -> DataFrame:
@@ -236,7 +248,7 @@ def _match_records(listings: DataFrame) -> DataFrame:
         *("match_url", "team1", "team2", "winner", "loser", "score", "scores.*"),
         *("match_type", "patch", "bo", "game_urls", ARRIVAL, ORIGINAL),
     )
-    return _judged(cleaned, _missing("match_name", "tournament_name") | {"bad_match_date": F.col("match_date").isNull()})
+    return _judged(cleaned, _missing("match_name", "tournament_name") | {"bad_match_date": F.isnull("match_date")})
 
 
 def archived_match_records(raw_matches: DataFrame) -> DataFrame:

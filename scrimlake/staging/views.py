@@ -1,12 +1,9 @@
 """Read the staging tables, from a warehouse or straight from the archive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.operators.joins import stack
-from scrimlake.session import concurrently
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import Store
 from scrimlake.staging.tables import STAGING_TABLES, StagingTable
@@ -24,27 +21,27 @@ class Staging:
         self.spark = spark
         self._data_dir = data_dir
         self._store = Store(spark, data_dir)
-        self._merged: dict[str, DataFrame] = {}
-        self._unmerged: dict[str, DataFrame] = {}
+        # By table name: its rows, and whether they already are one per key.
+        self._opened: dict[str, tuple[DataFrame, bool]] = {}
 
     def read(self, table: StagingTable, *columns: str) -> DataFrame:
         """One row per key, with the given columns or else all of the table's."""
         columns = columns or table.columns
-        self._open(table)
-        if table.name in self._merged:
-            return self._merged[table.name].select(*columns)
-        return table.merged(self._unmerged[table.name], columns).select(*columns)
-
-    def merge_once(self, *tables: StagingTable) -> "Staging":
-        """Merge now, into scratch space, tables that are going to be read several times."""
+        rows, is_merged = self._open(table)
+        return (rows if is_merged else table.merged(rows, columns)).select(*columns)
 
-        def merge(table: StagingTable) -> None:
-            self._open(table)
-            if table.name not in self._merged:
-                self._merged[table.name] = materialize(self.read(table))
+    def key_values(self, table: StagingTable, column: str) -> DataFrame:
+        """The values of one key column, each at least once. Unlike `read`, this needs no merge."""
+        if column not in table.key:
+            raise ValueError(f"{column} is not in the key of {table.name}")
+        rows, _ = self._open(table)
+        return rows.select(column)
 
-        concurrently(self.spark, (partial(merge, table) for table in tables))
-        return self
+    def merge_once(self, table: StagingTable) -> None:
+        """Merge now, into scratch space, a table that is going to be read several times."""
+        _, is_merged = self._open(table)
+        if not is_merged:
+            self._opened[table.name] = (materialize(self.read(table)), True)
 
     def inventory(self) -> DataFrame:
         """Per table, its number of rows and of distinct names."""
@@ -57,12 +54,14 @@ class Staging:
             for table in STAGING_TABLES
         )
 
-    def _open(self, table: StagingTable) -> None:
-        if table.name in self._merged or table.name in self._unmerged:
-            return
+    def _open(self, table: StagingTable) -> tuple[DataFrame, bool]:
+        if table.name not in self._opened:
+            self._opened.setdefault(table.name, self._source(table))
+        return self._opened[table.name]
+
+    def _source(self, table: StagingTable) -> tuple[DataFrame, bool]:
         if not self._store.tables():
-            self._unmerged[table.name] = table.stamped(table.archived_records(self.spark, self._data_dir))
-        elif self._store.has(table.pending):
-            self._unmerged[table.name] = self._store.read(table.name).unionByName(self._store.read(table.pending))
-        else:
-            self._merged[table.name] = self._store.read(table.name)
+            return table.stamped(table.archived_records(self.spark, self._data_dir)), False
+        if self._store.has(table.pending):
+            return self._store.read(table.name).unionByName(self._store.read(table.pending)), False
+        return self._store.read(table.name), True

@@ -4,8 +4,6 @@ Each job resumes from its checkpoint in the warehouse, takes `files_per_batch` f
 and ends when it has caught up, unless `every` names an interval at which to keep going.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from scrimlake.functions.text import non_empty
 from scrimlake.functions.values import utc_date
 from scrimlake.operators.joins import lookup, stack
 from scrimlake.operators.merge import extend, upsert
-from scrimlake.session import cached, concurrently
+from scrimlake.session import cached, side_by_side
 from scrimlake.sources.inputs import stream_input
 from scrimlake.sources.store import Store
 from scrimlake.staging.load import crawl_period, load
@@ -132,16 +130,12 @@ def _track_completion(store: Store, batch: DataFrame) -> None:
     """Store the batch's members, and work out the state again for just the games that it mentions."""
     members = batch
     if store.has(GAME_MEMBERS):
-        members = stack([batch, lookup(store.read(GAME_MEMBERS), batch.select("game_url").distinct(), "game_url", "left_semi")])
+        games = batch.select("game_url").distinct()
+        members = stack([batch, lookup(store.read(GAME_MEMBERS), games, "game_url", "left_semi")])
     period = crawl_period(store.spark, F.col("first_seen_at"))
-    with cached(_game_states(_first_sightings(members))) as states:
-        concurrently(
-            store.spark,
-            [
-                partial(extend, store, GAME_MEMBERS, batch, _first_sightings),
-                partial(upsert, store, GAME_COMPLETION, states, ["game_url"], _latest_states, period),
-            ],
-        )
+    with cached(_game_states(_first_sightings(members))) as states, side_by_side(store.spark) as start:
+        start(extend, store, GAME_MEMBERS, batch, _first_sightings)
+        start(upsert, store, GAME_COMPLETION, states, ["game_url"], _latest_states, period)
 
 
 def stream_game_completion(

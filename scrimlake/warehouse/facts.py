@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.functions.expressions import named
+from scrimlake.functions.expressions import named, record
 from scrimlake.functions.text import non_empty
-from scrimlake.operators.joins import lookup
+from scrimlake.operators.joins import lookup, stack
 from scrimlake.operators.merge import aggregate_by
 from scrimlake.sources.store import open_store
 from scrimlake.staging.tables import LINES, MATCHES, SIDES, TOURNAMENTS
@@ -24,17 +24,26 @@ _FROM_MATCH = ("tournament_name", "match_date", "patch", "game_number")
 _FROM_TOURNAMENT = ("season", "region")
 
 
-def listed_games(staging: Staging) -> DataFrame:
-    """One row per game URL that a match lists, with its match and its number in that match.
+def _claims(staging: Staging, *columns: str) -> DataFrame:
+    """One row per game URL in a match's list, with a struct `claim` of its number, its match and the columns.
 
-    A wrong score makes a match claim the first games of the next one, so of several claims the
-    one with the smallest game number is believed.
+    A wrong score makes a match claim the first games of the next one. Of several claims on a
+    game the smallest struct is believed, which is the one with the smallest game number.
     """
-    claims = staging.read(MATCHES, *MATCHES.key, "patch", "game_urls").select(
-        "*", F.posexplode("game_urls").alias("index", "game_url")
+    matches = staging.read(MATCHES, *MATCHES.key, "game_urls", *(name for name in columns if name in MATCHES.values))
+    if of_tournament := [name for name in columns if name in _FROM_TOURNAMENT]:
+        matches = lookup(matches, staging.read(TOURNAMENTS, "tournament_name", *of_tournament), "tournament_name")
+    fields = dict.fromkeys(["game_number", "match_date", "tournament_name", "match_name", *columns])
+    return (
+        matches.select("*", F.posexplode("game_urls").alias("index", "game_url"))
+        .withColumn("game_number", F.col("index") + 1)
+        .select("game_url", F.struct(*fields).alias("claim"))
     )
-    claim = F.struct((F.col("index") + 1).alias("game_number"), "match_date", "tournament_name", "match_name", "patch")
-    games = aggregate_by(claims, ["game_url"], *named(claim=F.min(claim), claims=F.count("*")))
+
+
+def listed_games(staging: Staging) -> DataFrame:
+    """One row per game URL that a match lists, with its match, its number in that match and its count of claims."""
+    games = aggregate_by(_claims(staging, "patch"), ["game_url"], *named(claim=F.min("claim"), claims=F.count("*")))
     return games.select("game_url", *(f"claim.{name}" for name in ("game_number", *MATCHES.key, "patch")), "claims")
 
 
@@ -52,7 +61,7 @@ def match_results(staging: Staging, *columns: str) -> DataFrame:
 
     def view(own: str, other: str) -> Column:
         won = F.col("winner") == F.col(own)
-        return F.struct(*named(team=own, opponent=other, won=won, own_score=f"{own}_score", opponent_score=f"{other}_score"))
+        return record(team=own, opponent=other, won=won, own_score=f"{own}_score", opponent_score=f"{other}_score")
 
     return decided.select(F.inline(F.array(view("team1", "team2"), view("team2", "team1"))), *columns)
 
@@ -80,33 +89,28 @@ def line_facts(staging: Staging, *columns: str) -> DataFrame:
     """
     of_side = [name for name in columns if name in _FROM_SIDE]
     of_match = [name for name in columns if name in _FROM_MATCH + _FROM_TOURNAMENT]
-    of_line = ["game_url", *(["team_side"] if of_side else []), *(name for name in columns if name not in of_side + of_match)]
-    lines = staging.read(LINES, *dict.fromkeys(of_line))
-    if of_side and of_match:
-        games = lookup(_sides_by_game(staging, of_side), _match_context(staging, of_match), "game_url", "full")
-    elif of_side:
-        games = _sides_by_game(staging, of_side)
-    elif of_match:
-        games = _match_context(staging, of_match)
-    else:
-        return lines.select(*columns)
+    of_line = [name for name in columns if name not in of_side + of_match]
+    sources, per_game = [], []
+    if of_side:
+        of_line.append("team_side")
+        sources.append(_undisputed_sides(staging, of_side))
+        per_game.append(F.map_from_entries(F.collect_list("entry")).alias("sides"))
+    if of_match:
+        sources.append(_claims(staging, *of_match))
+        per_game.append(F.min("claim").alias("claim"))
+    lines = staging.read(LINES, *dict.fromkeys(["game_url", *of_line]))
+    if sources:
+        games = aggregate_by(stack(sources), ["game_url"], *per_game)
+        lines = lookup(lines, games.select("*", *(f"claim.{name}" for name in of_match)), "game_url")
     own_side = F.try_element_at("sides", F.col("team_side"))
-    return lookup(lines, games, "game_url").select(*(own_side[name].alias(name) if name in of_side else name for name in columns))
+    return lines.select(*(own_side[name].alias(name) if name in of_side else name for name in columns))
 
 
-def _sides_by_game(staging: Staging, columns: Sequence[str]) -> DataFrame:
-    """Per game, a map from team_side to its columns, without a side that several teams claim."""
+def _undisputed_sides(staging: Staging, columns: Sequence[str]) -> DataFrame:
+    """Per game and team_side that exactly one team claims, an `entry` of that team_side and its columns."""
     rows = staging.read(SIDES, "game_url", "team_side", *columns).dropna(subset="team_side")
     sides = aggregate_by(rows, ["game_url", "team_side"], *named(side=F.max(F.struct(*columns)), teams=F.count("*")))
-    entries = F.collect_list(F.struct("team_side", "side"))
-    return aggregate_by(sides.where(F.col("teams") == 1), ["game_url"], F.map_from_entries(entries).alias("sides"))
-
-
-def _match_context(staging: Staging, columns: Sequence[str]) -> DataFrame:
-    games = listed_games(staging)
-    if of_tournament := [name for name in columns if name in _FROM_TOURNAMENT]:
-        games = lookup(games, staging.read(TOURNAMENTS, "tournament_name", *of_tournament), "tournament_name")
-    return games.select("game_url", *columns)
+    return sides.where(F.col("teams") == 1).select("game_url", F.struct("team_side", "side").alias("entry"))
 
 
 def match_games(spark: SparkSession, data_dir: str) -> DataFrame:
