@@ -1,122 +1,53 @@
-"""Reports on champions and drafts."""
+"""Reports on how champions fare in play."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.analytics.shapes import SCOPE, in_scopes, win_record
-from scrimlake.functions.expressions import named, record
-from scrimlake.functions.measures import is_win, percent
-from scrimlake.functions.text import distinct_names, non_empty
-from scrimlake.operators.itemsets import frequent_itemsets
-from scrimlake.operators.joins import lookup
-from scrimlake.sources.scratch import materialize
-from scrimlake.staging.tables import SIDES
+from scrimlake.analytics.shapes import SCOPE, from_both_sides, in_scopes, win_record
+from scrimlake.functions.expressions import named
+from scrimlake.functions.measures import is_win
+from scrimlake.functions.text import non_empty
 from scrimlake.staging.views import Staging
-from scrimlake.vocabulary import LINES_PER_SIDE, ROLES, TEAM_SIDES
-from scrimlake.warehouse.facts import blue_and_red, line_facts, listed_games
+from scrimlake.vocabulary import ROLES, TEAM_SIDES
+from scrimlake.warehouse.facts import blue_and_red, line_facts
 
 
-def champion_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every champion's games, wins and win rate, overall and per tournament."""
-    lines = line_facts(Staging(spark, data_dir), "champion", "game_result", "tournament_name")
-    played = lines.where(F.col("game_result").isNotNull() & non_empty("champion"))
-    return in_scopes(played, "all", tournament="tournament_name").groupBy(*SCOPE, "champion").agg(*win_record("games", is_win()))
+def _decided_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The lines with a named champion and a known game_result, with those two and the given columns."""
+    lines = line_facts(Staging(spark, data_dir), "champion", "game_result", *columns)
+    return lines.where(F.col("game_result").isNotNull() & non_empty("champion"))
 
 
-def pick_ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of games in which each champion is picked, banned or either, overall and per tournament."""
-    staging = Staging(spark, data_dir)
-    tournaments = listed_games(staging).select("game_url", "tournament_name")
-    sides = lookup(staging.read(SIDES, "game_url", "picks", "bans"), tournaments, "game_url")
-    # The nameless champion stands in every draft, so its count is the number of games.
-    drafted = F.array_append(distinct_names(F.concat("picks", "bans")), "")
-    per_game = (
-        sides.withColumn("champion", F.explode(drafted))
-        .groupBy("game_url", "tournament_name", "champion")
-        .agg(*(F.bool_or(F.array_contains(names, F.col("champion"))).alias(f"in_{names}") for names in ("picks", "bans")))
-    )
-    counts = (
-        in_scopes(per_game, "all", tournament="tournament_name")
-        .groupBy(*SCOPE, "champion")
-        .agg(*named(picked=F.count_if("in_picks"), banned=F.count_if("in_bans"), contested=F.count("*")))
-    )
-    games = F.col("scope_games")
-    return (
-        counts.withColumn("scope_games", F.max("contested").over(Window.partitionBy(*SCOPE)))
-        .where(F.col("champion") != "")
-        .select(
-            *(*SCOPE, "champion", games, "picked", "banned", "contested"),
-            *named(pick_pct=percent("picked", games), ban_pct=percent("banned", games), presence_pct=percent("contested", games)),
-        )
-    )
-
+def champion_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every champion's games, wins and win rate, overall and per tournament."""
+    lines = in_scopes(_decided_lines(spark, data_dir, "tournament_name"), "all", tournament="tournament_name")
+    return lines.groupBy(*SCOPE, "champion").agg(*win_record("games", is_win()))
 
-def champion_patch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each champion's pick rate and win rate per patch, beside those in the patch directly before."""
-    staging = Staging(spark, data_dir)
-    versioned = listed_games(staging).select("game_url", "patch").where(F.col("patch").rlike(r"\A[0-9]+\.[0-9]+\z"))
-    sides = materialize(lookup(staging.read(SIDES, "game_url", "picks", "game_result"), versioned, "game_url", "inner"))
-    major, minor = (F.substring_index("patch", ".", end).try_cast("decimal(38,0)") for end in (1, -1))
-    release_order = (major, minor, "patch")
-    # Both windows hold at most one row per patch ever released.
-    patches = (
-        sides.groupBy("patch")
-        .agg(F.count_distinct("game_url").alias("games"))
-        .withColumn("prev_patch", F.lag("patch").over(Window.orderBy(*release_order)))
-    )
-    history = Window.partitionBy("champion").orderBy(*release_order)
-    rates = (
-        sides.withColumn("champion", F.explode(distinct_names("picks")))
-        .groupBy("patch", "champion")
-        .agg(*win_record("pick_count", is_win()))
-        .join(patches, "patch")
-        .withColumn("pick_pct", percent("pick_count", "games"))
-    )
 
-    def in_previous_patch(rate: str) -> Column:
-        return F.when(F.lag("patch").over(history) == F.col("prev_patch"), F.lag(rate).over(history))
+def champion_game_lengths(spark: SparkSession, data_dir: str, band_minutes: int = 5) -> DataFrame:
+    """Every champion's win rate by the length of the game, which tells early from late bloomers.
 
-    return rates.select(
-        *("patch", "champion", "pick_count", "pick_pct", "win_pct", "prev_patch"),
-        in_previous_patch("pick_pct").when(F.col("prev_patch").isNotNull(), 0.0).alias("prev_pick_pct"),
-        in_previous_patch("win_pct").alias("prev_win_pct"),
+    Games are put in bands of `band_minutes`, each named by its first minute.
+    """
+    from_minute = (F.floor(F.col("duration_seconds") / (60 * band_minutes)) * band_minutes).cast("int")
+    return (
+        _decided_lines(spark, data_dir, "duration_seconds")
+        .where(F.col("duration_seconds") > 0)
+        .groupBy("champion", from_minute.alias("from_minute"))
+        .agg(*win_record("games", is_win()))
     )
 
 
 def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's win rate and creep lead against each opponent in the same role."""
-    figures = ("champion", "game_result", "cs")
-    lines = line_facts(Staging(spark, data_dir), "game_url", "player_role", "team_side", *figures).where(
-        F.col("game_result").isNotNull()
-        & non_empty("champion")
-        & F.col("player_role").isin(*ROLES)
-        & F.col("team_side").isin(*TEAM_SIDES)
-    )
-    duels = blue_and_red(lines, ["game_url", "player_role"], figures).where(F.col("blue.champion") != F.col("red.champion"))
-    both_views = F.array(record(own="blue", other="red"), record(own="red", other="blue"))
+    lines = _decided_lines(spark, data_dir, "game_url", "player_role", "team_side", "cs")
+    placed = lines.where(F.col("player_role").isin(*ROLES) & F.col("team_side").isin(*TEAM_SIDES))
+    duels = blue_and_red(placed, ["game_url", "player_role"], ["champion", "game_result", "cs"])
     return (
-        duels.select("player_role", F.inline(both_views))
+        from_both_sides(duels.where(F.col("blue.champion") != F.col("red.champion")), "player_role")
         .groupBy("player_role", *named(champion="own.champion", opponent="other.champion"))
         .agg(
-            *win_record("games", F.col("own.game_result") == "WIN"),
+            *win_record("games", is_win("own")),
             F.avg(F.col("own.cs").cast("bigint") - F.col("other.cs")).alias("avg_cs_lead"),
         )
     )
-
-
-def frequent_pick_sets(spark: SparkSession, data_dir: str, min_sides: int = 3, one_in: int = 1000) -> DataFrame:
-    """The sets of champions that teams pick together, and how often those line-ups win.
-
-    A set counts if it is in at least `min_sides` line-ups, and in one of every `one_in`.
-    """
-    sides = Staging(spark, data_dir).read(SIDES, "picks", "game_result")
-    line_ups = materialize(
-        sides.select(*named(items=F.sort_array(distinct_names("picks")), won=is_win())).where(F.size("items") > 0)
-    )
-    min_support = max(min_sides, math.ceil(line_ups.count() / one_in))
-    frequent = frequent_itemsets(line_ups, min_support, LINES_PER_SIDE, F.count_if("won").alias("wins"))
-    return frequent.where(F.size("itemset") > 1).select(
-        *named(champions="itemset", set_size=F.size("itemset"), sides="support", wins="wins", win_pct=percent("wins", "support"))
-    )

@@ -12,22 +12,20 @@ from scrimlake.operators.ordering import with_position, with_running
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.tables import PLAYERS
 from scrimlake.staging.views import Staging
-from scrimlake.vocabulary import PROFILE_FIGURES, ROLES
+from scrimlake.vocabulary import KILL_LINE, PROFILE_FIGURES, ROLES
 from scrimlake.warehouse.facts import line_facts
 
-_KILL_LINE = ("kills", "deaths", "assists")
-
 
 def player_kda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's KDA and average kills, deaths and assists, per career, season and tournament."""
-    lines = line_facts(Staging(spark, data_dir), "player_name", *_KILL_LINE, "season", "tournament_name")
+    lines = line_facts(Staging(spark, data_dir), "player_name", *KILL_LINE, "season", "tournament_name")
     return (
         in_scopes(lines, "career", season="season", tournament="tournament_name")
         .groupBy("player_name", *SCOPE)
         .agg(
             F.count("*").alias("games"),
-            *(F.sum(figure).alias(figure) for figure in _KILL_LINE),
-            *((F.sum(figure) / F.count("*")).alias(f"avg_{figure}") for figure in _KILL_LINE),
+            *(F.sum(figure).alias(figure) for figure in KILL_LINE),
+            *((F.sum(figure) / F.count("*")).alias(f"avg_{figure}") for figure in KILL_LINE),
             total_kda().alias("kda"),
         )
     )
@@ -50,7 +48,7 @@ def gold_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's champion pool: games, win rate, KDA, share and rank of every champion played."""
     pools = (
-        line_facts(Staging(spark, data_dir), "player_name", "champion", "game_result", *_KILL_LINE)
+        line_facts(Staging(spark, data_dir), "player_name", "champion", "game_result", *KILL_LINE)
         .where(F.col("game_result").isNotNull() & non_empty("champion"))
         .groupBy("player_name", "champion")
         .agg(*win_record("games", is_win()), total_kda().alias("kda"))
@@ -64,7 +62,7 @@ def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_leaderboards(spark: SparkSession, data_dir: str, places: int = 10, min_games: int = 10) -> DataFrame:
     """The best players by KDA in each season and role, among those with at least `min_games` games in it."""
     qualified = (
-        line_facts(Staging(spark, data_dir), "season", "player_role", "player_name", *_KILL_LINE)
+        line_facts(Staging(spark, data_dir), "season", "player_role", "player_name", *KILL_LINE)
         .where(F.col("season").isNotNull() & F.col("player_role").isin(*ROLES))
         .groupBy("season", "player_role", "player_name")
         .agg(*named(games=F.count("*"), kda=total_kda()))

@@ -25,6 +25,11 @@ def in_scopes(rows: DataFrame, overall: str, **scopes: str) -> DataFrame:
     return rows.select("*", F.inline(F.array(*memberships))).where(F.col("scope_name").isNotNull())
 
 
+def from_both_sides(pairs: DataFrame, *columns: str) -> DataFrame:
+    """Turn each row with structs `blue` and `red` into two with `own` and `other`, beside the given columns."""
+    return pairs.select(*columns, F.inline(F.array(record(own="blue", other="red"), record(own="red", other="blue"))))
+
+
 def with_previous_season(rows: DataFrame, group: Sequence[str], *figures: str) -> DataFrame:
     """Keep the numbered seasons, and add prev_season and prev_FIGURE from the group's season before.
 
@@ -43,4 +48,5 @@ def season_changes(rows: DataFrame, group: Sequence[str], figures: Sequence[str]
         figure = F.col(name).cast("bigint") if types[name] == "int" else F.col(name)
         return (figure - F.col(f"prev_{name}")).alias(f"{name}_change")
 
-    return with_previous_season(rows, group, *figures).select(*group, "season", "prev_season", *figures, *map(change, figures))
+    seasons = with_previous_season(rows, group, *figures)
+    return seasons.select(*group, "season", "prev_season", *figures, *map(change, figures))

@@ -67,7 +67,7 @@ def tournament_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = staging.read(MATCHES, "tournament_name").groupBy("tournament_name").agg(F.count("*").alias("match_count"))
     staged = staging.key_values(SIDES, "game_url").distinct().withColumn("is_staged", F.lit(True))
     games = (
-        lookup(listed_games(staging), staged, "game_url")
+        lookup(listed_games(staging, "tournament_name"), staged, "game_url")
         .groupBy("tournament_name")
         .agg(*named(listed_games=F.count("*"), staged_games=F.count("is_staged")))
     )

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
@@ -44,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("scrimlake").setLevel(logging.INFO)
     job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))
     result = JOBS[job](build_session(), **options)
     if output:

@@ -1,10 +1,11 @@
-"""What the crawler has not delivered."""
+"""What the crawler has not delivered, and what it fetched in vain."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.extract.pages import fetch_failure, site_pages
 from scrimlake.functions.expressions import named
+from scrimlake.functions.measures import percent
 from scrimlake.operators.merge import aggregate_by
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import REASON, open_store
@@ -26,7 +27,8 @@ def failed_pages(spark: SparkSession, input_dir: str, warehouse: str | None = No
     urls = aggregate_by(
         fetches,
         ["url"],
-        *named(fetches=F.count("*"), failures=F.count(REASON), last=F.max(fetch), failure=F.max(F.when(has_failed, fetch))),
+        *named(fetches=F.count("*"), failures=F.count(REASON)),
+        *named(last=F.max(fetch), failure=F.max(F.when(has_failed, fetch))),
     )
     return urls.where(F.col("failures") > 0).select(
         *("url", "failure.kind", "fetches", "failures"),
@@ -44,14 +46,42 @@ def game_backlog(spark: SparkSession, input_dir: str, warehouse: str | None = No
     Staging is that of the warehouse if one is given, else that of the archive alone.
     """
     staging = Staging(spark, warehouse or input_dir)
-    games = listed_games(staging).select("game_url", "tournament_name")
+    games = listed_games(staging, "tournament_name")
     for table, count in ((SIDES, "sides"), (LINES, "line_count")):
         counts = staging.read(table, "game_url").groupBy("game_url").agg(F.count("*").alias(count))
         games = games.join(counts, "game_url", "left").fillna(0, count)
     fetches = (
         site_pages(spark, input_dir)
         .groupBy(F.col("url").alias("game_url"))
-        .agg(*named(fetches=F.count("*"), page_state=F.when(F.bool_or(fetch_failure().isNull()), "stored").otherwise("failed")))
+        .agg(
+            F.count("*").alias("fetches"),
+            F.when(F.bool_or(fetch_failure().isNull()), "stored").otherwise("failed").alias("page_state"),
+        )
     )
     incomplete = games.where((F.col("sides") < SIDES_PER_GAME) | (F.col("line_count") < LINES_PER_GAME))
     return incomplete.join(fetches, "game_url", "left").fillna({"fetches": 0, "page_state": "unfetched"})
+
+
+def recrawl_yield(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per kind of page, how often a URL was fetched again, and how often that brought a page not seen before.
+
+    A kind with a low yield can be crawled less often. Only successful fetches count, and pages
+    are compared by a digest of their whole text, so no HTML is shuffled.
+    """
+    versions = (
+        site_pages(spark, input_dir)
+        .where(fetch_failure().isNull())
+        .groupBy("kind", "url", F.sha2("html", 256), F.octet_length("html").alias("bytes"))
+        .count()
+    )
+    urls = F.count_distinct("url")
+    return (
+        versions.groupBy("kind")
+        .agg(
+            urls.alias("urls"),
+            (F.sum("count") - urls).alias("refetches"),
+            (F.count("*") - urls).alias("new_versions"),
+            F.sum((F.col("count") - 1) * F.col("bytes")).alias("repeated_bytes"),
+        )
+        .withColumn("yield_pct", percent("new_versions", "refetches"))
+    )

@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scrimlake.functions.expressions import record
 
-def is_win() -> Column:
-    """Whether the row's game_result is a win."""
-    return F.col("game_result") == "WIN"
+
+def is_win(side: str | None = None) -> Column:
+    """Whether the game_result of the row, or of its struct `side`, is a win."""
+    return F.col(f"{side}.game_result" if side else "game_result") == "WIN"
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -29,8 +31,14 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def timed_totals(figure: str) -> Column:
+    """Aggregate: the figure's `amount` and the `seconds` played, over the games in which both are known."""
+    amount, seconds = F.col(figure), F.col("duration_seconds")
+    measured = amount.isNotNull() & (seconds > 0)
+    return record(amount=F.sum(F.when(measured, amount)), seconds=F.sum(F.when(measured, seconds)))
+
+
 def per_minute(figure: str) -> Column:
-    """Aggregate: the figure per minute, over the games in which it and the length are both known."""
-    measured = F.col(figure).isNotNull() & (F.col("duration_seconds") > 0)
-    amount = F.sum(F.when(measured, F.col(figure)))
-    return F.try_divide(60.0 * amount, F.sum(F.when(measured, F.col("duration_seconds"))))
+    """Aggregate: the figure per minute, as a ratio of its `timed_totals`."""
+    totals = timed_totals(figure)
+    return 60.0 * totals.amount / totals.seconds

@@ -61,10 +61,14 @@ def clock_seconds(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,3}:[0-9]{2}\z"), minutes * 60 + seconds)
 
 
+def clock_text(seconds: Column) -> Column:
+    """A duration as a game clock: 1865 seconds give '31:05'."""
+    return F.when(seconds.isNotNull(), F.format_string("%d:%02d", F.floor(seconds / 60), F.pmod(seconds, F.lit(60))))
+
+
 def clock_digits(seconds: Column) -> Column:
-    """A duration as a game clock without its colon: 1865 seconds give 3105."""
-    digits = F.format_string("%d%02d", F.floor(seconds / 60), F.pmod(seconds, F.lit(60)))
-    return F.when(seconds.isNotNull(), digits.try_cast("int"))
+    """A duration as the figure that its game clock gives: 1865 seconds give 3105."""
+    return figure_cell(clock_text(seconds), "int")
 
 
 def season_number(season: Column | str) -> Column:

@@ -1,48 +1,45 @@
-"""Find the jobs by name. A job is a public function of a session and a folder that returns a DataFrame."""
+"""Find the jobs by name. A job is a public function of a session and a folder that returns a DataFrame.
+
+Its other parameters must have defaults, and become its options on the command line. A new job
+in one of the packages below needs no further registration.
+"""
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrimlake.analytics import careers, champions, players, sketches, teams, tournaments
-from scrimlake.crawl import gaps, worklists
-from scrimlake.datasets import cells, objects, profiles
-from scrimlake.extract import games, lists, menus
-from scrimlake.models import classifiers, ratings, styles, suggestions
-from scrimlake.plans import daily, dashboards, exports
-from scrimlake.quality import raw, staged
-from scrimlake.staging import batches, history, snapshots
-from scrimlake.staging import load as staging_load
-from scrimlake.streaming import crawler
-from scrimlake.streaming import games as game_streams
-from scrimlake.warehouse import facts, serial_keys
-from scrimlake.warehouse import load as star_load
-
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(daily, exports, dashboards),
-    *(menus, lists, games, worklists, gaps),
-    *(staging_load, batches, snapshots, history),
-    *(star_load, facts, serial_keys),
-    *(objects, cells, profiles),
-    *(raw, staged),
-    *(champions, players, careers, teams, tournaments, sketches),
-    *(ratings, styles, classifiers, suggestions),
-    *(game_streams, crawler),
+JOB_PACKAGES = (
+    "plans",
+    "extract",
+    "crawl",
+    "staging",
+    "warehouse",
+    "quality",
+    "datasets",
+    "analytics",
+    "models",
+    "streaming",
 )
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.annotation for parameter in parameters if parameter.default is parameter.empty]
-    return not function.__name__.startswith("_") and required == [SparkSession, str]
+    signature = inspect.signature(function)
+    required = [option.annotation for option in signature.parameters.values() if option.default is option.empty]
+    is_public = not function.__name__.startswith("_")
+    return is_public and required == [SparkSession, str] and signature.return_annotation is DataFrame
+
+
+def _jobs_in(package_name: str) -> Iterator[Job]:
+    package = import_module(f"scrimlake.{package_name}")
+    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        for member in vars(import_module(found.name)).values():
+            if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
+                yield member
 
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
-}
+JOBS: dict[str, Job] = {job.__name__: job for package in JOB_PACKAGES for job in _jobs_in(package)}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named
-from scrimlake.functions.measures import total
+from scrimlake.functions.measures import is_win, total
 from scrimlake.functions.text import distinct_names
 from scrimlake.models.training import HOLD_OUT_FROM, data_use, publish_score, train_and_reload
 from scrimlake.operators.joins import lookup
@@ -21,7 +21,7 @@ from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
 from scrimlake.staging.tables import LINES
 from scrimlake.staging.views import Staging
-from scrimlake.vocabulary import LINE_FIGURES, ROLES
+from scrimlake.vocabulary import KILL_LINE, LINE_FIGURES, ROLES
 from scrimlake.warehouse.facts import line_facts, listed_games, two_sided_games
 
 ROLE_PREDICTIONS = "role_predictions"
@@ -52,7 +52,7 @@ def _role_clues() -> Column:
 
     def clue(figure: str) -> Column:
         absolute = band(figure, F.log1p(figure))
-        if figure in ("kills", "deaths", "assists"):
+        if figure in KILL_LINE:
             return absolute
         return F.coalesce(band(f"{figure}/gold", F.log1p(figure) - F.log1p("gold_earned")), absolute)
 
@@ -104,7 +104,7 @@ def _drafts_seen_by(games: DataFrame, own: str, other: str) -> DataFrame:
         tagged("other", distinct_names(f"{other}.picks")),
     )
     teams = F.concat(tagged("own", F.array(f"{own}.team")), tagged("other", F.array(f"{other}.team")))
-    views = games.withColumns({"picks": picks, "teams": teams, "label": (F.col(own).game_result == "WIN").cast("double")})
+    views = games.withColumns({"picks": picks, "teams": teams, "label": is_win(own).cast("double")})
     # Teams get buckets of their own: however many there are, they cannot drown out the champions.
     hashed = _hashed(_hashed(views, "picks", "pick_features"), "teams", "team_features")
     return VectorAssembler(inputCols=["pick_features", "team_features"], outputCol="features").transform(hashed)
@@ -134,8 +134,8 @@ def draft_win_model(
     and the area under the ROC curve on the held-out games.
     """
     staging = Staging(spark, data_dir)
-    dates = listed_games(staging).select("game_url", "match_date")
-    blue_won, red_won = (F.col(side).game_result == "WIN" for side in ("blue", "red"))
+    dates = listed_games(staging, "match_date")
+    blue_won, red_won = is_win("blue"), is_win("red")
     games = materialize(
         lookup(two_sided_games(staging, "team", "picks", "game_result"), dates, "game_url", "inner")
         .where(blue_won != red_won)

@@ -1,5 +1,6 @@
 """What the learned models share: the held-out period, and how a model and its score are stored."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import Estimator, Model
@@ -11,6 +12,8 @@ from scrimlake.sources.store import Store
 # Games from this day on are never learned from; they measure how well a model predicts.
 HOLD_OUT_FROM = date(2025, 1, 1)
 
+log = logging.getLogger(__name__)
+
 
 def data_use(hold_out_from: date) -> Column:
     """'test' for a row whose match_date is in the held-out period, else 'train'."""
@@ -32,5 +35,6 @@ def train_and_reload(store: Store, name: str, estimator: Estimator, examples: Da
 
 
 def publish_score(store: Store, name: str, score: DataFrame) -> None:
-    """Commit a model's results together with its one-row score, as the table NAME_score."""
-    store.save(f"{name}_score", score)
+    """Commit a model's results together with its one-row score, as the table NAME_score, and log the score."""
+    stored = store.save(f"{name}_score", score)
+    log.info("%s on held-out games: %s", name, stored.first().asDict())

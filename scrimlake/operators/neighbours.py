@@ -28,22 +28,17 @@ def nearest_neighbours(points: DataFrame, group: Sequence[str], name: str, count
     """Up to `count` near neighbours of each point in its group: neighbour_no, neighbour, distance.
 
     `points` has a standardised array `vector` and a `name` that is unique in its group; it is
-    read twice. Distances are exact and Euclidean, and equal ones are ordered by name.
+    read several times. Distances are exact and Euclidean, and equal ones are ordered by name.
     """
-    sized = lookup(points, points.groupBy(*group).agg(F.count("*").alias("points")), group, "inner")
-    blocks = F.ceil(F.col("points") / BLOCK_POINTS)
-    codes = F.pandas_udf(_curve_codes, "array<bigint>")("vector")
-    placed = sized.select("*", F.posexplode(F.when(blocks > 1, codes).otherwise(F.array(F.lit(0)))).alias("curve", "code"))
-    in_order = with_position(placed, [*group, "curve", "code", name])
-    starts = in_order.groupBy(*group).agg(F.min(POSITION).alias("start"))
-    place_on_curve = (F.col(POSITION) - F.col("start")) % F.col("points")
+    sizes = points.groupBy(*group).agg(F.count("*").alias("group_size"))
+    sized = lookup(points, sizes, group)
+    is_large = F.col("group_size") > BLOCK_POINTS
+    blocks = sized.where(~is_large).select(*group, name, "vector", *named(curve=F.lit(0), block=F.lit(0)))
+    if not sizes.where(is_large).isEmpty():
+        blocks = blocks.unionByName(_blocks_along_curves(sized.where(is_large), group, name))
     pairs = points.select(*group, name, *named(neighbour=name, distance=F.lit(0.0))).schema
-    found = (
-        lookup(in_order, starts, group, "inner")
-        .select(*group, name, "vector", "curve", F.floor(place_on_curve * blocks / F.col("points")).alias("block"))
-        .groupBy(*group, "curve", "block")
-        .applyInPandas(lambda block: _search_block(block, group, name, count), pairs)
-    )
+    by_block = blocks.groupBy(*group, "curve", "block")
+    found = by_block.applyInPandas(lambda block: _search_block(block, group, name, count), pairs)
     # A point has at most `count` candidates from each curve.
     best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, count)
     return (
@@ -54,6 +49,18 @@ def nearest_neighbours(points: DataFrame, group: Sequence[str], name: str, count
     )
 
 
+def _blocks_along_curves(points: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Each point once per `curve`, with its `block` there; a group's blocks are equally full."""
+    codes = F.pandas_udf(_curve_codes, "array<bigint>")("vector")
+    placed = points.select("*", F.posexplode(codes).alias("curve", "code"))
+    in_order = with_position(placed, [*group, "curve", "code", name])
+    starts = in_order.groupBy(*group).agg(F.min(POSITION).alias("start"))
+    size = F.col("group_size")
+    place_on_curve = (F.col(POSITION) - F.col("start")) % size
+    block = F.floor(place_on_curve / size * F.ceil(size / BLOCK_POINTS))
+    return lookup(in_order, starts, group).select(*group, name, "vector", "curve", block.alias("block"))
+
+
 def _curve_codes(vectors: pd.Series) -> pd.Series:
     """Each vector's place on each of the curves."""
     if vectors.empty:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scrimlake.analytics.teams import rival_comparisons
 from scrimlake.analytics.tournaments import regional_trends
 from scrimlake.functions.expressions import named, record
-from scrimlake.functions.measures import is_win, per_minute, percent, total_kda
+from scrimlake.functions.measures import is_win, percent, timed_totals, total_kda
 from scrimlake.functions.text import non_empty
 from scrimlake.functions.values import valid_role
 from scrimlake.operators.joins import stack
@@ -19,6 +19,7 @@ from scrimlake.session import side_by_side
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
 from scrimlake.staging.views import Staging
+from scrimlake.vocabulary import KILL_LINE
 from scrimlake.warehouse.facts import line_facts
 
 FILTERS = ("season", "region", "tournament_name", "player_role")
@@ -33,7 +34,9 @@ FILTER_LEVELS = {
 # The performance pages, each with the column of the lines that it reports on.
 PERFORMANCE_PAGES = {"player_performance": "player_name", "champion_performance": "champion"}
 
-_FIGURES = ("kills", "deaths", "assists", "cs", "gold_earned", "damage_dealt", "game_result", "duration_seconds")
+# The per-minute measures, each with its figure.
+_RATES = {"gpm": "gold_earned", "dpm": "damage_dealt", "csm": "cs"}
+_FIGURES = (*KILL_LINE, *_RATES.values(), "game_result", "duration_seconds")
 
 
 def report_table(page: str) -> str:
@@ -41,7 +44,7 @@ def report_table(page: str) -> str:
 
 
 def _filter_setting(level: str) -> Column:
-    """A line's filter values at one level; null if the line lacks the level's finest filter."""
+    """A row's filter values at one level; null if the row lacks the level's finest filter."""
     chosen = FILTER_LEVELS[level]
     values = {name: F.col(name) if name in chosen else F.lit(None).cast("string") for name in FILTERS}
     setting = record(filter_level=F.lit(level), **values)
@@ -49,24 +52,23 @@ def _filter_setting(level: str) -> Column:
 
 
 def performance(lines: DataFrame, subject: str) -> DataFrame:
-    """The measures of each value of the column `subject`, as `name`, at every filter setting."""
-    settings = F.explode(F.array(*map(_filter_setting, FILTER_LEVELS))).alias("setting")
+    """The measures of each value of the column `subject`, as `name`, at every filter setting.
+
+    The lines are summed once with all filters set, and only those sums are repeated per level.
+    """
+    totals = named(games=F.count("*"), decided=F.count("game_result"), wins=F.count_if(is_win()))
+    totals += [F.sum(figure).alias(figure) for figure in KILL_LINE]
+    totals += [timed_totals(figure).alias(rate) for rate, figure in _RATES.items()]
+    measures = named(games=F.sum("games"), win_pct=percent(F.sum("wins"), F.sum("decided")), kda=total_kda())
+    measures += [(60.0 * F.sum(f"{rate}.amount") / F.sum(f"{rate}.seconds")).alias(rate) for rate in _RATES]
     return (
         lines.where(non_empty(subject))
-        .select(F.col(subject).alias("name"), *_FIGURES, settings)
+        .groupBy(F.col(subject).alias("name"), *FILTERS)
+        .agg(*totals)
+        .withColumn("setting", F.explode(F.array(*map(_filter_setting, FILTER_LEVELS))))
         .where(F.col("setting").isNotNull())
-        .select("setting.*", "name", *_FIGURES)
-        .groupBy("filter_level", *FILTERS, "name")
-        .agg(
-            *named(
-                games=F.count("*"),
-                win_pct=percent(F.count_if(is_win()), F.count("game_result")),
-                kda=total_kda(),
-                gpm=per_minute("gold_earned"),
-                dpm=per_minute("damage_dealt"),
-                csm=per_minute("cs"),
-            )
-        )
+        .groupBy(*(f"setting.{name}" for name in ("filter_level", *FILTERS)), "name")
+        .agg(*measures)
     )
 
 

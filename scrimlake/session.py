@@ -63,9 +63,13 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block; lost partitions are computed again."""
+    """Compute the rows now and keep them on the executors for the length of a block.
+
+    Spark then plans joins on them from their measured size. Lost partitions are computed again.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

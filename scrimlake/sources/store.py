@@ -7,6 +7,7 @@ manifest no longer names are left to the owner's retention policy.
 """
 
 import json
+import logging
 import threading
 import uuid
 from bisect import bisect_left
@@ -27,6 +28,8 @@ REASON = "reason"
 _PART = "part"
 _COMMIT_LOCK = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer changed a table after this one had read it."""
@@ -51,11 +54,15 @@ class Store:
     def has(self, name: str) -> bool:
         return name in self._tables
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
+    def format_of(self, name: str) -> str:
+        return self._entry(name)["format"]
+
     def folders(self, name: str) -> list[str]:
         """The folders of a table, oldest first, relative to the warehouse."""
-        if not self.has(name):
-            raise LookupError(f"{self.root} has no table {name}")
-        return self._tables[name]["folders"]
+        return self._entry(name)["folders"]
 
     def paths(self, name: str) -> list[str]:
         """Where other tools find the table's current files."""
@@ -68,8 +75,7 @@ class Store:
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its folders, with the schema that was declared on writing."""
         paths = [self._folder.path(folder) for folder in self.folders(name) if folders is None or folder in folders]
-        table = self._tables[name]
-        return read_folders(self.spark, paths, table["format"], StructType.fromJson(table["schema"]))
+        return read_folders(self.spark, paths, self.format_of(name), self.schema(name))
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         """Create or replace a table."""
@@ -108,9 +114,14 @@ class Store:
                     "marks": _rebase(self.marks, self._opened["marks"], newest["marks"]),
                 }
                 if self._folder.create_text(_manifest_name(number + 1), json.dumps(manifest)):
-                    return self._start_from(manifest)
-
-    def save(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+                    changed = ", ".join(_changed(self._tables, self._opened["tables"])) or "no table"
+                    log.info("commit %d in %s changed %s", number + 1, self.root, changed)
+                    self._start_from(manifest)
+                    return
+
+    def save(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table, commit, and return the stored rows."""
         self.write(name, rows, file_format, partition_by)
         self.commit()
@@ -120,6 +131,11 @@ class Store:
         """An unused path in the warehouse for something that is no table, such as a model."""
         return self._folder.path(f"{name}/{uuid.uuid4().hex}")
 
+    def _entry(self, name: str) -> dict:
+        if not self.has(name):
+            raise LookupError(f"{self.root} has no table {name}")
+        return self._tables[name]
+
     def _write_files(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         write_files(rows, self._folder.path(folder), file_format, partition_by)
@@ -176,10 +192,14 @@ def _manifest_name(number: int) -> str:
     return f"_commits/{number:010d}.json"
 
 
+def _changed(mine: dict, opened: dict) -> list[str]:
+    return sorted(name for name in mine.keys() | opened.keys() if mine.get(name) != opened.get(name))
+
+
 def _rebase(mine: dict, opened: dict, newest: dict) -> dict:
     """Apply the differences between `opened` and `mine` to `newest`."""
-    changed = {name for name in mine.keys() | opened.keys() if mine.get(name) != opened.get(name)}
-    if contested := sorted(name for name in changed if newest.get(name) != opened.get(name)):
+    changed = _changed(mine, opened)
+    if contested := [name for name in changed if newest.get(name) != opened.get(name)]:
         raise ConcurrentChange(f"changed by another writer: {', '.join(contested)}")
     untouched = {name: value for name, value in newest.items() if name not in changed}
     return untouched | {name: value for name, value in mine.items() if name in changed}

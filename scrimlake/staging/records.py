@@ -171,7 +171,7 @@ def _payload_cell(name: str) -> Column:
     text = F.col(f"fields.{name}")
     if PLAYER_FIGURES.get(name) == "int":
         value = F.from_json(ORIGINAL, object_of([name], VariantType()))[name]
-        is_fraction = text.contains(".") & variant_text(value, "DECIMAL", "DOUBLE").isNotNull()
+        is_fraction = text.rlike("[.eE]") & variant_text(value, "DECIMAL", "DOUBLE").isNotNull()
         text = F.when(is_fraction, text.try_cast("double").try_cast("int").cast("string")).otherwise(text)
     if name in PLAYER_FIGURES and name not in _PERCENT_PADDING:
         text = F.when(~F.array_contains("given_keys", name), "0").otherwise(text)

@@ -20,7 +20,7 @@ class Staging:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._data_dir = data_dir
-        self._store = Store(spark, data_dir)
+        self.store = Store(spark, data_dir)
         # By table name: its rows, and whether they already are one per key.
         self._opened: dict[str, tuple[DataFrame, bool]] = {}
 
@@ -60,8 +60,8 @@ class Staging:
         return self._opened[table.name]
 
     def _source(self, table: StagingTable) -> tuple[DataFrame, bool]:
-        if not self._store.tables():
+        if not self.store.tables():
             return table.stamped(table.archived_records(self.spark, self._data_dir)), False
-        if self._store.has(table.pending):
-            return self._store.read(table.name).unionByName(self._store.read(table.pending)), False
-        return self._store.read(table.name), True
+        if self.store.has(table.pending):
+            return self.store.read(table.name).unionByName(self.store.read(table.pending)), False
+        return self.store.read(table.name), True

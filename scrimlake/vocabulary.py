@@ -73,14 +73,5 @@ TEAM_FIGURES = {
 }
 
 # The figures of a line: one player's part in one game. All are integers.
-LINE_FIGURES = (
-    "kills",
-    "deaths",
-    "assists",
-    "cs",
-    "gold_earned",
-    "damage_dealt",
-    "wards_placed",
-    "wards_killed",
-    "vision_score",
-)
+KILL_LINE = ("kills", "deaths", "assists")
+LINE_FIGURES = (*KILL_LINE, "cs", "gold_earned", "damage_dealt", "wards_placed", "wards_killed", "vision_score")

@@ -41,10 +41,14 @@ def _claims(staging: Staging, *columns: str) -> DataFrame:
     )
 
 
-def listed_games(staging: Staging) -> DataFrame:
-    """One row per game URL that a match lists, with its match, its number in that match and its count of claims."""
-    games = aggregate_by(_claims(staging, "patch"), ["game_url"], *named(claim=F.min("claim"), claims=F.count("*")))
-    return games.select("game_url", *(f"claim.{name}" for name in ("game_number", *MATCHES.key, "patch")), "claims")
+def listed_games(staging: Staging, *columns: str) -> DataFrame:
+    """One row per game_url that a match lists, with the given columns of its match and tournament.
+
+    Two more can be asked for: `game_number`, its place in that match, and its number of `claims`.
+    """
+    claims = _claims(staging, *(name for name in columns if name != "claims"))
+    games = aggregate_by(claims, ["game_url"], *named(claim=F.min("claim"), claims=F.count("*")))
+    return games.select("game_url", "claim.*", "claims").select("game_url", *columns)
 
 
 def meetings(staging: Staging, *columns: str) -> DataFrame:
@@ -53,11 +57,14 @@ def meetings(staging: Staging, *columns: str) -> DataFrame:
     return matches.where(non_empty("team1") & non_empty("team2") & (F.col("team1") != F.col("team2")))
 
 
+def decided_matches(staging: Staging, *columns: str) -> DataFrame:
+    """The meetings that one of the two teams won: team1, team2, winner and the given columns."""
+    return meetings(staging, "winner", *columns).where(F.col("winner").isin(F.col("team1"), F.col("team2")))
+
+
 def match_results(staging: Staging, *columns: str) -> DataFrame:
-    """Each decided meeting from both teams' views: team, opponent, won, own_score, opponent_score."""
-    decided = meetings(staging, "winner", "team1_score", "team2_score", *columns).where(
-        F.col("winner").isin(F.col("team1"), F.col("team2"))
-    )
+    """Each decided match from both teams' views: team, opponent, won, own_score, opponent_score."""
+    decided = decided_matches(staging, "team1_score", "team2_score", *columns)
 
     def view(own: str, other: str) -> Column:
         won = F.col("winner") == F.col(own)
@@ -94,6 +101,7 @@ def line_facts(staging: Staging, *columns: str) -> DataFrame:
     if of_side:
         of_line.append("team_side")
         sources.append(_undisputed_sides(staging, of_side))
+        # However many teams a URL has, it has at most one entry for blue, one for red, and so on.
         per_game.append(F.map_from_entries(F.collect_list("entry")).alias("sides"))
     if of_match:
         sources.append(_claims(staging, *of_match))
@@ -115,7 +123,7 @@ def _undisputed_sides(staging: Staging, columns: Sequence[str]) -> DataFrame:
 
 def match_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed game with its number, match, tournament, date and patch."""
-    return listed_games(Staging(spark, data_dir))
+    return listed_games(Staging(spark, data_dir), "game_number", *MATCHES.key, "patch", "claims")
 
 
 def player_game_facts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
