@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from scrimlake.functions.expressions import named
 from scrimlake.functions.measures import is_win, kda_ratio, percent
 from scrimlake.operators.ordering import POSITION, with_nearby, with_position, with_running, with_runs
+from scrimlake.registry import job
 from scrimlake.staging.views import Staging
 from scrimlake.warehouse.facts import line_facts
 
 
+@job
 def player_form(spark: SparkSession, data_dir: str, recent_games: int = 10) -> DataFrame:
     """Each player's form after every game: KDA and win rate over the recent games, and the winning streak."""
     order = ("player_name", "match_date", "game_number", "game_url", "champion")
@@ -28,7 +30,8 @@ def player_form(spark: SparkSession, data_dir: str, recent_games: int = 10) -> D
 
     position = F.col(POSITION)
     games = with_nearby(with_position(lines, order), ["player_name"], recent_games - 1, form)
-    games = with_running(games, ["player_name"], debut=(F.min, position), last_loss=(F.max, F.when(~F.col("won"), position)))
+    loss = F.when(~F.col("won"), position)
+    games = with_running(games, ["player_name"], debut=(F.min, position), last_loss=(F.max, loss))
     career_game = position - F.col("debut") + 1
     return games.select(
         "player_name",
@@ -38,6 +41,7 @@ def player_form(spark: SparkSession, data_dir: str, recent_games: int = 10) -> D
     )
 
 
+@job
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's transfer history, as unbroken spells with one team."""
     days = (

@@ -7,6 +7,7 @@ from scrimlake.analytics.shapes import SCOPE, from_both_sides, in_scopes, win_re
 from scrimlake.functions.expressions import named
 from scrimlake.functions.measures import is_win
 from scrimlake.functions.text import non_empty
+from scrimlake.registry import job
 from scrimlake.staging.views import Staging
 from scrimlake.vocabulary import ROLES, TEAM_SIDES
 from scrimlake.warehouse.facts import blue_and_red, line_facts
@@ -18,12 +19,14 @@ def _decided_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return lines.where(F.col("game_result").isNotNull() & non_empty("champion"))
 
 
+@job
 def champion_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every champion's games, wins and win rate, overall and per tournament."""
     lines = in_scopes(_decided_lines(spark, data_dir, "tournament_name"), "all", tournament="tournament_name")
     return lines.groupBy(*SCOPE, "champion").agg(*win_record("games", is_win()))
 
 
+@job
 def champion_game_lengths(spark: SparkSession, data_dir: str, band_minutes: int = 5) -> DataFrame:
     """Every champion's win rate by the length of the game, which tells early from late bloomers.
 
@@ -38,6 +41,7 @@ def champion_game_lengths(spark: SparkSession, data_dir: str, band_minutes: int
     )
 
 
+@job
 def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's win rate and creep lead against each opponent in the same role."""
     lines = _decided_lines(spark, data_dir, "game_url", "player_role", "team_side", "cs")

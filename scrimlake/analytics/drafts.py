@@ -12,6 +12,7 @@ from scrimlake.functions.text import distinct_names
 from scrimlake.operators.itemsets import frequent_itemsets
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.merge import aggregate_by
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.tables import SIDES
 from scrimlake.staging.views import Staging
@@ -50,6 +51,7 @@ def _holds_champion(names: str) -> Column:
     return F.array_contains(names, F.col("champion"))
 
 
+@job
 def pick_ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of games in which each champion is picked, banned or either, overall and per tournament."""
     staging = Staging(spark, data_dir)
@@ -75,6 +77,7 @@ def pick_ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def champion_patch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's pick rate and win rate per patch, beside those in the patch directly before."""
     staging = Staging(spark, data_dir)
@@ -107,6 +110,7 @@ def champion_patch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def frequent_pick_sets(spark: SparkSession, data_dir: str, min_sides: int = 3, one_in: int = 1000) -> DataFrame:
     """The sets of champions that teams pick together, and how often those line-ups win.
 
@@ -125,6 +129,7 @@ def frequent_pick_sets(spark: SparkSession, data_dir: str, min_sides: int = 3, o
     )
 
 
+@job
 def team_draft_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scouting sheet per team and season: which champions it picks and bans, and which are banned against it.
 

@@ -9,6 +9,7 @@ from scrimlake.functions.measures import is_win, per_minute, percent, total_kda
 from scrimlake.functions.text import non_empty
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.ordering import with_position, with_running
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.tables import PLAYERS
 from scrimlake.staging.views import Staging
@@ -16,6 +17,7 @@ from scrimlake.vocabulary import KILL_LINE, PROFILE_FIGURES, ROLES
 from scrimlake.warehouse.facts import line_facts
 
 
+@job
 def player_kda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's KDA and average kills, deaths and assists, per career, season and tournament."""
     lines = line_facts(Staging(spark, data_dir), "player_name", *KILL_LINE, "season", "tournament_name")
@@ -31,6 +33,7 @@ def player_kda(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def gold_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's gold, damage and creeps per minute in every tournament, as ratios of totals."""
     columns = ("player_name", "tournament_name", "duration_seconds", "gold_earned", "damage_dealt", "cs")
@@ -45,6 +48,7 @@ def gold_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's champion pool: games, win rate, KDA, share and rank of every champion played."""
     pools = (
@@ -59,6 +63,7 @@ def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return pools.select("*", *named(pool_pct=percent("games", all_games), pool_rank=F.row_number().over(pool)))
 
 
+@job
 def player_leaderboards(spark: SparkSession, data_dir: str, places: int = 10, min_games: int = 10) -> DataFrame:
     """The best players by KDA in each season and role, among those with at least `min_games` games in it."""
     qualified = (
@@ -74,6 +79,7 @@ def player_leaderboards(spark: SparkSession, data_dir: str, places: int = 10, mi
     return ranked.select("season", "player_role", "place", "player_name", "games", "kda")
 
 
+@job
 def player_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season-over-season change of each player's KDA, gold per minute and win rate, per split."""
     figures = ("kda", "gpm", "winrate")
@@ -81,6 +87,7 @@ def player_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_changes(seasons, ("player_name", "split"), figures)
 
 
+@job
 def player_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each player stands among all players of the split, on each of the eight profile figures.
 

@@ -8,6 +8,7 @@ from scrimlake.functions.expressions import named, record
 from scrimlake.functions.measures import is_win
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.merge import aggregate_by
+from scrimlake.registry import job
 from scrimlake.staging.tables import MATCHES, SIDES
 from scrimlake.staging.views import Staging
 from scrimlake.warehouse.facts import decided_matches
@@ -20,6 +21,7 @@ def _game_winners(staging: Staging) -> DataFrame:
     return games.where(F.col("winners") == 1).drop("winners")
 
 
+@job
 def series_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a team goes on to win a series from each score at which another game was played.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scrimlake.functions.expressions import named, record
 from scrimlake.functions.text import non_empty
 from scrimlake.functions.values import utc_date
+from scrimlake.registry import job
 from scrimlake.sources.inputs import read_input
 from scrimlake.staging.tables import LINES
 from scrimlake.staging.views import Staging
@@ -23,6 +24,7 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
 
 
+@job
 def approx_champion_players(spark: SparkSession, input_dir: str) -> DataFrame:
     """About how many different players and games each champion has, per crawl year and in 'all' years."""
     lines = read_input(spark, input_dir, "raw_game_players").where(non_empty("champion"))
@@ -36,6 +38,7 @@ def approx_champion_players(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme per-game figures on each champion, as benchmarks for players."""
 

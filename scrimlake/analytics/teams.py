@@ -9,6 +9,7 @@ from scrimlake.functions.measures import is_win, percent
 from scrimlake.functions.text import distinct_names, non_empty
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.merge import aggregate_by
+from scrimlake.registry import job
 from scrimlake.staging.tables import MATCHES, SIDES, TEAMS, TOURNAMENTS
 from scrimlake.staging.views import Staging
 from scrimlake.warehouse.facts import match_results, meetings
@@ -16,6 +17,7 @@ from scrimlake.warehouse.facts import match_results, meetings
 _COMPARED_FIGURES = ("winrate", "kda", "gpm", "gdm", "dpm", "gd_at15", "fb_pct", "ft_pct")
 
 
+@job
 def team_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record in decided matches, and in games on the blue and on the red side."""
     staging = Staging(spark, data_dir)
@@ -24,7 +26,7 @@ def team_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def tally(prefix: str, count_name: str, counts: Column) -> list[Column]:
         played, wins = F.count_if(counts), F.count_if(counts & F.col("won"))
-        return [played.alias(count_name), wins.alias(f"{prefix}_wins"), percent(wins, played).alias(f"{prefix}_win_pct")]
+        return named(**{count_name: played, f"{prefix}_wins": wins, f"{prefix}_win_pct": percent(wins, played)})
 
     return (
         matches.unionByName(sides.select("team", "team_side", is_win().alias("won")), allowMissingColumns=True)
@@ -37,6 +39,7 @@ def team_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record between every two teams that have played a decided match."""
     results = match_results(Staging(spark, data_dir), *MATCHES.key).where(F.col("team") < F.col("opponent"))
@@ -55,10 +58,12 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def team_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season-over-season change of each team's win rate, KDA and gold per minute, per region and split."""
     figures = ("winrate", "kda", "gpm")
-    return season_changes(Staging(spark, data_dir).read(TEAMS, *TEAMS.key, *figures), ("team_name", "region", "split"), figures)
+    seasons = Staging(spark, data_dir).read(TEAMS, *TEAMS.key, *figures)
+    return season_changes(seasons, ("team_name", "region", "split"), figures)
 
 
 def rival_comparisons(staging: Staging) -> DataFrame:
@@ -86,15 +91,18 @@ def rival_comparisons(staging: Staging) -> DataFrame:
     )
 
 
+@job
 def team_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season figures of every two teams that met, side by side, with the leader in each."""
     return rival_comparisons(Staging(spark, data_dir))
 
 
+@job
 def objective_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often teams win given their side, first blood, first tower, barons, and dragons of each type."""
     figures = ("team_side", "first_blood", "first_tower", "dragons", "barons", "dragon_types")
     sides = Staging(spark, data_dir).read(SIDES, "game_url", "game_result", *figures)
+    # A loss sorts before a win, so the smaller of two sides is the loser.
     side = F.struct(is_win().alias("won"), *figures)
     games = aggregate_by(sides, ["game_url"], *named(loser=F.min(side), winner=F.max(side), sides=F.count("*")))
     decided = games.where((F.col("sides") == 2) & F.col("winner.won") & ~F.col("loser.won"))

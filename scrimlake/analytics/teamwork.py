@@ -7,6 +7,7 @@ from scrimlake.analytics.shapes import win_record
 from scrimlake.functions.expressions import named
 from scrimlake.functions.measures import is_win, per_minute, percent
 from scrimlake.operators.joins import lookup
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.views import Staging
 from scrimlake.vocabulary import LINES_PER_SIDE
@@ -18,6 +19,7 @@ _SHARED_FIGURES = ("kills", "damage_dealt", "gold_earned")
 _VISION_RATES = {"vspm": "vision_score", "wpm": "wards_placed", "wcpm": "wards_killed"}
 
 
+@job
 def player_team_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and tournament, the share in the team's kills, damage and gold, and vision per minute.
 
@@ -48,6 +50,7 @@ def player_team_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def team_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every five that a team has fielded, with the dates of their first and last listed game.
 

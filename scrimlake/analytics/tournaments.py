@@ -7,12 +7,14 @@ from scrimlake.analytics.shapes import with_previous_season
 from scrimlake.functions.expressions import named
 from scrimlake.functions.measures import percent, total
 from scrimlake.operators.joins import lookup
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.tables import MATCHES, SIDES, TOURNAMENTS
 from scrimlake.staging.views import Staging
 from scrimlake.warehouse.facts import listed_games, match_results
 
 
+@job
 def tournament_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tournament's table, by wins and then game difference; tied teams share a place.
 
@@ -56,11 +58,13 @@ def regional_trends(staging: Staging) -> DataFrame:
     return with_previous_season(seasons, ["region"], "games", "avg_seconds")
 
 
+@job
 def tournament_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each region's number of tournaments, games and mean game length develop from season to season."""
     return regional_trends(Staging(spark, data_dir))
 
 
+@job
 def tournament_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tournament's staged matches and games, against the number of games that the site announces."""
     staging = Staging(spark, data_dir)

@@ -7,6 +7,7 @@ from scrimlake.extract.pages import fetch_failure, site_pages
 from scrimlake.functions.expressions import named
 from scrimlake.functions.measures import percent
 from scrimlake.operators.merge import aggregate_by
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import REASON, open_store
 from scrimlake.staging.tables import LINES, SIDES
@@ -15,6 +16,7 @@ from scrimlake.vocabulary import LINES_PER_GAME, SIDES_PER_GAME
 from scrimlake.warehouse.facts import listed_games
 
 
+@job
 def failed_pages(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the failed fetches, and report per URL why it last failed and whether it has recovered since."""
     # Telling an empty page means reading the html column, so that is done once for both outputs.
@@ -40,6 +42,7 @@ def failed_pages(spark: SparkSession, input_dir: str, warehouse: str | None = No
     )
 
 
+@job
 def game_backlog(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Listed games that are missing or incomplete in staging, and whether a page of them is stored.
 
@@ -62,6 +65,7 @@ def game_backlog(spark: SparkSession, input_dir: str, warehouse: str | None = No
     return incomplete.join(fetches, "game_url", "left").fillna({"fetches": 0, "page_state": "unfetched"})
 
 
+@job
 def recrawl_yield(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per kind of page, how often a URL was fetched again, and how often that brought a page not seen before.
 

@@ -11,6 +11,7 @@ from scrimlake.functions.expressions import named
 from scrimlake.functions.text import first_word
 from scrimlake.operators.joins import stack
 from scrimlake.operators.ordering import POSITION, with_position
+from scrimlake.registry import job
 from scrimlake.sources.store import open_store
 from scrimlake.staging.tables import FIRST_SEEN, MATCHES, TOURNAMENTS
 from scrimlake.staging.views import Staging
@@ -26,6 +27,7 @@ def _combinations(spark: SparkSession, scope: Scope, kind: str, outer: str, inne
     return pairs.select(*named(kind=F.lit(kind), plan_no=plan_no), "season", "split")
 
 
+@job
 def list_crawl_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     """The season and split lists that the player and team jobs need, and the pages tried and stored for each."""
     pages = site_pages(spark, input_dir)
@@ -48,6 +50,7 @@ def list_crawl_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     return wanted.join(coverage, ["kind", "path"], "left").drop("path").fillna(0, ["tried_urls", "stored_urls"])
 
 
+@job
 def game_fetch_batches(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
     """All listed game URLs in the order in which their matches arrived, cut into download batches."""
     urls = (
@@ -66,6 +69,7 @@ def game_fetch_batches(spark: SparkSession, data_dir: str, batch_size: int = 500
     )
 
 
+@job
 def tournament_keyword_filter(
     spark: SparkSession,
     data_dir: str,

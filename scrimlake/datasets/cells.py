@@ -8,6 +8,7 @@ from scrimlake.functions.csv_text import csv_table
 from scrimlake.functions.expressions import after_first, computed_once, record
 from scrimlake.functions.values import number
 from scrimlake.operators.partitions import on_all_cores
+from scrimlake.registry import job
 from scrimlake.sources.inputs import stored_objects
 
 # Cell texts that stand for no value.
@@ -15,15 +16,15 @@ _MISSING = ("", "NaN")
 
 
 def dataset_rows(files: DataFrame) -> DataFrame:
-    """One row per data row of each file: object_key, row_no, `columns` and `cells`.
+    """One row per data row of each file: object_key, row_no, `names`, `columns` and `cells`.
 
-    `columns` holds the file's columns in order, as structs of name and is_number; of equal
-    headers the first counts. `cells` holds the row's text for each, null where it is missing.
+    `names` holds the file's headers in order; of equal ones the first counts. `columns` has a
+    struct of name and is_number for each, and `cells` the row's text, null where it is missing.
     """
     tables = on_all_cores(files).select("object_key", computed_once(table=csv_table("body")))
     header = F.get("table", 0)
     names = F.array_distinct(header)
-    tables = tables.withColumn("places", F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int")))
+    places = F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
     def aligned(cells: Column) -> Column:
         return F.transform("places", lambda at: F.when(~F.get(cells, at).isin(*_MISSING), F.get(cells, at)))
@@ -33,7 +34,8 @@ def dataset_rows(files: DataFrame) -> DataFrame:
         return record(name=name, is_number=numeric)
 
     return (
-        tables.select("object_key", computed_once(names=names, rows=F.transform(after_first("table"), aligned)))
+        tables.withColumn("places", places)
+        .select("object_key", computed_once(names=names, rows=F.transform(after_first("table"), aligned)))
         .withColumn("columns", F.transform("names", column))
         .select("object_key", "names", "columns", F.posexplode("rows").alias("index", "cells"))
         .select("object_key", (F.col("index") + 1).alias("row_no"), "names", "columns", "cells")
@@ -67,12 +69,14 @@ def dataset_table(spark: SparkSession, input_dir: str, dataset: str) -> DataFram
     return rows.select([(number(cell) if column.is_number else cell).alias(column["name"]) for cell, column in cells])
 
 
+@job
 def dataset_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every cell of every dataset, with the type inferred for its column in its file."""
     rows = dataset_rows(dataset_files(stored_objects(spark, input_dir)))
     return rows.select("object_key", "row_no", F.inline(typed_cells()))
 
 
+@job
 def dataset_served_rows(spark: SparkSession, input_dir: str, dataset: str | None = None) -> DataFrame:
     """Each data row as the JSON object that a player page loads: numbers as numbers, missing cells as ''.
 

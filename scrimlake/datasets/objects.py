@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.csv_text import csv_records
-from scrimlake.functions.expressions import computed_once, named
+from scrimlake.functions.expressions import computed_once
 from scrimlake.functions.json_text import is_json, json_type
 from scrimlake.functions.text import non_empty, trimmed
+from scrimlake.registry import job
 from scrimlake.sources.inputs import read_input, stored_objects
 
 SUFFIX = ".csv"
@@ -29,12 +30,14 @@ def dataset_file(objects: DataFrame, name: str) -> DataFrame:
     return found
 
 
+@job
 def dataset_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
     """The datasets on offer, named by their keys without any '.csv'."""
     name = F.replace("object_key", F.lit(SUFFIX))
     return dataset_files(stored_objects(spark, input_dir)).select("object_key", name.alias("dataset_name"))
 
 
+@job
 def dataset_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every dataset that a comparison asked for: found with so many players, unreadable, or not found."""
     asked = (
@@ -48,7 +51,8 @@ def dataset_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     player_rows = F.greatest(F.size(csv_records("body")) - 1, F.lit(0)).cast("bigint")
     files = dataset_files(stored_objects(spark, input_dir)).select(
         "object_key",
-        *named(lookup_status=F.when(readable, "found").otherwise("unreadable"), player_rows=F.when(readable, player_rows)),
+        F.when(readable, "found").otherwise("unreadable").alias("lookup_status"),
+        F.when(readable, player_rows).alias("player_rows"),
     )
     resolved = asked.withColumn("object_key", key_of("dataset_name")).join(files, "object_key", "left")
     return resolved.drop("object_key").fillna({"lookup_status": "not_found"})
@@ -70,6 +74,7 @@ def json_or_raw(objects: DataFrame) -> DataFrame:
     )
 
 
+@job
 def json_or_raw_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every stored object read as JSON where it is JSON, and kept as text where it isn't."""
     return json_or_raw(stored_objects(spark, input_dir))

@@ -9,6 +9,7 @@ from scrimlake.functions.expressions import named, record
 from scrimlake.functions.values import number
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.merge import aggregate_by
+from scrimlake.registry import job
 from scrimlake.sources.inputs import read_input, stored_objects
 
 # The radar's axes in drawing order, each with the header of its column ('FB ' ends in a space).
@@ -51,14 +52,17 @@ def _drawn(figures: Column, axis: str) -> Column:
     return F.least(F.abs(figures[axis]) if axis in _UNSIGNED_AXES else figures[axis], F.lit(_RIM))
 
 
+@job
 def dataset_player_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each dataset's distinct player names, numbered in the order of their first rows."""
-    names = _named_rows(spark, input_dir).groupBy(*_PLAYER).agg(*named(first_row_no=F.min("row_no"), row_count=F.count("*")))
+    rows = _named_rows(spark, input_dir)
+    names = rows.groupBy(*_PLAYER).agg(*named(first_row_no=F.min("row_no"), row_count=F.count("*")))
     # A dataset is a single value of the input, so its names fit in one task.
     name_no = F.row_number().over(Window.partitionBy("object_key").orderBy("first_row_no"))
     return names.select(*_PLAYER, name_no.alias("name_no"), "first_row_no", "row_count")
 
 
+@job
 def player_radar(spark: SparkSession, input_dir: str) -> DataFrame:
     """The eight axes of every player's radar chart, as drawn and as read."""
     figures = F.col("figures")
@@ -69,6 +73,7 @@ def player_radar(spark: SparkSession, input_dir: str) -> DataFrame:
     return _radar_figures(spark, input_dir).select(*_PLAYER, F.inline(F.array(*axes)))
 
 
+@job
 def player_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every player's figures as display text, numbers with two decimals."""
 
@@ -84,6 +89,7 @@ def player_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def player_compare(spark: SparkSession, input_dir: str) -> DataFrame:
     """Both players' radar axes for every comparison request whose two players are found."""
     profiles = _radar_figures(spark, input_dir)
@@ -91,9 +97,10 @@ def player_compare(spark: SparkSession, input_dir: str) -> DataFrame:
     for side in "ab":
         wanted = requests.withColumns({"object_key": key_of(f"dataset_{side}"), "player_name": F.col(f"player_{side}")})
         requests = lookup(wanted, profiles.withColumnRenamed("figures", side), _PLAYER, "inner")
-    a, b = F.col("a"), F.col("b")
-    axes = (
-        record(subject=F.lit(axis), value_a=_drawn(a, axis), value_b=_drawn(b, axis), original_a=a[axis], original_b=b[axis])
-        for axis in RADAR_HEADERS
-    )
-    return requests.select("request_id", F.inline(F.array(*axes)))
+
+    def compared(axis: str) -> Column:
+        values = {f"value_{side}": _drawn(F.col(side), axis) for side in "ab"}
+        originals = {f"original_{side}": F.col(side)[axis] for side in "ab"}
+        return record(subject=F.lit(axis), **values, **originals)
+
+    return requests.select("request_id", F.inline(F.array(*map(compared, RADAR_HEADERS))))

@@ -1,19 +1,12 @@
-"""Find the jobs by name. A job is a public function of a session and a folder that returns a DataFrame.
+"""All jobs by name. Importing a module registers the functions that it marks with `@job`."""
 
-Its other parameters must have defaults, and become its options on the command line. A new job
-in one of the packages below needs no further registration.
-"""
-
-import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
 from importlib import import_module
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
-
-Job = Callable[..., DataFrame]
+from scrimlake.registry import REGISTERED
 
-JOB_PACKAGES = (
+_PACKAGES = (
     "plans",
     "extract",
     "crawl",
@@ -27,19 +20,12 @@ JOB_PACKAGES = (
 )
 
 
-def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    required = [option.annotation for option in signature.parameters.values() if option.default is option.empty]
-    is_public = not function.__name__.startswith("_")
-    return is_public and required == [SparkSession, str] and signature.return_annotation is DataFrame
-
-
-def _jobs_in(package_name: str) -> Iterator[Job]:
-    package = import_module(f"scrimlake.{package_name}")
-    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        for member in vars(import_module(found.name)).values():
-            if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                yield member
+def _all_jobs() -> MappingProxyType:
+    for name in _PACKAGES:
+        package = import_module(f"scrimlake.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            import_module(module.name)
+    return MappingProxyType(dict(sorted(REGISTERED.items())))
 
 
-JOBS: dict[str, Job] = {job.__name__: job for package in JOB_PACKAGES for job in _jobs_in(package)}
+JOBS = _all_jobs()

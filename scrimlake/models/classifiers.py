@@ -17,6 +17,7 @@ from scrimlake.functions.measures import is_win, total
 from scrimlake.functions.text import distinct_names
 from scrimlake.models.training import HOLD_OUT_FROM, data_use, publish_score, train_and_reload
 from scrimlake.operators.joins import lookup
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
 from scrimlake.staging.tables import LINES
@@ -60,6 +61,7 @@ def _role_clues() -> Column:
     return F.array_compact(F.array(F.concat(F.lit("champion="), "champion"), *figures))
 
 
+@job
 def role_classifier(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, hold_out_from: date = HOLD_OUT_FROM
 ) -> DataFrame:
@@ -80,7 +82,8 @@ def role_classifier(
     store = open_store(spark, warehouse)
     store.marks["role_model_classes"] = taught
     if model := train_and_reload(store, "role_model", NaiveBayes(rawPredictionCol="", probabilityCol=""), examples):
-        predicted = model.transform(described).withColumn("predicted_role", F.get(roles, F.col("prediction").cast("int")))
+        role = F.get(roles, F.col("prediction").cast("int"))
+        predicted = model.transform(described).withColumn("predicted_role", role)
     else:
         predicted = lines.withColumn("predicted_role", F.lit(None).cast("string"))
     store.write(ROLE_PREDICTIONS, predicted.select(*LINES.key, "player_role", "data_use", "predicted_role"))
@@ -125,6 +128,7 @@ def roc_area(predictions: DataFrame, probability: str, outcome: str) -> DataFram
     )
 
 
+@job
 def draft_win_model(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, hold_out_from: date = HOLD_OUT_FROM
 ) -> DataFrame:
@@ -152,5 +156,6 @@ def draft_win_model(
     store.write(DRAFT_PREDICTIONS, predicted.select("game_url", "data_use", "blue_won", "blue_win_prob"))
 
     stored = store.read(DRAFT_PREDICTIONS)
-    publish_score(store, DRAFT_PREDICTIONS, roc_area(stored.where(F.col("data_use") == "test"), "blue_win_prob", "blue_won"))
+    held_out = stored.where(F.col("data_use") == "test")
+    publish_score(store, DRAFT_PREDICTIONS, roc_area(held_out, "blue_win_prob", "blue_won"))
     return stored

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.operators.graph import connected_components
 from scrimlake.operators.joins import lookup, stack
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.views import Staging
 from scrimlake.warehouse.facts import match_results, meetings
@@ -28,6 +29,7 @@ def _with_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
     return lookup(lookup(pairings, ratings, "team"), ratings.toDF("opponent", "opponent_rating"), "opponent")
 
 
+@job
 def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Elo rating after every quarter in which it played.
 
@@ -63,6 +65,7 @@ def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(history).where(F.col("quarter_start").isNotNull())
 
 
+@job
 def team_strength(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Each team's Bradley-Terry strength, by the minorisation-maximisation updates of Hunter (2004).
 
@@ -81,6 +84,7 @@ def team_strength(spark: SparkSession, data_dir: str, iterations: int = 20) -> D
     return ratings.withColumnRenamed("rating", "strength")
 
 
+@job
 def team_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of teams that chains of matches connect; ratings are comparable only within one."""
     members = connected_components(meetings(Staging(spark, data_dir))).toDF("team", "circuit")

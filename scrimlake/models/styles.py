@@ -5,8 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimlake.functions.expressions import record
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.neighbours import nearest_neighbours
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
 from scrimlake.staging.tables import PLAYERS
@@ -29,47 +31,60 @@ def _complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scales() -> Column:
     """Aggregate: each figure's mean and standard deviation; the latter is null if the figure is constant."""
-    return F.array(
-        *(
-            F.struct(F.avg(name).alias("mean"), F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias("deviation"))
-            for name in PROFILE_FIGURES
-        )
-    )
 
+    def scale(name: str) -> Column:
+        return record(mean=F.avg(name), deviation=F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+
+    return F.array(*map(scale, PROFILE_FIGURES))
+
+
+def _standardised() -> Column:
+    """The row's figures as an array of distances from their means, in units of the column `scales`."""
+
+    def score(figure: Column, scale: Column) -> Column:
+        return F.coalesce(F.try_divide(figure - scale.mean, scale.deviation), F.lit(0.0))
 
-def _standardised(scales: Column) -> Column:
-    scores = (F.try_divide(F.col(name) - scales[at].mean, scales[at].deviation) for at, name in enumerate(PROFILE_FIGURES))
-    return F.array(*(F.coalesce(score, F.lit(0.0)) for score in scores))
+    return F.zip_with(F.array(*PROFILE_FIGURES), "scales", score)
 
 
+@job
 def similar_players(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
     """For every player, the most similar players of the same season and split, to compare or scout."""
     profiles = _complete_profiles(spark, data_dir)
-    scaled = lookup(profiles, profiles.groupBy(*_SPLIT).agg(_scales().alias("scales")), _SPLIT, "inner")
-    points = materialize(scaled.select(*PLAYERS.key, _standardised(F.col("scales")).alias("vector")))
+    scaled = lookup(profiles, profiles.groupBy(*_SPLIT).agg(_scales().alias("scales")), _SPLIT)
+    points = materialize(scaled.select(*PLAYERS.key, _standardised().alias("vector")))
     return nearest_neighbours(points, _SPLIT, "player_name", neighbours)
 
 
-def player_style_clusters(spark: SparkSession, data_dir: str, warehouse: str | None = None, styles: int = 5) -> DataFrame:
+def _with_style(points: DataFrame, styles: int) -> DataFrame:
+    """Add the style_no that k-means finds for each row's `vector`."""
+    points = points.withColumn("features", array_to_vector(F.col("vector")))
+    # The first centres are drawn partition by partition, so a rerun must see the same rows in the same places.
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settled = points.repartition(partitions, *PLAYERS.key).sortWithinPartitions(*PLAYERS.key)
+    k_means = KMeans(k=styles, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="style_no")
+    return k_means.fit(settled).transform(points).drop("features")
+
+
+@job
+def player_style_clusters(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, styles: int = 5
+) -> DataFrame:
     """Group player seasons into play styles by k-means, and store each style's size and mean figures."""
     profiles = _complete_profiles(spark, data_dir)
-    points = profiles.withColumn("scales", profiles.agg(_scales()).scalar()).withColumn("vector", _standardised(F.col("scales")))
-    # The first centres are drawn partition by partition, so a rerun must see the same rows in the same places.
-    settled = points.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *PLAYERS.key).sortWithinPartitions(*PLAYERS.key)
-    features = array_to_vector(F.col("vector"))
-    if profiles.isEmpty():
-        assigned = points.withColumn("style_no", F.lit(0))
-    else:
-        k_means = KMeans(k=styles, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="style_no")
-        assigned = k_means.fit(settled.withColumn("features", features)).transform(points.withColumn("features", features))
-    assigned = materialize(assigned.select(*profiles.columns, "vector", "style_no"))
-
-    centre = F.array(*(F.avg(F.get("vector", at)) for at in range(len(PROFILE_FIGURES))))
-    summary = assigned.groupBy("style_no").agg(
-        F.count("*").alias("player_seasons"), *(F.avg(name).alias(name) for name in PROFILE_FIGURES), centre.alias("centre")
+    scaled = profiles.withColumn("scales", profiles.agg(_scales()).scalar())
+    points = scaled.select(*profiles.columns, _standardised().alias("vector"))
+    styled = points.withColumn("style_no", F.lit(0)) if profiles.isEmpty() else _with_style(points, styles)
+    members = materialize(styled)
+
+    axes = range(len(PROFILE_FIGURES))
+    summary = members.groupBy("style_no").agg(
+        F.count("*").alias("player_seasons"),
+        *(F.avg(name).alias(name) for name in PROFILE_FIGURES),
+        F.array(*(F.avg(F.get("vector", axis)) for axis in axes)).alias("centre"),
     )
     store = open_store(spark, warehouse)
     store.write(STYLE_SUMMARY, summary)
-    squares = sum((F.get("vector", at) - F.get("centre", at)) ** 2 for at in range(len(PROFILE_FIGURES)))
-    members = lookup(assigned, store.read(STYLE_SUMMARY).select("style_no", "centre"), "style_no", "inner")
-    return store.save(PLAYER_STYLES, members.select(*PLAYERS.key, "style_no", F.sqrt(squares).alias("distance")))
+    centred = lookup(members, store.read(STYLE_SUMMARY).select("style_no", "centre"), "style_no")
+    squares = sum((F.get("vector", axis) - F.get("centre", axis)) ** 2 for axis in axes)
+    return store.save(PLAYER_STYLES, centred.select(*PLAYERS.key, "style_no", F.sqrt(squares).alias("distance")))

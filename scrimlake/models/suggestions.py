@@ -9,6 +9,7 @@ from scrimlake.functions.expressions import named
 from scrimlake.functions.text import non_empty
 from scrimlake.models.training import HOLD_OUT_FROM, publish_score
 from scrimlake.operators.joins import lookup
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
 from scrimlake.staging.views import Staging
@@ -65,6 +66,7 @@ def _hit_share(plays: DataFrame, suggestions: DataFrame) -> DataFrame:
     return players.agg(*named(judged_players=F.count("*"), hit_share=F.avg("is_hit")))
 
 
+@job
 def champion_recommendations(
     spark: SparkSession,
     data_dir: str,

@@ -41,6 +41,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
-    ends = links.select(F.inline(F.array(record(node="high", is_high=F.lit(True)), record(node="low", is_high=F.lit(False)))))
-    unsettled = F.bool_or("is_high") & (F.count("*") > 1)
+    ends = links.unpivot([], ["high", "low"], "end", "node")
+    unsettled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -12,7 +12,7 @@ Selectors are CSS: `tag.class[attribute*=part]` steps, joined by a space or by `
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from html import unescape
 from typing import Any, NamedTuple
 
@@ -26,14 +26,16 @@ from scrimlake.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# A piece of markup with the text that follows it. Only a tag fills the first three of the four groups.
 _TOKEN = re.compile(
     rf"""(?: <!--.*?(?:-->|\Z)
-           | <(script|style)(?=[\s/>]){_TAG_REST}>.*?(?:</\1\s*>|\Z)
-           | <(/?)([a-z][^\s/>]*+)({_TAG_REST})(?:>|\Z)
+           | <script(?=[\s/>]){_ATTRIBUTES}>.*?(?:</script\s*>|\Z)
+           | <style(?=[\s/>]){_ATTRIBUTES}>.*?(?:</style\s*>|\Z)
+           | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
            | <[!?/][^>]*+>?
            | \A )
-         ((?:[^<]++|<(?![a-z!?/]))*+)""",
+         (?P<text>(?:[^<]++|<(?![a-z!?/]))*+)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
@@ -50,65 +52,84 @@ _IMPLIED_ENDS = {
 }
 
 
+class _Step(NamedTuple):
+    """One step of a selector; `attribute` is '' if the step doesn't ask for a `part` of one."""
+
+    children_only: bool
+    tag: str
+    classes: frozenset[str]
+    attribute: str
+    part: str
+
+
 class _Page:
-    """A page's elements, numbered in document order; those inside n are n + 1 up to ends[n]."""
+    """A page's elements, numbered in document order; those inside n are n + 1 up to ends[n].
+
+    Element 0 stands for the whole page.
+    """
 
     def __init__(self, html: str) -> None:
-        tokens = _TOKEN.findall(html)
-        self.tokens = [("", "", "", "", ""), *tokens]
-        self.ends = ends = [len(self.tokens)] * len(self.tokens)
-        self.parents = parents = [0] * len(self.tokens)
-        self.by_tag = by_tag = defaultdict(list)
+        self.tokens = [("", "", "", ""), *_TOKEN.findall(html)]
+        self.ends = [len(self.tokens)] * len(self.tokens)
+        self.parents = [0] * len(self.tokens)
+        self.by_tag: dict[str, list[int]] = defaultdict(list)
         self._attributes: dict[str, dict[str, str]] = {}
+        self._nest()
+
+    def _nest(self) -> None:
         open_tags, open_elements = [""], [0]
-        for at, (_, closing, tag, rest, _) in enumerate(tokens, 1):
+        for at, (closing, tag, attributes, _) in enumerate(self.tokens):
             if not tag:
                 continue
             tag = tag.lower()
             depth = len(open_tags)
-            if closing and open_tags[-1] == tag:
-                depth -= 1
-            elif closing or tag in _IMPLIED_ENDS:
-                depth = _depth_after_closing(open_tags, *(({tag}, ()) if closing else _IMPLIED_ENDS[tag]))
+            if closing:
+                depth = depth - 1 if open_tags[-1] == tag else _depth_after_ending(open_tags, {tag}, ())
+            elif tag in _IMPLIED_ENDS:
+                depth = _depth_after_ending(open_tags, *_IMPLIED_ENDS[tag])
             while len(open_tags) > depth:
                 open_tags.pop()
-                ends[open_elements.pop()] = at
-            if not closing:
-                by_tag[tag].append(at)
-                parents[at] = open_elements[-1]
-                if tag in _VOID or rest == "/" or rest.endswith((" /", '"/', "'/")):
-                    ends[at] = at
-                else:
-                    open_tags.append(tag)
-                    open_elements.append(at)
+                self.ends[open_elements.pop()] = at
+            if closing:
+                continue
+            self.by_tag[tag].append(at)
+            self.parents[at] = open_elements[-1]
+            if tag in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+                self.ends[at] = at
+            else:
+                open_tags.append(tag)
+                open_elements.append(at)
 
     def text(self, element: int) -> str:
-        return "".join([unescape(token[4]) for token in self.tokens[element : self.ends[element]]]).strip(WHITE_SPACE)
+        inside = self.tokens[element : self.ends[element]]
+        return "".join([unescape(text) for _, _, _, text in inside]).strip(WHITE_SPACE)
 
     def attributes(self, element: int) -> dict[str, str]:
-        source = self.tokens[element][3]
+        """The decoded attributes; of a repeated one the first counts."""
+        _, _, source, _ = self.tokens[element]
         if source not in self._attributes:
             found = reversed(_ATTRIBUTE.findall(source))
-            self._attributes[source] = {name.lower(): unescape(a or b or c) for name, a, b, c in found}
+            self._attributes[source] = {name.lower(): unescape("".join(value)) for name, *value in found}
         return self._attributes[source]
 
-    def select(self, root: int, steps: list[tuple]) -> list[int]:
+    def select(self, root: int, steps: list[_Step]) -> list[int]:
         found = [root]
-        for direct, tag, classes, name, part in steps:
-            tagged, scopes, found = self.by_tag[tag], found, []
+        for step in steps:
+            tagged, scopes, found = self.by_tag[step.tag], found, []
             for scope in scopes:
                 inside = tagged[bisect_left(tagged, scope + 1) : bisect_left(tagged, self.ends[scope])]
-                found += [at for at in inside if self.parents[at] == scope] if direct else inside
+                found += [at for at in inside if self.parents[at] == scope] if step.children_only else inside
             if len(scopes) > 1:
                 found = sorted(set(found))
-            if classes:
-                found = [at for at in found if classes.issubset(self.attributes(at).get("class", "").split())]
-            if name:
-                found = [at for at in found if part in self.attributes(at).get(name, "")]
+            if step.classes:
+                found = [at for at in found if step.classes.issubset(self.attributes(at).get("class", "").split())]
+            if step.attribute:
+                found = [at for at in found if step.part in self.attributes(at).get(step.attribute, "")]
         return found
 
 
-def _depth_after_closing(open_tags: list[str], ended: set[str], shields: set[str]) -> int:
+def _depth_after_ending(open_tags: list[str], ended: Collection[str], shields: Collection[str]) -> int:
+    """How many tags stay open when the innermost of `ended` ends, unless one of `shields` lies inside it."""
     for depth in range(len(open_tags) - 1, 0, -1):
         if open_tags[depth] in ended:
             return depth
@@ -175,8 +196,8 @@ def _struct(fields: dict[str, Shape]) -> Shape:
     return Shape(data_type, lambda page, element: {name: shape.read(page, element) for name, shape in fields.items()})
 
 
-def _steps(selector: str) -> list[tuple]:
+def _steps(selector: str) -> list[_Step]:
     return [
-        (bool(direct), tag, frozenset(classes.split(".")[1:]), name, part)
-        for direct, tag, classes, name, part in _SELECTOR_STEP.findall(selector)
+        _Step(bool(arrow), tag, frozenset(classes.split(".")[1:]), name, part)
+        for arrow, tag, classes, name, part in _SELECTOR_STEP.findall(selector)
     ]

@@ -68,9 +68,14 @@ def upsert(
 
 
 def insert_missing(store: Store, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Add the rows, one per key, whose key a stored table lacks; stored rows are never changed."""
+    """Add the rows, one per key, whose key a stored table lacks; stored rows are never changed.
+
+    A direct anti-join would shuffle all stored keys. They are therefore first narrowed down to
+    those among the rows, which for a small batch takes only a scan.
+    """
     if store.has(name):
-        rows = lookup(rows, store.read(name).select(*key), key, "left_anti").select(*rows.columns)
+        taken = lookup(store.read(name).select(*key), rows.select(*key), key, "left_semi")
+        rows = lookup(rows, taken, key, "left_anti").select(*rows.columns)
     extend(store, name, rows)
 
 

@@ -76,7 +76,8 @@ def _curve_codes(vectors: pd.Series) -> pd.Series:
         # tanh spreads bell-shaped coordinates about evenly over the grid.
         cells = ((np.tanh(0.8 * moved) + 1) / 2 * (2**bits - 1)).astype(np.int64)
         for bit in reversed(range(bits)):
-            codes[:, curve] = (codes[:, curve] << dimensions) | ((cells >> bit & 1) << np.arange(dimensions)).sum(axis=1)
+            one_bit_per_axis = ((cells >> bit & 1) << np.arange(dimensions)).sum(axis=1)
+            codes[:, curve] = (codes[:, curve] << dimensions) | one_bit_per_axis
     return pd.Series(list(codes))
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from scrimlake.sources.scratch import materialize
 
 POSITION = "position"
-BLOCK_ROWS = 1 << 18
+# Small enough to spread any hot group, and large enough that one task can add up its blocks' totals.
+BLOCK_ROWS = 1 << 15
 
 _BLOCK = "_block"
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.

@@ -15,6 +15,7 @@ from scrimlake.functions.measures import is_win, percent, timed_totals, total_kd
 from scrimlake.functions.text import non_empty
 from scrimlake.functions.values import valid_role
 from scrimlake.operators.joins import stack
+from scrimlake.registry import job
 from scrimlake.session import side_by_side
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
@@ -72,6 +73,7 @@ def performance(lines: DataFrame, subject: str) -> DataFrame:
     )
 
 
+@job
 def bi_report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh all dashboard tables in one commit, and return the rows of the performance pages."""
     staging = Staging(spark, data_dir)

@@ -9,6 +9,7 @@ from scrimlake.extract.pages import site_pages
 from scrimlake.functions.csv_text import csv_document, csv_table
 from scrimlake.functions.expressions import after_first, computed_once, named
 from scrimlake.operators.partitions import on_all_cores
+from scrimlake.registry import job
 from scrimlake.sources.store import Store, open_store
 from scrimlake.staging.records import typed_player_fields
 from scrimlake.staging.tables import accepted
@@ -35,6 +36,7 @@ def tournament_csv_folder(store: Store, file_name: str) -> str:
     return f"{store.paths(TOURNAMENT_FILES)[0]}/file_name={found.folder}"
 
 
+@job
 def tournament_csv_export(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write one CSV file per tournament from its newest player page, and return the written cells.
 
@@ -69,6 +71,7 @@ def tournament_csv_export(spark: SparkSession, input_dir: str, warehouse: str |
     )
 
 
+@job
 def players_csv_export(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the typed player figures of the later seasons as CSV, unmerged, and return them as read back."""
     pages = site_pages(spark, input_dir)

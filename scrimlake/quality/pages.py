@@ -8,6 +8,7 @@ from scrimlake.extract.lists import match_rows
 from scrimlake.extract.pages import site_pages
 from scrimlake.functions.expressions import first_true
 from scrimlake.functions.urls import site_game_id
+from scrimlake.registry import job
 from scrimlake.staging.tables import accepted
 
 
@@ -22,6 +23,7 @@ def _newest_per_match(rows: DataFrame, url_column: str, *columns: str) -> DataFr
     )
 
 
+@job
 def dq_series_lengths(spark: SparkSession, input_dir: str) -> DataFrame:
     """The series length that each match's score implies, beside the one that its summary page states.
 

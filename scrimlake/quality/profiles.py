@@ -8,6 +8,7 @@ from scrimlake.functions.expressions import named, record
 from scrimlake.functions.measures import percent
 from scrimlake.functions.text import non_empty, trimmed
 from scrimlake.operators.joins import lookup, stack
+from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.tables import LINES, MATCHES, SIDES, STAGING_TABLES
 from scrimlake.staging.views import Staging
@@ -40,6 +41,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in every staged column, and the range of every numeric one.
 
@@ -53,6 +55,7 @@ def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def dq_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged names that differ only in case or outer white space from a more usual spelling.
 

@@ -14,6 +14,7 @@ from scrimlake.functions.measures import total
 from scrimlake.functions.values import calendar_date
 from scrimlake.operators.joins import stack
 from scrimlake.operators.partitions import on_all_cores
+from scrimlake.registry import job
 from scrimlake.sources.inputs import read_input
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import REASON
@@ -71,6 +72,7 @@ def type_violations(raw: DataFrame, expected_types: Mapping[str, str]) -> DataFr
     )
 
 
+@job
 def dq_record_types(spark: SparkSession, input_dir: str, expected_types: Mapping[str, str] | None = None) -> DataFrame:
     """Every field of an archived player record that has the wrong JSON type; by default all must be text.
 
@@ -90,6 +92,7 @@ def rule_violations(raw: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return verdicts.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+@job
 def dq_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many raw records break each of the warehouse's domain, range, not-null and length rules."""
 
@@ -144,11 +147,13 @@ def key_profile(raw: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+@job
 def dq_duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per raw table, its double deliveries, null keys and repeated keys."""
     return _per_table({name: key_profile(read_input(spark, input_dir, name), key) for name, key in _RAW_KEYS.items()})
 
 
+@job
 def dq_reject_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per staging table and reason, how many archived records a load quarantines, and since when."""
 

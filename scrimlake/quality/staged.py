@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scrimlake.functions.expressions import first_true, named, record
 from scrimlake.functions.measures import is_win, total
 from scrimlake.operators.joins import lookup, stack
+from scrimlake.registry import job
 from scrimlake.staging.tables import LINES, MATCHES, PLAYERS, SIDES, TEAMS, TOURNAMENTS
 from scrimlake.staging.views import Staging
 from scrimlake.vocabulary import LINES_PER_SIDE, TEAM_SIDES
@@ -19,6 +20,7 @@ def _defines(domain: str, value: Column | str) -> Column:
     return _refers(None, domain, value)
 
 
+@job
 def dq_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and URLs that staged rows refer to but their parent table lacks, and how often.
 
@@ -59,6 +61,7 @@ def dq_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling.select("reference_name", *named(missing_value="value", mentions="count"))
 
 
+@job
 def dq_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games whose sides and lines are incomplete or contradict each other, with what is wrong."""
     staging = Staging(spark, data_dir)
@@ -90,6 +93,7 @@ def dq_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.where(F.greatest(*flags))
 
 
+@job
 def dq_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's listed score beside the staged games that its teams won, with a verdict."""
     staging = Staging(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named
 from scrimlake.operators.joins import lookup, stack
+from scrimlake.registry import job
 from scrimlake.session import side_by_side
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import REASON, open_store
@@ -20,6 +21,7 @@ def _count_of(table: StagingTable) -> Column:
     return F.count_if(F.col("is_side") == (table is SIDES))
 
 
+@job
 def stage_games_atomic(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load sides and lines together, voiding every crawl batch that has a bad record in either.
 

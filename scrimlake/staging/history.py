@@ -8,9 +8,10 @@ from scrimlake.functions.values import utc_date
 from scrimlake.operators.joins import stack
 from scrimlake.operators.merge import Pick, aggregate_by, fold
 from scrimlake.operators.ordering import with_nearby, with_position, with_runs
+from scrimlake.registry import job
 from scrimlake.sources.store import REASON, open_store
 from scrimlake.staging.records import ARRIVAL
-from scrimlake.staging.tables import LINES, MATCHES, PLAYERS, SIDES, accepted
+from scrimlake.staging.tables import LINES, MATCHES, PLAYERS, SIDES, StagingTable, accepted
 
 _OUTCOMES = ("inserted", "updated", "unchanged", "rejected")
 _VERSIONED_FIGURES = ("games", "winrate", "kda", "gpm")
@@ -22,6 +23,7 @@ _AUDITED_COLUMNS = {
 }
 
 
+@job
 def merge_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per UTC crawl day, how many player lines the upsert inserted, updated, left alone and rejected."""
     records = LINES.archived_records(spark, input_dir)
@@ -30,7 +32,8 @@ def merge_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
     def outcome(history: WindowSpec) -> dict[str, Column]:
         figures = F.struct(*LINES.refreshed)
         before = F.lag(figures).over(history)
-        return {"outcome": F.when(before.isNull(), "inserted").when(before == figures, "unchanged").otherwise("updated")}
+        of_known_key = F.when(before == figures, "unchanged").otherwise("updated")
+        return {"outcome": F.when(before.isNull(), "inserted").otherwise(of_known_key)}
 
     lines = accepted(records).select(*order, *LINES.refreshed).distinct()
     # The order among keys is free, and a leading hash sorts far faster than URLs do.
@@ -46,24 +49,30 @@ def merge_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
     return days.withColumn("table_rows", F.sum("inserted").over(Window.orderBy("crawl_date")))
 
 
+def _keys_differing_in(column: str) -> Column:
+    return F.count_if(~F.col("first")[column].eqNullSafe(F.col("last")[column]))
+
+
+def _stale_columns(table: StagingTable, records: DataFrame) -> DataFrame:
+    """Compare each key's first and last record, for all of the table's audited columns in one pass."""
+    columns = _AUDITED_COLUMNS[table]
+    values = F.struct(ARRIVAL, *columns)
+    stale = (record(column_name=F.lit(column), stale_keys=_keys_differing_in(column)) for column in columns)
+    return (
+        aggregate_by(accepted(records), table.key, *named(first=F.min(values), last=F.max(values)))
+        .agg(*named(key_count=F.count("*"), recrawled_keys=_keys_differing_in(ARRIVAL), stale=F.array(*stale)))
+        .select(F.lit(table.name).alias("table_name"), "key_count", "recrawled_keys", F.inline("stale"))
+    )
+
+
+@job
 def stale_column_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per column that is never refreshed, how many staged keys keep a value that a later crawl changed."""
-    reports = []
-    for table, columns in _AUDITED_COLUMNS.items():
-        values = F.struct(ARRIVAL, *columns)
-        keys = aggregate_by(
-            accepted(table.archived_records(spark, input_dir)), table.key, *named(first=F.min(values), last=F.max(values))
-        )
-        stale = (record(column_name=F.lit(column), stale_keys=_keys_differing_in(column)) for column in columns)
-        counts = keys.agg(*named(key_count=F.count("*"), recrawled_keys=_keys_differing_in(ARRIVAL), stale=F.array(*stale)))
-        reports.append(counts.select(F.lit(table.name).alias("table_name"), "*", F.inline("stale")))
+    reports = (_stale_columns(table, table.archived_records(spark, input_dir)) for table in _AUDITED_COLUMNS)
     return stack(reports).select("table_name", "column_name", "key_count", "recrawled_keys", "stale_keys")
 
 
-def _keys_differing_in(column: str) -> Column:
-    return F.count_if(~F.col("first")[column].eqNullSafe(F.col("last")[column]))
-
-
+@job
 def player_stat_history(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store every version of each player's main figures, with the time span in which it was current."""
     records = accepted(PLAYERS.archived_records(spark, input_dir)).withColumn("scraped_at", F.col(ARRIVAL).at)

@@ -13,6 +13,8 @@ from scrimlake.functions.measures import percent
 from scrimlake.functions.text import non_empty
 from scrimlake.functions.urls import flat_url_list, site_game_id
 from scrimlake.operators.merge import insert_missing
+from scrimlake.registry import job
+from scrimlake.session import cached
 from scrimlake.sources.inputs import stream_input
 from scrimlake.sources.store import Store
 from scrimlake.streaming.runner import follow
@@ -26,9 +28,11 @@ _RUN_GAP_SECONDS = 30 * 60
 
 def _enqueue(store: Store, matches: DataFrame) -> None:
     urls = matches.select(F.explode(flat_url_list(F.col("game_urls"))).alias("game_url")).where(non_empty("game_url"))
-    insert_missing(store, FETCH_QUEUE, urls.distinct().withColumn("site_game_id", site_game_id("game_url")), ["game_url"])
+    with cached(urls.distinct().withColumn("site_game_id", site_game_id("game_url"))) as listed:
+        insert_missing(store, FETCH_QUEUE, listed, ["game_url"])
 
 
+@job
 def stream_fetch_queue(
     spark: SparkSession,
     input_dir: str,
@@ -74,6 +78,7 @@ def _merge_runs(store: Store, pages: DataFrame) -> None:
     store.write(CRAWL_RUNS, _joined(numbered, "run").withColumn("failure_pct", percent("failures", "fetches")))
 
 
+@job
 def stream_fetch_health(
     spark: SparkSession,
     input_dir: str,

@@ -13,6 +13,7 @@ from scrimlake.functions.text import non_empty
 from scrimlake.functions.values import utc_date
 from scrimlake.operators.joins import lookup, stack
 from scrimlake.operators.merge import extend, upsert
+from scrimlake.registry import job
 from scrimlake.session import cached, side_by_side
 from scrimlake.sources.inputs import stream_input
 from scrimlake.sources.store import Store
@@ -28,6 +29,8 @@ GAME_MEMBERS = "game_members"
 GAME_COMPLETION = "game_completion"
 
 _SLIDING_WEEKS = 4
+# A sighting is a champion's appearance in a game, together with a week in which that was crawled.
+_APPEARANCE = ("champion", "game_url")
 # A member of a game is one of its teams or one of its lines.
 _MEMBER = ("game_url", "is_side", "name", "champion")
 
@@ -36,6 +39,7 @@ def _upsert_lines(store: Store, lines: DataFrame) -> None:
     load(store, LINES, LINES.clean_archive(lines), deferred=True)
 
 
+@job
 def stream_game_players_upsert(
     spark: SparkSession,
     input_dir: str,
@@ -54,31 +58,36 @@ def _windows_over(weeks: Column) -> Column:
     return F.concat(*shifted)
 
 
+def _stored_sightings_near(store: Store, sightings: DataFrame) -> DataFrame:
+    """The stored sightings of the same champions in the same games that can share a sliding total with these."""
+    span = 7 * (_SLIDING_WEEKS - 1)
+    first, last = sightings.agg(F.date_sub(F.min("week_start"), span), F.date_add(F.max("week_start"), span)).first()
+    near = store.read(CHAMPION_SIGHTINGS).where(F.col("week_start").between(first, last))
+    return lookup(near, sightings.select(*_APPEARANCE).distinct(), _APPEARANCE, "left_semi")
+
+
 def _count_champion_weeks(store: Store, lines: DataFrame) -> None:
     """Add to the counts only what the batch's sightings of a champion in a game add to the stored ones."""
-    pair = ("champion", "game_url")
     week_start = F.trunc(utc_date("scraped_at"), "week").alias("week_start")
-    sightings = lines.where(non_empty("champion")).select(*pair, week_start, F.lit(True).alias("is_new"))
+    sightings = lines.where(non_empty("champion")).select(*_APPEARANCE, week_start, F.lit(True).alias("is_new"))
     counts = []
     if store.has(CHAMPION_WEEKS):
-        # A sighting further from the batch than the sliding span shares no total with it.
-        span = 7 * (_SLIDING_WEEKS - 1)
-        first, last = sightings.agg(F.date_sub(F.min("week_start"), span), F.date_add(F.max("week_start"), span)).first()
-        near = store.read(CHAMPION_SIGHTINGS).where(F.col("week_start").between(first, last))
-        known = lookup(near, sightings.select(*pair).distinct(), pair, "left_semi")
-        sightings = stack([sightings, known.withColumn("is_new", F.lit(False))])
         counts.append(store.read(CHAMPION_WEEKS))
+        sightings = stack([sightings, _stored_sightings_near(store, sightings).withColumn("is_new", F.lit(False))])
+    # The calendar bounds these sets of weeks.
     new, old = (F.collect_set(F.when(F.col("is_new") == is_new, F.col("week_start"))) for is_new in (True, False))
-    with cached(sightings.groupBy(*pair).agg(*named(new=new, old=old))) as weeks:
-        added = weeks.select(*pair, F.explode(F.array_except("new", "old")).alias("week_start"))
+    with cached(sightings.groupBy(*_APPEARANCE).agg(*named(new=new, old=old))) as weeks:
+        added = weeks.select(*_APPEARANCE, F.explode(F.array_except("new", "old")).alias("week_start"))
         reached = F.array_except(_windows_over(F.col("new")), _windows_over(F.col("old")))
         counts.append(added.select("week_start", "champion", F.lit(1).alias("games")))
         counts.append(weeks.select(F.explode(reached).alias("week_start"), "champion", F.lit(1).alias("games_4w")))
-        totals = stack(counts).groupBy("week_start", "champion").agg(*named(games=total("games"), games_4w=total("games_4w")))
-        store.write(CHAMPION_WEEKS, totals)
-        extend(store, CHAMPION_SIGHTINGS, added, lambda rows: rows.sortWithinPartitions("week_start"))
+        sums = named(games=total("games"), games_4w=total("games_4w"))
+        with side_by_side(store.spark) as start:
+            start(store.write, CHAMPION_WEEKS, stack(counts).groupBy("week_start", "champion").agg(*sums))
+            start(extend, store, CHAMPION_SIGHTINGS, added, lambda rows: rows.sortWithinPartitions("week_start"))
 
 
+@job
 def stream_champion_weekly(
     spark: SparkSession,
     input_dir: str,
@@ -138,6 +147,7 @@ def _track_completion(store: Store, batch: DataFrame) -> None:
         start(upsert, store, GAME_COMPLETION, states, ["game_url"], _latest_states, period)
 
 
+@job
 def stream_game_completion(
     spark: SparkSession,
     input_dir: str,

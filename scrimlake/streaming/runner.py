@@ -14,7 +14,9 @@ from scrimlake.sources.store import Store, warehouse_or_scratch
 BatchHandler = Callable[[Store, DataFrame], None]
 
 
-def start(stream: DataFrame, warehouse: str, name: str, apply: BatchHandler, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, warehouse: str, name: str, apply: BatchHandler, every: str | None = None
+) -> StreamingQuery:
     """Start applying micro-batches, at the interval `every` or else until the waiting files are used up.
 
     A batch's changes are committed together with its number. If Spark repeats the batch after a

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrimlake.registry import job
 from scrimlake.sources.store import Store
 from scrimlake.staging.tables import STAGING_TABLES
 from scrimlake.staging.views import Staging
@@ -18,12 +19,14 @@ def register_views(spark: SparkSession, warehouse: str) -> None:
         rows.createOrReplaceTempView(name)
 
 
+@job
 def warehouse_sql(spark: SparkSession, warehouse: str, statement: str = "SHOW VIEWS") -> DataFrame:
     """Run a Spark SQL statement in which the warehouse's tables can be named."""
     register_views(spark, warehouse)
     return spark.sql(statement)
 
 
+@job
 def warehouse_tables(spark: SparkSession, warehouse: str) -> DataFrame:
     """The warehouse's tables, each with its size, its columns and the folders in which other tools find it."""
     store = Store(spark, warehouse)

@@ -9,6 +9,7 @@ from scrimlake.functions.expressions import named, record
 from scrimlake.functions.text import non_empty
 from scrimlake.operators.joins import lookup, stack
 from scrimlake.operators.merge import aggregate_by
+from scrimlake.registry import job
 from scrimlake.sources.store import open_store
 from scrimlake.staging.tables import LINES, MATCHES, SIDES, TOURNAMENTS
 from scrimlake.staging.views import Staging
@@ -121,11 +122,13 @@ def _undisputed_sides(staging: Staging, columns: Sequence[str]) -> DataFrame:
     return sides.where(F.col("teams") == 1).select("game_url", F.struct("team_side", "side").alias("entry"))
 
 
+@job
 def match_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed game with its number, match, tournament, date and patch."""
     return listed_games(Staging(spark, data_dir), "game_number", *MATCHES.key, "patch", "claims")
 
 
+@job
 def player_game_facts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the flat table for dashboards, partitioned by season: every line with its team and match."""
     facts = line_facts(Staging(spark, data_dir), *FACT_COLUMNS)

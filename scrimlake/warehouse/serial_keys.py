@@ -7,6 +7,7 @@ from scrimlake.functions.text import non_empty
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.merge import extend
 from scrimlake.operators.ordering import POSITION, with_position
+from scrimlake.registry import job
 from scrimlake.sources.inputs import read_input
 from scrimlake.sources.store import Store, open_store
 
@@ -15,17 +16,19 @@ PLAYER_KEYS = "player_keys"
 
 def add_player_keys(store: Store, lines: DataFrame) -> None:
     """Number the lines' new player names in order of arrival, after the greatest stored key, and commit."""
-    names = lines.where(non_empty("player_name")).groupBy("player_name").agg(F.min("record_id").alias("first_record_id"))
+    first_record_id = F.min("record_id").alias("first_record_id")
+    names = lines.where(non_empty("player_name")).groupBy("player_name").agg(first_record_id)
     highest = 0
     if store.has(PLAYER_KEYS):
         stored = store.read(PLAYER_KEYS)
         names = lookup(names, stored.select("player_name"), "player_name", "left_anti")
         highest = stored.agg(F.max("serial_key")).first()[0] or 0
-    serial_key = (F.col(POSITION) + highest + 1).alias("serial_key")
-    extend(store, PLAYER_KEYS, with_position(names, ["first_record_id"]).select("player_name", serial_key, "first_record_id"))
+    numbered = with_position(names, ["first_record_id"]).withColumn("serial_key", F.col(POSITION) + highest + 1)
+    extend(store, PLAYER_KEYS, numbered.select("player_name", "serial_key", "first_record_id"))
     store.commit()
 
 
+@job
 def serial_player_keys(spark: SparkSession, input_dir: str, warehouse: str | None = None, loads: int = 2) -> DataFrame:
     """Give every archived player name a serial key that never changes.
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -24,12 +25,22 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def cluster_like(spark):
-    """A session that plans small tables as it would large ones: no broadcasts, no merged partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "13")
-    return session
+    from tests.support import cluster_like_session
+
+    return cluster_like_session(spark)
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """`run_ahead(work)` starts `work(name)` for the module's selected tests, and returns the futures by name.
+
+    A job on small tables leaves most cores idle, so several run at once.
+    """
+    own_tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    names = dict.fromkeys(test.callspec.params["name"] for test in own_tests if "name" in test.callspec.params)
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda work: {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

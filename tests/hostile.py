@@ -25,6 +25,7 @@ SCORES = ["2 - 1", "0 - 2", "1-0", "1-1", "0 - 0", "FF - 1", "1 - x", "2", "-1",
 PATCHES = ["15.2", "15.2", "15.10", "15.02", "9.24", "15.2b", "", None]
 ODD_CELLS = ["-", "", " - ", "tbd", "1.0d", "12,5", "NaN", "1e2", ".5", "5.", "+7", "3:05", "1:2:3", "%", "1e999", "٣"]
 ODD_CELLS += ["\t8\n", "9\xa0", "25%", "65.2 %", "% 4", "50%\xa0", "2147483648", "-2147483648", "12.5", "1_000"]
+ODD_CLOCKS = ["0:00", "105:99", "1000:00", " 31:05", "31:5", "31:05\n", None]
 NOT_OBJECTS = [None, "", "[]", "7", "null", '"text"', "not json", '{"name": "Cut', "{'name': 'Ana'}", '{"name": "A"} x']
 SITE = "https://stats.example"
 
@@ -71,11 +72,10 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             row["record_id"] = record_id
         rows += dice.choices(rows, k=len(rows) // 10) + [rows[0]] * 40
     objects = _objects(dice)
-    names = [None, "missing", *(row["object_key"].removesuffix(".csv") for row in objects if ".csv" in row["object_key"])]
-    requests = [
-        {f"{part}_{side}": dice.choice(pool) for side in "ab" for part, pool in (("dataset", names), ("player", PLAYERS))}
-        for _ in range(300)
-    ]
+    keys = [row["object_key"] for row in objects]
+    names = [None, "missing", *(key.removesuffix(".csv") for key in keys if ".csv" in key)]
+    pools = {"dataset": names, "player": PLAYERS}
+    requests = [{f"{part}_{side}": dice.choice(pools[part]) for side in "ab" for part in pools} for _ in range(300)]
     return archive | {
         "tournament_docs": [{"scraped_at": dice.instant(), "body": _document(dice)} for _ in range(40)],
         "site_pages": [_fetch(dice, kind) for kind in _PAGE_MAKERS for _ in range(60 if kind == "game" else 25)],
@@ -172,7 +172,7 @@ def _games(dice):
                 "dragon_types": dice.some(["Ember", "Ember", "Tide", "", None], 4),
                 "bans": dice.some(CHAMPIONS, 7),
                 "picks": dice.some(CHAMPIONS, 12),
-                "game_time": dice.mostly("31:05", "0:00", "105:99", "1000:00", " 31:05", "31:5", "31:05\n", None, share=0.4),
+                "game_time": dice.mostly("31:05", *ODD_CLOCKS, share=0.4),
             }
             sides += [crawl | side] * dice.mostly(1, 0, share=noise)
             for role in ROLES:
@@ -183,7 +183,10 @@ def _games(dice):
                     "team_side": dice.mostly(team_side, "red", "green", share=noise),
                     "player_role": dice.mostly(role, "mid", "Coach", "Top", None),
                     **{name: dice.mostly(1, 0, 0, 5, -1, 2**31 - 1) for name in ("kills", "deaths", "assists", "cs")},
-                    **{name: dice.one(0, 900, 12_000, -5, None) for name in ("gold_earned", "damage_dealt", "vision_score")},
+                    **{
+                        name: dice.one(0, 900, 12_000, -5, None)
+                        for name in ("gold_earned", "damage_dealt", "vision_score")
+                    },
                 }
                 lines += [crawl | line] * dice.mostly(1, 0, share=noise)
     return sides, lines
@@ -197,10 +200,11 @@ def _csv_body(dice):
     def cell(header):
         if header == "Player":
             return dice.mostly(dice.choice(PLAYERS) or "", "NaN", " Ana")
-        return dice.mostly(dice.one("1", "-250.126", "3.14159", " 7 "), "two\nlines", "a\r\nb", 'a "b", c', *ODD_CELLS, share=0.08)
+        figure = dice.one("1", "-250.126", "3.14159", " 7 ")
+        return dice.mostly(figure, "two\nlines", "a\r\nb", 'a "b", c', *ODD_CELLS, share=0.08)
 
     headers = dice.sample(["Player", "Player", "Country", "KDA", "KDA", "GPM", "GD15", "FB ", "FB", "a,b", ""], 9)
-    rows = [[cell(header) for header in headers + ["surplus"]][: dice.mostly(9, 2, 5, 10)] for _ in range(dice.randint(0, 9))]
+    rows = [[*map(cell, headers + ["surplus"])][: dice.mostly(9, 2, 5, 10)] for _ in range(dice.randint(0, 9))]
     lines = [",".join(map(written, row)) + dice.mostly("", "\n", share=0.05) for row in [headers, *rows]]
     line_end = dice.one("\n", "\r\n")
     return line_end.join(lines) + dice.one("", line_end)
@@ -212,7 +216,8 @@ def _objects(dice):
     bodies |= {"null.csv": None, "empty.csv": "", "blank.csv": " \n\t\r\n", "header.csv": "Player,KDA\n"}
     bodies |= {"stray.csv": 'Player,KDA\nA"b,1\n"C"d,2\n"Open,3\nE,4'}
     notes = [*NOT_OBJECTS, "true", " {} ", '{"a": 1, "a": {"b": 2, "b": 3}, "c": null}', "[1, [2, 3], null]", "-1.5e3"]
-    notes += ["1e999", "NaN", "[1,]", "01", "1 2", "1,2", '""', '"null"', '"[1]"', "1]", '1,2] x', '"a\tb"', "\xa0[0]\n"]
+    notes += ["1e999", "NaN", "[1,]", "01", "1 2", "1,2", '""', '"null"', '"[1]"']
+    notes += ["1]", '1,2] x', '"a\tb"', "\xa0[0]\n"]
     bodies |= {f"notes/{number}.json": note for number, note in enumerate(notes)}
     return [{"object_key": key, "body": body} for key, body in bodies.items()]
 
@@ -259,10 +264,12 @@ def _list_path(dice):
 def _season_list(dice):
     handlers = [f'reloadTR("{season}")' for season in ("S6", "S7", "S8", "S9", "S15", "S10", "S15", "")]
     handlers += dice.some(['reloadtr("S1")', 'reloadTR("open', "reloadTR()", None], 3)
-    items = [
-        _tag(dice, "li", _tag(dice, "a", "x", onclick=handler), class_=dice.mostly("nav season-link", "season-links", share=0.05))
-        for handler in dice.mostly(handlers, [], handlers[::-1])
-    ]
+
+    def item(handler):
+        link = _tag(dice, "a", "x", onclick=handler)
+        return _tag(dice, "li", link, class_=dice.mostly("nav season-link", "season-links", share=0.05))
+
+    items = [item(handler) for handler in dice.mostly(handlers, [], handlers[::-1])]
     return "/tournament/list/", _tag(dice, "ul", "".join(items))
 
 
@@ -274,14 +281,16 @@ def _filter_menu(dice):
         [{"role_val": role} for role in dice.some(["ALL", "TOP", "all", "", None], 4)],
     ]
     tables = [
-        _tag(dice, "table", "".join(_tag(dice, "a", "x", **link) for link in links), class_="region_filter") for links in menus
+        _tag(dice, "table", "".join(_tag(dice, "a", "x", **link) for link in links), class_="region_filter")
+        for links in menus
     ]
     return "/players/list/", "".join(dice.mostly(tables, tables[:2], tables + tables))
 
 
 def _player_cells(dice, figures):
     country = dice.one("flag <span> Avrenia</span><span>2</span>", "<span></span>x", "Tavi &amp; Orro", "")
-    return [_link(dice, dice.choice(PLAYERS), "./p/?a=1&b=2"), country, *(_words(dice, dice.figure(0.2)) for _ in range(figures))]
+    link = _link(dice, dice.choice(PLAYERS), "./p/?a=1&b=2")
+    return [link, country, *(_words(dice, dice.figure(0.2)) for _ in range(figures))]
 
 
 def _player_list(dice):
@@ -297,7 +306,8 @@ def _team_list(dice):
 
 
 def _tournament_players(dice):
-    name = dice.one("Cup%20A", "A%2FB", "A%3AB", "%C3%89lite", "%C3%88lite", "C++", "100%", "a%3Db", "_x", "..", "n" * 300)
+    encoded = ("Cup%20A", "A%2FB", "A%3AB", "%C3%89lite", "%C3%88lite")
+    name = dice.one(*encoded, "C++", "100%", "a%3Db", "_x", "..", "n" * 300)
     titles = dice.mostly(["Name", "Country", "FB %", "GD@15", "KDA", "KDA"], ["Name"], [])
     table = _table(dice, "playerslist", lambda: _player_cells(dice, 4), titles)
     return f"/players/list/season-S15/split-ALL/tournament-{name}/", table
@@ -319,10 +329,12 @@ def _match_list(dice):
 
 
 def _match_summary(dice):
-    heading = dice.mostly(_tag(dice, "h1", _words(dice, dice.one("BO3", "BO 5", "BO-1", "bo3", "BOx", "BO", "1BO1"))), "")
+    text = dice.one("BO3", "BO 5", "BO-1", "bo3", "BOx", "BO", "1BO1")
+    heading = dice.mostly(_tag(dice, "h1", _words(dice, text)), "")
     boxes = [("col-4 col-sm-5 text-center", "<h1>BO9</h1>"), ("text-center col-4 col-sm-2", heading)]
     boxes += [("col-4 col-sm-2 text-center", "<h1>BO7</h1>")]
-    return "/game/stats/1/page-summary/", "".join(_tag(dice, "div", content, class_=classes) for classes, content in boxes)
+    page = "".join(_tag(dice, "div", content, class_=classes) for classes, content in boxes)
+    return "/game/stats/1/page-summary/", page
 
 
 def _side_block(dice):
@@ -337,10 +349,11 @@ def _side_block(dice):
         content = _tag(dice, "div", icons("icon", [" Axe ", "a > b", *CHAMPIONS]), class_="col-10")
         return _tag(dice, "div", _tag(dice, "div", _words(dice, label), class_="col-2") + content, class_="row")
 
-    headers = "".join(
-        _tag(dice, "div", _link(dice, dice.choice(TEAMS), "./t/") + dice.one(" - WIN", " - LOSS", " win"), class_=f"{side}-line-header")
-        for side in dice.mostly([dice.one("blue", "red")], [], ["red", "blue"])
-    )
+    def header(side):
+        content = _link(dice, dice.choice(TEAMS), "./t/") + dice.one(" - WIN", " - LOSS", " win")
+        return _tag(dice, "div", content, class_=f"{side}-line-header")
+
+    headers = "".join(map(header, dice.mostly([dice.one("blue", "red")], [], ["red", "blue"])))
     labels = dice.some(["Kills", "Towers", "Dragons", "Nashor", "Team Gold", "Gold Kills", "kills", None], 8)
     stats = "".join(map(box, labels)) + icons("champion_icon_Xlight", ["First Blood", "First Tower", "blood", None])
     stats += icons("champion_icon_XS", ["Ember ", "", None])
@@ -357,9 +370,11 @@ def _game_page(dice):
         player_href = dice.one("/players/player-stats/7/", "../players/player-stats/7/", "//player-stats/")
         links = _link(dice, "", "../champion-stats/1/", title=title) + _link(dice, dice.choice(PLAYERS), player_href)
         kill_line = dice.one("3/1/7", " 1 / 0 / -2 ", "3/1", "1/2/3/4", "a/1/2", "")
-        return [links, "", _words(dice, kill_line), _words(dice, dice.one("233 (7.1)", "8", "8\xa0x", "x 8", "1.5", ""))]
+        creep_scores = ("233 (7.1)", "8", "8\xa0x", "x 8", "1.5", "")
+        return [links, "", _words(dice, kill_line), _words(dice, dice.one(*creep_scores))]
 
-    blocks = _tag(dice, "div", "".join(_side_block(dice) for _ in range(dice.mostly(2, 0, 1, 3))), class_="row rowbreak")
+    sides = "".join(_side_block(dice) for _ in range(dice.mostly(2, 0, 1, 3)))
+    blocks = _tag(dice, "div", sides, class_="row rowbreak")
     tables = "".join(_table(dice, "playersInfosLine", cells) for _ in range(dice.mostly(2, 1, 3)))
     return game_url(dice.randint(40, 80)).removeprefix(SITE), blocks + tables
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scrimlake.crosscheck import statement
 from scrimlake.sources.inputs import SCHEMAS
@@ -47,6 +47,15 @@ _ALWAYS_FILLED = {
 }
 
 
+def cluster_like_session(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables as it would large ones: no broadcasts, no merged partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "13")
+    return session
+
+
 def at(**since_new_year: float) -> datetime:
     """An instant relative to Monday, 1 January 2024."""
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(**since_new_year)

@@ -2,12 +2,14 @@
 
 import contextlib
 import io
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from scrimlake.jobs import JOBS
-from tests.support import write_inputs
+from scrimlake.staging.tables import STAGING_TABLES
+from tests.support import cluster_like_session, write_inputs
 
 # Reports that have a row per table or rule whatever the input holds.
 FIXED_ROWS = {
@@ -17,6 +19,7 @@ FIXED_ROWS = {
     "stale_column_audit": 11,
     "dq_constraints": 13,
     "dq_duplicate_keys": 4,
+    "dq_column_profile": sum(len(table.columns) for table in STAGING_TABLES),
 }
 # All-pairs joins, forced broadcasts and row-at-a-time Python.
 UNFIT_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython")
@@ -29,29 +32,36 @@ def plan_of(frame):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def empty_runs(spark, tmp_path_factory, run_ahead):
+    """By job, its result on empty tables and the plans of that result and of everything that it writes."""
+    folder = write_inputs(tmp_path_factory.mktemp("empty"))
+    plans, create_writer = defaultdict(list), DataFrameWriter.__init__
 
+    def record_plan(frame):
+        job = frame.sparkSession.conf.get("tests.job", None)
+        plans[job].append(frame._jdf.queryExecution().executedPlan().toString())
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of everything that is written during the test."""
-    plans, create_writer = [], DataFrameWriter.__init__
-
-    def record_plan(writer, frame):
-        plans.append(plan_of(frame))
+    def recording_writer(writer, frame):
+        record_plan(frame)
         create_writer(writer, frame)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
-    return plans
+    def run(name):
+        session = cluster_like_session(spark)
+        session.conf.set("tests.job", name)
+        result = JOBS[name](session, folder)
+        record_plan(result)
+        return result.collect(), "".join(plans[name])
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording_writer)
+        yield run_ahead(run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(cluster_like, empty_dir, written_plans, name):
-    result = JOBS[name](cluster_like, empty_dir)
-    plans = "".join([*written_plans, plan_of(result)])
-    assert [operator for operator in UNFIT_OPERATORS if operator in plans] == []
-    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+def test_job_on_empty_tables(empty_runs, name):
+    rows, plans = empty_runs[name].result()
+    assert plans and [operator for operator in UNFIT_OPERATORS if operator in plans] == []
+    assert len(rows) == FIXED_ROWS.get(name, 0)
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, tiny_dir):

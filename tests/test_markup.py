@@ -15,7 +15,11 @@ CASES = {
     "nested table": ("<tr><td>a<table><tr><td>b</table>c<td>d", each("td", TEXT), ["abc", "b", "d"]),
     "stray end tag": ("<p>a</span>b</p>c", first("p", TEXT), "ab"),
     "cut-off page": ("<div><p>a<a href='x", first("p", TEXT), "a"),
-    "void and self-closed": ("<p><img>a<span/>b</p>", first("p", img=first("img", TEXT), span=first("span", TEXT)), {"img": "", "span": ""}),
+    "void and self-closed": (
+        "<p><img>a<span/>b</p>",
+        first("p", img=first("img", TEXT), span=first("span", TEXT)),
+        {"img": "", "span": ""},
+    ),
     "whole class names": ("<p class='ab'>1<p class='b\na'>2</p><p class='a'>3", each("p.a.b", TEXT), ["2"]),
     "children only": ("<ul class=m><li>1</li><ol><li>2</li></ol></ul>", each("ul.m > li", TEXT), ["1"]),
     "each element once": ("<div><div><a>1</a></div><a>2</a></div>", each("div a", TEXT), ["1", "2"]),

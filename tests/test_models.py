@@ -30,7 +30,8 @@ def test_elo_equals_a_match_by_match_replay(spark, input_dir):
             surprises[result["team"]].append((result["winner"] == result["team"]) - chance)
         for team, gains in surprises.items():
             ratings[team] += min(32, 640 / len(gains)) * sum(gains)
-            expected.append({"team": team, "quarter_start": quarter, "match_count": len(gains), "rating": ratings[team]})
+            outcome = {"match_count": len(gains), "rating": ratings[team]}
+            expected.append({"team": team, "quarter_start": quarter} | outcome)
     assert_same_rows(team_elo(spark, input_dir), expected)
 
 

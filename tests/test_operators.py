@@ -55,7 +55,8 @@ def test_new_ids_are_unique_when_keys_share_lanes(spark, monkeypatch):
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(cluster_like):
     cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     cluster_like.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = cluster_like.range(60_000, numPartitions=12).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")))
+    mostly_zero = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
+    rows = cluster_like.range(60_000, numPartitions=12).withColumn("key", mostly_zero)
     table = rows.groupBy("key").count()
 
     def is_split(joined):
@@ -77,7 +78,9 @@ def test_components_of_long_chains_and_a_hub(spark):
 def test_frequent_itemsets_equal_brute_force_and_survive_a_huge_basket(spark):
     dice = random.Random(2)
     baskets = [sorted(dice.sample(range(12), dice.randint(0, 7))) for _ in range(150)]
-    counts = Counter(subset for basket in [*baskets, range(12)] for size in range(1, 5) for subset in combinations(basket, size))
+    counts = Counter(
+        subset for basket in [*baskets, range(12)] for size in range(1, 5) for subset in combinations(basket, size)
+    )
     frame = spark.createDataFrame([(basket,) for basket in [*baskets, list(range(2000))]], "items array<int>")
     assert tuples(frequent_itemsets(frame, 6, 4)) == sorted((list(items), n) for items, n in counts.items() if n >= 6)
 
@@ -85,7 +88,8 @@ def test_frequent_itemsets_equal_brute_force_and_survive_a_huge_basket(spark):
 def neighbour_rows(spark, points):
     rows = [("all", f"{at:06d}", point) for at, point in enumerate(points.tolist())]
     frame = spark.createDataFrame(rows, "league string, name string, vector array<double>")
-    return tuples(neighbours.nearest_neighbours(frame, ["league"], "name", 5), "name", "neighbour_no", "neighbour", "distance")
+    found = neighbours.nearest_neighbours(frame, ["league"], "name", 5)
+    return tuples(found, "name", "neighbour_no", "neighbour", "distance")
 
 
 def test_neighbours_in_a_group_of_many_blocks_are_nearly_all_true(spark):

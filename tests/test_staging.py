@@ -16,7 +16,12 @@ from tests.support import assert_same_rows, at, input_rows, sql_rows, tuples, wr
 
 ANA = {"player_name": "Ana", "champion": "Axe"}
 OWLS = {"team_name": "Owls", "region": "EU", "season": "S9", "split": "All"}
-UPSERTS = {load.stage_players: PLAYERS, load.stage_teams: TEAMS, load.stage_game_teams: SIDES, load.stage_game_players: LINES}
+UPSERTS = {
+    load.stage_players: PLAYERS,
+    load.stage_teams: TEAMS,
+    load.stage_game_teams: SIDES,
+    load.stage_game_players: LINES,
+}
 
 
 @pytest.mark.parametrize("job", UPSERTS)
@@ -53,7 +58,26 @@ def test_a_load_rewrites_only_the_periods_that_it_touches(spark, tmp_path, wareh
     folders = folders_after(monthly, "second", ("recent", 3), ("new", 4))
     assert untouched in folders and touched not in folders
     assert [folder.rpartition("=")[2] for folder in folders] == ["2022", "2023-12", "2024-01"]
-    assert tuples(Staging(spark, warehouse).read(LINES, "game_url", "kills")) == [("new", 4), ("old", -400), ("recent", 3)]
+    stored = Staging(spark, warehouse).read(LINES, "game_url", "kills")
+    assert tuples(stored) == [("new", 4), ("old", -400), ("recent", 3)]
+
+
+def test_a_period_that_is_no_plain_folder_name_still_finds_its_keys(spark, tmp_path, warehouse):
+    session = spark.newSession()
+    session.conf.set(load.PERIOD_SETTING, "yyyy/MM dd")
+    for day in (0, 5):
+        folder = write_inputs(tmp_path / str(day), raw_game_players=[ANA | {"scraped_at": at(days=day), "kills": day}])
+        stored = load.stage_game_players(session, folder, warehouse)
+    assert tuples(stored, "kills") == [(5,)]
+
+
+def test_json_numbers_and_absent_figures_differ_from_text_and_null(spark, tmp_path):
+    figures = {"number": ', "games": 12.9', "power": ', "games": 1e2', "text": ', "games": "12.9"'}
+    figures |= {"null": ', "games": null', "absent": "", "followed": ', "games": 1} {"a": 1'}
+    payloads = [f'{{"name": "{name}", "season": "S9", "split": "Spring"{games}}}' for name, games in figures.items()]
+    stored = load.stage_players(spark, write_inputs(tmp_path, raw_players=[{"payload": text} for text in payloads]))
+    games = dict(tuples(stored, "player_name", "games"))
+    assert games == {"number": 12, "power": 100, "text": None, "null": None, "absent": 0}
 
 
 def test_the_quarantine_keeps_the_original_once(spark, tmp_path, warehouse):
@@ -103,6 +127,7 @@ def write_snapshots(folder, modified_at, **files):
 
 def test_snapshot_files_are_staged_in_order_of_time_and_place(spark, tmp_path, warehouse):
     team = {"name": "Owls", "region": "EU", "season": "S9", "split": "All"}
+    match = {"match_name": "A vs B", "tournament": "Cup"}
     write_snapshots(tmp_path / "files" / "later", at(days=2), teams=[team | {"k:d": "1.5"}, team | {"k:d": "2.5"}])
     write_snapshots(
         tmp_path / "files" / "night one",
@@ -110,7 +135,7 @@ def test_snapshot_files_are_staged_in_order_of_time_and_place(spark, tmp_path, w
         tournaments={"S9": [{"trname": "Cup", "avgtime": "1865"}]},
         players=[{"name": "Ana", "season": "S9", "split": "Spring", "games": 12.9, "kda": None}],
         teams=[team | {"k:d": "0.5"}],
-        matches=[{"match_name": "A vs B", "tournament": "Cup", "date": "2024-01-01", "BO": 3, "game_urls": [["u", "v"]]}],
+        matches=[match | {"date": "2024-01-01", "BO": 3, "game_urls": [["u", "v"]]}],
         games=[{"team": "Owls", "result": "WIN", "bans": ["Axe"], "game_url": "u"}, {"team": "Lost"}],
         players_game=[ANA | {"game_url": "u", "kills": 4}],
     )

@@ -45,7 +45,8 @@ def test_foreign_ids_point_at_the_named_parents(star, name):
     rows = rows_of(star.read(name))
     for foreign_id, parent_name in STAR_TABLES[name].parents.items():
         parent = STAR_TABLES[parent_name]
-        ids = {tuple(key): parent_id for parent_id, *key in tuples(star.read(parent_name), parent.id_column, *parent.key)}
+        parents = tuples(star.read(parent_name), parent.id_column, *parent.key)
+        ids = {tuple(key): parent_id for parent_id, *key in parents}
         assert all(row[foreign_id] == ids.get(tuple(row[column] for column in NAMED_BY[foreign_id])) for row in rows)
 
 
@@ -57,9 +58,14 @@ def test_a_second_load_changes_no_row_and_no_id(spark, star, input_dir):
         assert_same_rows(Store(spark, star.root).read(name), star.read(name))
 
 
+@pytest.fixture(scope="module")
+def loaded_alone(spark, input_dir, run_ahead):
+    return run_ahead(lambda name: getattr(load, f"star_{name}")(spark, input_dir))
+
+
 @pytest.mark.parametrize("name", STAR_TABLES)
-def test_a_table_loaded_alone_gets_the_same_ids(spark, star, input_dir, name):
-    assert_same_rows(getattr(load, f"star_{name}")(spark, input_dir), star.read(name))
+def test_a_table_loaded_alone_gets_the_same_ids(star, loaded_alone, name):
+    assert_same_rows(loaded_alone[name].result(), star.read(name))
 
 
 def test_ids_survive_new_rows_and_an_absence(spark, tmp_path, warehouse):
@@ -70,7 +76,8 @@ def test_ids_survive_new_rows_and_an_absence(spark, tmp_path, warehouse):
 
     first = ids_after("first", ["Owls", "Newts"])
     second = ids_after("second", ["Ants", "Owls"])
-    assert tuples(Store(spark, warehouse).read("teams_rejects"), "team_name", "reason") == [("Newts", "no_longer_staged")]
+    rejects = Store(spark, warehouse).read("teams_rejects")
+    assert tuples(rejects, "team_name", "reason") == [("Newts", "no_longer_staged")]
     third = ids_after("third", ["Ants", "Bees", "Newts", "Owls"])
     assert first.items() <= third.items() and second.items() <= third.items()
     assert len(set(third.values())) == 4

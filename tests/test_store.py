@@ -46,7 +46,8 @@ def test_a_missing_table_is_an_error(spark, warehouse):
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_values_survive_each_format(spark, warehouse, file_format):
     texts = [None, "", " a ", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "back\\", '\\"', "#a", "별🦉"]
-    rows = spark.createDataFrame([(text, 0.1 + 0.2, at(microseconds=1)) for text in texts], "t string, n double, at timestamp")
+    values = [(text, 0.1 + 0.2, at(microseconds=1)) for text in texts]
+    rows = spark.createDataFrame(values, "t string, n double, at timestamp")
     assert_same_rows(Store(spark, warehouse).save("rows", rows, file_format), rows)
 
 
