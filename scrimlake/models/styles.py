@@ -1,5 +1,7 @@
 """Compare player seasons by their eight profile figures: who resembles whom, and which styles there are."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ _SEED = 7
 _MAX_ITERATIONS = 40
 # Clustering ends when no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
+# Every iteration starts a task per partition, which is not worth it for fewer rows than this.
+_MIN_PARTITION_ROWS = 5000
 
 
 def _complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +60,14 @@ def similar_players(spark: SparkSession, data_dir: str, neighbours: int = 5) ->
     return nearest_neighbours(points, _SPLIT, "player_name", neighbours)
 
 
-def _with_style(points: DataFrame, styles: int) -> DataFrame:
+def _with_style(points: DataFrame, row_count: int, styles: int) -> DataFrame:
     """Add the style_no that k-means finds for each row's `vector`."""
+    if row_count == 0:
+        return points.withColumn("style_no", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.col("vector")))
+    shuffle_partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(shuffle_partitions, math.ceil(row_count / _MIN_PARTITION_ROWS))
     # The first centres are drawn partition by partition, so a rerun must see the same rows in the same places.
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settled = points.repartition(partitions, *PLAYERS.key).sortWithinPartitions(*PLAYERS.key)
     k_means = KMeans(k=styles, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="style_no")
     return k_means.fit(settled).transform(points).drop("features")
@@ -74,8 +81,7 @@ def player_style_clusters(
     profiles = _complete_profiles(spark, data_dir)
     scaled = profiles.withColumn("scales", profiles.agg(_scales()).scalar())
     points = scaled.select(*profiles.columns, _standardised().alias("vector"))
-    styled = points.withColumn("style_no", F.lit(0)) if profiles.isEmpty() else _with_style(points, styles)
-    members = materialize(styled)
+    members = materialize(_with_style(points, profiles.count(), styles))
 
     axes = range(len(PROFILE_FIGURES))
     summary = members.groupBy("style_no").agg(

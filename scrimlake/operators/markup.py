@@ -65,15 +65,16 @@ class _Step(NamedTuple):
 class _Page:
     """A page's elements, numbered in document order; those inside n are n + 1 up to ends[n].
 
-    Element 0 stands for the whole page.
+    Element 0 stands for the whole page. Pages of one kind repeat their attributes, so they share
+    `decoded`, which maps the source text of a tag's attributes to their values.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, decoded: dict[str, dict[str, str]]) -> None:
         self.tokens = [("", "", "", ""), *_TOKEN.findall(html)]
         self.ends = [len(self.tokens)] * len(self.tokens)
         self.parents = [0] * len(self.tokens)
         self.by_tag: dict[str, list[int]] = defaultdict(list)
-        self._attributes: dict[str, dict[str, str]] = {}
+        self._decoded = decoded
         self._nest()
 
     def _nest(self) -> None:
@@ -107,10 +108,10 @@ class _Page:
     def attributes(self, element: int) -> dict[str, str]:
         """The decoded attributes; of a repeated one the first counts."""
         _, _, source, _ = self.tokens[element]
-        if source not in self._attributes:
+        if source not in self._decoded:
             found = reversed(_ATTRIBUTE.findall(source))
-            self._attributes[source] = {name.lower(): unescape("".join(value)) for name, *value in found}
-        return self._attributes[source]
+            self._decoded[source] = {name.lower(): unescape("".join(value)) for name, *value in found}
+        return self._decoded[source]
 
     def select(self, root: int, steps: list[_Step]) -> list[int]:
         found = [root]
@@ -184,7 +185,8 @@ def read_markup(pages: DataFrame, /, **shapes: Shape) -> DataFrame:
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [picked.read(_Page(html.as_py()), 0) for html in batch["html"]]
+            decoded = {}
+            rows = [picked.read(_Page(html.as_py(), decoded), 0) for html in batch["html"]]
             columns = [pa.array([row[name] for row in rows], arrow_type) for name, arrow_type in arrow_types.items()]
             yield pa.record_batch([*batch.select(kept.names).columns, *columns], names=[*kept.names, *arrow_types])
 

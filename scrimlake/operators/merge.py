@@ -23,7 +23,7 @@ def aggregate_by(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
 
 
 class Pick(NamedTuple):
-    """Columns that all come from the row with the smallest (F.min) or greatest (F.max) stamp."""
+    """Columns that all come from the row with the smallest (F.min) or greatest (F.max) stamp, a struct column."""
 
     choose: Callable[[Column], Column]
     stamp: str
@@ -39,8 +39,13 @@ def fold(rows: DataFrame, key: Sequence[str], picks: Sequence[Pick]) -> DataFram
     """
     if not picks:
         return rows.select(*key).distinct()
-    chosen = [pick.choose(F.struct(pick.stamp, *pick.columns)).alias(f"_{pick.stamp}") for pick in picks]
-    return aggregate_by(rows, key, *chosen).select(*key, *(f"_{pick.stamp}.*" for pick in picks))
+    aggregates, results = [], []
+    for choose, stamp, columns in picks:
+        # One flat struct is cheaper to compare, copy and shuffle than one with the stamp nested in it.
+        aggregates.append(choose(F.struct(f"{stamp}.*", *columns)).alias(stamp))
+        stamp_fields = ", ".join(f"{stamp}.{field}" for field in rows.schema[stamp].dataType.names)
+        results += [f"struct({stamp_fields}) AS {stamp}", *(f"{stamp}.{column}" for column in columns)]
+    return aggregate_by(rows, key, *aggregates).selectExpr(*key, *results)
 
 
 def upsert(

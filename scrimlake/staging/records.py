@@ -70,8 +70,9 @@ def page_arrival(place: Column) -> Column:
     return record(origin=F.lit(_FROM_PAGES), at="fetched_at", id="page_id", place=place.cast("bigint")).alias(ARRIVAL)
 
 
-def from_archive() -> Column:
-    return F.col(ARRIVAL).origin == _FROM_ARCHIVE
+def if_archived(arrival: Column) -> Column:
+    """The arrival if it is that of an archived record, else null."""
+    return F.when(arrival.origin == _FROM_ARCHIVE, arrival)
 
 
 def _unknown(data_type: str, *columns: str) -> list[Column]:

@@ -10,7 +10,7 @@ from scrimlake.operators.merge import Pick, fold
 from scrimlake.sources.inputs import read_input
 from scrimlake.sources.store import REASON
 from scrimlake.staging import records
-from scrimlake.staging.records import ARRIVAL, from_archive
+from scrimlake.staging.records import ARRIVAL, if_archived
 from scrimlake.vocabulary import LINE_FIGURES, PLAYER_FIGURES, TEAM_FIGURES
 
 # A stored row remembers the arrival of the records that its columns came from. That is what
@@ -47,11 +47,15 @@ class StagingTable:
         """The table of streamed changes that are not merged into this one yet."""
         return f"{self.name}_pending"
 
+    @property
+    def kept(self) -> tuple[str, ...]:
+        """The columns that keep the value of the key's first record."""
+        return tuple(column for column in self.values if column not in self.refreshed + self.archive_refreshed)
+
     @property
     def picks(self) -> list[Pick]:
-        kept = [column for column in self.values if column not in self.refreshed + self.archive_refreshed]
         later = [Pick(F.max, LAST_SEEN, self.refreshed), Pick(F.max, LAST_ARCHIVED, self.archive_refreshed)]
-        return [Pick(F.min, FIRST_SEEN, kept), *(pick for pick in later if pick.columns)]
+        return [Pick(F.min, FIRST_SEEN, self.kept), *(pick for pick in later if pick.columns)]
 
     def archived_records(self, spark: SparkSession, input_dir: str) -> DataFrame:
         return self.clean_archive(read_input(spark, input_dir, self.archive))
@@ -59,16 +63,30 @@ class StagingTable:
     def stamped(self, batch: DataFrame) -> DataFrame:
         """The accepted records in the form of stored rows, before merging."""
         arrival = F.col(ARRIVAL)
-        stamps = {FIRST_SEEN: arrival, LAST_SEEN: arrival, LAST_ARCHIVED: F.when(from_archive(), arrival)}
+        stamps = {FIRST_SEEN: arrival, LAST_SEEN: arrival, LAST_ARCHIVED: if_archived(arrival)}
         return accepted(batch).select(*self.columns, *(stamps[pick.stamp].alias(pick.stamp) for pick in self.picks))
 
     def merged(self, rows: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
-        """One row per key from stamped rows. With `wanted`, no other columns are read or shuffled."""
-        picks = self.picks
-        if wanted is not None:
-            narrowed = (pick._replace(columns=[name for name in pick.columns if name in wanted]) for pick in picks)
-            picks = [pick for pick in narrowed if pick.columns or pick.stamp in wanted]
-        return fold(rows, self.key, picks)
+        """One row per key from stamped or stored rows. With `wanted`, no other columns are read or shuffled."""
+        return fold(rows, self.key, _narrowed(self.picks, wanted))
+
+    def merged_batch(self, rows: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+        """`merged` for rows that come all from the archive or all from pages, as those of one batch do.
+
+        A key's last record then supplies both kinds of refreshed column, which saves an aggregate.
+        """
+        if not self.archive_refreshed:
+            return self.merged(rows, wanted)
+        picks = [Pick(F.min, FIRST_SEEN, self.kept), Pick(F.max, LAST_SEEN, self.refreshed + self.archive_refreshed)]
+        merged = fold(rows, self.key, _narrowed(picks, wanted))
+        return merged if wanted else merged.withColumn(LAST_ARCHIVED, if_archived(F.col(LAST_SEEN)))
+
+
+def _narrowed(picks: list[Pick], wanted: Collection[str] | None) -> list[Pick]:
+    if wanted is None:
+        return picks
+    narrowed = (pick._replace(columns=[name for name in pick.columns if name in wanted]) for pick in picks)
+    return [pick for pick in narrowed if pick.columns or pick.stamp in wanted]
 
 
 def accepted(batch: DataFrame) -> DataFrame:

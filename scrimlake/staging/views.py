@@ -1,5 +1,8 @@
 """Read the staging tables, from a warehouse or straight from the archive."""
 
+from collections.abc import Callable, Collection
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,13 @@ from scrimlake.sources.store import Store
 from scrimlake.staging.tables import STAGING_TABLES, StagingTable
 
 
+class _Source(NamedTuple):
+    """A table's rows and, unless they already are one per key, how to merge the wanted columns."""
+
+    rows: DataFrame
+    merge: Callable[[DataFrame, Collection[str]], DataFrame] | None = None
+
+
 class Staging:
     """The staging tables behind a folder.
 
@@ -21,27 +31,24 @@ class Staging:
         self.spark = spark
         self._data_dir = data_dir
         self.store = Store(spark, data_dir)
-        # By table name: its rows, and whether they already are one per key.
-        self._opened: dict[str, tuple[DataFrame, bool]] = {}
+        self._sources: dict[str, _Source] = {}
 
     def read(self, table: StagingTable, *columns: str) -> DataFrame:
         """One row per key, with the given columns or else all of the table's."""
         columns = columns or table.columns
-        rows, is_merged = self._open(table)
-        return (rows if is_merged else table.merged(rows, columns)).select(*columns)
+        rows, merge = self._source(table)
+        return (merge(rows, columns) if merge else rows).select(*columns)
 
     def key_values(self, table: StagingTable, column: str) -> DataFrame:
         """The values of one key column, each at least once. Unlike `read`, this needs no merge."""
         if column not in table.key:
             raise ValueError(f"{column} is not in the key of {table.name}")
-        rows, _ = self._open(table)
-        return rows.select(column)
+        return self._source(table).rows.select(column)
 
     def merge_once(self, table: StagingTable) -> None:
         """Merge now, into scratch space, a table that is going to be read several times."""
-        _, is_merged = self._open(table)
-        if not is_merged:
-            self._opened[table.name] = (materialize(self.read(table)), True)
+        if self._source(table).merge:
+            self._sources[table.name] = _Source(materialize(self.read(table)))
 
     def inventory(self) -> DataFrame:
         """Per table, its number of rows and of distinct names."""
@@ -54,14 +61,14 @@ class Staging:
             for table in STAGING_TABLES
         )
 
-    def _open(self, table: StagingTable) -> tuple[DataFrame, bool]:
-        if table.name not in self._opened:
-            self._opened.setdefault(table.name, self._source(table))
-        return self._opened[table.name]
+    def _source(self, table: StagingTable) -> _Source:
+        if table.name not in self._sources:
+            self._sources.setdefault(table.name, self._open(table))
+        return self._sources[table.name]
 
-    def _source(self, table: StagingTable) -> tuple[DataFrame, bool]:
+    def _open(self, table: StagingTable) -> _Source:
         if not self.store.tables():
-            return table.stamped(table.archived_records(self.spark, self._data_dir)), False
+            return _Source(table.stamped(table.archived_records(self.spark, self._data_dir)), table.merged_batch)
         if self.store.has(table.pending):
-            return self.store.read(table.name).unionByName(self.store.read(table.pending)), False
-        return self.store.read(table.name), True
+            return _Source(self.store.read(table.name).unionByName(self.store.read(table.pending)), table.merged)
+        return _Source(self.store.read(table.name))

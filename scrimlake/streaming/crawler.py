@@ -28,7 +28,8 @@ _RUN_GAP_SECONDS = 30 * 60
 
 def _enqueue(store: Store, matches: DataFrame) -> None:
     urls = matches.select(F.explode(flat_url_list(F.col("game_urls"))).alias("game_url")).where(non_empty("game_url"))
-    with cached(urls.distinct().withColumn("site_game_id", site_game_id("game_url"))) as listed:
+    with cached(urls):
+        listed = urls.distinct().withColumn("site_game_id", site_game_id("game_url"))
         insert_missing(store, FETCH_QUEUE, listed, ["game_url"])
 
 
