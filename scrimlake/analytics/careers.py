@@ -13,7 +13,11 @@ from scrimlake.warehouse.facts import line_facts
 
 @job
 def player_form(spark: SparkSession, data_dir: str, recent_games: int = 10) -> DataFrame:
-    """Each player's form after every game: KDA and win rate over the recent games, and the winning streak."""
+    """Each player's form after every game: KDA and win rate over the recent games, and the winning streak.
+
+    Games are in order of date and of their number in the match. Lines without a date or a result
+    are left out. The streak counts the wins up to and including the game.
+    """
     order = ("player_name", "match_date", "game_number", "game_url", "champion")
     lines = (
         line_facts(Staging(spark, data_dir), *order, "kills", "deaths", "assists", "game_result")
@@ -43,7 +47,11 @@ def player_form(spark: SparkSession, data_dir: str, recent_games: int = 10) -> D
 
 @job
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's transfer history, as unbroken spells with one team."""
+    """Each player's transfer history, as unbroken spells with one team.
+
+    A pause doesn't end a spell, and a return to an earlier team starts a new one. Teams played for
+    on the same day are taken in order of their names.
+    """
     days = (
         line_facts(Staging(spark, data_dir), "player_name", "match_date", "team")
         .where(F.col("match_date").isNotNull() & F.col("team").isNotNull())

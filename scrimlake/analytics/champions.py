@@ -21,7 +21,11 @@ def _decided_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 @job
 def champion_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every champion's games, wins and win rate, overall and per tournament."""
+    """Every champion's games, wins and win rate, overall and per tournament.
+
+    Lines whose result is unknown don't count, and those of unlisted games count only overall. There
+    is no minimum number of games, so read `win_pct` together with `games`.
+    """
     lines = in_scopes(_decided_lines(spark, data_dir, "tournament_name"), "all", tournament="tournament_name")
     return lines.groupBy(*SCOPE, "champion").agg(*win_record("games", is_win()))
 
@@ -43,7 +47,11 @@ def champion_game_lengths(spark: SparkSession, data_dir: str, band_minutes: int
 
 @job
 def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each champion's win rate and creep lead against each opponent in the same role."""
+    """Each champion's win rate and creep lead against each opponent in the same role.
+
+    A role in a game is a duel if exactly one line of each side has it, on different champions. Each
+    duel counts once from either side's view.
+    """
     lines = _decided_lines(spark, data_dir, "game_url", "player_role", "team_side", "cs")
     placed = lines.where(F.col("player_role").isin(*ROLES) & F.col("team_side").isin(*TEAM_SIDES))
     duels = blue_and_red(placed, ["game_url", "player_role"], ["champion", "game_result", "cs"])

@@ -53,7 +53,11 @@ def _holds_champion(names: str) -> Column:
 
 @job
 def pick_ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of games in which each champion is picked, banned or either, overall and per tournament."""
+    """The share of games in which each champion is picked, banned or either, overall and per tournament.
+
+    A game counts once however often a name stands in its lists. `presence_pct` is the usual measure
+    of how much a champion matters to the teams.
+    """
     staging = Staging(spark, data_dir)
     drafts = lookup(_game_drafts(staging), listed_games(staging, "tournament_name"), "game_url")
     # The nameless champion stands in every draft, so its count is the number of games.
@@ -79,7 +83,12 @@ def pick_ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def champion_patch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each champion's pick rate and win rate per patch, beside those in the patch directly before."""
+    """Each champion's pick rate and win rate per patch, beside those in the patch directly before.
+
+    Patches are in release order, 15.2 before 15.10, and those not written as two numbers are left
+    out. A champion that nobody picked in the patch before has a pick rate of 0 there, and no win
+    rate.
+    """
     staging = Staging(spark, data_dir)
     versioned = listed_games(staging, "patch").where(F.col("patch").rlike(r"\A[0-9]+\.[0-9]+\z"))
     sides = materialize(lookup(staging.read(SIDES, "game_url", "picks", "game_result"), versioned, "game_url", "inner"))

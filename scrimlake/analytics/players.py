@@ -19,15 +19,22 @@ from scrimlake.warehouse.facts import line_facts
 
 @job
 def player_kda(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's KDA and average kills, deaths and assists, per career, season and tournament."""
-    lines = line_facts(Staging(spark, data_dir), "player_name", *KILL_LINE, "season", "tournament_name")
+    """Every player's KDA and average kills, deaths and assists, per career, season and tournament.
+
+    KDA is total kills plus assists per total deaths, so one deathless game cannot dominate it. A
+    line without a season or tournament is left out of that scope only.
+    """
+    finest = ("player_name", "season", "tournament_name")
+    sums = [F.sum(figure).alias(figure) for figure in KILL_LINE]
+    lines = line_facts(Staging(spark, data_dir), *finest, *KILL_LINE)
+    per_tournament = lines.groupBy(*finest).agg(F.count("*").alias("games"), *sums)
     return (
-        in_scopes(lines, "career", season="season", tournament="tournament_name")
+        in_scopes(per_tournament, "career", season="season", tournament="tournament_name")
         .groupBy("player_name", *SCOPE)
         .agg(
-            F.count("*").alias("games"),
-            *(F.sum(figure).alias(figure) for figure in KILL_LINE),
-            *((F.sum(figure) / F.count("*")).alias(f"avg_{figure}") for figure in KILL_LINE),
+            F.sum("games").alias("games"),
+            *sums,
+            *((F.sum(figure) / F.sum("games")).alias(f"avg_{figure}") for figure in KILL_LINE),
             total_kda().alias("kda"),
         )
     )
@@ -35,7 +42,11 @@ def player_kda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def gold_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's gold, damage and creeps per minute in every tournament, as ratios of totals."""
+    """Every player's gold, damage and creeps per minute in every tournament, as ratios of totals.
+
+    Games of unknown length don't count, and each rate covers just the games in which its figure is
+    known.
+    """
     columns = ("player_name", "tournament_name", "duration_seconds", "gold_earned", "damage_dealt", "cs")
     return (
         line_facts(Staging(spark, data_dir), *columns)
@@ -50,7 +61,10 @@ def gold_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's champion pool: games, win rate, KDA, share and rank of every champion played."""
+    """Each player's champion pool: games, win rate, KDA, share and rank of every champion played.
+
+    Champions are ranked by games, then wins, then name. Lines whose result is unknown don't count.
+    """
     pools = (
         line_facts(Staging(spark, data_dir), "player_name", "champion", "game_result", *KILL_LINE)
         .where(F.col("game_result").isNotNull() & non_empty("champion"))
@@ -65,7 +79,10 @@ def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def player_leaderboards(spark: SparkSession, data_dir: str, places: int = 10, min_games: int = 10) -> DataFrame:
-    """The best players by KDA in each season and role, among those with at least `min_games` games in it."""
+    """The best players by KDA in each season and role, among those with at least `min_games` games in it.
+
+    Ties go to the player with more games, then to the smaller name.
+    """
     qualified = (
         line_facts(Staging(spark, data_dir), "season", "player_role", "player_name", *KILL_LINE)
         .where(F.col("season").isNotNull() & F.col("player_role").isin(*ROLES))
@@ -81,7 +98,10 @@ def player_leaderboards(spark: SparkSession, data_dir: str, places: int = 10, mi
 
 @job
 def player_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season-over-season change of each player's KDA, gold per minute and win rate, per split."""
+    """The season-over-season change of each player's KDA, gold per minute and win rate, per split.
+
+    The comparison is with the player's previous numbered season in that split, even across a gap.
+    """
     figures = ("kda", "gpm", "winrate")
     seasons = Staging(spark, data_dir).read(PLAYERS, *PLAYERS.key, *figures)
     return season_changes(seasons, ("player_name", "split"), figures)

@@ -19,28 +19,38 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _BENCHMARKED_FIGURES = ("kills", "deaths", "assists", "cs", "gold_earned", "damage_dealt")
 
 
-def _distinct_sketch(column: str) -> Column:
-    # The sketch would pass over '', so it is given hashes.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
+def _hashed(column: str) -> Column:
+    """What a sketch is given in place of a text: it is shorter, and the sketch would pass over ''."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
 
 
 @job
 def approx_champion_players(spark: SparkSession, input_dir: str) -> DataFrame:
-    """About how many different players and games each champion has, per crawl year and in 'all' years."""
-    lines = read_input(spark, input_dir, "raw_game_players").where(non_empty("champion"))
-    yearly = lines.groupBy("champion", F.year(utc_date("scraped_at")).cast("string").alias("year")).agg(
-        *named(players=_distinct_sketch("player_name"), games=_distinct_sketch("game_url"))
-    )
+    """About how many different players and games each champion has, per crawl year and in 'all' years.
+
+    The counts are HyperLogLog estimates with a standard error near 1%. Repeated crawls don't affect
+    them, so the archive is read without merging it.
+    """
+    counted = {"players": _hashed("player_name"), "games": _hashed("game_url")}
     return (
-        yearly.withColumn("period_name", F.explode(F.array("year", F.lit("all"))))
+        read_input(spark, input_dir, LINES.archive)
+        .where(non_empty("champion"))
+        .select("champion", F.year(utc_date("scraped_at")).alias("year"), *named(**counted))
+        .groupBy("champion", "year")
+        .agg(*(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted))
+        .withColumn("period_name", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
         .groupBy("champion", "period_name")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("players", "games")))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
     )
 
 
 @job
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme per-game figures on each champion, as benchmarks for players."""
+    """Typical and extreme per-game figures on each champion, as benchmarks for players.
+
+    Each percentile is a value that occurred, at a rank within about 0.1% of the true one.
+    `value_count` is exact.
+    """
 
     def summary(figure: str) -> Column:
         quantiles = F.percentile_approx(figure, list(_QUANTILES.values()), _QUANTILE_ACCURACY)

@@ -19,7 +19,10 @@ _COMPARED_FIGURES = ("winrate", "kda", "gpm", "gdm", "dpm", "gd_at15", "fb_pct",
 
 @job
 def team_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's record in decided matches, and in games on the blue and on the red side."""
+    """Each team's record in decided matches, and in games on the blue and on the red side.
+
+    A win rate is null where the team has nothing to count.
+    """
     staging = Staging(spark, data_dir)
     matches = match_results(staging).select("team", "won", F.lit(True).alias("is_match"))
     sides = staging.read(SIDES, "team", "team_side", "game_result").where(non_empty("team"))
@@ -41,7 +44,11 @@ def team_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record between every two teams that have played a decided match."""
+    """The record between every two teams that have played a decided match.
+
+    `team_a` is the smaller name. Besides the matches won it gives the games won, the span of dates
+    and who won last.
+    """
     results = match_results(Staging(spark, data_dir), *MATCHES.key).where(F.col("team") < F.col("opponent"))
     winner = F.when(F.col("won"), F.col("team")).otherwise(F.col("opponent"))
     return results.groupBy(*named(team_a="team", team_b="opponent")).agg(
@@ -60,7 +67,11 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def team_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season-over-season change of each team's win rate, KDA and gold per minute, per region and split."""
+    """The season-over-season change of each team's win rate, KDA and gold per minute, per region and split.
+
+    The comparison is with the previous numbered season, even across a gap. A team in a new region
+    starts anew.
+    """
     figures = ("winrate", "kda", "gpm")
     seasons = Staging(spark, data_dir).read(TEAMS, *TEAMS.key, *figures)
     return season_changes(seasons, ("team_name", "region", "split"), figures)
@@ -93,13 +104,21 @@ def rival_comparisons(staging: Staging) -> DataFrame:
 
 @job
 def team_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season figures of every two teams that met, side by side, with the leader in each."""
+    """The season figures of every two teams that met, side by side, with the leader in each.
+
+    The figures are the site's for the whole season, and a pair in which either team lacks them is
+    left out.
+    """
     return rival_comparisons(Staging(spark, data_dir))
 
 
 @job
 def objective_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often teams win given their side, first blood, first tower, barons, and dragons of each type."""
+    """How often teams win given their side, first blood, first tower, barons, and dragons of each type.
+
+    There is one row per objective and amount taken, where 1 and 0 stand for yes and no. Only games
+    with two sides and one winner count.
+    """
     figures = ("team_side", "first_blood", "first_tower", "dragons", "barons", "dragon_types")
     sides = Staging(spark, data_dir).read(SIDES, "game_url", "game_result", *figures)
     # A loss sorts before a win, so the smaller of two sides is the loser.

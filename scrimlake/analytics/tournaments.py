@@ -60,13 +60,20 @@ def regional_trends(staging: Staging) -> DataFrame:
 
 @job
 def tournament_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each region's number of tournaments, games and mean game length develop from season to season."""
+    """How each region's number of tournaments, games and mean game length develop from season to season.
+
+    The mean length is weighted by the tournaments' numbers of games.
+    """
     return regional_trends(Staging(spark, data_dir))
 
 
 @job
 def tournament_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tournament's staged matches and games, against the number of games that the site announces."""
+    """Each tournament's staged matches and games, against the number of games that the site announces.
+
+    `coverage_pct` tells how completely a tournament has been crawled. Tournaments without any match
+    are listed too.
+    """
     staging = Staging(spark, data_dir)
     matches = staging.read(MATCHES, "tournament_name").groupBy("tournament_name").agg(F.count("*").alias("match_count"))
     staged = staging.key_values(SIDES, "game_url").distinct().withColumn("is_staged", F.lit(True))

@@ -18,7 +18,11 @@ from scrimlake.warehouse.facts import listed_games
 
 @job
 def failed_pages(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the failed fetches, and report per URL why it last failed and whether it has recovered since."""
+    """Store the failed fetches, and report per URL why it last failed and whether it has recovered since.
+
+    A fetch fails by a timeout, a status other than 200 or an empty page. A URL has recovered if its
+    latest fetch succeeded; the others are the ones to try again.
+    """
     # Telling an empty page means reading the html column, so that is done once for both outputs.
     fetches = materialize(
         site_pages(spark, input_dir).select("page_id", "fetched_at", "url", "kind", fetch_failure().alias(REASON))

@@ -29,7 +29,11 @@ def _combinations(spark: SparkSession, scope: Scope, kind: str, outer: str, inne
 
 @job
 def list_crawl_plan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The season and split lists that the player and team jobs need, and the pages tried and stored for each."""
+    """The season and split lists that the player and team jobs need, and the pages tried and stored for each.
+
+    `plan_no` is the order in which to crawl them: players season by season, teams split by split. A
+    list with no stored URL still has to be fetched.
+    """
     pages = site_pages(spark, input_dir)
     plan = stack(
         [
@@ -52,7 +56,10 @@ def list_crawl_plan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def game_fetch_batches(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
-    """All listed game URLs in the order in which their matches arrived, cut into download batches."""
+    """All listed game URLs in the order in which their matches arrived, cut into download batches.
+
+    Every batch but the last is full. A URL that several matches list comes once for each.
+    """
     urls = (
         Staging(spark, data_dir)
         .read(MATCHES, FIRST_SEEN, "game_urls")
@@ -77,7 +84,10 @@ def tournament_keyword_filter(
     season: str = "S15",
     keywords: Sequence[str] = ("VKL", "ZPX", "QEL", "WNX"),
 ) -> DataFrame:
-    """Store as CSV one season's tournaments whose name starts with the keyword of a chosen circuit."""
+    """Store as CSV one season's tournaments whose name starts with the keyword of a chosen circuit.
+
+    The keyword must be the name's whole first word, in any case.
+    """
     tournaments = Staging(spark, data_dir).read(TOURNAMENTS, "tournament_name", "region", "season")
     selected = (
         tournaments.where(F.col("season") == season)

@@ -71,7 +71,11 @@ def dataset_table(spark: SparkSession, input_dir: str, dataset: str) -> DataFram
 
 @job
 def dataset_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every cell of every dataset, with the type inferred for its column in its file."""
+    """Every cell of every dataset, with the type inferred for its column in its file.
+
+    A column is a 'number' if all its cells that aren't missing are numbers, else 'text'. A missing
+    cell, which is an empty one, 'NaN' or one beyond the end of a short row, has the text ''.
+    """
     rows = dataset_rows(dataset_files(stored_objects(spark, input_dir)))
     return rows.select("object_key", "row_no", F.inline(typed_cells()))
 

@@ -32,14 +32,21 @@ def dataset_file(objects: DataFrame, name: str) -> DataFrame:
 
 @job
 def dataset_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The datasets on offer, named by their keys without any '.csv'."""
+    """The datasets on offer, named by their keys without any '.csv'.
+
+    Only the keys are read. The suffix must be in lower case and at the very end.
+    """
     name = F.replace("object_key", F.lit(SUFFIX))
     return dataset_files(stored_objects(spark, input_dir)).select("object_key", name.alias("dataset_name"))
 
 
 @job
 def dataset_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every dataset that a comparison asked for: found with so many players, unreadable, or not found."""
+    """Every dataset that a comparison asked for: found with so many players, unreadable, or not found.
+
+    A file that is null or blank is unreadable, while one with just a header is found and has no
+    players.
+    """
     asked = (
         read_input(spark, input_dir, "compare_requests")
         .select(F.explode(F.array("dataset_a", "dataset_b")).alias("dataset_name"))
@@ -76,5 +83,9 @@ def json_or_raw(objects: DataFrame) -> DataFrame:
 
 @job
 def json_or_raw_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every stored object read as JSON where it is JSON, and kept as text where it isn't."""
+    """Every stored object read as JSON where it is JSON, and kept as text where it isn't.
+
+    `content_type` is the JSON type, 'text' or 'missing', and `entries` counts an array's elements
+    or an object's keys. No content fails the job.
+    """
     return json_or_raw(stored_objects(spark, input_dir))

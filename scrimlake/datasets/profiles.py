@@ -54,7 +54,11 @@ def _drawn(figures: Column, axis: str) -> Column:
 
 @job
 def dataset_player_names(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each dataset's distinct player names, numbered in the order of their first rows."""
+    """Each dataset's distinct player names, numbered in the order of their first rows.
+
+    This is the list from which a visitor picks a player. `row_count` shows names that a file holds
+    twice.
+    """
     rows = _named_rows(spark, input_dir)
     names = rows.groupBy(*_PLAYER).agg(*named(first_row_no=F.min("row_no"), row_count=F.count("*")))
     # A dataset is a single value of the input, so its names fit in one task.
@@ -64,7 +68,11 @@ def dataset_player_names(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def player_radar(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The eight axes of every player's radar chart, as drawn and as read."""
+    """The eight axes of every player's radar chart, as drawn and as read.
+
+    A figure that is missing or no number reads as 0. The chart cuts values off at 100 without
+    rescaling them, and draws leads by their size. Of a name's rows the first counts.
+    """
     figures = F.col("figures")
     axes = (
         record(subject=F.lit(axis), radar_value=_drawn(figures, axis), original_value=figures[axis])
@@ -75,7 +83,11 @@ def player_radar(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def player_detail(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every player's figures as display text, numbers with two decimals."""
+    """Every player's figures as display text, numbers with two decimals.
+
+    `display_no` is the place in the detail table, which follows the file's columns without name and
+    country.
+    """
 
     def shown(cell: Column) -> Column:
         text = F.when(cell.cell_number.isNull(), cell.cell_text).otherwise(F.format_string("%.2f", cell.cell_number))
@@ -91,7 +103,11 @@ def player_detail(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def player_compare(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Both players' radar axes for every comparison request whose two players are found."""
+    """Both players' radar axes for every comparison request whose two players are found.
+
+    Each player is looked up in a dataset of their own, so players of different tournaments can be
+    compared.
+    """
     profiles = _radar_figures(spark, input_dir)
     requests = read_input(spark, input_dir, "compare_requests")
     for side in "ab":

@@ -86,7 +86,11 @@ def team_strength(spark: SparkSession, data_dir: str, iterations: int = 20) -> D
 
 @job
 def team_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of teams that chains of matches connect; ratings are comparable only within one."""
+    """The groups of teams that chains of matches connect; ratings are comparable only within one.
+
+    A circuit is named after its smallest team name. Every match links its teams, whatever its
+    result.
+    """
     members = connected_components(meetings(Staging(spark, data_dir))).toDF("team", "circuit")
     sizes = members.groupBy("circuit").agg(F.count("*").alias("circuit_size"))
     return lookup(members, sizes, "circuit", "inner").select("team", "circuit", "circuit_size")

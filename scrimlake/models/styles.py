@@ -53,7 +53,12 @@ def _standardised() -> Column:
 
 @job
 def similar_players(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
-    """For every player, the most similar players of the same season and split, to compare or scout."""
+    """For every player, the most similar players of the same season and split, to compare or scout.
+
+    Similarity is the distance between the eight profile figures, each standardised within the
+    split, so players who lack one are left out. In a split of more than about a thousand players a
+    few true neighbours may be missed; the distances given are always exact.
+    """
     profiles = _complete_profiles(spark, data_dir)
     scaled = lookup(profiles, profiles.groupBy(*_SPLIT).agg(_scales().alias("scales")), _SPLIT)
     points = materialize(scaled.select(*PLAYERS.key, _standardised().alias("vector")))
@@ -77,7 +82,11 @@ def _with_style(points: DataFrame, row_count: int, styles: int) -> DataFrame:
 def player_style_clusters(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, styles: int = 5
 ) -> DataFrame:
-    """Group player seasons into play styles by k-means, and store each style's size and mean figures."""
+    """Group player seasons into play styles by k-means, and store each style's size and mean figures.
+
+    The eight profile figures are standardised first, and seasons that lack one are left out.
+    `distance` tells how untypical a player season is of its style.
+    """
     profiles = _complete_profiles(spark, data_dir)
     scaled = profiles.withColumn("scales", profiles.agg(_scales()).scalar())
     points = scaled.select(*profiles.columns, _standardised().alias("vector"))

@@ -74,7 +74,10 @@ def champion_recommendations(
     hold_out_from: date = HOLD_OUT_FROM,
     count: int = 5,
 ) -> DataFrame:
-    """Suggest to each player champions they have not played, and store how often later games bore that out."""
+    """Suggest to each player champions they have not played, and store how often later games bore that out.
+
+    Only games before `hold_out_from` are learned from. `suggest_champions` explains the ranking.
+    """
     plays = materialize(
         line_facts(Staging(spark, data_dir), "player_name", "champion", "match_date")
         .where(non_empty("champion") & F.col("match_date").isNotNull())

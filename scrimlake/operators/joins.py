@@ -3,10 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+KEY_HASH = "_key_hash"
+
+
+def key_hash(key: Sequence[str]) -> Column:
+    """A 64-bit hash of the key columns, under the name KEY_HASH. Different keys may share one."""
+    return F.xxhash64(*key).alias(KEY_HASH)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -21,9 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     The key columns must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-    return joined.drop(_KEY_HASH)
+    hashed = key_hash(keys)
+    return rows.select("*", hashed).join(table.select("*", hashed), [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

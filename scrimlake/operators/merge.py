@@ -6,11 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrimlake.operators.joins import lookup
+from scrimlake.operators.joins import KEY_HASH, key_hash, lookup
 from scrimlake.sources.store import Store, part_of, stored_part
 
 # A table that grows by appends has its small folders rewritten as one when it has this many.
 _CROWDED_FOLDERS = 16
+# The key hashes of a batch are broadcast up to this many rows, which take less than 100 MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def aggregate_by(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -19,7 +21,7 @@ def aggregate_by(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
     Leading with the key's hash lets the sort decide on a numeric prefix instead of comparing
     long keys that all start alike.
     """
-    return rows.groupBy(F.xxhash64(*key).alias("_key_hash"), *key).agg(*aggregates).drop("_key_hash")
+    return rows.groupBy(key_hash(key), *key).agg(*aggregates).drop(KEY_HASH)
 
 
 class Pick(NamedTuple):
@@ -59,17 +61,33 @@ def upsert(
     """Merge rows into a stored table, creating it if missing; `combine` leaves one row per key.
 
     The table has a folder for each value of `part`, which must have few values, such as a year.
-    Only the folders that hold one of the keys or receive a new row are rewritten.
+    Only the folders that hold one of the keys or receive a new row are rewritten. If the rows are
+    few, the stored rows with other keys are copied without a shuffle. `rows` is read several
+    times, so it should be cached.
+
+    Stored keys are picked out by their hashes. A collision only sends a row through `combine` alone.
     """
     if not store.has(name) or not store.folders(name):
         store.append(name, combine(rows), part=part)
         return
-    stored = store.read(name).select(*key, stored_part().alias("part"))
-    holding = lookup(stored, rows.select(*key).distinct(), key, "left_semi").select("part")
+    row_count = rows.count()
+    if row_count == 0:
+        return
+    is_small = row_count <= BROADCAST_ROWS
+    hashes = F.broadcast(rows.select(key_hash(key))) if is_small else rows.select(key_hash(key)).distinct()
+
+    def by_hash(stored: DataFrame, how: str) -> DataFrame:
+        return stored.select("*", key_hash(key)).join(hashes, KEY_HASH, how).drop(KEY_HASH)
+
+    holding = by_hash(store.read(name).select(*key, stored_part().alias("part")), "left_semi").select("part")
     touched = {row.part for row in holding.union(rows.select(part.cast("string"))).distinct().collect()}
     folders = [folder for folder in store.folders(name) if part_of(folder) in touched]
-    if touched:
-        store.append(name, combine(store.read(name, folders).unionByName(rows)), replacing=folders, part=part)
+    stored = store.read(name, folders)
+    if is_small:
+        merged = combine(by_hash(stored, "left_semi").unionByName(rows)).unionByName(by_hash(stored, "left_anti"))
+    else:
+        merged = combine(stored.unionByName(rows))
+    store.append(name, merged, replacing=folders, part=part)
 
 
 def insert_missing(store: Store, name: str, rows: DataFrame, key: Sequence[str]) -> None:

@@ -75,7 +75,11 @@ def performance(lines: DataFrame, subject: str) -> DataFrame:
 
 @job
 def bi_report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Refresh all dashboard tables in one commit, and return the rows of the performance pages."""
+    """Refresh all dashboard tables in one commit, and return the rows of the performance pages.
+
+    The tables are report_player_performance, report_champion_performance, report_team_comparison
+    and report_tournament_trends, so a dashboard never shows pages of different ages.
+    """
     staging = Staging(spark, data_dir)
     store = open_store(spark, warehouse)
     facts = line_facts(staging, *PERFORMANCE_PAGES.values(), *FILTERS, *_FIGURES)

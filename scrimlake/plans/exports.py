@@ -73,7 +73,11 @@ def tournament_csv_export(spark: SparkSession, input_dir: str, warehouse: str |
 
 @job
 def players_csv_export(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write the typed player figures of the later seasons as CSV, unmerged, and return them as read back."""
+    """Write the typed player figures of the later seasons as CSV, unmerged, and return them as read back.
+
+    This is the flat file for spreadsheets. It has a row for each row of each fetched list, so a
+    player on two pages comes twice and no name is rejected. Each run replaces the last.
+    """
     pages = site_pages(spark, input_dir)
     rows = accepted(player_rows(in_scope(pages, player_list_scope(pages, EARLY_SEASONS))))
     return open_store(spark, warehouse).save(PLAYERS_FILES, rows.select(*typed_player_fields()), "csv")

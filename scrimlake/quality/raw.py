@@ -94,7 +94,10 @@ def rule_violations(raw: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 @job
 def dq_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many raw records break each of the warehouse's domain, range, not-null and length rules."""
+    """How many raw records break each of the warehouse's domain, range, not-null and length rules.
+
+    A record that was delivered twice counts once, and one record may break several rules.
+    """
 
     def too_long(column: str) -> Column:
         return F.length(column) > MAX_LENGTH[column]
@@ -149,7 +152,11 @@ def key_profile(raw: DataFrame, key: Sequence[str]) -> DataFrame:
 
 @job
 def dq_duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per raw table, its double deliveries, null keys and repeated keys."""
+    """Per raw table, its double deliveries, null keys and repeated keys.
+
+    A repeated key is normal, since pages are crawled again. `batch_conflicts` counts the keys that
+    repeat within a single crawl, where only the order of arrival decides which record counts.
+    """
     return _per_table({name: key_profile(read_input(spark, input_dir, name), key) for name, key in _RAW_KEYS.items()})
 
 

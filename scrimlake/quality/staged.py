@@ -63,7 +63,11 @@ def dq_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dq_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games whose sides and lines are incomplete or contradict each other, with what is wrong."""
+    """The games whose sides and lines are incomplete or contradict each other, with what is wrong.
+
+    A sound game has a blue and a red side, one winner, five lines per side, and on each side as
+    many kills as its lines add up to. Sound games give no row.
+    """
     staging = Staging(spark, data_dir)
     sides = staging.read(SIDES, "game_url", "team_side", "game_result", "kills").select(
         "game_url", "team_side", *named(won=is_win(), side_kills="kills", is_side=F.lit(True))
@@ -95,7 +99,11 @@ def dq_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dq_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match's listed score beside the staged games that its teams won, with a verdict."""
+    """Each match's listed score beside the staged games that its teams won, with a verdict.
+
+    The verdict is 'no_games' if the match lists none, 'incomplete' if some aren't staged, and
+    otherwise 'agrees' or 'differs'.
+    """
     staging = Staging(spark, data_dir)
     listing = (*MATCHES.key, "team1_score", "team2_score")
     sides = staging.read(SIDES, *SIDES.key, "game_result")

@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # URLs and names compress so well that a table's file size would make it look fit for a broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
-    # Sketches per champion and year stay in a hash table; by default 128 groups already cause a sort.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM only interprets longer methods, which makes the wide cleaning steps twice as slow.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load of several tables generates more classes than the 100 that Spark keeps by default.

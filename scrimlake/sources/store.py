@@ -72,6 +72,17 @@ class Store:
         """The bytes in each folder of a table."""
         return [self._folder.size(folder) for folder in self.folders(name)]
 
+    def unused_paths(self) -> list[str]:
+        """The tables' folders that are not in use: replaced ones, and those of writes that were not committed."""
+        used = {folder for name in self.tables() for folder in self.folders(name)}
+        split_into_parts = {folder.rpartition(f"/{_PART}=")[0] for folder in used}
+        unused = []
+        for name in filter(self._folder.exists, self.tables()):
+            for written in self._folder.subfolders(name):
+                folders = self._folder.subfolders(written) if written in split_into_parts else [written]
+                unused += [self._folder.path(folder) for folder in folders if folder not in used]
+        return unused
+
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its folders, with the schema that was declared on writing."""
         paths = [self._folder.path(folder) for folder in self.folders(name) if folders is None or folder in folders]

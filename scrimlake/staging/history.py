@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named, record
 from scrimlake.functions.values import utc_date
-from scrimlake.operators.joins import stack
+from scrimlake.operators.joins import KEY_HASH, key_hash, stack
 from scrimlake.operators.merge import Pick, aggregate_by, fold
 from scrimlake.operators.ordering import with_nearby, with_position, with_runs
 from scrimlake.registry import job
@@ -25,7 +25,12 @@ _AUDITED_COLUMNS = {
 
 @job
 def merge_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per UTC crawl day, how many player lines the upsert inserted, updated, left alone and rejected."""
+    """Per UTC crawl day, how many player lines the upsert inserted, updated, left alone and rejected.
+
+    The records are replayed in crawl order, each once. One updates its key if its kills, deaths,
+    assists or creep score differ from the record before. `table_rows` is the table's size at the
+    end of the day. A day with few inserts or many rejects points to a faulty crawl.
+    """
     records = LINES.archived_records(spark, input_dir)
     order = (*LINES.key, "scraped_at", "record_id")
 
@@ -37,8 +42,8 @@ def merge_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
 
     lines = accepted(records).select(*order, *LINES.refreshed).distinct()
     # The order among keys is free, and a leading hash sorts far faster than URLs do.
-    in_order = with_position(lines.withColumn("key_hash", F.xxhash64(*LINES.key)), ["key_hash", *order])
-    replayed = with_nearby(in_order, ["key_hash", *LINES.key], 1, outcome)
+    in_order = with_position(lines.select("*", key_hash(LINES.key)), [KEY_HASH, *order])
+    replayed = with_nearby(in_order, [KEY_HASH, *LINES.key], 1, outcome)
     rejected = records.where(F.col(REASON).isNotNull()).select("scraped_at", "record_id").distinct()
     days = (
         stack([replayed, rejected.withColumn("outcome", F.lit("rejected"))])
@@ -67,14 +72,22 @@ def _stale_columns(table: StagingTable, records: DataFrame) -> DataFrame:
 
 @job
 def stale_column_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per column that is never refreshed, how many staged keys keep a value that a later crawl changed."""
+    """Per column that is never refreshed, how many staged keys keep a value that a later crawl changed.
+
+    A key is stale in a column if its first and its last record differ there. A high count says that
+    the column should become one of its table's refreshed ones.
+    """
     reports = (_stale_columns(table, table.archived_records(spark, input_dir)) for table in _AUDITED_COLUMNS)
     return stack(reports).select("table_name", "column_name", "key_count", "recrawled_keys", "stale_keys")
 
 
 @job
 def player_stat_history(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store every version of each player's main figures, with the time span in which it was current."""
+    """Store every version of each player's main figures, with the time span in which it was current.
+
+    A snapshot opens a new version if games, win rate, KDA or gold per minute changed. A version is
+    valid up to the start of the next, and the current one has no `valid_to`.
+    """
     records = accepted(PLAYERS.archived_records(spark, input_dir)).withColumn("scraped_at", F.col(ARRIVAL).at)
     snapshots = fold(records, [*PLAYERS.key, "scraped_at"], [Pick(F.max, ARRIVAL, _VERSIONED_FIGURES)]).drop(ARRIVAL)
     versions = (

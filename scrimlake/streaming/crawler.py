@@ -41,7 +41,11 @@ def stream_fetch_queue(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Queue each game URL for the crawler once, when a match record first lists it."""
+    """Queue each game URL for the crawler once, when a match record first lists it.
+
+    Every record is looked at, even one that staging ignores, so the games of a match that was first
+    listed as unplayed are still fetched.
+    """
     matches = stream_input(spark, input_dir, "raw_matches", files_per_batch)
     return follow(matches, warehouse, FETCH_QUEUE, _enqueue, every).read(FETCH_QUEUE)
 
@@ -87,6 +91,9 @@ def stream_fetch_health(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Cut the stream of fetches into crawl runs per kind of page, each with its length and failure rate."""
+    """Cut the stream of fetches into crawl runs per kind of page, each with its length and failure rate.
+
+    A pause of more than half an hour ends a run.
+    """
     pages = stream_input(spark, input_dir, "site_pages", files_per_batch)
     return follow(pages, warehouse, CRAWL_RUNS, _merge_runs, every).read(CRAWL_RUNS)

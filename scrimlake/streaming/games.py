@@ -47,7 +47,10 @@ def stream_game_players_upsert(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep players_data_staging current from the stream of lines, however late or often they arrive."""
+    """Keep players_data_staging current from the stream of lines, however late or often they arrive.
+
+    Whatever the batches and their order, the table ends up as `stage_game_players` would leave it.
+    """
     lines = stream_input(spark, input_dir, LINES.archive, files_per_batch)
     return Staging(spark, follow(lines, warehouse, LINES.name, _upsert_lines, every).root).read(LINES)
 
@@ -95,7 +98,11 @@ def stream_champion_weekly(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the number of distinct games crawled per champion and week, with a four-week sliding total."""
+    """Keep the number of distinct games crawled per champion and week, with a four-week sliding total.
+
+    Weeks start on Monday in UTC. A game crawled in two weeks counts in both, but once in a total
+    that spans both.
+    """
     lines = stream_input(spark, input_dir, LINES.archive, files_per_batch)
     counts = follow(lines, warehouse, CHAMPION_WEEKS, _count_champion_weeks, every).read(CHAMPION_WEEKS)
     return counts.where(F.col("games") > 0)
@@ -155,7 +162,11 @@ def stream_game_completion(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Combine the streams of sides and lines to tell when each game had both teams and all ten lines."""
+    """Combine the streams of sides and lines to tell when each game had both teams and all ten lines.
+
+    `completed_at` is a crawl time, not a time of arrival, so a late row can make it earlier. It is
+    null while something is missing.
+    """
     sides = stream_input(spark, input_dir, SIDES.archive, files_per_batch).select(
         "game_url", *named(is_side=F.lit(True), name="team", champion=F.lit("")), "scraped_at"
     )

@@ -35,3 +35,9 @@ def warehouse_tables(spark: SparkSession, warehouse: str) -> DataFrame:
         for name in store.tables()
     ]
     return spark.createDataFrame(listing, _LISTING)
+
+
+@job
+def warehouse_leftovers(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The folders that no table uses any more. No job deletes them; their owner may, while no job is running."""
+    return spark.createDataFrame([(path,) for path in Store(spark, warehouse).unused_paths()], "path string")

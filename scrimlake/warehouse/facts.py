@@ -124,12 +124,20 @@ def _undisputed_sides(staging: Staging, columns: Sequence[str]) -> DataFrame:
 
 @job
 def match_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed game with its number, match, tournament, date and patch."""
+    """Every listed game with its number, match, tournament, date and patch.
+
+    `claims` counts the list entries that name the game. More than one means that a match has a
+    wrong score; the game then goes to the match in which it has the smallest number.
+    """
     return listed_games(Staging(spark, data_dir), "game_number", *MATCHES.key, "patch", "claims")
 
 
 @job
 def player_game_facts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the flat table for dashboards, partitioned by season: every line with its team and match."""
+    """Store the flat table for dashboards, partitioned by season: every line with its team and match.
+
+    No line is lost or doubled. What isn't known of it is null, and so are its team and result if
+    several teams claim its side of the game.
+    """
     facts = line_facts(Staging(spark, data_dir), *FACT_COLUMNS)
     return open_store(spark, warehouse).save("player_game_facts", facts, partition_by=["season"])

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from scrimlake.analytics.champions import champion_win_rates
 from scrimlake.crawl.worklists import game_fetch_batches
+from scrimlake.operators import merge
 from scrimlake.sources.store import Store
 from scrimlake.staging import load
 from scrimlake.staging.batches import stage_games_atomic
@@ -24,8 +25,12 @@ UPSERTS = {
 }
 
 
+@pytest.mark.parametrize("broadcast_rows", [merge.BROADCAST_ROWS, 0])
 @pytest.mark.parametrize("job", UPSERTS)
-def test_overlapping_loads_in_any_order_equal_one_load(spark, hostile_dir, tmp_path, warehouse, job):
+def test_overlapping_loads_in_any_order_equal_one_load(
+    spark, hostile_dir, tmp_path, warehouse, monkeypatch, job, broadcast_rows
+):
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", broadcast_rows)
     archive = UPSERTS[job].archive
     rows = input_rows(hostile_dir, archive)
     for turn, part in enumerate([rows[1::2], rows[::3], rows[::2]]):
@@ -73,6 +78,7 @@ def test_a_period_that_is_no_plain_folder_name_still_finds_its_keys(spark, tmp_p
 
 def test_json_numbers_and_absent_figures_differ_from_text_and_null(spark, tmp_path):
     figures = {"number": ', "games": 12.9', "power": ', "games": 1e2', "text": ', "games": "12.9"'}
+    # The last payload is corrupted on purpose: a second object follows it.
     figures |= {"null": ', "games": null', "absent": "", "followed": ', "games": 1} {"a": 1'}
     payloads = [f'{{"name": "{name}", "season": "S9", "split": "Spring"{games}}}' for name, games in figures.items()]
     stored = load.stage_players(spark, write_inputs(tmp_path, raw_players=[{"payload": text} for text in payloads]))
