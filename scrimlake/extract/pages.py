@@ -35,7 +35,7 @@ def successful(pages: DataFrame, kind: str) -> DataFrame:
 
 def usable(pages: DataFrame, kind: str) -> DataFrame:
     """The successful fetches of one kind, spread out for parsing."""
-    return on_all_cores(successful(pages, kind))
+    return on_all_cores(successful(pages, kind), "page_id")
 
 
 def failed(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import let, record
-from scrimlake.functions.text import non_empty, trimmed
 from scrimlake.functions.values import integer
 
 
@@ -18,8 +17,8 @@ def team_scores(score: Column | str) -> Column:
     """A struct of team1_score and team2_score. A missing piece is 0; an unreadable one zeroes both."""
 
     def games_won(index: int) -> Column:
-        piece = trimmed(F.get(F.split(score, "-"), index))
-        return F.when(non_empty(piece), integer(piece)).otherwise(0)
+        piece = F.get(F.split(score, "-"), index)
+        return F.when(piece.rlike(r"(?U)\S"), integer(piece)).otherwise(0)
 
     def both_or_neither(pair: Column) -> Column:
         readable = pair.team1_score.isNotNull() & pair.team2_score.isNotNull()

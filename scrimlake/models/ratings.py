@@ -37,8 +37,9 @@ def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     follows the calendar and not the number of matches. A step reads that quarter's pairings and
     one row per team, and writes one row per team.
     """
-    quarter_start = F.trunc("match_date", "quarter")
-    results = match_results(Staging(spark, data_dir), "match_date").withColumn("quarter", F.unix_date(quarter_start))
+    # Spark compiles a date into a filter's code but passes a text to it, so with text all steps share their code.
+    first_day = F.trunc("match_date", "quarter").cast("string")
+    results = match_results(Staging(spark, data_dir), "match_date").withColumn("quarter", first_day)
     pairings = materialize(_pairings(results, "quarter").sortWithinPartitions("quarter"))
     quarters = sorted(row.quarter for row in pairings.select("quarter").distinct().collect())
 
@@ -47,7 +48,7 @@ def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     k_factor = F.least(F.lit(_ELO_MATCH_LIMIT), _ELO_QUARTER_LIMIT / match_count)
     gain = F.coalesce(k_factor * F.sum(F.col("wins") - expected_wins), F.lit(0.0))
     outcome = (
-        F.date_from_unix_date(F.max("quarter")).alias("quarter_start"),
+        F.max(F.col("quarter").cast("date")).alias("quarter_start"),
         match_count.alias("match_count"),
         (F.max("rating") + gain).alias("rating"),
     )
@@ -58,6 +59,7 @@ def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
         return stack([_with_ratings(played, ratings), ratings]).groupBy("team").agg(*outcome)
 
     ratings = pairings.select("team").distinct().withColumn("rating", F.lit(_ELO_START))
+    # Without any match there is no step, and this gives the empty result its columns.
     history = [after_playing(ratings, pairings).limit(0)]
     for quarter in quarters:
         ratings = materialize(after_playing(ratings, pairings.where(F.col("quarter") == quarter)))

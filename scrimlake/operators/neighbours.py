@@ -85,8 +85,10 @@ def _search_block(block: pd.DataFrame, group: Sequence[str], name: str, count: i
     """The nearest others of every point within one block."""
     block = block.sort_values(name, ignore_index=True)
     squares = np.zeros((len(block), len(block)))
-    for coordinate in np.stack(block["vector"].to_numpy()).T:
-        squares += np.square(coordinate[:, None] - coordinate)
+    gaps = np.empty_like(squares)
+    for coordinate in np.stack(block["vector"].to_numpy(), axis=1):
+        np.subtract.outer(coordinate, coordinate, out=gaps)
+        squares += np.square(gaps, out=gaps)
     own = np.arange(len(block))
     nearest, results = own, []
     for _ in range(min(count, len(block) - 1)):

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan evenly if it has fewer splits than the cluster has cores; a larger one is not shuffled."""
+def on_all_cores(scan: DataFrame, id_column: str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores; a larger one is not shuffled.
+
+    Rows are spread by their id, because Spark sorts them before a round-robin shuffle.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, id_column)

@@ -11,7 +11,7 @@ from scrimlake.functions.expressions import after_first, computed_once, named
 from scrimlake.operators.partitions import on_all_cores
 from scrimlake.registry import job
 from scrimlake.sources.store import Store, open_store
-from scrimlake.staging.records import typed_player_fields
+from scrimlake.staging.cleaning.players import typed_player_fields
 from scrimlake.staging.tables import accepted
 
 TOURNAMENT_OBJECTS = "tournament_csv_objects"
@@ -56,7 +56,7 @@ def tournament_csv_export(spark: SparkSession, input_dir: str, warehouse: str |
     files = store.read(TOURNAMENT_OBJECTS).withColumnRenamed("object_key", "file_name")
     # The text writer ends each value with a line feed of its own.
     texts = files.select(*named(file_name="folder", body=F.regexp_replace("body", r"\n\z", "")))
-    store.write(TOURNAMENT_FILES, on_all_cores(texts), "text", partition_by=["file_name"])
+    store.write(TOURNAMENT_FILES, on_all_cores(texts, "file_name"), "text", partition_by=["file_name"])
     store.commit()
     return (
         files.select("file_name", computed_once(table=csv_table("body")))

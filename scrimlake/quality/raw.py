@@ -62,7 +62,7 @@ def type_violations(raw: DataFrame, expected_types: Mapping[str, str]) -> DataFr
     as_written = F.from_json("payload", "map<string,string>")[F.col("field_name")]
     message = F.format_string("%s should be %s, got %s", "field_name", "expected", "found")
     return (
-        on_all_cores(raw)
+        on_all_cores(raw, "record_id")
         .withColumn("fields", fields)
         .select("record_id", "scraped_at", "payload", F.inline(checks))
         .withColumn("found", _type_name(F.schema_of_variant("value"), as_written))

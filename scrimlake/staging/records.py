@@ -1,4 +1,4 @@
-"""Clean and type raw rows into records, the common form in which all loads take their input.
+"""Records, the common form in which all loads take their input; `cleaning` makes them from raw rows.
 
 A record has the columns of its staging table and three more:
 
@@ -11,25 +11,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
 
-from scrimlake.functions.expressions import computed_once, first_true, named, record
-from scrimlake.functions.json_text import object_of, strict_json, variant_text
-from scrimlake.functions.scores import team_scores
-from scrimlake.functions.urls import flat_url_list
-from scrimlake.functions.values import (
-    PLACEHOLDERS,
-    calendar_date,
-    clock_digits,
-    clock_seconds,
-    figure_cell,
-    integer,
-    number,
-    text_cell,
-)
-from scrimlake.operators.partitions import on_all_cores
+from scrimlake.functions.expressions import first_true, record
 from scrimlake.sources.store import REASON
-from scrimlake.vocabulary import LINE_FIGURES, PLAYER_FIGURES, PLAYER_RECORD_FIELDS, TEAM_FIGURES
 
 ARRIVAL = "arrival"
 ORIGINAL = "original"
@@ -45,17 +29,6 @@ MAX_LENGTH = {
     "split": 10,
 }
 
-# The player percentages, with the characters that are stripped from both ends of each.
-# dmg_pct is not among them: written with a percent sign, it is unreadable.
-_PERCENT_PADDING = {"winrate": " %", "kp": "%", "fb_pct": " %", "fb_victim_pct": " %"}
-
-_LISTING = object_of(("trname", "region", "nbgames", "avgtime", "firstgame", "lastgame"), VariantType())
-_TOURNAMENT_DOCUMENT = MapType(StringType(), ArrayType(_LISTING))
-_PLAYER_PAYLOAD = object_of(PLAYER_RECORD_FIELDS, StringType())
-
-# How the reason begins for a team record with a figure that cannot be read.
-_UNREADABLE = "unreadable_"
-
 _FROM_ARCHIVE, _FROM_PAGES = 0, 1
 
 
@@ -75,217 +48,23 @@ def if_archived(arrival: Column) -> Column:
     return F.when(arrival.origin == _FROM_ARCHIVE, arrival)
 
 
-def _unknown(data_type: str, *columns: str) -> list[Column]:
-    return [F.lit(None).cast(data_type).alias(column) for column in columns]
-
-
-def _missing(*columns: str) -> dict[str, Column]:
+def missing(*columns: str) -> dict[str, Column]:
+    """For `judged`: the problems of these columns being null."""
     return {f"missing_{column}": F.col(column).isNull() for column in columns}
 
 
-def _too_long(*columns: str) -> dict[str, Column]:
+def too_long(*columns: str) -> dict[str, Column]:
+    """For `judged`: the problems of these columns exceeding their MAX_LENGTH."""
     return {f"long_{column}": F.length(column) > MAX_LENGTH[column] for column in columns}
 
 
-def _judged(rows: DataFrame, problems: Mapping[str, Column]) -> DataFrame:
+def judged(rows: DataFrame, problems: Mapping[str, Column]) -> DataFrame:
+    """Add `reason`: the name of the first problem that the row has."""
     return rows.withColumn(REASON, first_true(problems))
 
 
-def _with_original(rows: DataFrame) -> DataFrame:
+def with_original(rows: DataFrame) -> DataFrame:
+    """Add `original`, the row as JSON, unless it is there. Only the quarantine reads it, so only that computes it."""
     if ORIGINAL in rows.columns:
         return rows
     return rows.withColumn(ORIGINAL, F.to_json(F.struct(*(column for column in rows.columns if column != ARRIVAL))))
-
-
-def _tournament_listings(documents: DataFrame) -> DataFrame:
-    """Each listing's season and fields in order of the text; a broken document gives one row without."""
-
-    def listed_in(season: Column) -> Column:
-        return F.transform(season.value, lambda fields: record(season=season.key, fields=fields))
-
-    seasons = F.map_entries(strict_json("body", _TOURNAMENT_DOCUMENT))
-    listings = F.flatten(F.array_compact(F.transform(seasons, listed_in)))
-    broken = F.col("listings").isNull()
-    original = F.coalesce(F.to_json("listing.fields"), "body")
-    return (
-        documents.select("*", computed_once(listings=listings))
-        .where(broken | (F.size("listings") > 0))
-        .withColumn("body", F.when(broken, F.col("body")))
-        .select("doc_id", "scraped_at", "body", F.posexplode_outer("listings").alias("place", "listing"))
-        .select("listing.*", archive_arrival("doc_id", F.col("place")), original.alias(ORIGINAL))
-    )
-
-
-def tournament_records(documents: DataFrame) -> DataFrame:
-    """Records from the `{season: [tournament, ...]}` documents, whose values are text or JSON numbers."""
-    fields = F.col("fields")
-
-    def text(name: str) -> Column:
-        return variant_text(fields[name], "STRING", "BIGINT", "DECIMAL", "DOUBLE")
-
-    def whole_number(name: str) -> Column:
-        return integer(variant_text(fields[name], "STRING", "BIGINT"))
-
-    values = computed_once(
-        tournament_name=text_cell(text("trname")),
-        region=text_cell(text("region")),
-        first_game=calendar_date(text("firstgame")),
-        last_game=calendar_date(text("lastgame")),
-        number_of_games=F.when(fields.nbgames.isNull(), 0).otherwise(whole_number("nbgames")),
-        duration_seconds=whole_number("avgtime"),
-        season=text_cell("season"),
-    )
-    cleaned = (
-        _tournament_listings(documents)
-        .select(values, ARRIVAL, ORIGINAL)
-        .withColumn("game_duration", clock_digits(F.col("duration_seconds")))
-    )
-    broken = {"broken_document": F.col(ARRIVAL).place.isNull()}
-    return _judged(cleaned, broken | _missing("tournament_name") | _too_long("tournament_name", "region", "season"))
-
-
-def typed_player_fields() -> list[Column]:
-    """The text columns of a player row, cleaned and typed; what cannot be read becomes null."""
-
-    def figure(name: str) -> Column:
-        text = F.btrim(name, F.lit(_PERCENT_PADDING[name])) if name in _PERCENT_PADDING else name
-        return figure_cell(text, PLAYER_FIGURES[name]).alias(name)
-
-    texts = [text_cell(name).alias(name) for name in ("player_name", "season", "split", "link", "country")]
-    return texts + [figure(name) for name in PLAYER_FIGURES]
-
-
-def _player_records(texts: DataFrame) -> DataFrame:
-    """Records from player rows of text columns with `arrival` and `is_broken`."""
-    cleaned = _with_original(texts).select(*typed_player_fields(), "is_broken", ARRIVAL, ORIGINAL)
-    key = ("player_name", "season", "split")
-    return _judged(cleaned, {"broken_payload": F.col("is_broken")} | _missing(*key) | _too_long(*key, "country"))
-
-
-def _payload_cell(name: str) -> Column:
-    """A payload's field as the text that a page would show for it.
-
-    JSON knows two things that a page's cell does not. A number is cut to a whole one where an
-    integer is wanted, and a figure other than a percentage is 0 when its key is absent. Both are
-    rare, so only then is the payload looked at a second time.
-    """
-    text = F.col(f"fields.{name}")
-    if PLAYER_FIGURES.get(name) == "int":
-        value = F.from_json(ORIGINAL, object_of([name], VariantType()))[name]
-        is_fraction = text.rlike("[.eE]") & variant_text(value, "DECIMAL", "DOUBLE").isNotNull()
-        text = F.when(is_fraction, text.try_cast("double").try_cast("int").cast("string")).otherwise(text)
-    if name in PLAYER_FIGURES and name not in _PERCENT_PADDING:
-        text = F.when(~F.array_contains("given_keys", name), "0").otherwise(text)
-    return text.alias("player_name" if name == "name" else name)
-
-
-def archived_player_records(raw_players: DataFrame) -> DataFrame:
-    """Records from the archived JSON payloads."""
-    has_gaps = F.exists(F.array("fields.*"), F.isnull)
-    texts = (
-        on_all_cores(raw_players)
-        .withColumnRenamed("payload", ORIGINAL)
-        .select(archive_arrival(), ORIGINAL, computed_once(fields=strict_json(ORIGINAL, _PLAYER_PAYLOAD)))
-        .withColumn("given_keys", F.when(has_gaps, F.json_object_keys(ORIGINAL)))
-        .select(*map(_payload_cell, PLAYER_RECORD_FIELDS), F.isnull("fields").alias("is_broken"), ARRIVAL, ORIGINAL)
-    )
-    return _player_records(texts)
-
-
-def extracted_player_records(rows: DataFrame) -> DataFrame:
-    return _player_records(rows.select("*", F.lit(False).alias("is_broken"), page_arrival(F.col("row_no"))))
-
-
-def _team_figure(name: Column, cell: Column) -> Column:
-    """The value of one figure's cell, once the clock's colons or a percentage's signs are removed."""
-    noise = F.when(name == "game_duration", ":").when((name == "winrate") | name.endswith("_pct"), "%").otherwise("")
-    text = F.replace(cell, noise)
-    is_whole = name.isin([figure for figure, data_type in TEAM_FIGURES.items() if data_type == "int"])
-    return F.when(is_whole, integer(text)).otherwise(number(text))
-
-
-def _team_records(texts: DataFrame) -> DataFrame:
-    """Records from team rows of text columns with an `arrival`; one unreadable figure rejects the row.
-
-    The verdict needs all 29 figures, so they are read as one array by one rule, which keeps the plan small.
-    """
-    key = ("team_name", "region", "season", "split")
-    rows = (
-        _with_original(texts)
-        .select(*key, ARRIVAL, ORIGINAL, *named(names=F.lit(list(TEAM_FIGURES)), cells=F.array(*TEAM_FIGURES)))
-        .select("*", computed_once(figures=F.zip_with("names", "cells", _team_figure)))
-    )
-
-    def is_unreadable(_: Column, at: Column) -> Column:
-        return F.get("figures", at).isNull() & ~F.get("cells", at).isin(*PLACEHOLDERS)
-
-    unreadable = F.concat(F.lit(_UNREADABLE), F.get(F.filter("names", is_unreadable), 0))
-    reason = F.coalesce(unreadable, first_true(_missing(*key) | _too_long(*key)))
-    figures = (f"CAST(figures[{at}] AS {TEAM_FIGURES[name]}) AS {name}" for at, name in enumerate(TEAM_FIGURES))
-    return rows.withColumn(REASON, reason).selectExpr(*key, *figures, ARRIVAL, ORIGINAL, REASON)
-
-
-def archived_team_records(raw_teams: DataFrame) -> DataFrame:
-    return _team_records(raw_teams.select("*", archive_arrival()))
-
-
-def extracted_team_records(rows: DataFrame) -> DataFrame:
-    return _team_records(rows.select("*", page_arrival(F.col("row_no"))))
-
-
-def failing_on_unreadable(records: DataFrame) -> DataFrame:
-    """The strict mode of the team load: an unreadable figure fails the job instead of its record."""
-    reason = F.col(REASON)
-    failure = F.raise_error(F.concat_ws(" in ", reason, ORIGINAL))
-    return records.withColumn(REASON, F.when(reason.startswith(_UNREADABLE), failure).otherwise(reason))
-
-
-def _match_records(listings: DataFrame) -> DataFrame:
-    """Records from match rows with an `arrival`, their date as text and their game URLs as an array."""
-    rows = _with_original(listings).withColumn("scores", team_scores("score"))
-    cleaned = rows.select(
-        "match_name",
-        *named(tournament_name="tournament", match_date=calendar_date("match_date")),
-        *("match_url", "team1", "team2", "winner", "loser", "score", "scores.*"),
-        *("match_type", "patch", "bo", "game_urls", ARRIVAL, ORIGINAL),
-    )
-    return _judged(cleaned, _missing("match_name", "tournament_name") | {"bad_match_date": F.isnull("match_date")})
-
-
-def archived_match_records(raw_matches: DataFrame) -> DataFrame:
-    rows = _with_original(raw_matches).withColumn("game_urls", flat_url_list(F.col("game_urls")))
-    return _match_records(rows.select("*", archive_arrival()))
-
-
-def extracted_match_records(rows: DataFrame) -> DataFrame:
-    return _match_records(rows.select("*", page_arrival(F.col("row_no"))))
-
-
-def _side_records(sides: DataFrame) -> DataFrame:
-    """Records from typed team sides with an `arrival`."""
-    return _judged(_with_original(sides), _missing("game_url", "team"))
-
-
-def archived_side_records(raw_game_teams: DataFrame) -> DataFrame:
-    duration = clock_seconds(F.col("game_time")).alias("duration_seconds")
-    return _side_records(raw_game_teams.select("*", duration, archive_arrival()))
-
-
-def extracted_side_records(rows: DataFrame) -> DataFrame:
-    return _side_records(rows.select("*", *_unknown("int", "duration_seconds"), page_arrival(F.col("block_no"))))
-
-
-def _line_records(lines: DataFrame) -> DataFrame:
-    """Records from typed player lines with an `arrival`."""
-    return _judged(_with_original(lines), _missing("game_url", "player_name", "champion"))
-
-
-def archived_line_records(raw_game_players: DataFrame) -> DataFrame:
-    return _line_records(raw_game_players.select("*", archive_arrival()))
-
-
-def extracted_line_records(rows: DataFrame) -> DataFrame:
-    """A page lists the blue lines before the red ones, and shows neither roles nor all figures."""
-    place = F.shiftleft((F.col("team_side") == "red").cast("bigint"), 32) + F.col("row_no")
-    not_shown = _unknown("int", "game_number", *(name for name in LINE_FIGURES if name not in rows.columns))
-    return _line_records(rows.select("*", *not_shown, *_unknown("string", "player_role"), page_arrival(place)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scrimlake.operators.merge import Pick, fold
 from scrimlake.sources.inputs import read_input
 from scrimlake.sources.store import REASON
-from scrimlake.staging import records
+from scrimlake.staging.cleaning import games, matches, players, teams, tournaments
 from scrimlake.staging.records import ARRIVAL, if_archived
 from scrimlake.vocabulary import LINE_FIGURES, PLAYER_FIGURES, TEAM_FIGURES
 
@@ -96,7 +96,7 @@ def accepted(batch: DataFrame) -> DataFrame:
 TOURNAMENTS = StagingTable(
     name="tournament_staging",
     archive="tournament_docs",
-    clean_archive=records.tournament_records,
+    clean_archive=tournaments.tournament_records,
     key=("tournament_name",),
     subject="tournament_name",
     values=("region", "first_game", "last_game", "number_of_games", "game_duration", "duration_seconds", "season"),
@@ -106,7 +106,7 @@ TOURNAMENTS = StagingTable(
 PLAYERS = StagingTable(
     name="players_staging",
     archive="raw_players",
-    clean_archive=records.archived_player_records,
+    clean_archive=players.archived_player_records,
     key=("player_name", "season", "split"),
     subject="player_name",
     values=("link", "country", *PLAYER_FIGURES),
@@ -116,7 +116,7 @@ PLAYERS = StagingTable(
 TEAMS = StagingTable(
     name="teams_staging",
     archive="raw_teams",
-    clean_archive=records.archived_team_records,
+    clean_archive=teams.archived_team_records,
     key=("team_name", "region", "season", "split"),
     subject="team_name",
     values=tuple(TEAM_FIGURES),
@@ -126,7 +126,7 @@ TEAMS = StagingTable(
 MATCHES = StagingTable(
     name="matches_staging",
     archive="raw_matches",
-    clean_archive=records.archived_match_records,
+    clean_archive=matches.archived_match_records,
     key=("match_name", "tournament_name", "match_date"),
     subject="match_name",
     values=(
@@ -148,7 +148,7 @@ MATCHES = StagingTable(
 SIDES = StagingTable(
     name="games_staging",
     archive="raw_game_teams",
-    clean_archive=records.archived_side_records,
+    clean_archive=games.archived_side_records,
     key=("game_url", "team"),
     subject="team",
     values=(
@@ -173,7 +173,7 @@ SIDES = StagingTable(
 LINES = StagingTable(
     name="players_data_staging",
     archive="raw_game_players",
-    clean_archive=records.archived_line_records,
+    clean_archive=games.archived_line_records,
     key=("game_url", "player_name", "champion"),
     subject="player_name",
     values=("game_number", "team_side", "player_role", *LINE_FIGURES),

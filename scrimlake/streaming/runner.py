@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scrimlake.sources.folders import Folder
 from scrimlake.sources.store import Store, warehouse_or_scratch
 
 BatchHandler = Callable[[Store, DataFrame], None]
@@ -22,7 +23,11 @@ def start(
     A batch's changes are committed together with its number. If Spark repeats the batch after a
     stop, that number shows that there is nothing left to do.
     """
-    mark = f"stream/{name}"
+    mark, checkpoint = f"stream/{name}", f"_streams/{name}"
+    folder = Folder(stream.sparkSession, warehouse)
+    if mark in Store(stream.sparkSession, warehouse).marks and not folder.exists(checkpoint):
+        # Spark would number its batches from 0 again, and new rows would be taken for repeats.
+        raise LookupError(f"the stream {name} cannot resume without its checkpoint {folder.path(checkpoint)}")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, warehouse)
@@ -31,7 +36,7 @@ def start(
             store.marks[mark] = batch_id
             store.commit()
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{warehouse}/_streams/{name}")
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", folder.path(checkpoint))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -1,4 +1,5 @@
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,14 @@ def test_a_late_fetch_joins_two_runs(spark, tmp_path, warehouse):
     assert runs_after(at(minutes=45)) == [(4,)]
 
 
+def test_a_stream_without_its_checkpoint_fails_instead_of_skipping_rows(spark, tmp_path, warehouse):
+    folder = write_inputs(tmp_path, site_pages=[{"kind": "game"}])
+    stream_fetch_health(spark, folder, warehouse)
+    copy = shutil.copytree(warehouse, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(LookupError, match="cannot resume"):
+        stream_fetch_health(spark, folder, str(copy))
+
+
 def test_a_small_batch_leaves_the_table_files_alone_until_a_later_load(spark, hostile_dir, tmp_path, warehouse):
     stage_game_players(spark, hostile_dir, warehouse)
     before = Store(spark, warehouse).paths("players_data_staging")
