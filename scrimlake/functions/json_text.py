@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, MapType, StringType, StructField, Struct
 
 from scrimlake.functions.expressions import first_true, let
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 # The characters with which a JSON value of each type can begin.
 _FIRST_CHARACTERS = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n", "number": "-0123456789"}
 
@@ -21,17 +21,20 @@ def object_of(names: Iterable[str], value_type: DataType) -> StructType:
 def _if_json(text: Column | str, schema: DataType, result: Callable[[Column], Column]) -> Column:
     """`result` of the parsed text, or null unless the text is exactly one value that fits the schema.
 
-    `from_json` alone ignores whatever follows the first value. The text is therefore parsed as
-    the first entry of an object whose second key is the text's own hash. Only a complete, single
-    value leaves that object with just those two keys.
+    `from_json` alone is too forgiving in two ways. It reads on after an error inside a value,
+    which its corrupt-record field gives away. And it ignores whatever follows the first value.
+    The text is therefore parsed as the first entry of an object whose second key is the text's
+    own hash; only a complete, single value leaves that object with just those two keys.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":null}'))
+    sealed = F.concat(F.lit('{"entries":{"value":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    wrapper = StructType().add("entries", MapType(StringType(), schema)).add("corrupt", StringType())
 
-    def unsealed(entries: Column) -> Column:
-        return F.when(F.map_keys(entries) == F.array(F.lit("value"), seal), result(entries["value"]))
+    def unsealed(parsed: Column) -> Column:
+        is_sound = parsed.corrupt.isNull() & (F.map_keys(parsed.entries) == F.array(F.lit("value"), seal))
+        return F.when(is_sound, result(parsed.entries["value"]))
 
-    return let(F.from_json(sealed, MapType(StringType(), schema), _STANDARD_JSON), unsealed)
+    return let(F.from_json(sealed, wrapper, _STRICT), unsealed)
 
 
 def strict_json(text: Column | str, schema: DataType) -> Column:
