@@ -34,19 +34,28 @@ def _complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scales() -> Column:
-    """Aggregate: each figure's mean and standard deviation; the latter is null if the figure is constant."""
+    """Aggregate: each figure's mean and standard deviation; the latter is null if the figure is constant.
+
+    Both are given in a `unit`, which is 1 unless a faulty value is so large that its square would overflow.
+    """
 
     def scale(name: str) -> Column:
-        return record(mean=F.avg(name), deviation=F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+        figure = F.col(name)
+
+        def measured_in(unit: float) -> Column:
+            deviation = F.when(F.min(figure) < F.max(figure), F.stddev_pop(figure / unit))
+            return record(unit=F.lit(unit), mean=F.avg(figure / unit), deviation=deviation)
+
+        return F.when(F.max(F.abs(figure)) < 1e100, measured_in(1.0)).otherwise(measured_in(1e200))
 
     return F.array(*map(scale, PROFILE_FIGURES))
 
 
 def _standardised() -> Column:
-    """The row's figures as an array of distances from their means, in units of the column `scales`."""
+    """The row's figures as an array of standard scores, by the column `scales`."""
 
     def score(figure: Column, scale: Column) -> Column:
-        return F.coalesce(F.try_divide(figure - scale.mean, scale.deviation), F.lit(0.0))
+        return F.coalesce(F.try_divide(figure / scale.unit - scale.mean, scale.deviation), F.lit(0.0))
 
     return F.zip_with(F.array(*PROFILE_FIGURES), "scales", score)
 

@@ -1,3 +1,4 @@
+import json
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -104,6 +105,19 @@ def test_styles_are_tight_stable_and_repeatable(spark, input_dir, warehouse):
     assert tuples(player_style_clusters(spark, input_dir)) == tuples(result)
 
 
+def test_figures_too_large_to_square_are_standardised_like_any_others(spark, tmp_path):
+    def results(unit):
+        players = [
+            {"name": name, "season": "S9", "split": "Spring", "kp": "1", "fb_pct": "1", "kda": kda * unit}
+            for name, kda in zip("ABCDEFG", (-9, -8, 0, 3, 7, 12, 17.5))
+        ]
+        folder = write_inputs(tmp_path / str(unit), raw_players=[{"payload": json.dumps(row)} for row in players])
+        return similar_players(spark, folder).drop("neighbour_no"), player_style_clusters(spark, folder)
+
+    for huge, usual in zip(results(1e307), results(1)):
+        assert_same_rows(huge, usual)
+
+
 def test_roles_are_predicted_well_on_held_out_lines(spark, sample_dir, warehouse):
     lines = rows_of(role_classifier(spark, sample_dir, warehouse))
     verdicts = [line["predicted_role"] == line["player_role"] for line in lines if line["data_use"] == "test"]
