@@ -14,6 +14,7 @@ FETCH = ("page_id", "fetched_at", "url")
 
 
 def site_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All fetches. If the table is partitioned by `kind`, a job reads only the files of its own kind."""
     return read_input(spark, input_dir, "site_pages")
 
 
@@ -27,10 +28,13 @@ def fetch_failure() -> Column:
     )
 
 
+def of_kind(pages: DataFrame, kind: str) -> DataFrame:
+    return pages.where(F.col("kind") == kind)
+
+
 def successful(pages: DataFrame, kind: str) -> DataFrame:
     """The fetches of one kind that returned a page; the filter reaches the Parquet scan."""
-    good = pages.where((F.col("kind") == kind) & (F.col("http_status") == 200) & non_empty("html"))
-    return good.select(*FETCH, "html")
+    return of_kind(pages, kind).where((F.col("http_status") == 200) & non_empty("html")).select(*FETCH, "html")
 
 
 def usable(pages: DataFrame, kind: str) -> DataFrame:
@@ -38,9 +42,14 @@ def usable(pages: DataFrame, kind: str) -> DataFrame:
     return on_all_cores(successful(pages, kind), "page_id")
 
 
-def failed(pages: DataFrame) -> DataFrame:
-    """The failed fetches, each with its reason."""
-    return pages.select(*FETCH, fetch_failure().alias(REASON)).where(F.col(REASON).isNotNull())
+def usable_or_failed(pages: DataFrame, kind: str) -> DataFrame:
+    """Like `usable`, but a failed fetch stays, with an empty page and its `failure`.
+
+    One scan of the HTML then serves both the extraction and the report of what it skipped.
+    """
+    fetches = of_kind(pages, kind).withColumn("failure", fetch_failure())
+    html = F.when(F.isnull("failure"), F.col("html")).otherwise("")
+    return on_all_cores(fetches.select(*FETCH, "failure", html.alias("html")), "page_id")
 
 
 def never_fetched(wanted: DataFrame, pages: DataFrame, subject: Column) -> DataFrame:

@@ -110,7 +110,8 @@ def dq_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     games = staging.read(MATCHES, *listing, "team1", "team2", "game_urls").withColumn(
         "game_url", F.explode_outer(F.array_distinct("game_urls"))
     )
-    games = lookup(games, sides.select("game_url", F.lit(True).alias("is_staged")).distinct(), "game_url")
+    staged = staging.key_values(SIDES, "game_url").distinct().withColumn("is_staged", F.lit(True))
+    games = lookup(games, staged, "game_url")
     for team in ("team1", "team2"):
         wins = sides.where(is_win()).select("game_url", F.col("team").alias(team), F.lit(True).alias(f"{team}_won"))
         games = lookup(games, wins, ["game_url", team])
