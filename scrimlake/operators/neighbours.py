@@ -51,7 +51,7 @@ def nearest_neighbours(points: DataFrame, group: Sequence[str], name: str, count
 
 def _blocks_along_curves(points: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     """Each point once per `curve`, with its `block` there; a group's blocks are equally full."""
-    codes = F.pandas_udf(_curve_codes, "array<bigint>")("vector")
+    codes = F.pandas_udf(_curve_codes, "array<binary>")("vector")
     placed = points.select("*", F.posexplode(codes).alias("curve", "code"))
     in_order = with_position(placed, [*group, "curve", "code", name])
     starts = in_order.groupBy(*group).agg(F.min(POSITION).alias("start"))
@@ -66,19 +66,22 @@ def _curve_codes(vectors: pd.Series) -> pd.Series:
     if vectors.empty:
         return vectors
     points = np.stack(vectors.to_numpy())
-    dimensions = points.shape[1]
-    bits = min(16, 62 // dimensions)
-    codes = np.zeros((len(points), CURVES), np.int64)
-    for curve in range(CURVES):
-        random = np.random.default_rng(curve)
-        rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-        moved = np.einsum("pd,de->pe", points, rotation) + random.normal(scale=0.5, size=dimensions)
-        # tanh spreads bell-shaped coordinates about evenly over the grid.
-        cells = ((np.tanh(0.8 * moved) + 1) / 2 * (2**bits - 1)).astype(np.int64)
-        for bit in reversed(range(bits)):
-            one_bit_per_axis = ((cells >> bit & 1) << np.arange(dimensions)).sum(axis=1)
-            codes[:, curve] = (codes[:, curve] << dimensions) | one_bit_per_axis
-    return pd.Series(list(codes))
+    by_curve = [_z_order(points, np.random.default_rng(curve)) for curve in range(CURVES)]
+    return pd.Series([list(codes) for codes in zip(*by_curve)])
+
+
+def _z_order(points: np.ndarray, random: np.random.Generator) -> list[bytes]:
+    """Each point's rotated and shifted coordinates with their bits interleaved, the highest first.
+
+    With 32 bits per coordinate, even the near copies in a tight cluster are ordered by place.
+    """
+    count, dimensions = points.shape
+    rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
+    moved = np.einsum("pd,de->pe", points, rotation) + random.normal(scale=0.5, size=dimensions)
+    # tanh spreads bell-shaped coordinates about evenly over the grid.
+    cells = ((np.tanh(0.8 * moved) + 1) / 2 * (2**32 - 1)).astype(">u4", order="C")
+    bits = np.unpackbits(cells.view(np.uint8)).reshape(count, dimensions, 32)
+    return [code.tobytes() for code in np.packbits(bits.transpose(0, 2, 1).reshape(count, -1), axis=1)]
 
 
 def _search_block(block: pd.DataFrame, group: Sequence[str], name: str, count: int) -> pd.DataFrame:

@@ -92,8 +92,7 @@ def neighbour_rows(spark, points):
     return tuples(found, "name", "neighbour_no", "neighbour", "distance")
 
 
-def test_neighbours_in_a_group_of_many_blocks_are_nearly_all_true(spark):
-    points = np.random.default_rng(3).normal(size=(40 * neighbours.BLOCK_POINTS, 8))
+def share_of_true_neighbours(spark, points):
     found = neighbour_rows(spark, points)
     assert len(found) == 5 * len(points)
     verdicts = []
@@ -102,7 +101,18 @@ def test_neighbours_in_a_group_of_many_blocks_are_nearly_all_true(spark):
         for _, _, neighbour, distance in found[5 * at : 5 * at + 5]:
             assert int(neighbour) != at and distance == pytest.approx(distances[int(neighbour)])
             verdicts.append(distance <= np.partition(distances, 5)[5] + 1e-9)
-    assert np.mean(verdicts) >= 0.95
+    return np.mean(verdicts)
+
+
+def test_neighbours_in_a_group_of_many_blocks_are_nearly_all_true(spark):
+    points = np.random.default_rng(3).normal(size=(40 * neighbours.BLOCK_POINTS, 8))
+    assert share_of_true_neighbours(spark, points) >= 0.95
+
+
+def test_neighbours_in_a_tight_cluster_of_many_blocks_are_nearly_all_true(spark):
+    points = np.random.default_rng(4).normal(size=(6 * neighbours.BLOCK_POINTS, 8))
+    points[100:] *= 1e-5
+    assert share_of_true_neighbours(spark, points) >= 0.95
 
 
 def test_identical_points_are_spread_over_blocks_and_still_find_each_other(spark):
