@@ -69,25 +69,40 @@ def _stored_sightings_near(store: Store, sightings: DataFrame) -> DataFrame:
     return lookup(near, sightings.select(*_APPEARANCE).distinct(), _APPEARANCE, "left_semi")
 
 
+def _added_counts(appearances: DataFrame) -> DataFrame:
+    """What the `new` weeks of the appearances add to the counts, given that their `old` weeks are counted.
+
+    Most appearances have the same weeks as many others, so they are counted before the weeks are spelled out.
+    """
+    alike = appearances.groupBy("champion", "new", "old").count()
+
+    def added(weeks: Column, count_name: str) -> DataFrame:
+        return alike.select(F.explode(weeks).alias("week_start"), "champion", F.col("count").alias(count_name))
+
+    reached = F.array_except(_windows_over(F.col("new")), _windows_over(F.col("old")))
+    return stack([added(F.array_except("new", "old"), "games"), added(reached, "games_4w")])
+
+
 def _count_champion_weeks(store: Store, lines: DataFrame) -> None:
-    """Add to the counts only what the batch's sightings of a champion in a game add to the stored ones."""
+    """Store the batch's sightings that are new, and add them to the counts."""
     week_start = F.trunc(utc_date("scraped_at"), "week").alias("week_start")
     sightings = lines.where(non_empty("champion")).select(*_APPEARANCE, week_start, F.lit(True).alias("is_new"))
-    counts = []
+    stored_counts = []
     if store.has(CHAMPION_WEEKS):
-        counts.append(store.read(CHAMPION_WEEKS))
+        stored_counts.append(store.read(CHAMPION_WEEKS))
         sightings = stack([sightings, _stored_sightings_near(store, sightings).withColumn("is_new", F.lit(False))])
     # The calendar bounds these sets of weeks.
     new, old = (F.collect_set(F.when(F.col("is_new") == is_new, F.col("week_start"))) for is_new in (True, False))
-    with cached(sightings.groupBy(*_APPEARANCE).agg(*named(new=new, old=old))) as weeks:
-        added = weeks.select(*_APPEARANCE, F.explode(F.array_except("new", "old")).alias("week_start"))
-        reached = F.array_except(_windows_over(F.col("new")), _windows_over(F.col("old")))
-        counts.append(added.select("week_start", "champion", F.lit(1).alias("games")))
-        counts.append(weeks.select(F.explode(reached).alias("week_start"), "champion", F.lit(1).alias("games_4w")))
-        sums = named(games=total("games"), games_4w=total("games_4w"))
+    with cached(sightings.groupBy(*_APPEARANCE).agg(*named(new=new, old=old))) as appearances:
+        unseen = appearances.select(*_APPEARANCE, F.explode(F.array_except("new", "old")).alias("week_start"))
+        counts = (
+            stack([*stored_counts, _added_counts(appearances)])
+            .groupBy("week_start", "champion")
+            .agg(*named(games=total("games"), games_4w=total("games_4w")))
+        )
         with side_by_side(store.spark) as start:
-            start(store.write, CHAMPION_WEEKS, stack(counts).groupBy("week_start", "champion").agg(*sums))
-            start(extend, store, CHAMPION_SIGHTINGS, added, lambda rows: rows.sortWithinPartitions("week_start"))
+            start(store.write, CHAMPION_WEEKS, counts)
+            start(extend, store, CHAMPION_SIGHTINGS, unseen, lambda rows: rows.sortWithinPartitions("week_start"))
 
 
 @job

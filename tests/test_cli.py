@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from scrimlake.cli import main
@@ -13,6 +15,11 @@ def test_every_job_has_help(capsys):
         assert arguments[0] in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_a_job_takes_its_options_and_shows_its_result(spark, tmp_path, warehouse, capsys):
     folder = write_inputs(tmp_path, tournament_docs=[{"body": '{"S9": [{"trname": "abc Open"}, {"trname": "x Cup"}]}'}])
     main(["tournament_keyword_filter", folder, "--warehouse", warehouse, "--season", "S9", "--keywords", "ABC", "DEF"])
