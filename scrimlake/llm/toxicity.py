@@ -24,7 +24,7 @@ from scrimlake.sources.scratch import materialize
 
 _FINDINGS = "score double, terms array<string>, neighbours array<struct<doc_id: bigint, label: int, cosine: double>>"
 _NOT_IN_A_WORD = r"[^\pL\pM\pN]+"
-_STEM_LETTERS = 4
+_STEM_LETTERS = (3, 5, 7)
 _SLICE_BYTES = 2 << 20
 
 # A term is chosen if chance would give its counts once in 10,000 times, and it raises the odds tenfold.
@@ -67,8 +67,8 @@ class ToxicityModel:
     calibration: Calibration
 
     def findings(self, texts: pa.Array) -> list[tuple]:
-        examples, found = self.examples, []
-        for terms, nearest, cosines in examples.search(_Terms(texts).count(self.vocabulary), len(texts), self.neighbours):
+        examples, counts, found = self.examples, _Terms(texts).count(self.vocabulary), []
+        for terms, nearest, cosines in examples.search(counts, len(texts), self.neighbours):
             score = self.calibration(examples.vote(nearest, cosines))
             evidence = zip(examples.doc_ids[nearest].tolist(), examples.labels[nearest].tolist(), cosines.tolist())
             found.append((score, [self.vocabulary[term].as_py() for term in terms.tolist()], list(evidence)))
@@ -81,30 +81,23 @@ def train_toxicity_model(
     """Index at most `max_examples` documents that `labels` (`doc_id`, `label`) marks as toxic (1) or clean (0).
 
     The model has `max_examples` times `max_terms` weights at the very most. Document frequencies
-    are counted over all of `docs`. A quarter of the examples has no say in the choice of terms; the
-    votes that each of those gets from all the others calibrate the score.
+    are counted over all of `docs`. The score is calibrated on a quarter of the examples, by the votes
+    that each gets from all the others over the terms that are telling without that quarter.
     """
     sample = materialize(labelled_sample(docs, labels, max_examples))
-    vocabulary = _telling_terms(sample.where(~F.col("for_calibration")), max_terms)
-
-    def vectors(texts: pa.Array) -> pa.Array:
-        rows, *columns = _Terms(texts).count(vocabulary)
-        return pa.StructArray.from_arrays([lists_of(column, rows, len(texts)) for column in columns], ["terms", "times"])
-
-    vector = in_slices(vectors, "terms array<bigint>, times array<bigint>", _SLICE_BYTES)(F.col("text"))
-    table = sample.withColumn("vector", vector).select("doc_id", "label", "for_calibration", "checksum", "vector.*")
-    # Ordered by their most telling term, similar examples share the blocks of the index.
-    table = table.withColumn("lead", F.get("terms", 0)).toArrow().sort_by([("lead", "ascending"), ("checksum", "ascending")])
+    vocabulary, is_confirmed = _telling_terms(sample, max_terms)
+    idf = _inverse_frequencies(docs, vocabulary)
+    table, counts = _term_counts(sample, vocabulary)
     doc_ids, label, set_aside = (table[name].to_numpy() for name in ("doc_id", "label", "for_calibration"))
-    terms, times = (table[name].combine_chunks() for name in ("terms", "times"))
-    counts = tuple(column.to_numpy() for column in (terms.value_parent_indices(), terms.flatten(), times.flatten()))
-    examples = Examples(counts, doc_ids, label, _inverse_frequencies(docs, vocabulary))
 
+    trial_counts = tuple(column[is_confirmed[counts[1]]] for column in counts)
+    trial = Examples(trial_counts, doc_ids, label, idf)
     votes = [
-        examples.vote(nearest[nearest != own][:neighbours], cosines[nearest != own][:neighbours])
-        for own, (_, nearest, cosines) in enumerate(examples.search(counts, len(table), neighbours + 1))
+        trial.vote(nearest[nearest != own][:neighbours], cosines[nearest != own][:neighbours])
+        for own, (_, nearest, cosines) in enumerate(trial.search(trial_counts, len(table), neighbours + 1))
     ]
-    return ToxicityModel(vocabulary, examples, neighbours, calibrate(np.array(votes), label, set_aside))
+    calibration = calibrate(np.array(votes), label, set_aside)
+    return ToxicityModel(vocabulary, Examples(counts, doc_ids, label, idf), neighbours, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,10 +122,12 @@ class _Terms:
         parts = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), _NOT_IN_A_WORD)
         words, owners = parts.flatten(), parts.value_parent_indices().to_numpy()
         lengths = pc.utf8_length(words).to_numpy()
-        is_word, has_stem = lengths > 0, lengths >= _STEM_LETTERS
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.filter(has_stem), 0, _STEM_LETTERS), "*", "")
-        self.spellings = pa.concat_arrays([words.filter(is_word), stems])
-        self._run_of_spelling = np.concatenate([owners[is_word], owners[has_stem]])
+        spellings, runs_of_spellings = [words.filter(lengths > 0)], [owners[lengths > 0]]
+        for letters in _STEM_LETTERS:
+            stems = pc.utf8_slice_codeunits(words.filter(lengths >= letters), 0, letters)
+            spellings.append(pc.binary_join_element_wise(stems, "*", ""))
+            runs_of_spellings.append(owners[lengths >= letters])
+        self.spellings, self._run_of_spelling = pa.concat_arrays(spellings), np.concatenate(runs_of_spellings)
 
     def count(self, vocabulary: pa.Array) -> Counts:
         """How often each text has each term of the vocabulary, as (text, term, times) in that order."""
@@ -147,8 +142,10 @@ class _Terms:
         return *np.divmod(cells, width), times
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that go with toxic texts, most telling first by Dunning's likelihood ratio."""
+def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms that go with toxic texts, most telling first; and which of them do without the calibration quarter."""
+    kinds = ["clean", "toxic", "clean_aside", "toxic_aside"]
+    examples = sample.select("text", (F.col("label") + 2 * F.col("for_calibration").cast("int")).alias("kind"))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,23 +153,52 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
                 found = _Terms(some.field("text"))
                 vocabulary = found.spellings.unique()
                 rows, terms, _ = found.count(vocabulary)
-                table = np.bincount(2 * terms + some.field("label").to_numpy()[rows], minlength=2 * len(vocabulary))
-                yield pa.record_batch([vocabulary, table[::2], table[1::2]], names=["term", "clean", "toxic"])
+                cells = some.field("kind").to_numpy()[rows] * len(vocabulary) + terms
+                texts = np.bincount(cells, minlength=len(kinds) * len(vocabulary)).reshape(len(kinds), len(vocabulary))
+                yield pa.record_batch([vocabulary, *texts], names=["term", *kinds])
+
+    found = dict(examples.groupBy("kind").count().collect())
+    totals = [found.get(kind, 0) for kind in range(len(kinds))]
+    tallies = examples.mapInArrow(tally, ", ".join(["term string", *(f"{kind} bigint" for kind in kinds)]))
+    clean, toxic, clean_aside, toxic_aside = map(F.sum, kinds)
+    evidence = named(
+        strength=_strength(clean + clean_aside, toxic + toxic_aside, sum(totals[::2]), sum(totals[1::2])),
+        is_confirmed=_strength(clean, toxic, *totals[:2]).isNotNull(),
+    )
+    chosen = tallies.groupBy("term").agg(*evidence).dropna().orderBy(F.desc("strength"), "term").limit(max_terms).toArrow()
+    return chosen["term"].combine_chunks().cast(pa.string()), chosen["is_confirmed"].to_numpy()
+
+
+def _strength(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:
+    """Dunning's likelihood ratio for a term that so many clean and toxic texts have; null unless it is telling."""
 
     def entropy(*counts: Column) -> Column:
         whole, *parts = (F.coalesce(count * F.log(count), F.lit(0.0)) for count in (sum(counts), *counts))
         return whole - sum(parts)
 
-    totals = dict(examples.groupBy("label").count().collect())
-    tallies = examples.select("text", "label").mapInArrow(tally, "term string, clean bigint, toxic bigint")
-    tallies = tallies.groupBy("term").agg(*named(clean=F.sum("clean"), toxic=F.sum("toxic")))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    other_toxic, other_clean = totals.get(1, 0) - toxic, totals.get(0, 0) - clean
-    before = entropy(toxic + other_toxic, clean + other_clean)
-    ratio = 2 * (before - entropy(toxic, clean) - entropy(other_toxic, other_clean))
+    other_clean, other_toxic = all_clean - clean, all_toxic - toxic
+    before = entropy(F.lit(all_clean), F.lit(all_toxic))
+    ratio = 2 * (before - entropy(clean, toxic) - entropy(other_clean, other_toxic))
     odds = (toxic + 0.5) * (other_clean + 0.5) / ((clean + 0.5) * (other_toxic + 0.5))
-    telling = tallies.where((odds >= _MIN_ODDS_RATIO) & (ratio >= _MIN_LIKELIHOOD_RATIO))
-    return pa.array([row.term for row in telling.orderBy(ratio.desc(), "term").limit(max_terms).collect()], pa.string())
+    return F.when((odds >= _MIN_ODDS_RATIO) & (ratio >= _MIN_LIKELIHOOD_RATIO), ratio)
+
+
+def _term_counts(sample: DataFrame, vocabulary: pa.Array) -> tuple[pa.Table, Counts]:
+    """The examples without their texts, and their term counts.
+
+    They are ordered by their most telling term, so that similar ones share the blocks of the index.
+    """
+
+    def vectors(texts: pa.Array) -> pa.Array:
+        rows, *columns = _Terms(texts).count(vocabulary)
+        return pa.StructArray.from_arrays([lists_of(one, rows, len(texts)) for one in columns], ["terms", "times"])
+
+    vector = in_slices(vectors, "terms array<bigint>, times array<bigint>", _SLICE_BYTES)(F.col("text"))
+    rows = sample.withColumn("vector", vector).select("doc_id", "label", "for_calibration", "checksum", "vector.*")
+    table = rows.withColumn("lead", F.get("terms", 0)).toArrow()
+    table = table.sort_by([("lead", "ascending"), ("checksum", "ascending")])
+    terms, times = (table[name].combine_chunks() for name in ("terms", "times"))
+    return table, tuple(one.to_numpy() for one in (terms.value_parent_indices(), terms.flatten(), times.flatten()))
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
