@@ -1,40 +1,42 @@
 """Predict a line's role and a game's winner.
 
-Both are naive Bayes models over hashed clues. Training is a single pass that adds up whole
-numbers, so it costs one scan at any size and gives the same model however rows are partitioned.
+Both are naive Bayes models. Training is a single pass that adds up whole numbers,
+so it costs one scan at any size and gives the same model however rows are partitioned.
 """
 
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimlake.analytics.shapes import from_both_sides
 from scrimlake.functions.expressions import named
 from scrimlake.functions.measures import is_win, total
 from scrimlake.functions.text import distinct_names
 from scrimlake.models.training import HOLD_OUT_FROM, data_use, publish_score, train_and_reload
 from scrimlake.operators.joins import lookup
+from scrimlake.operators.ordering import with_position, with_running
 from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
 from scrimlake.staging.tables import LINES
 from scrimlake.staging.views import Staging
-from scrimlake.vocabulary import KILL_LINE, LINE_FIGURES, ROLES
+from scrimlake.vocabulary import KILL_LINE, LINE_FIGURES, ROLES, TEAM_SIDES
 from scrimlake.warehouse.facts import line_facts, listed_games, two_sided_games
 
 ROLE_PREDICTIONS = "role_predictions"
 DRAFT_PREDICTIONS = "draft_predictions"
+DRAFT_TEAM_RECORDS = "draft_team_records"
 
+# Only champions and bands of figures are hashed, and their number does not grow with the data.
 _HASH_BUCKETS = 1 << 14
 # A figure is told to the model as its band on a logarithmic scale; bands are about 13% wide.
 _BANDS_PER_LOG = 8
 # Imagined wins and losses added to every champion and team, so that a few games prove little.
 _PRIOR_GAMES = 50.0
-# Probabilities are compared in this many steps for the area under the ROC curve.
-_ROC_STEPS = 100_000
 
 
 def _hashed(rows: DataFrame, clues: str, features: str) -> DataFrame:
@@ -96,7 +98,7 @@ def role_classifier(
 
 
 def _drafts_seen_by(games: DataFrame, own: str, other: str) -> DataFrame:
-    """The games from one side's view, with `features` known before play and `label` 1 if that side won."""
+    """The games from one side's view, with the picks as `features` and `label` 1 if that side won."""
 
     def tagged(tag: str, names: Column) -> Column:
         return F.transform(names, lambda name: F.concat(F.lit(f"{tag}="), name))
@@ -106,19 +108,31 @@ def _drafts_seen_by(games: DataFrame, own: str, other: str) -> DataFrame:
         tagged("own", distinct_names(f"{own}.picks")),
         tagged("other", distinct_names(f"{other}.picks")),
     )
-    teams = F.concat(tagged("own", F.array(f"{own}.team")), tagged("other", F.array(f"{other}.team")))
-    views = games.withColumns({"picks": picks, "teams": teams, "label": is_win(own).cast("double")})
-    # Teams get buckets of their own: however many there are, they cannot drown out the champions.
-    hashed = _hashed(_hashed(views, "picks", "pick_features"), "teams", "team_features")
-    return VectorAssembler(inputCols=["pick_features", "team_features"], outputCol="features").transform(hashed)
+    return _hashed(games.withColumns({"picks": picks, "label": is_win(own).cast("double")}), "picks", "features")
+
+
+def _team_records(games: DataFrame) -> DataFrame:
+    """Each team's wins and losses. Teams grow with the data, so their part of the model is a table."""
+    sides = from_both_sides(games).groupBy(F.col("own.team").alias("team"))
+    return sides.agg(*named(wins=F.count_if(is_win("own")), losses=F.count_if(is_win("other"))))
+
+
+def _with_team_log_odds(games: DataFrame, records: DataFrame) -> DataFrame:
+    """Add blue_log_odds and red_log_odds: what each team's record says for its winning; 0 for an unseen team."""
+    log_odds = F.log((F.col("wins") + _PRIOR_GAMES) / (F.col("losses") + _PRIOR_GAMES))
+    for side in TEAM_SIDES:
+        of_side = records.select("team", log_odds.alias(f"{side}_log_odds"))
+        games = lookup(games.withColumn("team", F.col(side).team), of_side, "team").fillna({f"{side}_log_odds": 0.0})
+    return games
 
 
 def roc_area(predictions: DataFrame, probability: str, outcome: str) -> DataFrame:
-    """One row: the number of `cases`, and `roc_area`, the chance that a true case outranks a false one."""
-    steps = predictions.groupBy(F.floor(F.col(probability) * _ROC_STEPS).alias("step")).agg(
+    """One row: the number of `cases`, and `roc_area`, the exact chance that a true case outranks a false one."""
+    steps = predictions.groupBy(probability).agg(
         *named(positives=F.count_if(outcome), negatives=F.count_if(~F.col(outcome)))
     )
-    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    steps = with_running(with_position(steps, [probability]), [], negatives_so_far=(F.sum, F.col("negatives")))
+    outranked = F.col("negatives_so_far") - F.col("negatives") / 2
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return steps.withColumn("outranked", outranked).agg(
         *named(
@@ -134,8 +148,8 @@ def draft_win_model(
 ) -> DataFrame:
     """Predict from picks and teams the chance that the blue side wins.
 
-    Every game teaches the model twice, once from each side. Stores the model, the predictions,
-    and the area under the ROC curve on the held-out games.
+    Every game teaches the model twice, once from each side. Stores the model of the picks, every
+    team's record, the predictions, and the area under the ROC curve on the held-out games.
     """
     staging = Staging(spark, data_dir)
     dates = listed_games(staging, "match_date")
@@ -149,8 +163,12 @@ def draft_win_model(
     examples = blue_view.union(_drafts_seen_by(games, "red", "blue")).where(F.col("data_use") == "train")
 
     store = open_store(spark, warehouse)
+    store.write(DRAFT_TEAM_RECORDS, _team_records(games.where(F.col("data_use") == "train")))
     if model := train_and_reload(store, "draft_model", NaiveBayes(smoothing=_PRIOR_GAMES), examples):
-        predicted = model.transform(blue_view).withColumn("blue_win_prob", vector_to_array(F.col("probability"))[1])
+        scored = _with_team_log_odds(model.transform(blue_view), store.read(DRAFT_TEAM_RECORDS))
+        of_picks = vector_to_array(F.col("rawPrediction"))
+        log_odds = of_picks[1] - of_picks[0] + F.col("blue_log_odds") - F.col("red_log_odds")
+        predicted = scored.withColumn("blue_win_prob", 1 / (1 + F.exp(-log_odds)))
     else:
         predicted = games.withColumn("blue_win_prob", F.lit(0.5))
     store.write(DRAFT_PREDICTIONS, predicted.select("game_url", "data_use", "blue_won", "blue_win_prob"))

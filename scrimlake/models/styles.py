@@ -1,7 +1,5 @@
 """Compare player seasons by their eight profile figures: who resembles whom, and which styles there are."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import record
 from scrimlake.operators.joins import lookup
-from scrimlake.operators.neighbours import nearest_neighbours
+from scrimlake.operators.neighbours import BLOCK_POINTS, CURVES, nearest_neighbours
 from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
@@ -25,8 +23,6 @@ _SEED = 7
 _MAX_ITERATIONS = 40
 # Clustering ends when no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
-# Every iteration starts a task per partition, which is not worth it for fewer rows than this.
-_MIN_PARTITION_ROWS = 5000
 
 
 def _complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,26 +57,26 @@ def _standardised() -> Column:
 
 
 @job
-def similar_players(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
+def similar_players(
+    spark: SparkSession, data_dir: str, neighbours: int = 5, block_points: int = BLOCK_POINTS, curves: int = CURVES
+) -> DataFrame:
     """For every player, the most similar players of the same season and split, to compare or scout.
 
     Similarity is the distance between the eight profile figures, each standardised within the
-    split, so players who lack one are left out. In a split of more than about a thousand players a
-    few true neighbours may be missed; the distances given are always exact.
+    split, so players who lack one are left out. A player is compared with the `block_points` around it
+    on each of the `curves`, so a few true neighbours may be missed; the distances given are always exact.
     """
     profiles = _complete_profiles(spark, data_dir)
     scaled = lookup(profiles, profiles.groupBy(*_SPLIT).agg(_scales().alias("scales")), _SPLIT)
     points = materialize(scaled.select(*PLAYERS.key, _standardised().alias("vector")))
-    return nearest_neighbours(points, _SPLIT, "player_name", neighbours)
+    return nearest_neighbours(points, _SPLIT, "player_name", neighbours, block_points, curves)
 
 
-def _with_style(points: DataFrame, row_count: int, styles: int) -> DataFrame:
+def _with_style(points: DataFrame, styles: int, partitions: int) -> DataFrame:
     """Add the style_no that k-means finds for each row's `vector`."""
-    if row_count == 0:
+    if points.isEmpty():
         return points.withColumn("style_no", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.col("vector")))
-    shuffle_partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(shuffle_partitions, math.ceil(row_count / _MIN_PARTITION_ROWS))
     # The first centres are drawn partition by partition, so a rerun must see the same rows in the same places.
     settled = points.repartition(partitions, *PLAYERS.key).sortWithinPartitions(*PLAYERS.key)
     k_means = KMeans(k=styles, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="style_no")
@@ -89,17 +85,18 @@ def _with_style(points: DataFrame, row_count: int, styles: int) -> DataFrame:
 
 @job
 def player_style_clusters(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, styles: int = 5
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, styles: int = 5, partitions: int = 4
 ) -> DataFrame:
     """Group player seasons into play styles by k-means, and store each style's size and mean figures.
 
     The eight profile figures are standardised first, and seasons that lack one are left out.
-    `distance` tells how untypical a player season is of its style.
+    `distance` tells how untypical a player season is of its style. The work is split into `partitions`,
+    from which the first centres are drawn: the styles depend on that number, and on no setting of the session.
     """
     profiles = _complete_profiles(spark, data_dir)
     scaled = profiles.withColumn("scales", profiles.agg(_scales()).scalar())
     points = scaled.select(*profiles.columns, _standardised().alias("vector"))
-    members = materialize(_with_style(points, profiles.count(), styles))
+    members = materialize(_with_style(points, styles, partitions))
 
     axes = range(len(PROFILE_FIGURES))
     summary = members.groupBy("style_no").agg(

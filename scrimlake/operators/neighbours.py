@@ -2,8 +2,8 @@
 
 Points are ordered along a space-filling (Z-order) curve, the order is cut into blocks of
 bounded size, and each block is searched exactly. Near points that one curve separates are
-brought together by others, each through a differently rotated and shifted space. A group that
-fits in one block needs one curve, and its result is exact.
+brought together by others, each through a differently rotated and shifted space. Groups of
+every size take this one path; for one that fits in a block the result is exact.
 """
 
 from collections.abc import Sequence
@@ -24,18 +24,23 @@ BLOCK_POINTS = 1024
 CURVES = 12
 
 
-def nearest_neighbours(points: DataFrame, group: Sequence[str], name: str, count: int) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame,
+    group: Sequence[str],
+    name: str,
+    count: int,
+    block_points: int = BLOCK_POINTS,
+    curves: int = CURVES,
+) -> DataFrame:
     """Up to `count` near neighbours of each point in its group: neighbour_no, neighbour, distance.
 
     `points` has a standardised array `vector` and a `name` that is unique in its group; it is
     read several times. Distances are exact and Euclidean, and equal ones are ordered by name.
+    Larger blocks and more curves miss fewer neighbours and cost more.
     """
-    sizes = points.groupBy(*group).agg(F.count("*").alias("group_size"))
-    sized = lookup(points, sizes, group)
-    is_large = F.col("group_size") > BLOCK_POINTS
-    blocks = sized.where(~is_large).select(*group, name, "vector", *named(curve=F.lit(0), block=F.lit(0)))
-    if not sizes.where(is_large).isEmpty():
-        blocks = blocks.unionByName(_blocks_along_curves(sized.where(is_large), group, name))
+    if curves < 1 or block_points < 2 * (count + 1):
+        raise ValueError("there must be a curve, and half a block must hold a point with all its neighbours")
+    blocks = _blocks_along_curves(points, group, name, block_points, curves)
     pairs = points.select(*group, name, *named(neighbour=name, distance=F.lit(0.0))).schema
     by_block = blocks.groupBy(*group, "curve", "block")
     found = by_block.applyInPandas(lambda block: _search_block(block, group, name, count), pairs)
@@ -49,24 +54,26 @@ def nearest_neighbours(points: DataFrame, group: Sequence[str], name: str, count
     )
 
 
-def _blocks_along_curves(points: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+def _blocks_along_curves(
+    points: DataFrame, group: Sequence[str], name: str, block_points: int, curves: int
+) -> DataFrame:
     """Each point once per `curve`, with its `block` there; a group's blocks are equally full."""
-    codes = F.pandas_udf(_curve_codes, "array<binary>")("vector")
+    codes = F.pandas_udf(lambda vectors: _curve_codes(vectors, curves), "array<binary>")("vector")
     placed = points.select("*", F.posexplode(codes).alias("curve", "code"))
     in_order = with_position(placed, [*group, "curve", "code", name])
-    starts = in_order.groupBy(*group).agg(F.min(POSITION).alias("start"))
+    starts = in_order.groupBy(*group).agg(*named(start=F.min(POSITION), group_size=F.count_if(F.col("curve") == 0)))
     size = F.col("group_size")
     place_on_curve = (F.col(POSITION) - F.col("start")) % size
-    block = F.floor(place_on_curve / size * F.ceil(size / BLOCK_POINTS))
+    block = F.floor(place_on_curve / size * F.ceil(size / block_points))
     return lookup(in_order, starts, group).select(*group, name, "vector", "curve", block.alias("block"))
 
 
-def _curve_codes(vectors: pd.Series) -> pd.Series:
+def _curve_codes(vectors: pd.Series, curves: int) -> pd.Series:
     """Each vector's place on each of the curves."""
     if vectors.empty:
         return vectors
     points = np.stack(vectors.to_numpy())
-    by_curve = [_z_order(points, np.random.default_rng(curve)) for curve in range(CURVES)]
+    by_curve = [_z_order(points, np.random.default_rng(curve)) for curve in range(curves)]
     return pd.Series([list(codes) for codes in zip(*by_curve)])
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scrimlake.models.classifiers import draft_win_model, role_classifier
+from scrimlake.models.classifiers import draft_win_model, roc_area, role_classifier
 from scrimlake.models.ratings import team_circuits, team_elo, team_strength
 from scrimlake.models.styles import player_style_clusters, similar_players
 from scrimlake.models.suggestions import champion_recommendations
@@ -126,6 +126,38 @@ def test_roles_are_predicted_well_on_held_out_lines(spark, sample_dir, warehouse
     assert tuples(score) == [(len(verdicts), pytest.approx(np.mean(verdicts)))]
 
 
+def test_styles_do_not_depend_on_the_number_of_shuffle_partitions(spark, sample_dir):
+    expected = rows_of(player_style_clusters(spark, sample_dir))
+    for partitions in (2, 200):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        assert_same_rows(player_style_clusters(session, sample_dir), expected)
+
+
+def test_the_roc_area_tells_apart_the_closest_probabilities(spark):
+    cases = [(0.5, False), (0.5 + 1e-12, True), (0.7, True), (0.7, False)]
+    assert tuples(roc_area(spark.createDataFrame(cases, "chance double, won boolean"), "chance", "won")) == [(4, 0.625)]
+
+
+def test_every_team_has_a_weight_of_its_own(spark, tmp_path, warehouse):
+    games = [
+        ("Owls", "Newts", "2024"),
+        ("Owls", "Newts", "2025"),
+        ("Owls", "Unseen", "2025"),
+        ("Kites", "Unseen", "2025"),
+    ]
+    matches, sides = [], []
+    for url, (blue, red, year) in zip("abcd", games):
+        matches.append({"match_name": url, "match_date": f"{year}-01-01", "game_urls": url})
+        sides.append({"game_url": url, "team": blue, "team_side": "blue", "game_result": "WIN"})
+        sides.append({"game_url": url, "team": red, "team_side": "red"})
+    result = draft_win_model(spark, write_inputs(tmp_path, raw_matches=matches, raw_game_teams=sides), warehouse)
+    assert tuples(Store(spark, warehouse).read("draft_team_records")) == [("Newts", 0, 1), ("Owls", 1, 0)]
+    # The blue side, the Owls' win and the Newts' loss each multiply the odds by 51 to 50.
+    odds = [chance / (1 - chance) for _, chance in tuples(result, "game_url", "blue_win_prob")]
+    assert odds == pytest.approx([1.02**3, 1.02**3, 1.02**2, 1.02])
+
+
 def held_out_games(folder):
     return {game["game_url"] for game in sql_rows(folder, "match_games") if game["match_date"] >= HOLD_OUT}
 
@@ -169,7 +201,7 @@ def test_drafts_predict_held_out_games(spark, large_dir, warehouse):
     area = (1 + np.sign(won[:, None] - lost).mean()) / 2
     assert len(games) >= 1000 and area >= 0.7
     score = Store(spark, warehouse).read("draft_predictions_score")
-    assert tuples(score) == [(len(games), pytest.approx(area, abs=1e-4))]
+    assert tuples(score) == [(len(games), pytest.approx(area, abs=1e-12))]
 
 
 def test_every_odd_draft_gets_a_chance_that_held_out_results_do_not_affect(spark, hostile_dir, tmp_path):
