@@ -9,6 +9,8 @@ from scrimlake.functions.json_text import strict_json, variant_text
 from scrimlake.functions.text import first_match
 
 SITE = "https://stats.example"
+# The URLs of more games than this would take over 64 MB, more than a row can be given.
+MAX_LISTED_GAMES = 1_000_000
 
 # Nearly every stored URL list is a JSON array of strings without escapes, on its own or inside another.
 _PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
@@ -50,14 +52,17 @@ def summary_url(href: Column) -> Column:
 
 
 def series_game_urls(match_url: Column | str, games: Column, site: str = SITE) -> Column:
-    """The URLs of a match's games; the site numbers them consecutively from the match's own id."""
+    """The URLs of a match's games; the site numbers them consecutively from the match's own id.
+
+    The list is null, never cut short, if it would have over MAX_LISTED_GAMES entries.
+    """
     first_id = first_match(match_url, r"/game/stats/([0-9]+)/page-summary/").try_cast("bigint")
 
     def game_url(offset: Column) -> Column:
         game_id = (first_id.cast("decimal(20,0)") + offset).cast("string")
         return F.concat(F.lit(f"{site}/game/stats/"), game_id, F.lit("/page-game/"))
 
-    urls = F.transform(F.sequence(F.lit(0), games - 1), game_url)
+    urls = F.when(games <= MAX_LISTED_GAMES, F.transform(F.sequence(F.lit(0), games - 1), game_url))
     return F.when(first_id.isNotNull() & (games > 0), urls).otherwise(F.array())
 
 
