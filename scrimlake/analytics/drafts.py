@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scrimlake.analytics.shapes import SCOPE, from_both_sides, in_scopes, win_record
 from scrimlake.functions.expressions import named
 from scrimlake.functions.measures import is_win, percent
-from scrimlake.functions.text import distinct_names
+from scrimlake.functions.text import distinct_names, joined_lists
 from scrimlake.operators.itemsets import frequent_itemsets
 from scrimlake.operators.joins import lookup
 from scrimlake.operators.merge import aggregate_by
@@ -29,7 +29,7 @@ def _game_drafts(staging: Staging) -> DataFrame:
     needs to be exploded for the shuffle. A faulty URL can have any number of sides. Such games
     are put together name by name, into sets that are no larger than the roster of champions.
     """
-    sides = staging.read(SIDES, "game_url", *_DRAFT)
+    sides = staging.read(SIDES, "game_url", *_DRAFT).withColumns({names: joined_lists(names) for names in _DRAFT})
     draft = F.struct(*_DRAFT)
     extremes = named(one=F.min(draft), other=F.max(draft), is_crowded=F.count("*") > SIDES_PER_GAME)
     joined = (F.array_union(f"one.{names}", f"other.{names}").alias(names) for names in _DRAFT)
@@ -151,7 +151,7 @@ def team_draft_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     is_picked = _holds_champion("own.picks")
     return (
         from_both_sides(games, "season")
-        .withColumn("champion", F.explode(distinct_names(F.concat("own.picks", "own.bans", "other.bans"))))
+        .withColumn("champion", F.explode(distinct_names(joined_lists("own.picks", "own.bans", "other.bans"))))
         .groupBy("own.team", "season", "champion")
         .agg(
             F.count_if(is_picked).alias("picked"),

@@ -1,6 +1,6 @@
 """Small helpers for putting Column expressions together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +39,9 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
 def after_first(items: Column | str, count: int = 1) -> Column:
     """The array without its first `count` elements."""
     return F.filter(items, lambda _, index: index >= count)
+
+
+def key_texts(key: Sequence[str], width: int) -> list[Column]:
+    """A key as the texts key_1 to key_WIDTH, '' beyond its last column, so that rows of any table fit one report."""
+    texts = [F.col(name).cast("string") for name in key] + [F.lit("")] * (width - len(key))
+    return [text.alias(f"key_{number}") for number, text in enumerate(texts, 1)]

@@ -11,6 +11,7 @@ from scrimlake.functions.expressions import first_true, let
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 # The characters with which a JSON value of each type can begin.
 _FIRST_CHARACTERS = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n", "number": "-0123456789"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def object_of(names: Iterable[str], value_type: DataType) -> StructType:
@@ -53,6 +54,16 @@ def json_type(text: Column | str) -> Column:
     return first_true({name: F.lit(characters).contains(first) for name, characters in _FIRST_CHARACTERS.items()})
 
 
+def with_numbers_as_strings(text: Column | str) -> Column:
+    """A JSON text with every number in quotes, so that parsing keeps its spelling: 15.10 stays apart from 15.1."""
+    return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_STRING})*+)([0-9-][0-9.eE+-]*+)', '$1"$2"')
+
+
+def with_strings_emptied(text: Column | str) -> Column:
+    """A JSON text of the same shape in which all strings and keys are empty."""
+    return F.regexp_replace(text, _STRING, '""')
+
+
 def variant_text(value: Column, *types: str) -> Column:
     """A variant as text if it has one of the types, such as STRING, BIGINT or DECIMAL; else null."""
     found = F.substring_index(F.schema_of_variant(value), "(", 1)

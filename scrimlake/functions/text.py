@@ -21,6 +21,11 @@ def non_empty(text: Column | str) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def joined_lists(*lists: str) -> Column:
+    """The elements of all the arrays, of which any may be null."""
+    return F.concat(*(F.coalesce(names, F.array()) for names in lists))
+
+
 def distinct_names(names: Column | str) -> Column:
     """The distinct non-empty texts of an array, in order of first appearance."""
     return F.array_except(names, F.array(F.lit(""), F.lit(None)))

@@ -1,16 +1,23 @@
-"""Merge records by key, in a DataFrame or into a stored table."""
+"""Merge records by key, in a DataFrame or into a stored table.
+
+A stored table's files each hold a range of its key. A batch therefore reads only the files that
+its keys can be in, and replaces only those in which a row changes.
+"""
 
 from collections.abc import Callable, Sequence
+from posixpath import dirname
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.operators.joins import KEY_HASH, key_hash, lookup
-from scrimlake.sources.store import Store, part_of, stored_part
+from scrimlake.session import kept_once_computed
+from scrimlake.sources.store import FILE, Store
 
-# A table that grows by appends has its small folders rewritten as one when it has this many.
+# A table's newest folders are rewritten as one when this many of them are all small.
 _CROWDED_FOLDERS = 16
+_SMALL_FOLDER_BYTES = 128 << 20
 # The key hashes of a batch are broadcast up to this many rows, which take less than 100 MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -50,44 +57,60 @@ def fold(rows: DataFrame, key: Sequence[str], picks: Sequence[Pick]) -> DataFram
     return aggregate_by(rows, key, *aggregates).selectExpr(*key, *results)
 
 
+def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each file written from them holds one range of the key, in order."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
+def stored_matches(store: Store, name: str, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of `wanted` in all of its columns, each with its FILE.
+
+    The range of the first column reaches the scan, which skips the files that lie outside it. If
+    few rows are wanted, their hashes are broadcast and no other stored row is shuffled. `wanted` is
+    read several times.
+    """
+    key = wanted.columns
+    count, low, high = wanted.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+    stored = store.read_with_files(name).where(F.col(key[0]).between(low, high))
+    if count <= BROADCAST_ROWS:
+        hashes = F.broadcast(wanted.select(key_hash(key)))
+        stored = stored.select("*", key_hash(key)).join(hashes, KEY_HASH, "left_semi").drop(KEY_HASH)
+    return lookup(stored, wanted.distinct(), key, "left_semi").select(*stored.columns)
+
+
 def upsert(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    part: Column,
+    store: Store, name: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Merge rows into a stored table, creating it if missing; `combine` leaves one row per key.
 
-    The table has a folder for each value of `part`, which must have few values, such as a year.
-    Only the folders that hold one of the keys or receive a new row are rewritten. If the rows are
-    few, the stored rows with other keys are copied without a shuffle. `rows` is read several
-    times, so it should be cached.
-
-    Stored keys are picked out by their hashes. A collision only sends a row through `combine` alone.
+    The key should start with a column in which a batch's values lie close together. Rows that change
+    nothing write nothing. `rows` is read several times, so it should be cached.
     """
-    if not store.has(name) or not store.folders(name):
-        store.append(name, combine(rows), part=part)
-        return
-    row_count = rows.count()
-    if row_count == 0:
+    if not store.has(name):
+        store.append(name, clustered(combine(rows), key))
         return
-    is_small = row_count <= BROADCAST_ROWS
-    hashes = F.broadcast(rows.select(key_hash(key))) if is_small else rows.select(key_hash(key)).distinct()
+    with kept_once_computed(stored_matches(store, name, rows.select(*key))) as stored:
+        merged = combine(stored.drop(FILE).unionByName(rows))
+        whole = F.struct(*merged.columns)
+        compared = lookup(merged, stored.select(*key, FILE, whole.alias("_before")), key)
+        with kept_once_computed(compared.where(~whole.eqNullSafe(F.col("_before"))).drop("_before")) as changed:
+            replace_rows(store, name, key, leaving=changed.dropna(subset=FILE), coming=changed)
 
-    def by_hash(stored: DataFrame, how: str) -> DataFrame:
-        return stored.select("*", key_hash(key)).join(hashes, KEY_HASH, how).drop(KEY_HASH)
 
-    holding = by_hash(store.read(name).select(*key, stored_part().alias("part")), "left_semi").select("part")
-    touched = {row.part for row in holding.union(rows.select(part.cast("string"))).distinct().collect()}
-    folders = [folder for folder in store.folders(name) if part_of(folder) in touched]
-    stored = store.read(name, folders)
-    if is_small:
-        merged = combine(by_hash(stored, "left_semi").unionByName(rows)).unionByName(by_hash(stored, "left_anti"))
-    else:
-        merged = combine(stored.unionByName(rows))
-    store.append(name, merged, replacing=folders, part=part)
+def replace_rows(store: Store, name: str, key: Sequence[str], leaving: DataFrame, coming: DataFrame) -> None:
+    """Take the `leaving` rows, given by key and FILE, out of a stored table and put the `coming` rows in.
+
+    Only the files of leaving rows are replaced. Their other rows are copied to new files with the coming ones.
+    """
+    # One row per file, and a null if any row is coming.
+    touched = leaving.select(FILE).union(coming.select(F.lit(None))).distinct().collect()
+    if not touched:
+        return
+    folders = _small_folders(store, name)
+    replaced = [*folders, *(file for (file,) in touched if file and dirname(file) not in folders)]
+    columns = store.schema(name).names
+    staying = lookup(store.read(name, replaced), leaving.select(*key), key, "left_anti")
+    store.append(name, clustered(staying.select(*columns).union(coming.select(*columns)), key), replacing=replaced)
 
 
 def insert_missing(store: Store, name: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -113,9 +136,11 @@ def extend(
 
 
 def _small_folders(store: Store, name: str) -> list[str]:
-    """The newest folders of a crowded table, sparing old ones that outweigh all that came later."""
+    """The newest folders of a crowded table, sparing older ones that outweigh all that came later."""
     if not store.has(name) or len(store.folders(name)) < _CROWDED_FOLDERS:
         return []
-    sizes = store.sizes(name)
+    sizes = store.sizes(name, newest=_CROWDED_FOLDERS)
+    if max(sizes) > _SMALL_FOLDER_BYTES:
+        return []
     first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 1)
-    return store.folders(name)[first:]
+    return store.folders(name)[first - len(sizes) :]

@@ -15,6 +15,7 @@ WITH documents AS (
         listing.value ->> 'avgtime' AS avgtime,
         CASE WHEN json_exists(listing.value, '$.nbgames') THEN listing.value ->> 'nbgames' ELSE '0' END AS nbgames
     FROM seasons, json_each(listings) AS listing
+    QUALIFY bool_and(listing.type = 'OBJECT') OVER (PARTITION BY doc_id)
 ), records AS (
     SELECT row_number() OVER (ORDER BY scraped_at, doc_id, season_place, place) AS seq,
         @cell(trname) AS tournament_name,

@@ -61,18 +61,22 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows now and keep them on the executors for the length of a block.
-
-    Spark then plans joins on them from their measured size. Lost partitions are computed again.
-    """
+def kept_once_computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors from their first use to the end of a block. Lost partitions are computed again."""
     try:
-        rows.persist().count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `kept_once_computed`, but computed now, so that Spark plans joins on the rows from their measured size."""
+    with kept_once_computed(rows):
+        rows.count()
+        yield rows
+
+
 def send_with_tasks(module_name: str) -> None:
     """Ship a module's code inside the tasks that use it, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

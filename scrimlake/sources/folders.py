@@ -30,6 +30,16 @@ class Folder:
         entries = self._files.listStatus(self._at(name))
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
+    def data_files(self, name: str) -> list[str]:
+        """The files directly in a folder that Spark reads."""
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+        return sorted(f"{name}/{file}" for file in names if not file.startswith(("_", ".")))
+
+    def modified_at(self, name: str) -> int:
+        """Milliseconds since 1970. Some object stores make up a folder's time, so that is taken as 0."""
+        status = self._files.getFileStatus(self._at(name))
+        return 0 if status.isDirectory() else status.getModificationTime()
+
     def size(self, name: str) -> int:
         """The bytes stored under a name."""
         return self._files.getContentSummary(self._at(name)).getLength()

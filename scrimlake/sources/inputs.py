@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.sources.folders import Folder
+from scrimlake.sources.store import Store
 from scrimlake.vocabulary import TEAM_FIGURES
 
+# The warehouse tables that can stand in for bucket_files.
+PUBLISHED_OBJECTS = "player_page_objects"
+TOURNAMENT_OBJECTS = "tournament_csv_objects"
+
 _RECORD = "record_id bigint, scraped_at timestamp"
 _TEAM_FIELDS = ("team_name", "region", *TEAM_FIGURES, "season", "split")
 
@@ -30,6 +35,7 @@ SCHEMAS = {
         "wards_placed int, wards_killed int, vision_score int"
     ),
     "bucket_files": "object_key string, modified_at timestamp, body string",
+    "snapshot_files": "file_id bigint, stored_at timestamp, object_key string, body string",
     "compare_requests": (
         "request_id bigint, requested_at timestamp, dataset_a string, player_a string, "
         "dataset_b string, player_b string"
@@ -42,11 +48,30 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{input_dir}/{table}.parquet")
 
 
+def has_input(spark: SparkSession, input_dir: str, table: str) -> bool:
+    return Folder(spark, input_dir).exists(f"{table}.parquet")
+
+
+def input_state(spark: SparkSession, input_dir: str) -> dict[str, list[int]]:
+    """The size and time of each table in a folder, which change when rows are delivered."""
+    folder = Folder(spark, input_dir)
+    names = filter(folder.exists, (f"{table}.parquet" for table in SCHEMAS))
+    return {name: [folder.size(name), folder.modified_at(name)] for name in names}
+
+
 def stored_objects(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The object store: the table bucket_files or, in a folder without it, the folder's own files."""
-    if Folder(spark, input_dir).exists("bucket_files.parquet"):
+    """The object store behind the player pages, in the layout of bucket_files.
+
+    In an input folder it is that table. In a warehouse it is the published store, or else the
+    exported tournament files. In any other folder it is the folder's own files.
+    """
+    if has_input(spark, input_dir, "bucket_files"):
         return read_input(spark, input_dir, "bucket_files")
-    return read_files(spark, input_dir)
+    store = Store(spark, input_dir)
+    if not store.tables():
+        return read_files(spark, input_dir)
+    objects = store.read(PUBLISHED_OBJECTS if store.has(PUBLISHED_OBJECTS) else TOURNAMENT_OBJECTS)
+    return objects.select("object_key", "modified_at", "body")
 
 
 def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:

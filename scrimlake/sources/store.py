@@ -1,9 +1,9 @@
 """Named tables in a warehouse folder, published together or not at all.
 
 Spark writes every result to a new folder and never over an old one. A numbered JSON manifest
-in `_commits` says which folders make up each table, so a change to any number of tables
-becomes visible by the creation of one small file. Nothing is deleted: folders that the newest
-manifest no longer names are left to the owner's retention policy.
+in `_commits` says which folders make up each table and which of their files have been replaced,
+so a change to any number of tables becomes visible by the creation of one small file. Nothing is
+deleted: what the newest manifest no longer uses is left to the owner's retention policy.
 """
 
 import json
@@ -11,10 +11,11 @@ import logging
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from posixpath import dirname
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,7 @@ from scrimlake.sources.scratch import scratch_path
 
 # The column that says why a row was set aside; null for accepted rows.
 REASON = "reason"
+FILE = "_file"
 
 _PART = "part"
 _COMMIT_LOCK = threading.Lock()
@@ -64,29 +66,37 @@ class Store:
         """The folders of a table, oldest first, relative to the warehouse."""
         return self._entry(name)["folders"]
 
-    def paths(self, name: str) -> list[str]:
-        """Where other tools find the table's current files."""
-        return [self._folder.path(folder) for folder in self.folders(name)]
+    def paths(self, name: str, only: Collection[str] | None = None) -> list[str]:
+        """Where other tools find the table's current files, or those in `only` some of its folders or files."""
+        return [self._folder.path(item) for item in self._in_use(name, self.folders(name) if only is None else only)]
 
-    def sizes(self, name: str) -> list[int]:
-        """The bytes in each folder of a table."""
-        return [self._folder.size(folder) for folder in self.folders(name)]
+    def sizes(self, name: str, newest: int | None = None) -> list[int]:
+        """The bytes written to each folder of a table, or to its `newest` few."""
+        return [self._folder.size(folder) for folder in self.folders(name)[-(newest or 0) :]]
 
     def unused_paths(self) -> list[str]:
-        """The tables' folders that are not in use: replaced ones, and those of writes that were not committed."""
+        """The tables' folders and files that are not in use: replaced ones, and writes that were not committed."""
         used = {folder for name in self.tables() for folder in self.folders(name)}
         split_into_parts = {folder.rpartition(f"/{_PART}=")[0] for folder in used}
-        unused = []
+        unused = [file for name in self.tables() for file in self._replaced(name) if self._folder.exists(file)]
         for name in filter(self._folder.exists, self.tables()):
             for written in self._folder.subfolders(name):
                 folders = self._folder.subfolders(written) if written in split_into_parts else [written]
-                unused += [self._folder.path(folder) for folder in folders if folder not in used]
-        return unused
+                unused += [folder for folder in folders if folder not in used]
+        return [self._folder.path(item) for item in unused]
 
-    def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or some of its folders, with the schema that was declared on writing."""
-        paths = [self._folder.path(folder) for folder in self.folders(name) if folders is None or folder in folders]
-        return read_folders(self.spark, paths, self.format_of(name), self.schema(name))
+    def read(self, name: str, only: Collection[str] | None = None) -> DataFrame:
+        """Read a table, or `only` some of its folders or files, with the schema that was declared on writing."""
+        return read_folders(self.spark, self.paths(name, only), self.format_of(name), self.schema(name))
+
+    def read_since(self, name: str, known_folders: Collection[str]) -> DataFrame:
+        """The rows written since the table had these folders: all new and changed ones, and those copied with them."""
+        return self.read(name, sorted(set(self.folders(name)).difference(known_folders)))
+
+    def read_with_files(self, name: str) -> DataFrame:
+        """Read a table with the column FILE, by which `append` can replace a row's file."""
+        relative = F.regexp_extract("_metadata.file_path", rf"/([^/]+/[0-9a-f]{{32}}/(?:{_PART}=[^/]+/)?[^/]+)\z", 1)
+        return self.read(name).withColumn(FILE, relative if self.folders(name) else F.lit(""))
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         """Create or replace a table."""
@@ -97,23 +107,16 @@ class Store:
         labelled = rows.withColumn(_PART, F.when(F.col(REASON).isNull(), "accepted").otherwise("rejected"))
         folders = self._folder.subfolders(self._write_files(name, labelled, file_format, [_PART]))
         for table, shape, label in ((name, rows.drop(REASON), "accepted"), (rejects_of(name), rows, "rejected")):
-            self._declare(table, shape, file_format, [folder for folder in folders if part_of(folder) == label])
-
-    def append(self, name: str, rows: DataFrame, replacing: Collection[str] = (), part: Column | None = None) -> None:
-        """Add rows to a Parquet table, creating it if missing, in place of the folders in `replacing`.
+            self._declare(table, shape, file_format, [folder for folder in folders if folder.endswith(label)])
 
-        With `part`, each of its values gets a folder that can later be replaced on its own.
-        """
-        if part is None:
-            added = [self._write_files(name, rows, "parquet", [])]
-        else:
-            added = self._folder.subfolders(self._write_files(name, rows.withColumn(_PART, part), "parquet", [_PART]))
-        kept = [folder for folder in self.folders(name) if folder not in replacing] if self.has(name) else []
-        self._declare(name, rows, "parquet", kept + added)
-
-    def drop(self, name: str) -> None:
-        """Take a table off the manifest; its files stay."""
-        self._tables.pop(name, None)
+    def append(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Add rows to a Parquet table, creating it if missing, in place of the folders and files in `replacing`."""
+        added = self._write_files(name, rows, "parquet", [])
+        folders, gone = (self.folders(name), {*self._replaced(name), *replacing}) if self.has(name) else ([], set())
+        thinned = set(map(dirname, replacing)).intersection(folders)
+        gone |= {folder for folder in thinned if gone.issuperset(self._folder.data_files(folder))}
+        kept = dict.fromkeys(folder for folder in folders if folder not in gone)
+        self._declare(name, rows, "parquet", [*kept, added], sorted(file for file in gone if dirname(file) in kept))
 
     def commit(self) -> None:
         """Publish all changes at once. Other writers may meanwhile have changed other tables."""
@@ -152,8 +155,21 @@ class Store:
         write_files(rows, self._folder.path(folder), file_format, partition_by)
         return folder
 
-    def _declare(self, name: str, shape: DataFrame, file_format: str, folders: list[str]) -> None:
-        self._tables[name] = {"format": file_format, "schema": shape.schema.jsonValue(), "folders": folders}
+    def _replaced(self, name: str) -> list[str]:
+        return self._entry(name).get("replaced", [])
+
+    def _in_use(self, name: str, chosen: Collection[str]) -> Iterator[str]:
+        """The chosen folders and files, with the remaining files in place of a folder that has lost some."""
+        replaced = set(self._replaced(name))
+        thinned = set(map(dirname, replaced))
+        for item in chosen:
+            yield from sorted(set(self._folder.data_files(item)) - replaced) if item in thinned else [item]
+
+    def _declare(
+        self, name: str, shape: DataFrame, file_format: str, folders: list[str], replaced: Sequence[str] = ()
+    ) -> None:
+        schema = shape.schema.jsonValue()
+        self._tables[name] = {"format": file_format, "schema": schema, "folders": folders, "replaced": list(replaced)}
 
     def _start_from(self, manifest: dict) -> None:
         self._opened = manifest
@@ -189,16 +205,6 @@ def rejects_of(name: str) -> str:
     return f"{name}_rejects"
 
 
-def part_of(folder: str) -> str:
-    """The part value that a folder was written for."""
-    return folder.rpartition(f"/{_PART}=")[2]
-
-
-def stored_part() -> Column:
-    """The part value of the folder that a stored row is read from."""
-    return F.regexp_extract("_metadata.file_path", rf"/{_PART}=([^/]*)/[^/]*\z", 1)
-
-
 def _manifest_name(number: int) -> str:
     return f"_commits/{number:010d}.json"
 

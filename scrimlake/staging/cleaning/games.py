@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.values import clock_seconds
-from scrimlake.staging.records import archive_arrival, judged, missing, page_arrival, with_original
+from scrimlake.staging.records import judged, missing, page_arrival, with_arrival, with_original
 from scrimlake.vocabulary import LINE_FIGURES
 
 
@@ -19,7 +19,7 @@ def _side_records(sides: DataFrame) -> DataFrame:
 
 def archived_side_records(raw_game_teams: DataFrame) -> DataFrame:
     duration = clock_seconds(F.col("game_time")).alias("duration_seconds")
-    return _side_records(raw_game_teams.select("*", duration, archive_arrival()))
+    return _side_records(with_arrival(raw_game_teams.select("*", duration)))
 
 
 def extracted_side_records(rows: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def _line_records(lines: DataFrame) -> DataFrame:
 
 
 def archived_line_records(raw_game_players: DataFrame) -> DataFrame:
-    return _line_records(raw_game_players.select("*", archive_arrival()))
+    return _line_records(with_arrival(raw_game_players))
 
 
 def extracted_line_records(rows: DataFrame) -> DataFrame:

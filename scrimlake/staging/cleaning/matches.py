@@ -7,7 +7,7 @@ from scrimlake.functions.expressions import named
 from scrimlake.functions.scores import team_scores
 from scrimlake.functions.urls import flat_url_list
 from scrimlake.functions.values import calendar_date
-from scrimlake.staging.records import ARRIVAL, ORIGINAL, archive_arrival, judged, missing, page_arrival, with_original
+from scrimlake.staging.records import ARRIVAL, ORIGINAL, judged, missing, page_arrival, with_arrival, with_original
 
 
 def _match_records(listings: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def _match_records(listings: DataFrame) -> DataFrame:
 
 def archived_match_records(raw_matches: DataFrame) -> DataFrame:
     rows = with_original(raw_matches).withColumn("game_urls", flat_url_list(F.col("game_urls")))
-    return _match_records(rows.select("*", archive_arrival()))
+    return _match_records(with_arrival(rows))
 
 
 def extracted_match_records(rows: DataFrame) -> DataFrame:

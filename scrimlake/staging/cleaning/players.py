@@ -11,35 +11,36 @@ from scrimlake.operators.partitions import on_all_cores
 from scrimlake.staging.records import (
     ARRIVAL,
     ORIGINAL,
-    archive_arrival,
     judged,
     missing,
     page_arrival,
     too_long,
+    with_arrival,
     with_original,
 )
 from scrimlake.vocabulary import PLAYER_FIGURES, PLAYER_RECORD_FIELDS
 
 # The player percentages, with the characters that are stripped from both ends of each.
-# dmg_pct is not among them: written with a percent sign, it is unreadable.
+# dmg_pct is not among them: written with a percent sign, it is unreadable unless a job asks otherwise.
 _PERCENT_PADDING = {"winrate": " %", "kp": "%", "fb_pct": " %", "fb_victim_pct": " %"}
 _PLAYER_PAYLOAD = object_of(PLAYER_RECORD_FIELDS, StringType())
 
 
-def typed_player_fields() -> list[Column]:
+def typed_player_fields(strip_dmg_pct: bool = False) -> list[Column]:
     """The text columns of a player row, cleaned and typed; what cannot be read becomes null."""
+    padding = _PERCENT_PADDING | ({"dmg_pct": " %"} if strip_dmg_pct else {})
 
     def figure(name: str) -> Column:
-        text = F.btrim(name, F.lit(_PERCENT_PADDING[name])) if name in _PERCENT_PADDING else name
+        text = F.btrim(name, F.lit(padding[name])) if name in padding else name
         return figure_cell(text, PLAYER_FIGURES[name]).alias(name)
 
     texts = [text_cell(name).alias(name) for name in ("player_name", "season", "split", "link", "country")]
     return texts + [figure(name) for name in PLAYER_FIGURES]
 
 
-def _player_records(texts: DataFrame) -> DataFrame:
+def _player_records(texts: DataFrame, strip_dmg_pct: bool = False) -> DataFrame:
     """Records from player rows of text columns with `arrival` and `is_broken`."""
-    cleaned = with_original(texts).select(*typed_player_fields(), "is_broken", ARRIVAL, ORIGINAL)
+    cleaned = with_original(texts).select(*typed_player_fields(strip_dmg_pct), "is_broken", ARRIVAL, ORIGINAL)
     key = ("player_name", "season", "split")
     return judged(cleaned, {"broken_payload": F.col("is_broken")} | missing(*key) | too_long(*key, "country"))
 
@@ -61,17 +62,17 @@ def _payload_cell(name: str) -> Column:
     return text.alias("player_name" if name == "name" else name)
 
 
-def archived_player_records(raw_players: DataFrame) -> DataFrame:
+def archived_player_records(raw_players: DataFrame, strip_dmg_pct: bool = False) -> DataFrame:
     """Records from the archived JSON payloads."""
     has_gaps = F.exists(F.array("fields.*"), F.isnull)
     texts = (
-        on_all_cores(raw_players, "record_id")
+        on_all_cores(with_arrival(raw_players), ARRIVAL)
         .withColumnRenamed("payload", ORIGINAL)
-        .select(archive_arrival(), ORIGINAL, computed_once(fields=strict_json(ORIGINAL, _PLAYER_PAYLOAD)))
+        .select(ARRIVAL, ORIGINAL, computed_once(fields=strict_json(ORIGINAL, _PLAYER_PAYLOAD)))
         .withColumn("given_keys", F.when(has_gaps, F.json_object_keys(ORIGINAL)))
         .select(*map(_payload_cell, PLAYER_RECORD_FIELDS), F.isnull("fields").alias("is_broken"), ARRIVAL, ORIGINAL)
     )
-    return _player_records(texts)
+    return _player_records(texts, strip_dmg_pct)
 
 
 def extracted_player_records(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scrimlake.functions.expressions import computed_once, first_true, named
 from scrimlake.functions.values import PLACEHOLDERS, integer, number
 from scrimlake.sources.store import REASON
-from scrimlake.staging.records import ARRIVAL, ORIGINAL, archive_arrival, missing, page_arrival, too_long, with_original
+from scrimlake.staging.records import ARRIVAL, ORIGINAL, missing, page_arrival, too_long, with_arrival, with_original
 from scrimlake.vocabulary import TEAM_FIGURES
 
 # How the reason begins for a team record with a figure that cannot be read.
@@ -43,7 +43,7 @@ def _team_records(texts: DataFrame) -> DataFrame:
 
 
 def archived_team_records(raw_teams: DataFrame) -> DataFrame:
-    return _team_records(raw_teams.select("*", archive_arrival()))
+    return _team_records(with_arrival(raw_teams))
 
 
 def extracted_team_records(rows: DataFrame) -> DataFrame:

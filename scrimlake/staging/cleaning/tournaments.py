@@ -4,31 +4,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
 
-from scrimlake.functions.expressions import computed_once, record
+from scrimlake.functions.expressions import computed_once, let, record
 from scrimlake.functions.json_text import object_of, strict_json, variant_text
 from scrimlake.functions.values import calendar_date, clock_digits, integer, text_cell
-from scrimlake.staging.records import ARRIVAL, ORIGINAL, archive_arrival, judged, missing, too_long
+from scrimlake.staging.records import ARRIVAL, ORIGINAL, judged, missing, too_long, with_arrival
 
 _LISTING = object_of(("trname", "region", "nbgames", "avgtime", "firstgame", "lastgame"), VariantType())
 _TOURNAMENT_DOCUMENT = MapType(StringType(), ArrayType(_LISTING))
 
 
 def _tournament_listings(documents: DataFrame) -> DataFrame:
-    """Each listing's season and fields in order of the text; a broken document gives one row without."""
+    """Each listing's season and fields in order of the text; a broken document gives one row without.
+
+    A document is broken unless every season is an array and every listing an object. Null is neither.
+    """
 
     def listed_in(season: Column) -> Column:
         return F.transform(season.value, lambda fields: record(season=season.key, fields=fields))
 
+    def if_all_objects(listings: Column) -> Column:
+        return F.when(F.forall(listings, lambda listing: listing.fields.isNotNull()), listings)
+
     seasons = F.map_entries(strict_json("body", _TOURNAMENT_DOCUMENT))
-    listings = F.flatten(F.array_compact(F.transform(seasons, listed_in)))
+    listings = let(F.flatten(F.transform(seasons, listed_in)), if_all_objects)
+    arrival = F.struct("origin", "at", "id", F.col("place").cast("bigint").alias("place"))
     broken = F.col("listings").isNull()
     original = F.coalesce(F.to_json("listing.fields"), "body")
     return (
-        documents.select("*", computed_once(listings=listings))
+        with_arrival(documents, "doc_id")
+        .select("body", f"{ARRIVAL}.*")
+        .select("*", computed_once(listings=listings))
         .where(broken | (F.size("listings") > 0))
         .withColumn("body", F.when(broken, F.col("body")))
-        .select("doc_id", "scraped_at", "body", F.posexplode_outer("listings").alias("place", "listing"))
-        .select("listing.*", archive_arrival("doc_id", F.col("place")), original.alias(ORIGINAL))
+        .select("origin", "at", "id", "body", F.posexplode_outer("listings").alias("place", "listing"))
+        .select("listing.*", arrival.alias(ARRIVAL), original.alias(ORIGINAL))
     )
 
 

@@ -29,18 +29,29 @@ MAX_LENGTH = {
     "split": 10,
 }
 
-_FROM_ARCHIVE, _FROM_PAGES = 0, 1
+_FROM_ARCHIVE, _AFTER_ARCHIVE = 0, 1
 
 
-def archive_arrival(row_id: str = "record_id", place: Column | None = None) -> Column:
-    """The arrival of an archived row; `place` orders several records within it."""
-    place = F.lit(0) if place is None else place
-    return record(origin=F.lit(_FROM_ARCHIVE), at="scraped_at", id=row_id, place=place.cast("bigint")).alias(ARRIVAL)
+def _arrival(origin: int, at: str, source_id: str, place: Column) -> Column:
+    """`place` orders the records that came in one row, page or file."""
+    return record(origin=F.lit(origin), at=at, id=source_id, place=place.cast("bigint")).alias(ARRIVAL)
+
+
+def with_arrival(rows: DataFrame, row_id: str = "record_id") -> DataFrame:
+    """Add the arrival of archived rows, unless the rows came another way and have their own."""
+    if ARRIVAL in rows.columns:
+        return rows
+    return rows.select("*", _arrival(_FROM_ARCHIVE, "scraped_at", row_id, F.lit(0)))
 
 
 def page_arrival(place: Column) -> Column:
     """The arrival of a row extracted from a page, which comes after everything in the archive."""
-    return record(origin=F.lit(_FROM_PAGES), at="fetched_at", id="page_id", place=place.cast("bigint")).alias(ARRIVAL)
+    return _arrival(_AFTER_ARCHIVE, "fetched_at", "page_id", place)
+
+
+def file_arrival(place: Column) -> Column:
+    """The arrival of a record in a snapshot file: after the archive, and among the pages by its time."""
+    return _arrival(_AFTER_ARCHIVE, "stored_at", "file_id", place)
 
 
 def if_archived(arrival: Column) -> Column:

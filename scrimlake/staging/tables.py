@@ -26,7 +26,8 @@ class StagingTable:
 
     `refreshed` columns follow the last record. `archive_refreshed` columns are not on the site's
     pages, so they follow the last archived record. A table with neither only ever gains rows.
-    `subject` is the key column that names what a row is about.
+    `subject` is the key column that names what a row is about. Records that `come_typed` cost next
+    to nothing to clean.
     """
 
     name: str
@@ -37,15 +38,16 @@ class StagingTable:
     values: tuple[str, ...]
     refreshed: tuple[str, ...] = ()
     archive_refreshed: tuple[str, ...] = ()
+    come_typed: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
         return self.key + self.values
 
     @property
-    def pending(self) -> str:
-        """The table of streamed changes that are not merged into this one yet."""
-        return f"{self.name}_pending"
+    def file_order(self) -> tuple[str, ...]:
+        """The key in the order of the stored files. A day's records are of one season, so that comes first."""
+        return tuple(sorted(self.key, key=lambda column: column not in ("season", "split")))
 
     @property
     def kept(self) -> tuple[str, ...]:
@@ -168,6 +170,7 @@ SIDES = StagingTable(
     ),
     refreshed=("game_result", "kills", "towers", "gold"),
     archive_refreshed=("duration_seconds",),
+    come_typed=True,
 )
 
 LINES = StagingTable(
@@ -179,6 +182,7 @@ LINES = StagingTable(
     values=("game_number", "team_side", "player_role", *LINE_FIGURES),
     refreshed=("kills", "deaths", "assists", "cs"),
     archive_refreshed=("gold_earned", "damage_dealt", "wards_placed", "wards_killed", "vision_score"),
+    come_typed=True,
 )
 
 STAGING_TABLES = (TOURNAMENTS, PLAYERS, TEAMS, MATCHES, SIDES, LINES)

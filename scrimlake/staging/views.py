@@ -1,12 +1,14 @@
 """Read the staging tables, from a warehouse or straight from the archive."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.operators.joins import stack
+from scrimlake.operators.merge import stored_matches
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import Store
 from scrimlake.staging.tables import STAGING_TABLES, StagingTable
@@ -50,6 +52,16 @@ class Staging:
         if self._source(table).merge:
             self._sources[table.name] = _Source(materialize(self.read(table)))
 
+    def of_games(self, games: DataFrame, tables: Iterable[StagingTable]) -> "Staging":
+        """The same stored staging, with these tables narrowed to the game_url values in `games`."""
+        narrowed = copy(self)
+        narrowed._sources = {table.name: _Source(stored_matches(self.store, table.name, games)) for table in tables}
+        return narrowed
+
+    def folders(self, tables: Iterable[StagingTable]) -> dict[str, list[str]]:
+        """The folders of those tables that are stored. Every change to a table adds one, so they tell its state."""
+        return {table.name: self.store.folders(table.name) for table in tables if self.store.has(table.name)}
+
     def inventory(self) -> DataFrame:
         """Per table, its number of rows and of distinct names."""
         return stack(
@@ -69,6 +81,4 @@ class Staging:
     def _open(self, table: StagingTable) -> _Source:
         if not self.store.tables():
             return _Source(table.stamped(table.archived_records(self.spark, self._data_dir)), table.merged_batch)
-        if self.store.has(table.pending):
-            return _Source(self.store.read(table.name).unionByName(self.store.read(table.pending)), table.merged)
         return _Source(self.store.read(table.name))

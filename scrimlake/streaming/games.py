@@ -12,12 +12,12 @@ from scrimlake.functions.measures import total
 from scrimlake.functions.text import non_empty
 from scrimlake.functions.values import utc_date
 from scrimlake.operators.joins import lookup, stack
-from scrimlake.operators.merge import extend, upsert
+from scrimlake.operators.merge import extend, stored_matches, upsert
 from scrimlake.registry import job
 from scrimlake.session import cached, side_by_side
 from scrimlake.sources.inputs import stream_input
 from scrimlake.sources.store import Store
-from scrimlake.staging.load import crawl_period, load
+from scrimlake.staging.load import load
 from scrimlake.staging.tables import LINES, SIDES
 from scrimlake.staging.views import Staging
 from scrimlake.streaming.runner import follow
@@ -36,7 +36,7 @@ _MEMBER = ("game_url", "is_side", "name", "champion")
 
 
 def _upsert_lines(store: Store, lines: DataFrame) -> None:
-    load(store, LINES, LINES.clean_archive(lines), deferred=True)
+    load(store, LINES, LINES.clean_archive(lines))
 
 
 @job
@@ -159,14 +159,14 @@ def _latest_states(states: DataFrame) -> DataFrame:
 
 def _track_completion(store: Store, batch: DataFrame) -> None:
     """Store the batch's members, and work out the state again for just the games that it mentions."""
-    members = batch
-    if store.has(GAME_MEMBERS):
-        games = batch.select("game_url").distinct()
-        members = stack([batch, lookup(store.read(GAME_MEMBERS), games, "game_url", "left_semi")])
-    period = crawl_period(store.spark, F.col("first_seen_at"))
-    with cached(_game_states(_first_sightings(members))) as states, side_by_side(store.spark) as start:
-        start(extend, store, GAME_MEMBERS, batch, _first_sightings)
-        start(upsert, store, GAME_COMPLETION, states, ["game_url"], _latest_states, period)
+    with cached(_first_sightings(batch)) as sighted, side_by_side(store.spark) as start:
+        members = sighted
+        if store.has(GAME_MEMBERS):
+            known = stored_matches(store, GAME_MEMBERS, sighted.select("game_url"))
+            members = _first_sightings(stack([sighted, known]))
+        start(upsert, store, GAME_MEMBERS, sighted, _MEMBER, _first_sightings)
+        with cached(_game_states(members)) as states:
+            upsert(store, GAME_COMPLETION, states, ["game_url"], _latest_states)
 
 
 @job

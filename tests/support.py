@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrimlake.crosscheck import statement
 from scrimlake.sources.inputs import SCHEMAS
+from scrimlake.sources.store import Store
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -56,6 +57,18 @@ def cluster_like_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def small_files_session(spark: SparkSession, rows_per_file: int) -> SparkSession:
+    """A session in which even a small table has many files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", rows_per_file)
+    return session
+
+
+def files_of(spark: SparkSession, warehouse: str, table: str) -> set[str]:
+    """The files that a stored table consists of now."""
+    return set(Store(spark, warehouse).read(table).inputFiles())
+
+
 def at(**since_new_year: float) -> datetime:
     """An instant relative to Monday, 1 January 2024."""
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(**since_new_year)
@@ -81,6 +94,16 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def game_page(url: str, kills: Mapping[str, int]) -> dict:
+    """A fetch of a game's page that shows nothing but these blue players, all on one champion."""
+    champion = "<a href='champion-stats' title='Axe stats'></a>"
+    blue = "".join(
+        f"<tr><td>{champion}<a href='player-stats'>{name}</a><td><td>{kills[name]}/0/0<td>0" for name in kills
+    )
+    html = "".join(f"<table class='playersInfosLine'>{rows}</table>" for rows in (blue, ""))
+    return {"kind": "game", "url": url, "html": html}
+
+
 def input_rows(folder: Path | str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

@@ -37,3 +37,12 @@ def test_exactly_the_broken_texts_are_rejected_as_broken(spark, tmp_path, table,
     broken = table.archived_records(spark, folder).where("reason LIKE 'broken%'")
     expected = {text for text in texts if not is_sound(strict_json(text))}
     assert {text for (text,) in tuples(broken, "original")} == expected
+
+
+def test_a_null_or_stray_value_anywhere_in_a_document_breaks_all_of_it(spark, tmp_path):
+    cup = '{"trname": "Cup"}'
+    broken = [f'{{"S1": [{cup}], "S2": null}}', f'{{"S1": [{cup}, null]}}', f'{{"S1": [{cup}, 5]}}', '{"S1": null}']
+    bodies = [*broken, f'{{"S1": [{cup}], "S2": []}}', "{}"]
+    records = TOURNAMENTS.archived_records(spark, write_inputs(tmp_path, tournament_docs=[{"body": b} for b in bodies]))
+    expected = [(None, '{"trname":"Cup"}'), *(("broken_document", body) for body in sorted(broken))]
+    assert tuples(records, "reason", "original") == expected

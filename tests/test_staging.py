@@ -1,5 +1,4 @@
 import json
-import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,10 +9,18 @@ from scrimlake.operators import merge
 from scrimlake.sources.store import Store
 from scrimlake.staging import load
 from scrimlake.staging.batches import stage_games_atomic
-from scrimlake.staging.snapshots import stage_snapshot_files
-from scrimlake.staging.tables import LINES, MATCHES, PLAYERS, SIDES, TEAMS, TOURNAMENTS
+from scrimlake.staging.tables import LINES, PLAYERS, SIDES, TEAMS
 from scrimlake.staging.views import Staging
-from tests.support import assert_same_rows, at, input_rows, sql_rows, tuples, write_inputs
+from tests.support import (
+    assert_same_rows,
+    at,
+    files_of,
+    input_rows,
+    small_files_session,
+    sql_rows,
+    tuples,
+    write_inputs,
+)
 
 ANA = {"player_name": "Ana", "champion": "Axe"}
 OWLS = {"team_name": "Owls", "region": "EU", "season": "S9", "split": "All"}
@@ -51,29 +58,48 @@ def test_a_stored_match_is_never_changed(spark, tmp_path, warehouse):
     assert tuples(stored, "match_name", "score") == [("A vs B", "-"), ("C", "1-0")]
 
 
-def test_a_load_rewrites_only_the_periods_that_it_touches(spark, tmp_path, warehouse):
-    def folders_after(session, folder, *crawls):
-        lines = [ANA | {"game_url": url, "scraped_at": at(days=day), "kills": day} for url, day in crawls]
-        load.stage_game_players(session, write_inputs(tmp_path / folder, raw_game_players=lines), warehouse)
-        return Store(spark, warehouse).folders(LINES.name)
+def test_a_load_replaces_only_the_files_in_which_a_row_changes(spark, tmp_path, warehouse):
+    def files_after(folder, lines):
+        delivered = write_inputs(tmp_path / folder, raw_game_players=lines)
+        load.stage_game_players(small_files_session(spark, 4), delivered, warehouse)
+        return files_of(spark, warehouse, LINES.name)
 
-    monthly = spark.newSession()
-    monthly.conf.set(load.PERIOD_SETTING, "yyyy-MM")
-    untouched, touched = folders_after(spark, "first", ("old", -400), ("recent", -5))
-    folders = folders_after(monthly, "second", ("recent", 3), ("new", 4))
-    assert untouched in folders and touched not in folders
-    assert [folder.rpartition("=")[2] for folder in folders] == ["2022", "2023-12", "2024-01"]
-    stored = Staging(spark, warehouse).read(LINES, "game_url", "kills")
-    assert tuples(stored) == [("new", 4), ("old", -400), ("recent", 3)]
+    lines = [ANA | {"game_url": f"g{game}", "player_name": name} for name in ("Ana", "Bo") for game in range(10)]
+    first = files_after("first", lines)
+    assert len(first) == 5
+    assert files_after("again", lines) == first
+    grown = files_after("new game", [ANA | {"game_url": "g55"}])
+    assert first < grown
+    corrected = files_after("corrected", [*lines, ANA | {"game_url": "g7", "kills": 9}])
+    assert (len(grown - corrected), len(corrected - grown)) == (1, 1)
+    stored = tuples(Staging(spark, warehouse).read(LINES, "kills", "game_url", "player_name"))
+    assert len(set(stored)) == len(stored) == 21 and stored[-2:] == [(0, "g9", "Bo"), (9, "g7", "Ana")]
 
 
-def test_a_period_that_is_no_plain_folder_name_still_finds_its_keys(spark, tmp_path, warehouse):
-    session = spark.newSession()
-    session.conf.set(load.PERIOD_SETTING, "yyyy/MM dd")
-    for day in (0, 5):
-        folder = write_inputs(tmp_path / str(day), raw_game_players=[ANA | {"scraped_at": at(days=day), "kills": day}])
-        stored = load.stage_game_players(session, folder, warehouse)
-    assert tuples(stored, "kills") == [(5,)]
+def test_small_loads_are_gathered_without_losing_a_correction(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "_CROWDED_FOLDERS", 3)
+    for day in range(6):
+        lines = [ANA | {"game_url": url, "scraped_at": at(days=day), "kills": day} for url in ("daily", f"g{day}")]
+        folder = write_inputs(tmp_path / str(day), raw_game_players=lines)
+        stored = load.stage_game_players(small_files_session(spark, 1), folder, warehouse)
+    assert tuples(stored, "game_url", "kills") == [("daily", 5), *((f"g{day}", day) for day in range(6))]
+    assert len(Store(spark, warehouse).folders(LINES.name)) <= 3
+
+
+def test_the_key_range_of_a_batch_reaches_the_scan(spark, hostile_dir, warehouse):
+    load.stage_game_players(spark, hostile_dir, warehouse)
+    wanted = spark.createDataFrame([("a",), ("b",)], "game_url string")
+    plan = merge.stored_matches(Store(spark, warehouse), LINES.name, wanted)._jdf.queryExecution().executedPlan()
+    assert "GreaterThanOrEqual(game_url,a), LessThanOrEqual(game_url,b)" in plan.toString()
+
+
+def test_a_percent_sign_in_dmg_pct_is_stripped_only_on_request(spark, tmp_path):
+    cells = {"absent": {}, "plain": {"dmg_pct": "25.5"}, "sign": {"dmg_pct": "25.5 %"}}
+    payloads = [json.dumps({"name": name, "season": "S9", "split": "All"} | cell) for name, cell in cells.items()]
+    folder = write_inputs(tmp_path, raw_players=[{"payload": text} for text in payloads])
+    for strip_dmg_pct, with_sign in ((False, None), (True, 25.5)):
+        stored = load.stage_players(spark, folder, strip_dmg_pct=strip_dmg_pct)
+        assert tuples(stored, "player_name", "dmg_pct") == [("absent", 0.0), ("plain", 25.5), ("sign", with_sign)]
 
 
 def test_json_numbers_and_absent_figures_differ_from_text_and_null(spark, tmp_path):
@@ -121,44 +147,3 @@ def test_reports_read_a_warehouse_as_they_read_the_archive(spark, hostile_dir, w
         job(spark, hostile_dir, warehouse)
     for report in (champion_win_rates, game_fetch_batches):
         assert_same_rows(report(spark, warehouse), sql_rows(hostile_dir, report.__name__))
-
-
-def write_snapshots(folder, modified_at, **files):
-    folder.mkdir(parents=True)
-    for name, content in files.items():
-        path = folder / f"{name}.json"
-        path.write_text(json.dumps(content, indent=4))
-        os.utime(path, (modified_at.timestamp(),) * 2)
-
-
-def test_snapshot_files_are_staged_in_order_of_time_and_place(spark, tmp_path, warehouse):
-    team = {"name": "Owls", "region": "EU", "season": "S9", "split": "All"}
-    match = {"match_name": "A vs B", "tournament": "Cup"}
-    write_snapshots(tmp_path / "files" / "later", at(days=2), teams=[team | {"k:d": "1.5"}, team | {"k:d": "2.5"}])
-    write_snapshots(
-        tmp_path / "files" / "night one",
-        at(days=1),
-        tournaments={"S9": [{"trname": "Cup", "avgtime": "1865"}]},
-        players=[{"name": "Ana", "season": "S9", "split": "Spring", "games": 12.9, "kda": None}],
-        teams=[team | {"k:d": "0.5"}],
-        matches=[match | {"date": "2024-01-01", "BO": 3, "game_urls": [["u", "v"]]}],
-        games=[{"team": "Owls", "result": "WIN", "bans": ["Axe"], "game_url": "u"}, {"team": "Lost"}],
-        players_game=[ANA | {"game_url": "u", "kills": 4}],
-    )
-    assert {row[1:] for row in tuples(stage_snapshot_files(spark, str(tmp_path / "files"), warehouse))} == {(1, 1)}
-    staging = Staging(spark, warehouse)
-    assert tuples(staging.read(TOURNAMENTS, "game_duration")) == [(3105,)]
-    assert tuples(staging.read(PLAYERS, "games", "kda", "gpm")) == [(12, None, 0.0)]
-    assert tuples(staging.read(TEAMS, "kda")) == [(2.5,)]
-    assert tuples(staging.read(MATCHES, "bo", "game_urls")) == [(3, ["u", "v"])]
-    assert tuples(staging.read(SIDES, "game_result", "bans")) == [("WIN", ["Axe"])]
-    assert tuples(staging.read(LINES, "kills")) == [(4,)]
-
-
-def test_a_cut_off_snapshot_file_changes_nothing(spark, tmp_path, warehouse):
-    write_snapshots(tmp_path / "files", at(days=1), games=[{"team": "Owls", "game_url": "u"}])
-    # This file is cut off on purpose.
-    (tmp_path / "files" / "players_game.json").write_text('[{"player_name": "Ana"}, {"player')
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        stage_snapshot_files(spark, str(tmp_path / "files"), warehouse)
-    assert Store(spark, warehouse).tables() == []

@@ -1,6 +1,5 @@
 import random
 import shutil
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +8,17 @@ from scrimlake.jobs import JOBS
 from scrimlake.sources.store import Store
 from scrimlake.staging.load import stage_game_players
 from scrimlake.streaming.crawler import stream_fetch_health
-from scrimlake.streaming.games import stream_game_players_upsert
-from tests.support import assert_same_rows, at, input_rows, sql_rows, tuples, write_inputs
+from scrimlake.streaming.games import stream_game_completion, stream_game_players_upsert
+from tests.support import (
+    assert_same_rows,
+    at,
+    files_of,
+    input_rows,
+    small_files_session,
+    sql_rows,
+    tuples,
+    write_inputs,
+)
 
 SOURCES = {
     "stream_game_players_upsert": ["raw_game_players"],
@@ -74,17 +82,26 @@ def test_a_stream_without_its_checkpoint_fails_instead_of_skipping_rows(spark, t
         stream_fetch_health(spark, folder, str(copy))
 
 
-def test_a_small_batch_leaves_the_table_files_alone_until_a_later_load(spark, hostile_dir, tmp_path, warehouse):
-    stage_game_players(spark, hostile_dir, warehouse)
-    before = Store(spark, warehouse).paths("players_data_staging")
+def test_a_small_batch_is_in_the_stored_files_at_once(spark, hostile_dir, tmp_path, warehouse):
+    stage_game_players(small_files_session(spark, 50), hostile_dir, warehouse)
+    before = files_of(spark, warehouse, "players_data_staging")
     known = next(row for row in input_rows(hostile_dir, "raw_game_players") if row["player_name"] and row["champion"])
     corrections = [known | {"record_id": 10**6, "scraped_at": at(days=999), "kills": 77}, {"record_id": 10**6 + 1}]
 
     streamed = stream_game_players_upsert(spark, write_inputs(tmp_path, raw_game_players=corrections), warehouse)
     store = Store(spark, warehouse)
-    assert store.paths("players_data_staging") == before and all(Path(path).exists() for path in before)
     assert streamed.where("kills = 77").count() == 1
+    assert_same_rows(spark.read.parquet(*store.paths("players_data_staging")).select(*streamed.columns), streamed)
+    assert len(before) > 5 and len(before - files_of(spark, warehouse, "players_data_staging")) == 1
     assert store.read("players_data_staging_rejects").where(f"arrival.id = {10**6 + 1}").count() == 1
-
     assert_same_rows(stage_game_players(spark, hostile_dir, warehouse), streamed)
-    assert not Store(spark, warehouse).has("players_data_staging_pending")
+
+
+def test_a_batch_replaces_only_the_state_of_its_own_games(spark, tmp_path, warehouse):
+    def files_after(sides):
+        stream_game_completion(small_files_session(spark, 2), write_inputs(tmp_path, raw_game_teams=sides), warehouse)
+        return [files_of(spark, warehouse, table) for table in ("game_members", "game_completion")]
+
+    before = files_after([{"game_url": f"g{game}", "team": "Owls"} for game in range(10)])
+    after = files_after([{"game_url": "g3", "team": "Newts"}, {"game_url": "g8", "team": "Owls"}])
+    assert [len(old - new) for old, new in zip(before, after)] == [0, 1]
