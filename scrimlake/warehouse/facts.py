@@ -14,13 +14,16 @@ from scrimlake.sources.store import open_store
 from scrimlake.staging.tables import LINES, MATCHES, SIDES, TOURNAMENTS
 from scrimlake.staging.views import Staging
 
+FACTS = "player_game_facts"
 FACT_COLUMNS = (
     *LINES.key,
     *("team_side", "player_role", "kills", "deaths", "assists", "cs", "gold_earned", "damage_dealt"),
     *("team", "game_result", "duration_seconds"),
     *("tournament_name", "match_date", "patch", "game_number", "season"),
 )
-_FROM_SIDE = ("team", "game_result", "duration_seconds")
+_FACT_SOURCES = (LINES, SIDES, MATCHES, TOURNAMENTS)
+# What a line can learn from its side, each with the side's own name for it.
+_FROM_SIDE = {name: name for name in ("team", "game_result", "duration_seconds")} | {"team_kills": "kills"}
 _FROM_MATCH = ("tournament_name", "match_date", "patch", "game_number")
 _FROM_TOURNAMENT = ("season", "region")
 
@@ -93,8 +96,11 @@ def line_facts(staging: Staging, *columns: str) -> DataFrame:
     """One row per staged line, with the given columns of the line, its side, its match and its tournament.
 
     Only the tables that supply one of the columns are read. What they know is first gathered
-    per game, so that the lines, by far the largest table, take part in a single join.
+    per game, so that the lines, by far the largest table, take part in a single join. A warehouse
+    whose stored facts have the columns, and are as new as its staging, needs no join at all.
     """
+    if set(columns) <= set(FACT_COLUMNS) and staging.store.marks.get(FACTS) == staging.folders(_FACT_SOURCES):
+        return staging.store.read(FACTS).select(*columns)
     of_side = [name for name in columns if name in _FROM_SIDE]
     of_match = [name for name in columns if name in _FROM_MATCH + _FROM_TOURNAMENT]
     of_line = [name for name in columns if name not in of_side + of_match]
@@ -117,7 +123,8 @@ def line_facts(staging: Staging, *columns: str) -> DataFrame:
 
 def _undisputed_sides(staging: Staging, columns: Sequence[str]) -> DataFrame:
     """Per game and team_side that exactly one team claims, an `entry` of that team_side and its columns."""
-    rows = staging.read(SIDES, "game_url", "team_side", *columns).dropna(subset="team_side")
+    rows = staging.read(SIDES, "game_url", "team_side", *(_FROM_SIDE[name] for name in columns))
+    rows = rows.toDF("game_url", "team_side", *columns).dropna(subset="team_side")
     sides = aggregate_by(rows, ["game_url", "team_side"], *named(side=F.max(F.struct(*columns)), teams=F.count("*")))
     return sides.where(F.col("teams") == 1).select("game_url", F.struct("team_side", "side").alias("entry"))
 
@@ -137,7 +144,8 @@ def player_game_facts(spark: SparkSession, data_dir: str, warehouse: str | None
     """Store the flat table for dashboards, partitioned by season: every line with its team and match.
 
     No line is lost or doubled. What isn't known of it is null, and so are its team and result if
-    several teams claim its side of the game.
+    several teams claim its side of the game. Reports on the warehouse read this table until staging changes.
     """
-    facts = line_facts(Staging(spark, data_dir), *FACT_COLUMNS)
-    return open_store(spark, warehouse).save("player_game_facts", facts, partition_by=["season"])
+    staging, store = Staging(spark, data_dir), open_store(spark, warehouse)
+    store.marks[FACTS] = staging.folders(_FACT_SOURCES)
+    return store.save(FACTS, line_facts(staging, *FACT_COLUMNS), partition_by=["season"])

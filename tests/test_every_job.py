@@ -2,19 +2,21 @@
 
 import contextlib
 import io
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from scrimlake.jobs import JOBS
+from scrimlake.operators import merge
 from scrimlake.staging.tables import STAGING_TABLES
+from tests.hostile import hostile_tables
 from tests.support import cluster_like_session, write_inputs
 
 # Reports that have a row per table or rule whatever the input holds.
 FIXED_ROWS = {
     "daily_refresh": 6,
-    "stage_snapshot_files": 6,
     "warehouse_load": 8,
     "stale_column_audit": 11,
     "dq_constraints": 13,
@@ -64,6 +66,29 @@ def test_job_on_empty_tables(empty_runs, name):
     assert len(rows) == FIXED_ROWS.get(name, 0)
 
 
+def test_plans_of_later_loads_into_a_warehouse_that_has_rows(
+    cluster_like, hostile_dir, tmp_path, warehouse, monkeypatch
+):
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def recording_writer(writer, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        create_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
+    # With batches that count as large, nothing at all may be broadcast.
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", -1)
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "2")
+    assert JOBS["warehouse_daily_update"](cluster_like, hostile_dir, warehouse).count() > 0
+    JOBS["stream_game_players_upsert"](cluster_like, write_inputs(tmp_path, **hostile_tables(seed=2)), warehouse)
+    JOBS["similar_players"](cluster_like, warehouse, neighbours=1, block_points=4).write.format("noop").save(
+        mode="append"
+    )
+    text = "".join(plans)
+    assert "FullOuter" in text and "LeftAnti" in text and "FlatMapGroupsInPandas" in text
+    assert re.findall("|".join([*UNFIT_OPERATORS, "SinglePartition"]), text) == []
+
+
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, tiny_dir):
     plan = plan_of(JOBS["champion_win_rates"](spark, tiny_dir))
     scanned = "".join(line for line in plan.splitlines() if line.startswith("ReadSchema"))

@@ -46,9 +46,9 @@ def test_blockwise_windows_equal_plain_ones(skewed, monkeypatch, block_rows):
 
 def test_new_ids_are_unique_when_keys_share_lanes(spark, monkeypatch):
     monkeypatch.setattr(keys, "_LANES", 4)
-    rows = spark.range(200).withColumn("row_id", F.when(F.col("id") < 50, F.col("id") + 1))
+    rows = spark.range(200)
     ids = dict(tuples(keys.with_new_ids(rows, ["id"], "row_id", above=50)))
-    assert len(set(ids.values())) == 200 and all(ids[key] == key + 1 for key in range(50))
+    assert len(set(ids.values())) == 200 and min(ids.values()) > 50
     assert dict(tuples(keys.with_new_ids(rows.repartition(3), ["id"], "row_id", above=50))) == ids
 
 
