@@ -13,13 +13,17 @@ from scrimlake.sources.inputs import read_input, stored_objects
 SUFFIX = ".csv"
 
 
-def dataset_files(objects: DataFrame) -> DataFrame:
-    """The object_key and body of every dataset: the CSV file with one tournament's players."""
-    return objects.where(F.col("object_key").endswith(SUFFIX)).select("object_key", "body")
+def dataset_files(objects: DataFrame, *columns: str) -> DataFrame:
+    """The object_key, body and given columns of every dataset: the CSV file with one tournament's players."""
+    return objects.where(F.col("object_key").endswith(SUFFIX)).select("object_key", "body", *columns)
 
 
-def key_of(dataset_name: Column | str) -> Column:
-    return F.concat(dataset_name, F.lit(SUFFIX))
+def dataset_name() -> Column:
+    return F.replace("object_key", F.lit(SUFFIX)).alias("dataset_name")
+
+
+def key_of(name: Column | str) -> Column:
+    return F.concat(name, F.lit(SUFFIX))
 
 
 def dataset_file(objects: DataFrame, name: str) -> DataFrame:
@@ -36,19 +40,18 @@ def dataset_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Only the keys are read. The suffix must be in lower case and at the very end.
     """
-    name = F.replace("object_key", F.lit(SUFFIX))
-    return dataset_files(stored_objects(spark, input_dir)).select("object_key", name.alias("dataset_name"))
+    return dataset_files(stored_objects(spark, input_dir)).select("object_key", dataset_name())
 
 
 @job
-def dataset_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+def dataset_lookup(spark: SparkSession, input_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Every dataset that a comparison asked for: found with so many players, unreadable, or not found.
 
     A file that is null or blank is unreadable, while one with just a header is found and has no
-    players.
+    players. `requests_dir` holds the table compare_requests, if the store's folder does not.
     """
     asked = (
-        read_input(spark, input_dir, "compare_requests")
+        read_input(spark, requests_dir or input_dir, "compare_requests")
         .select(F.explode(F.array("dataset_a", "dataset_b")).alias("dataset_name"))
         .dropna()
         .groupBy("dataset_name")

@@ -32,8 +32,8 @@ _HEADING_COLUMNS = ("Player", "Country")
 _PLAYER = ("object_key", "player_name")
 
 
-def _named_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    rows = dataset_rows(dataset_files(stored_objects(spark, input_dir)))
+def _named_rows(objects: DataFrame) -> DataFrame:
+    rows = dataset_rows(dataset_files(objects))
     return rows.withColumn("player_name", cell_under("Player")).where(F.col("player_name").isNotNull())
 
 
@@ -42,10 +42,18 @@ def _from_first_row(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return aggregate_by(rows.withColumn(name, value), _PLAYER, F.min_by(name, "row_no").alias(name))
 
 
-def _radar_figures(spark: SparkSession, input_dir: str) -> DataFrame:
+def radar_figures(objects: DataFrame) -> DataFrame:
     """Per dataset and player, a struct `figures` with one number per axis; 0 where there is none."""
     figures = {axis: F.coalesce(number(cell_under(header)), F.lit(0.0)) for axis, header in RADAR_HEADERS.items()}
-    return _from_first_row(_named_rows(spark, input_dir), "figures", record(**figures))
+    return _from_first_row(_named_rows(objects), "figures", record(**figures))
+
+
+def player_names(objects: DataFrame) -> DataFrame:
+    """Per dataset and player: name_no, first_row_no and row_count."""
+    names = _named_rows(objects).groupBy(*_PLAYER).agg(*named(first_row_no=F.min("row_no"), row_count=F.count("*")))
+    # A dataset is a single value of the input, so its names fit in one task.
+    name_no = F.row_number().over(Window.partitionBy("object_key").orderBy("first_row_no"))
+    return names.select(*_PLAYER, name_no.alias("name_no"), "first_row_no", "row_count")
 
 
 def _drawn(figures: Column, axis: str) -> Column:
@@ -59,11 +67,7 @@ def dataset_player_names(spark: SparkSession, input_dir: str) -> DataFrame:
     This is the list from which a visitor picks a player. `row_count` shows names that a file holds
     twice.
     """
-    rows = _named_rows(spark, input_dir)
-    names = rows.groupBy(*_PLAYER).agg(*named(first_row_no=F.min("row_no"), row_count=F.count("*")))
-    # A dataset is a single value of the input, so its names fit in one task.
-    name_no = F.row_number().over(Window.partitionBy("object_key").orderBy("first_row_no"))
-    return names.select(*_PLAYER, name_no.alias("name_no"), "first_row_no", "row_count")
+    return player_names(stored_objects(spark, input_dir))
 
 
 @job
@@ -78,7 +82,7 @@ def player_radar(spark: SparkSession, input_dir: str) -> DataFrame:
         record(subject=F.lit(axis), radar_value=_drawn(figures, axis), original_value=figures[axis])
         for axis in RADAR_HEADERS
     )
-    return _radar_figures(spark, input_dir).select(*_PLAYER, F.inline(F.array(*axes)))
+    return radar_figures(stored_objects(spark, input_dir)).select(*_PLAYER, F.inline(F.array(*axes)))
 
 
 @job
@@ -95,21 +99,21 @@ def player_detail(spark: SparkSession, input_dir: str) -> DataFrame:
 
     details = F.transform(F.filter(typed_cells(), lambda cell: ~cell.column_name.isin(*_HEADING_COLUMNS)), shown)
     return (
-        _from_first_row(_named_rows(spark, input_dir), "details", details)
+        _from_first_row(_named_rows(stored_objects(spark, input_dir)), "details", details)
         .select(*_PLAYER, F.posexplode("details").alias("index", "detail"))
         .select(*_PLAYER, "detail.column_name", (F.col("index") + 1).alias("display_no"), "detail.display_text")
     )
 
 
 @job
-def player_compare(spark: SparkSession, input_dir: str) -> DataFrame:
+def player_compare(spark: SparkSession, input_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Both players' radar axes for every comparison request whose two players are found.
 
     Each player is looked up in a dataset of their own, so players of different tournaments can be
-    compared.
+    compared. `requests_dir` holds the table compare_requests, if the store's folder does not.
     """
-    profiles = _radar_figures(spark, input_dir)
-    requests = read_input(spark, input_dir, "compare_requests")
+    profiles = radar_figures(stored_objects(spark, input_dir))
+    requests = read_input(spark, requests_dir or input_dir, "compare_requests")
     for side in "ab":
         wanted = requests.withColumns({"object_key": key_of(f"dataset_{side}"), "player_name": F.col(f"player_{side}")})
         requests = lookup(wanted, profiles.withColumnRenamed("figures", side), _PLAYER, "inner")

@@ -10,11 +10,11 @@ from scrimlake.functions.csv_text import csv_document, csv_table
 from scrimlake.functions.expressions import after_first, computed_once, named
 from scrimlake.operators.partitions import on_all_cores
 from scrimlake.registry import job
+from scrimlake.sources.inputs import TOURNAMENT_OBJECTS
 from scrimlake.sources.store import Store, open_store
 from scrimlake.staging.cleaning.players import typed_player_fields
 from scrimlake.staging.tables import accepted
 
-TOURNAMENT_OBJECTS = "tournament_csv_objects"
 TOURNAMENT_FILES = "tournament_csv"
 PLAYERS_FILES = "players_csv"
 
@@ -36,21 +36,20 @@ def tournament_csv_folder(store: Store, file_name: str) -> str:
     return f"{store.paths(TOURNAMENT_FILES)[0]}/file_name={found.folder}"
 
 
+def tournament_objects(pages: DataFrame) -> DataFrame:
+    """The CSV file of each tournament that has players, in the layout of bucket_files."""
+    body = csv_document(F.array_prepend("rows", F.col("header")))
+    return tournament_player_tables(pages).select(*named(object_key="file_name", modified_at="fetched_at", body=body))
+
+
 @job
 def tournament_csv_export(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write one CSV file per tournament from its newest player page, and return the written cells.
 
     `tournament_csv_folder` finds a file by its name. The files are also stored as the table
-    `tournament_csv_objects`, in the layout of the object store that the dataset jobs read.
+    `tournament_csv_objects`, which the dataset jobs read when they are given the warehouse.
     """
-    objects = tournament_player_tables(site_pages(spark, input_dir)).select(
-        *named(
-            object_key="file_name",
-            modified_at="fetched_at",
-            body=csv_document(F.array_prepend("rows", F.col("header"))),
-            folder=_folder_name(F.col("file_name")),
-        )
-    )
+    objects = tournament_objects(site_pages(spark, input_dir)).withColumn("folder", _folder_name(F.col("object_key")))
     store = open_store(spark, warehouse)
     store.write(TOURNAMENT_OBJECTS, objects)
     files = store.read(TOURNAMENT_OBJECTS).withColumnRenamed("object_key", "file_name")
@@ -72,12 +71,15 @@ def tournament_csv_export(spark: SparkSession, input_dir: str, warehouse: str |
 
 
 @job
-def players_csv_export(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
+def players_csv_export(
+    spark: SparkSession, input_dir: str, warehouse: str | None = None, strip_dmg_pct: bool = False
+) -> DataFrame:
     """Write the typed player figures of the later seasons as CSV, unmerged, and return them as read back.
 
     This is the flat file for spreadsheets. It has a row for each row of each fetched list, so a
     player on two pages comes twice and no name is rejected. Each run replaces the last.
+    `strip_dmg_pct` lets a dmg_pct have a percent sign.
     """
     pages = site_pages(spark, input_dir)
     rows = accepted(player_rows(in_scope(pages, player_list_scope(pages, EARLY_SEASONS))))
-    return open_store(spark, warehouse).save(PLAYERS_FILES, rows.select(*typed_player_fields()), "csv")
+    return open_store(spark, warehouse).save(PLAYERS_FILES, rows.select(*typed_player_fields(strip_dmg_pct)), "csv")
