@@ -96,15 +96,19 @@ def player_leaderboards(spark: SparkSession, data_dir: str, places: int = 10, mi
     return ranked.select("season", "player_role", "place", "player_name", "games", "kda")
 
 
+def season_trends(staging: Staging) -> DataFrame:
+    """Each player's main figures per season and split, with their change since the season before."""
+    figures = ("kda", "gpm", "winrate")
+    return season_changes(staging.read(PLAYERS, *PLAYERS.key, *figures), ("player_name", "split"), figures)
+
+
 @job
 def player_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season-over-season change of each player's KDA, gold per minute and win rate, per split.
 
     The comparison is with the player's previous numbered season in that split, even across a gap.
     """
-    figures = ("kda", "gpm", "winrate")
-    seasons = Staging(spark, data_dir).read(PLAYERS, *PLAYERS.key, *figures)
-    return season_changes(seasons, ("player_name", "split"), figures)
+    return season_trends(Staging(spark, data_dir))
 
 
 @job

@@ -26,7 +26,8 @@ def series_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a team goes on to win a series from each score at which another game was played.
 
     It counts the decided matches of at least best of 3 in which every listed game is staged
-    with one of the two teams as its winner. Each is seen from both teams' views.
+    with one of the two teams as its winner, and whose games fit the series: the match's winner gets
+    the wins that it needs in the last game, and the loser never does. Each is seen from both teams' views.
     """
     staging = Staging(spark, data_dir)
     listed = (
@@ -39,10 +40,14 @@ def series_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     won_by = {team: F.col("game_winner").eqNullSafe(F.col(team)) for team in ("team1", "team2")}
+    needed = (F.col("bo").cast("bigint") + 1) / 2
+    to_winner = F.col("game_winner").eqNullSafe(F.col("winner"))
+    ends_in_time = (F.count_if(to_winner).over(whole) == needed) & F.last(to_winner).over(whole)
+    fits = ends_in_time & (F.count_if(~to_winner).over(whole) < needed)
     games = lookup(listed, _game_winners(staging), "game_url").select(
         F.col("bo").alias("best_of"),
         (F.col("winner") == F.col("team1")).alias("team1_won"),
-        F.every(won_by["team1"] | won_by["team2"]).over(whole).alias("is_complete"),
+        (F.every(won_by["team1"] | won_by["team2"]).over(whole) & fits).alias("is_complete"),
         *(F.count_if(won).over(earlier).cast("int").alias(f"{team}_games") for team, won in won_by.items()),
     )
     views = F.array(

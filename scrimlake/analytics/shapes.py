@@ -50,3 +50,14 @@ def season_changes(rows: DataFrame, group: Sequence[str], figures: Sequence[str]
 
     seasons = with_previous_season(rows, group, *figures)
     return seasons.select(*group, "season", "prev_season", *figures, *map(change, figures))
+
+
+def figure_by_figure(pairs: DataFrame, figures: Sequence[str], name: str) -> DataFrame:
+    """Turn each row with structs `a` and `b` into one per figure: subject, value_a, value_b and leader.
+
+    The leader is NAME_a or NAME_b, and null if the values are equal or one is missing.
+    """
+    subjects = (record(subject=F.lit(figure), value_a=f"a.{figure}", value_b=f"b.{figure}") for figure in figures)
+    a, b = F.col("value_a"), F.col("value_b")
+    leader = F.when(a > b, F.col(f"{name}_a")).when(b > a, F.col(f"{name}_b"))
+    return pairs.select("*", F.inline(F.array(*subjects))).withColumn("leader", leader)

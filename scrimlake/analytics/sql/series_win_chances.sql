@@ -17,6 +17,9 @@ WITH winners AS (
     WINDOW series AS (PARTITION BY match_name, tournament_name, match_date, team),
         so_far AS (PARTITION BY match_name, tournament_name, match_date, team ORDER BY game_number)
     QUALIFY bool_and(coalesce(game_winner IN (team, opponent), false)) OVER series
+        AND 2 * count_if(game_winner = winner) OVER series - 1 = bo
+        AND count(*) OVER series <= bo
+        AND arg_max(game_winner, game_number) OVER series = winner
 )
 SELECT best_of, own_games, opponent_games, count(*) AS series, count(*) FILTER (won) AS wins,
     100 * wins / series AS win_pct

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.analytics.shapes import season_changes, win_record
+from scrimlake.analytics.shapes import figure_by_figure, season_changes, win_record
 from scrimlake.functions.expressions import named, record
 from scrimlake.functions.measures import is_win, percent
 from scrimlake.functions.text import distinct_names, non_empty
@@ -95,11 +95,8 @@ def rival_comparisons(staging: Staging) -> DataFrame:
     for side in "ab":
         own = profiles.withColumnsRenamed({"team_name": f"team_{side}", "profile": side})
         pairs = lookup(pairs, own, [f"team_{side}", "season"], "inner")
-    subjects = (record(subject=F.lit(name), value_a=f"a.{name}", value_b=f"b.{name}") for name in _COMPARED_FIGURES)
-    lead = F.col("value_a") - F.col("value_b")
-    return pairs.select("season", "team_a", "team_b", F.inline(F.array(*subjects))).withColumn(
-        "leader", F.when(lead > 0, F.col("team_a")).when(lead < 0, F.col("team_b"))
-    )
+    compared = figure_by_figure(pairs, _COMPARED_FIGURES, "team")
+    return compared.select("season", "team_a", "team_b", "subject", "value_a", "value_b", "leader")
 
 
 @job

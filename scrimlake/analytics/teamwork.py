@@ -10,11 +10,12 @@ from scrimlake.operators.joins import lookup
 from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.staging.views import Staging
-from scrimlake.vocabulary import LINES_PER_SIDE
+from scrimlake.vocabulary import KILL_LINE, LINES_PER_SIDE
 from scrimlake.warehouse.facts import line_facts
 
 _SIDE = ("game_url", "team_side")
-_SHARED_FIGURES = ("kills", "damage_dealt", "gold_earned")
+# The shares whose whole is the sum of the side's lines, each with its figure.
+_SUMMED_SHARES = {"damage": "damage_dealt", "gold": "gold_earned"}
 # The per-minute measures of vision, each with its figure.
 _VISION_RATES = {"vspm": "vision_score", "wpm": "wards_placed", "wcpm": "wards_killed"}
 
@@ -24,30 +25,33 @@ def player_team_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and tournament, the share in the team's kills, damage and gold, and vision per minute.
 
     The site shows such figures only per split. Here they are worked out from the games, as
-    ratios of totals. A share counts the games in which the figure is known for the whole side.
+    ratios of totals, and each share comes with the number of games behind it. A share counts only
+    sides with exactly five lines, and only lines whose figure lies between 0 and the team's.
+
+    Kill participation is measured against the kills staged for the team. It leaves out a line of
+    0/0/0, which is how an unreadable one is stored. Damage and gold must be known for all five lines.
     """
-    columns = ("player_name", "tournament_name", "duration_seconds", "assists", *_VISION_RATES.values())
-    facts = line_facts(Staging(spark, data_dir), *_SIDE, *_SHARED_FIGURES, *columns)
+    figures = (*KILL_LINE, "team_kills", *_SUMMED_SHARES.values(), *_VISION_RATES.values(), "duration_seconds")
+    facts = line_facts(Staging(spark, data_dir), *_SIDE, "player_name", "tournament_name", *figures)
     lines = materialize(facts.dropna(subset="tournament_name"))
     sides = lines.groupBy(*_SIDE).agg(
-        *(F.when(F.count(name) == F.count("*"), F.sum(name)).alias(f"side_{name}") for name in _SHARED_FIGURES)
+        (F.count("*") == LINES_PER_SIDE).alias("is_complete"),
+        *(F.when(F.count(name) == F.count("*"), F.sum(name)).alias(f"team_{name}") for name in _SUMMED_SHARES.values()),
     )
 
-    def share(own: Column, figure: str) -> Column:
-        of_side = F.col(f"side_{figure}").cast("double")
-        return percent(F.sum(F.when(of_side.isNotNull(), own)), F.sum(of_side))
+    def share(name: str, own: Column, whole: Column) -> list[Column]:
+        counts = F.col("is_complete") & own.between(0, whole)
+        ratio = percent(F.sum(F.when(counts, own)), F.sum(F.when(counts, whole.cast("double"))))
+        return [ratio.alias(f"{name}_pct"), F.count_if(counts).alias(f"{name}_games")]
 
-    return (
-        lookup(lines, sides, _SIDE)
-        .groupBy("player_name", "tournament_name")
-        .agg(
-            F.count("*").alias("games"),
-            share(F.col("kills").cast("bigint") + F.col("assists"), "kills").alias("kill_participation_pct"),
-            share(F.col("damage_dealt"), "damage_dealt").alias("damage_pct"),
-            share(F.col("gold_earned"), "gold_earned").alias("gold_pct"),
-            *(per_minute(figure).alias(rate) for rate, figure in _VISION_RATES.items()),
-        )
-    )
+    is_readable = F.array(*KILL_LINE) != F.lit([0, 0, 0])
+    takedowns = F.when(is_readable, F.col("kills").cast("bigint") + F.col("assists"))
+    shares = share("kill_participation", takedowns, F.col("team_kills"))
+    for name, figure in _SUMMED_SHARES.items():
+        shares += share(name, F.col(figure), F.col(f"team_{figure}"))
+    rates = (per_minute(figure).alias(rate) for rate, figure in _VISION_RATES.items())
+    players = lookup(lines, sides, _SIDE).groupBy("player_name", "tournament_name")
+    return players.agg(F.count("*").alias("games"), *shares, *rates)
 
 
 @job

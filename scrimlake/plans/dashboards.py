@@ -1,4 +1,4 @@
-"""The tables behind the dashboard pages: player performance, comparisons and tournament trends.
+"""The tables behind the dashboard pages: performance, comparisons, and the trends of players and tournaments.
 
 Ratios don't add up, so a dashboard cannot derive a season's KDA from its tournaments' KDAs. The
 performance tables therefore hold every measure for every setting of the page's filters, with
@@ -8,6 +8,8 @@ performance tables therefore hold every measure for every setting of the page's
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimlake.analytics.opponents import LANE_COLUMNS, opponent_comparisons
+from scrimlake.analytics.players import season_trends
 from scrimlake.analytics.teams import rival_comparisons
 from scrimlake.analytics.tournaments import regional_trends
 from scrimlake.functions.expressions import named, record
@@ -19,6 +21,7 @@ from scrimlake.registry import job
 from scrimlake.session import side_by_side
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
+from scrimlake.staging.tables import PLAYERS
 from scrimlake.staging.views import Staging
 from scrimlake.vocabulary import KILL_LINE
 from scrimlake.warehouse.facts import line_facts
@@ -77,16 +80,20 @@ def performance(lines: DataFrame, subject: str) -> DataFrame:
 def bi_report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh all dashboard tables in one commit, and return the rows of the performance pages.
 
-    The tables are report_player_performance, report_champion_performance, report_team_comparison
-    and report_tournament_trends, so a dashboard never shows pages of different ages.
+    The tables are report_player_performance, report_champion_performance, report_player_comparison,
+    report_team_comparison, report_player_trends and report_tournament_trends, so a dashboard never
+    shows pages of different ages.
     """
     staging = Staging(spark, data_dir)
     store = open_store(spark, warehouse)
-    facts = line_facts(staging, *PERFORMANCE_PAGES.values(), *FILTERS, *_FIGURES)
+    facts = line_facts(staging, *dict.fromkeys([*PERFORMANCE_PAGES.values(), *FILTERS, *_FIGURES, *LANE_COLUMNS]))
     with side_by_side(spark) as start:
         lines = start(materialize, facts.withColumn("player_role", valid_role("player_role")))
         start(store.write, report_table("team_comparison"), rival_comparisons(staging))
         start(store.write, report_table("tournament_trends"), regional_trends(staging))
+        staging.merge_once(PLAYERS)
+        start(store.write, report_table("player_trends"), season_trends(staging))
+        start(store.write, report_table("player_comparison"), opponent_comparisons(staging, lines.result()))
         for page, subject in PERFORMANCE_PAGES.items():
             start(store.write, report_table(page), performance(lines.result(), subject), "parquet", ["filter_level"])
     store.commit()

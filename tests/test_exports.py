@@ -1,14 +1,19 @@
 import csv
+import io
 import re
 from pathlib import Path
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from scrimlake.crawl.worklists import tournament_keyword_filter
+from scrimlake.datasets.cells import dataset_records
+from scrimlake.datasets.objects import dataset_catalogue, dataset_lookup
+from scrimlake.datasets.profiles import dataset_player_names, player_compare, player_detail, player_radar
 from scrimlake.plans.dashboards import bi_report_refresh
 from scrimlake.plans.exports import players_csv_export, tournament_csv_export, tournament_csv_folder
+from scrimlake.plans.publish import player_pages_publish
 from scrimlake.sources.store import Store
 from tests import plain_pages
-from tests.support import assert_same_rows, sql_rows, write_inputs
+from tests.support import assert_same_rows, files_of, input_rows, sql_rows, tuples, write_inputs
 
 
 def tournament_tables(folder):
@@ -59,6 +64,62 @@ def test_a_rerun_replaces_a_tournament_file(spark, tmp_path, warehouse):
         assert read_csv_folder(tournament_csv_folder(Store(spark, warehouse), "Cup.csv")) == [["Player"], [player]]
 
 
+def tournament_page(tournament, player, kda):
+    html = f"<table class='playerslist'><tr><th>Name<th>KDA<tr><td><a>{player}</a><td>{kda}</table>"
+    return {"kind": "tournament_players", "url": f"/split-ALL/tournament-{quote(tournament)}/", "html": html}
+
+
+def test_the_player_pages_read_exported_files(spark, tmp_path, warehouse):
+    pages = [tournament_page("Élite 별", 'Bo, "II"', 120), tournament_page("_Hidden", "Ana", 2.5)]
+    request = {"dataset_a": "Élite 별", "player_a": 'Bo, "II"', "dataset_b": "_Hidden", "player_b": "Ana"}
+    folder = write_inputs(tmp_path, site_pages=pages, compare_requests=[request])
+    tournament_csv_export(spark, folder, warehouse)
+    assert tuples(dataset_catalogue(spark, warehouse)) == [("_Hidden.csv", "_Hidden"), ("Élite 별.csv", "Élite 별")]
+    assert tuples(dataset_records(spark, warehouse), "cell_text") == [("120",), ("2.5",), ("Ana",), ('Bo, "II"',)]
+    radar = player_radar(spark, warehouse).where("subject = 'KDA'")
+    assert tuples(radar, "player_name", "radar_value") == [("Ana", 2.5), ('Bo, "II"', 100.0)]
+    assert tuples(player_detail(spark, warehouse), "display_text") == [("120.00",), ("2.50",)]
+    assert tuples(dataset_lookup(spark, warehouse, folder), "lookup_status") == [("found",), ("found",)]
+    assert tuples(player_compare(spark, warehouse, folder).where("subject = 'KDA'")) == [(1, "KDA", 100, 2.5, 120, 2.5)]
+
+
+def test_publishing_replaces_adds_and_keeps_objects(spark, tmp_path, warehouse):
+    def served(folder):
+        return tuples(player_pages_publish(spark, folder, warehouse), "dataset_name", "origin", "player_name", "kda")
+
+    bodies = {"Down.csv": "Player,KDA\nOld,1\n", "Cup.csv": "Player\nOld\n", "Bare.csv": "Player\n", "note.json": "{}"}
+    down = tournament_page("Down", "Lost", 0) | {"http_status": 503}
+    first = write_inputs(
+        tmp_path / "first",
+        bucket_files=[{"object_key": key, "body": body} for key, body in bodies.items()],
+        site_pages=[tournament_page("Cup", "Ana", 2), tournament_page(".New", "Bo", 3), down],
+    )
+    kept = [("Bare", "kept", "", None), ("Cup", "replaced", "Ana", 2.0), ("Down", "kept", "Old", 1.0)]
+    assert served(first) == [(".New", "added", "Bo", 3.0), *kept]
+    assert tuples(Store(spark, warehouse).read("player_page_objects_rejects"), "reason") == [("http_503",)]
+    files = files_of(spark, warehouse, "player_page_objects")
+    assert served(first) == [(".New", "added", "Bo", 3.0), *kept]
+    assert files_of(spark, warehouse, "player_page_objects") == files
+
+    second = write_inputs(tmp_path / "second", site_pages=[tournament_page(".New", "Cy", 4)])
+    assert served(second) == [(".New", "added", "Cy", 4.0), *kept]
+    assert dataset_catalogue(spark, warehouse).count() == 4
+
+
+def test_published_profiles_are_those_of_a_bucket_that_holds_the_exports(spark, input_dir, tmp_path):
+    bodies = {file["object_key"]: file["body"] for file in input_rows(input_dir, "bucket_files")}
+    for name, table in tournament_tables(input_dir).items():
+        csv.writer(text := io.StringIO(), quoting=csv.QUOTE_ALL).writerows(table)
+        bodies[name] = text.getvalue()
+    bucket = write_inputs(tmp_path, bucket_files=[{"object_key": key, "body": body} for key, body in bodies.items()])
+    published = player_pages_publish(spark, input_dir)
+    players, player = published.where("name_no IS NOT NULL"), ("object_key", "player_name")
+    assert set(tuples(published, "object_key", "dataset_name")) == set(tuples(dataset_catalogue(spark, bucket)))
+    assert tuples(players, *player, "name_no") == tuples(dataset_player_names(spark, bucket), *player, "name_no")
+    first_bloods = player_radar(spark, bucket).where("subject = 'FB'")
+    assert tuples(players, *player, "fb") == tuples(first_bloods, *player, "original_value")
+
+
 def test_flat_player_export_survives_the_trip_through_csv(spark, input_dir):
     seasons, splits = plain_pages.player_scope(input_dir)
     rows = [row for row in plain_pages.players(input_dir) if row["season"] in seasons[3:] and row["split"] in splits]
@@ -79,3 +140,5 @@ def test_dashboard_refresh_publishes_every_page(spark, hostile_dir, warehouse):
     store = Store(spark, warehouse)
     assert_same_rows(store.read("report_team_comparison"), sql_rows(hostile_dir, "team_compare"))
     assert_same_rows(store.read("report_tournament_trends"), sql_rows(hostile_dir, "tournament_trends"))
+    assert_same_rows(store.read("report_player_comparison"), sql_rows(hostile_dir, "player_opponent_compare"))
+    assert_same_rows(store.read("report_player_trends"), sql_rows(hostile_dir, "player_season_trend"))
