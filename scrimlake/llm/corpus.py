@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType
 
 from scrimlake.functions.expressions import named
 from scrimlake.llm.arrays import slices
+from scrimlake.operators.joins import lookup
 from scrimlake.operators.partitions import on_all_cores
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -59,6 +60,15 @@ def unpacked(rows: DataFrame, **findings: Column | str) -> DataFrame:
     return rows.select(*columns, *named(**findings))
 
 
+def per_document(rows: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows to small notes, one per KEY at most.
+
+    The notes grow with the corpus, so they are never broadcast. Each partition hashes its share of
+    them, which also spares it from sorting the texts.
+    """
+    return lookup(rows, notes.hint("shuffle_hash"), KEY, how)
+
+
 def in_slices(
     measure: Callable[[pa.Array], Sequence | pa.Array], result: str, size: int = SLICE_SIZE
 ) -> Callable[[Column], Column]:

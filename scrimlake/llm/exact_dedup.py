@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named
-from scrimlake.llm.corpus import BLANK, KEY, ROW, document_key, packed, unpacked, without
+from scrimlake.llm.corpus import BLANK, KEY, ROW, document_key, packed, per_document, unpacked, without
 from scrimlake.operators.joins import lookup
 from scrimlake.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def find_exact_copies(docs: DataFrame, normalise: TextRule = without_blanks, dig
     `group_size` and share their verdict; `drop_exact_copies` keeps one of them. Different texts
     that tie in length and id are ordered by their hash.
     """
-    rows = packed(docs, **document_key()).join(_verdicts(docs, normalise, digest), KEY, "left")
+    rows = per_document(packed(docs, **document_key()), _verdicts(docs, normalise, digest))
     return unpacked(
         rows,
         keep_id=F.when(F.col("kept").isNull(), F.col(ROW)["doc_id"]).otherwise(F.col("keep_id")),
@@ -52,7 +52,7 @@ def _verdicts(docs: DataFrame, normalise: TextRule, digest: TextRule) -> DataFra
     digests = materialize(docs.select(*named(**document_key(), digest=digest(normalise(text)))))
     shared = digests.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     suspects = materialize(lookup(digests, shared, "digest", "inner").distinct())
-    texts = lookup(docs.select("doc_id", "text", *named(**document_key())), suspects, KEY, "inner")
+    texts = per_document(docs.select("doc_id", "text", *named(**document_key())), suspects, "inner")
     members = materialize(texts.select(*KEY, "doc_id", "digest", *named(content=normalise(text), rank=-F.length(text))))
 
     # Every task reduces its members to one row per content first, so a huge group costs one row per task.
