@@ -50,7 +50,7 @@ class Level:
 
 @dataclass(frozen=True)
 class Recipe:
-    """A mix of `tokens` tokens, or else of `corpus_share` times the corpus, that reads no document over `max_epochs` times."""
+    """A mix of `tokens` tokens, or else of `corpus_share` times the corpus, in `max_epochs` at most of any leaf."""
 
     levels: Sequence[Level]
     tokens: int | None = None

@@ -68,7 +68,8 @@ WITH lines AS (
     FROM runs WHERE last_no IS NOT NULL QUALIFY row_number() OVER (PARTITION BY three ORDER BY doc_id, first_no) > 1
 ), staying AS (
     SELECT doc_id, count(*) AS line_count, string_agg(line, chr(10) ORDER BY line_no) AS rest
-    FROM lines ANTI JOIN (SELECT doc_id, unnest(range(first_no, last_no + 1)) AS line_no FROM later) USING (doc_id, line_no)
+    FROM lines
+    ANTI JOIN (SELECT doc_id, unnest(range(first_no, last_no + 1)) AS line_no FROM later) USING (doc_id, line_no)
     GROUP BY doc_id
 )
 SELECT doc_id, coalesce(len(string_split(text, chr(10))), 0) AS n_lines,

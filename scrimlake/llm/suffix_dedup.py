@@ -94,7 +94,8 @@ def _sort(fragments: DataFrame, plan: SuffixPass) -> DataFrame:
     parcels = _map_rows(
         fragments, lambda rows: plan.parcels(rows, TaskContext.get().partitionId()), "bucket int, parcel binary"
     )
-    return materialize(_map_rows(parcels.repartition("bucket").sortWithinPartitions("bucket"), plan.findings, _FINDINGS))
+    exchanged = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    return materialize(_map_rows(exchanged, plan.findings, _FINDINGS))
 
 
 def _map_rows(rows: DataFrame, work: Callable[[Iterable[tuple]], Iterable[tuple]], columns: str) -> DataFrame:

@@ -165,7 +165,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
         strength=_strength(clean + clean_aside, toxic + toxic_aside, sum(totals[::2]), sum(totals[1::2])),
         is_confirmed=_strength(clean, toxic, *totals[:2]).isNotNull(),
     )
-    chosen = tallies.groupBy("term").agg(*evidence).dropna().orderBy(F.desc("strength"), "term").limit(max_terms).toArrow()
+    telling = tallies.groupBy("term").agg(*evidence).dropna()
+    chosen = telling.orderBy(F.desc("strength"), "term").limit(max_terms).toArrow()
     return chosen["term"].combine_chunks().cast(pa.string()), chosen["is_confirmed"].to_numpy()
 
 

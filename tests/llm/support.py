@@ -36,8 +36,9 @@ def frame(spark: SparkSession, texts: Iterable[str | None | dict], partitions: i
     return spark.createDataFrame(documents(texts)).repartition(partitions)
 
 
-def labels_frame(spark: SparkSession, labels: Iterable[int | None]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"doc_id": range(len(labels)), "label": labels}, pa.schema({"doc_id": "int64", "label": "int32"})))
+def labels_frame(spark: SparkSession, labels: list[int | None]) -> DataFrame:
+    schema = pa.schema({"doc_id": "int64", "label": "int32"})
+    return spark.createDataFrame(pa.table({"doc_id": range(len(labels)), "label": labels}, schema))
 
 
 def write_corpus(folder: Path, texts: Iterable[str | None | dict], labels: Iterable[dict] = ()) -> str:

@@ -36,7 +36,11 @@ def test_repeated_rows_null_ids_and_one_id_with_two_texts(spark):
         ("b", 1, 1, 1, True),
         ("c", None, None, 1, True),
     ]
-    assert tuples(drop_exact_copies(docs), "text", "doc_id", "source") == [("a", 1, "x"), ("b", 1, "x"), ("c", None, "x")]
+    assert tuples(drop_exact_copies(docs), "text", "doc_id", "source") == [
+        ("a", 1, "x"),
+        ("b", 1, "x"),
+        ("c", None, "x"),
+    ]
 
 
 def test_another_normalisation(spark):

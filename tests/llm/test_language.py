@@ -38,7 +38,12 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 
 def test_spans_of_a_mixed_text(spark, model):
-    parts = [("de", SAMPLES["de"]), ("en", f"{SAMPLES['en']}. {SAMPLES['en'].upper()}"), ("ru", "дом"), ("hi", "माँ के")]
+    parts = [
+        ("de", SAMPLES["de"]),
+        ("en", f"{SAMPLES['en']}. {SAMPLES['en'].upper()}"),
+        ("ru", "дом"),
+        ("hi", "माँ के"),
+    ]
     text = "😀 İ " + " 42, ".join(part for _, part in parts) + "!"
     (row,) = in_order(identify_languages(frame(spark, [text]), model))
     parts[0] = ("de", f"İ {SAMPLES['de']}")
@@ -72,7 +77,9 @@ def test_too_many_languages_are_refused(spark):
 
 
 def test_held_out_documents_teach_nothing(spark, tmp_path):
-    rows = by_id(language_id(spark, write_corpus(tmp_path, [{"text": f"word {'x' * n}", "lang": str(n)} for n in range(12)])))
+    rows = by_id(
+        language_id(spark, write_corpus(tmp_path, [{"text": f"word {'x' * n}", "lang": str(n)} for n in range(12)]))
+    )
     held_out = {str(doc_id) for doc_id, row in rows.items() if row["held_out"]}
     assert held_out
     assert not held_out & {row["lang_pred"] for row in rows.values()}

@@ -38,7 +38,9 @@ def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     assert tuples(cleaned, "doc_id", "text") == [(None, ""), (7, "a\nb\nc"), (7, "a\nb\nc")]
 
 
-@pytest.mark.parametrize(("min_run", "gram", "alphabet"), [(1, 1, "abcdefgh"), (3, 2, "abcdefg"), (6, 2, "abc"), (4, 1, "abcd")])
+@pytest.mark.parametrize(
+    ("min_run", "gram", "alphabet"), [(1, 1, "abcdefgh"), (3, 2, "abcdefg"), (6, 2, "abc"), (4, 1, "abcd")]
+)
 def test_winnowing_misses_no_run(cluster_like, min_run, gram, alphabet):
     chance = random.Random(min_run)
     texts = ["\n".join(chance.choices([*alphabet, ""], k=chance.randrange(25))) for _ in range(60)]
@@ -53,4 +55,6 @@ def test_a_text_of_very_many_lines(spark):
 
 
 def test_equals_sql(spark, sample_dir):
-    assert_same_rows(line_dedup(spark, sample_dir).drop("removed_runs"), sql_rows(sample_dir, TEXTS_WITHOUT_REPEATED_LINES))
+    assert_same_rows(
+        line_dedup(spark, sample_dir).drop("removed_runs"), sql_rows(sample_dir, TEXTS_WITHOUT_REPEATED_LINES)
+    )

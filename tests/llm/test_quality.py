@@ -38,7 +38,9 @@ def test_held_out_documents_are_judged_well_and_with_honest_probabilities(spark,
     docs, labels = read_documents(spark, large_dir), read_labels(spark, large_dir, "quality")
     is_test = F.col("doc_id") % 3 == 0
     model = train_quality_model(docs, labels.where(~is_test))
-    rows = rows_of(judge_quality(docs.join(labels.where(is_test), "doc_id"), model).where("NOT base_failed").drop("text"))
+    rows = rows_of(
+        judge_quality(docs.join(labels.where(is_test), "doc_id"), model).where("NOT base_failed").drop("text")
+    )
     assert np.mean([row["kept"] for row in rows if row["label"]]) > 0.995
     assert np.mean([row["kept"] for row in rows if not row["label"]]) < 0.05
     assert np.mean([(row["quality"] - row["label"]) ** 2 for row in rows]) < 0.01

@@ -43,7 +43,9 @@ def test_links_connect_what_all_close_pairs_would(cluster_like, max_distance, bl
     for size in (250, 20, 20, 5, 1, 1):
         cloud = [chance.getrandbits(64)]
         while len(cloud) < size:
-            cloud.append(chance.choice(cloud[:9]) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5))))
+            cloud.append(
+                chance.choice(cloud[:9]) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5)))
+            )
         values |= {value - 2**63 for value in cloud}
     fingerprints = cluster_like.createDataFrame([(value,) for value in values], "fingerprint bigint")
     links = tuples(close_links(fingerprints, max_distance, blocks, tile_size))

@@ -60,7 +60,9 @@ def test_the_loser_tree_never_compares_a_known_prefix_again(monkeypatch):
 
 
 @settings(max_examples=300, deadline=None)
-@given(texts=st.lists(st.text("ab", max_size=50).map(str.encode), max_size=8), window=st.integers(1, 12), data=st.data())
+@given(
+    texts=st.lists(st.text("ab", max_size=50).map(str.encode), max_size=8), window=st.integers(1, 12), data=st.data()
+)
 def test_one_pass_covers_exactly_the_repeated_windows(texts, window, data):
     plan = SuffixPass(window, data.draw(st.integers(1, window)), capacity=1000, buckets=3)
     parcels = [parcel for doc_id, text in enumerate(texts) for parcel in plan.parcels([(doc_id, 0, 0, text)], doc_id)]

@@ -89,4 +89,6 @@ def test_held_out_accuracy(spark, large_dir):
     assert np.mean([row["predicted"] for row in tests if row["toxic"]]) > 0.9
     assert np.mean([row["predicted"] for row in tests if row["toxic"] and row["quality"]]) > 0.95
     assert np.mean([row["predicted"] for row in tests if not row["toxic"]]) < 0.01
-    assert np.mean([row["score"] for row in tests]) == pytest.approx(np.mean([row["toxic"] for row in tests]), abs=0.015)
+    assert np.mean([row["score"] for row in tests]) == pytest.approx(
+        np.mean([row["toxic"] for row in tests]), abs=0.015
+    )
