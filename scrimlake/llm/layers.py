@@ -155,6 +155,7 @@ class Inflater:
 
     def __init__(self, allowance: int) -> None:
         self._allowance = allowance
+        self.unpacked = 0
         self.refused = False
 
     def layers(self, layer: Layer) -> Iterator[Layer]:
@@ -178,4 +179,5 @@ class Inflater:
             self._allowance -= len(unpacked)
             content += unpacked
             place += len(feed) - len(reader.unused_data)
+        self.unpacked += len(content)
         return content, place

@@ -17,6 +17,12 @@ from scrimlake.llm.layers import Inflater, Layer, base64_layers, unescaped_layer
 
 _FINDINGS = "secrets array<struct<kind: string, start: bigint, end: bigint, layers: array<string>>>, too_large boolean"
 
+# Real nestings decode to a few times their own size. Only an escape that escapes itself thousands of
+# times gets near these limits, in characters; mapping a span costs a few more for each level.
+_FREE_WORK = 1 << 20
+_WORK_PER_CHARACTER = 32
+_WORK_PER_LEVEL = 16
+
 
 class Rule(NamedTuple):
     """A kind of secret: the leftmost, non-overlapping matches whose `group` has `min_length` characters."""
@@ -50,8 +56,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_inflated_by
     on several ways is listed once, with the fewest layers. Inside compressed data a secret's span
     is that of the whole stream.
 
-    A text whose compressed streams unpack to more than `max_inflated_bytes` is taken for a
-    decompression bomb. It is scanned without the streams that do not fit and marked `too_large`.
+    A text is marked `too_large` if it is a bomb: its compressed streams unpack to more than
+    `max_inflated_bytes`, or its layers add up to over a million characters plus 32 times its unpacked
+    size. The layers that fit, shallow ones first, are still scanned, and the text itself always is.
 
     Null and empty texts have no secrets. Repeated rows are scanned each on its own.
     """
@@ -62,13 +69,18 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_inflated_by
 def _scan(text: str, rules: Sequence[Rule], max_inflated_bytes: int) -> tuple[list[tuple], bool]:
     inflater = Inflater(max_inflated_bytes)
     found: dict[tuple[int, int, int], list[str]] = {}
+    work, too_large = 0, False
     for layer in _layers(text, inflater):
+        encodings = layer.encodings()
+        work += len(layer.text) + _WORK_PER_LEVEL * len(encodings)
+        if too_large := work > _FREE_WORK + _WORK_PER_CHARACTER * (len(text) + inflater.unpacked):
+            break
         for rank, rule in enumerate(rules):
             for span in rule.spans(layer.text):
                 start, end = layer.in_original(*span)
-                found.setdefault((start, rank, end), layer.encodings())
+                found.setdefault((start, rank, end), encodings)
     secrets = [(rules[rank].kind, start, end, layers) for (start, rank, end), layers in sorted(found.items())]
-    return secrets, inflater.refused
+    return secrets, too_large or inflater.refused
 
 
 def _layers(text: str, inflater: Inflater) -> Iterator[Layer]:
