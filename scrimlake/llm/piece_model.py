@@ -99,6 +99,16 @@ class PieceModel:
         ids = pa.ListArray.from_arrays(path_offsets, np.fromiter(chain.from_iterable(paths), np.int32)).take(numbers)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
+    def text_of(self, ids: pa.ListScalar) -> str | None:
+        """The decoded text; None unless the list holds nothing but ids of this model."""
+        if not ids.is_valid or ids.values.null_count:
+            return None
+        numbers = ids.values.to_numpy()
+        if not len(numbers):
+            return ""
+        is_known = 0 <= numbers.min() and numbers.max() < self.processor.get_piece_size()
+        return self.processor.decode(numbers.tolist()) if is_known else None
+
     @cached_property
     def _bare(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content + _NO_NORMALISATION, num_threads=1)

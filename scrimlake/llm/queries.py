@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import first_true, named
-from scrimlake.llm.corpus import read_documents, read_labels, whole_text
+from scrimlake.llm.corpus import read_documents, read_labels
 from scrimlake.llm.exact_dedup import find_exact_copies, without_blanks
 from scrimlake.llm.language import identify_languages, train_language_model
 from scrimlake.llm.line_dedup import remove_repeated_lines
@@ -14,7 +14,7 @@ from scrimlake.llm.quality import QualityModel, judge_quality, train_quality_mod
 from scrimlake.llm.secret_scan import RULES, find_secrets
 from scrimlake.llm.simhash import find_near_copies
 from scrimlake.llm.suffix_dedup import remove_repeated_passages
-from scrimlake.llm.tokens import decode, encode
+from scrimlake.llm.tokens import encode
 from scrimlake.llm.toxicity import score_toxicity, train_toxicity_model
 
 # The sources of each curated domain. Every other source is part of the open web.
@@ -79,9 +79,8 @@ def sentencepiece_tokens(spark: SparkSession, corpus_dir: str, model_path: str |
 
 
 def checked_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, the `decoded` text and whether it is the original, `round_trip`."""
-    checks = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trip": F.col("decoded") == whole_text()}
-    return decode(encode(docs, model), model).withColumns(checks)
+    """Add `token_ids`, `n_tokens`, and whether the ids decode to the text, `round_trip`."""
+    return encode(docs, model, verify=True).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named
-from scrimlake.llm.corpus import KEY, document_key, in_slices, packed, unpacked, whole_text
+from scrimlake.llm.corpus import KEY, ROW, document_key, in_slices, packed, unpacked, whole_text
 from scrimlake.llm.max_plus import best_states, states_at, transfer_matrix
 from scrimlake.llm.piece_model import PieceModel
 from scrimlake.operators.joins import lookup
@@ -25,8 +25,10 @@ _CUT_STATES = "array<struct<chunk_no: int, entry: int, leaving: int>>"
 _SLICE_BYTES = 4 << 20
 
 
-def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15) -> DataFrame:
-    """Add `token_ids`, without marks for the start and end of the text.
+def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15, verify: bool = False) -> DataFrame:
+    """Add `token_ids`, without marks for the start and end of the text; with `verify` also `round_trip`.
+
+    `round_trip` says that the ids decode to the text again.
 
     `chunk_chars` changes how the work is divided, not the result; only between paths of equal
     score in a unigram model may the choice differ. A text of one chunk has no cut to agree on, so it
@@ -34,17 +36,22 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15) -> Da
 
     Null and empty texts have no tokens. Repeated rows stay, and get the same ids.
     """
-    if chunk_chars < 1:
-        raise ValueError("a chunk needs at least one character")
 
     def trace_whole(texts: pa.Array) -> pa.Array:
-        return model.best_pieces([model.processor.normalize(text) for text in texts.to_pylist()])
+        originals = texts.to_pylist()
+        ids = model.best_pieces([model.processor.normalize(text) for text in originals])
+        checks = [model.text_of(own) == text if verify else None for own, text in zip(ids, originals)]
+        return pa.StructArray.from_arrays([ids, pa.array(checks, pa.bool_())], ["token_ids", "round_trip"])
 
     is_giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    single = packed(docs.where(~is_giant), token_ids=in_slices(trace_whole, "array<int>", _SLICE_BYTES)(whole_text()))
+    traced = in_slices(trace_whole, "token_ids array<int>, round_trip boolean", _SLICE_BYTES)(whole_text())
+    single = packed(docs.where(~is_giant), traced=traced).select(ROW, "traced.*")
+
     giants = docs.where(is_giant)
-    chunked = lookup(packed(giants, **document_key()), _scan(giants, model, chunk_chars), KEY, "inner").drop(*KEY)
-    return unpacked(single.unionByName(chunked), token_ids="token_ids")
+    chunked = lookup(packed(giants, **document_key()), _scan(giants, model, chunk_chars), KEY, "inner")
+    check = _decoded(model) == F.make_valid_utf8(F.col(ROW)["text"])
+    rows = single.unionByName(chunked.select(ROW, "token_ids", check.alias("round_trip")))
+    return unpacked(rows, token_ids="token_ids", **({"round_trip": "round_trip"} if verify else {}))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -52,16 +59,11 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     It is the original as the model normalises it. Any model reads U+2581 as a space.
     """
+    return rows.withColumn("decoded", _decoded(model))
 
-    def text_of(ids: pa.ListScalar) -> str | None:
-        if not ids.is_valid or ids.values.null_count:
-            return None
-        numbers = ids.values.to_numpy()
-        if len(numbers) and not 0 <= numbers.min() <= numbers.max() < model.processor.get_piece_size():
-            return None
-        return model.processor.decode(numbers.tolist()) if len(numbers) else ""
 
-    return rows.withColumn("decoded", in_slices(lambda lists: list(map(text_of, lists)), "string")(F.col("token_ids")))
+def _decoded(model: PieceModel) -> Column:
+    return in_slices(lambda lists: list(map(model.text_of, lists)), "string")(F.col("token_ids"))
 
 
 def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
