@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.llm.arrays import code_points, gram_buckets, lists_of, offsets_of, run_starts
@@ -28,6 +28,18 @@ _EPOCHS = 6
 _LEARNING_RATE = 4.0
 
 
+@dataclass(frozen=True)
+class Rules:
+    """The fixed thresholds for a text's words, the share of them that repeat, and its probability of being good."""
+
+    min_words: int = 10
+    max_repeat_pct: int = 20
+    min_quality: float = 0.5
+
+    def fail(self, words: Column | int, repeated_words: Column | int) -> Column | bool:
+        return (words < self.min_words) | (100 * repeated_words > self.max_repeat_pct * words)
+
+
 @dataclass(frozen=True)
 class Features:
     """Which n-grams describe a text. Case and punctuation are kept, since they are what marks junk."""
@@ -40,6 +52,7 @@ class Features:
         """A sparse matrix as (text, bucket, value). A value is the root of the bucket's share of the text's n-grams."""
         word_offsets = offsets_of(np.array([len(some) for some in words]))
         word_hashes = np.concatenate([np.fromiter(map(xxhash.xxh3_64_intdigest, some), np.uint64) for some in words])
+        # A cell is a text's number in the high bits and a bucket in the low ones.
         cells = []
         for symbols, offsets, orders in (
             (*code_points(texts), self.character_orders),
@@ -59,6 +72,7 @@ class Features:
 
 @dataclass(frozen=True)
 class QualityModel:
+    rules: Rules
     features: Features
     weights: np.ndarray
     calibration: Calibration
@@ -69,21 +83,28 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 4000, features: Features = Features()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 4000,
+    rules: Rules = Rules(),
+    features: Features = Features(),
 ) -> QualityModel:
     """Learn from at most `max_examples` documents that `labels` (`doc_id`, `label`) marks as good (1) or bad (0).
 
-    Their n-grams are counted on the executors. Three quarters of them fit the weights, and the
-    other quarter the calibration. Without examples every text gets the probability one half.
+    The model only decides on texts that pass the rules, so it only learns from those. Their n-grams
+    are counted on the executors. Three quarters of them fit the weights, and the other quarter the
+    calibration. Without examples every text gets the probability one half.
     """
 
     def vectors(texts: pa.Array) -> pa.Array:
-        rows, buckets, values = features.of(texts, [text.split() for text in _encoded(texts)])
+        words = [text.split() for text in _encoded(texts)]
+        rows, buckets, values = features.of(texts, words)
         columns = [lists_of(column, rows, len(texts)) for column in (buckets.astype(np.int32), values.astype("f4"))]
-        return pa.StructArray.from_arrays(columns, ["buckets", "values"])
+        failed = pa.array([rules.fail(len(some), _repeated_words(some)) for some in words])
+        return pa.StructArray.from_arrays(columns, ["buckets", "values"], mask=failed)
 
     vector = in_slices(vectors, "buckets array<int>, values array<float>", _SLICE_BYTES)(F.col("text"))
-    examples = labelled_sample(docs, labels, max_examples).withColumn("vector", vector).drop("text").toArrow()
+    examples = labelled_sample(docs, labels, max_examples).withColumn("vector", vector).drop("text").dropna().toArrow()
     rows = [(row["buckets"].values.to_numpy(), row["values"].values.to_numpy()) for row in examples["vector"]]
     label, set_aside, checksum = (examples[name].to_numpy() for name in ("label", "for_calibration", "checksum"))
     if len(np.unique(label[~set_aside])) < 2:
@@ -91,12 +112,10 @@ def train_quality_model(
     training = [(*rows[at], label[at]) for at in np.argsort(checksum) if not set_aside[at]]
     weights = _fit_weights(training, 1 << features.bits)
     scores = np.array([weights[buckets] @ values for buckets, values in rows])
-    return QualityModel(features, weights, calibrate(scores, label, set_aside))
+    return QualityModel(rules, features, weights, calibrate(scores, label, set_aside))
 
 
-def judge_quality(
-    docs: DataFrame, model: QualityModel, min_words: int = 10, max_repeat_pct: int = 20, min_quality: float = 0.5
-) -> DataFrame:
+def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add a text's measures, its `quality` as a probability, `base_failed` and `kept`. Nothing is shuffled.
 
     The measures are `n_words` (words end at ASCII white space), `word_chars` (code points in them),
@@ -113,9 +132,9 @@ def judge_quality(
         qualities = model.probabilities(texts, words)
         return [(*_base_measures(*text), quality) for *text, quality in zip(encoded, words, qualities)]
 
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
-    measured = with_measures(docs, in_slices(measure, _MEASURES, _SLICE_BYTES)(whole_text()))
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("quality") >= min_quality)})
+    failed = model.rules.fail(F.col("n_words"), F.col("n_repeat_words"))
+    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("quality") >= model.rules.min_quality)}
+    return with_measures(docs, in_slices(measure, _MEASURES, _SLICE_BYTES)(whole_text())).withColumns(verdicts)
 
 
 def _encoded(texts: pa.Array) -> list[bytes]:
