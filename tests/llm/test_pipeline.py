@@ -1,9 +1,10 @@
 from collections import Counter
 
 import corpus_pipeline
+from scrimlake.llm.__main__ import main
 from scrimlake.llm.piece_model import PieceModel
 from tests.llm.support import prose, write_corpus
-from tests.support import rows_of
+from tests.support import rows_of, tuples
 
 
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
@@ -34,3 +35,8 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert last == mixed
     library = PieceModel.load().processor
     assert all(row["round_trip"] and row["token_ids"] == library.encode(texts[row["doc_id"]]) for row in encoded)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["exact_dedup", write_corpus(tmp_path, ["a b", "ab"]), "--output", str(tmp_path / "copies")])
+    assert tuples(spark.read.parquet(str(tmp_path / "copies")), "doc_id", "kept") == [(0, True), (1, False)]
