@@ -71,6 +71,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             row.setdefault("scraped_at", dice.instant())
             row["record_id"] = record_id
         rows += dice.choices(rows, k=len(rows) // 10) + [rows[0]] * 40
+    for table, rows in _sound_series().items():
+        archive[table] += [row | {"record_id": number, "scraped_at": at()} for number, row in enumerate(rows, 100_000)]
     objects = _objects(dice)
     keys = [row["object_key"] for row in objects]
     names = [None, "missing", *(key.removesuffix(".csv") for key in keys if ".csv" in key)]
@@ -84,6 +86,16 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def _sound_series():
+    """One match whose games fit its score, which chance alone does not bring about."""
+    urls = [game_url(901), game_url(902)]
+    teams = {"team1": "Owls", "team2": "Newts", "winner": "Owls", "score": "2 - 0", "bo": 3}
+    return {
+        "raw_matches": [teams | {"match_name": "Final", "match_date": DATES[0], "game_urls": json.dumps(urls)}],
+        "raw_game_teams": [{"game_url": url, "team": "Owls", "game_result": "WIN"} for url in urls],
+    }
+
+
 def _sparse(dice, fields):
     return {name: value for name, value in fields.items() if dice.random() > 0.02}
 
