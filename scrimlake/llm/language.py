@@ -120,10 +120,14 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
     steps = np.repeat(np.arange(len(running)), running)
     columns = offsets_of(lengths)[longest_first][ranges(np.zeros_like(running), running)] + steps
     bounds = offsets_of(running).tolist()
-    moves = [(slice(old, old + end - new), slice(new, end)) for old, new, end in zip(bounds, bounds[1:], bounds[2:])]
+
+    def move(step: int) -> tuple[slice, slice]:
+        """Where the sequences that reach a step are before it, and at it."""
+        old, new, end = bounds[step - 1 : step + 2]
+        return slice(old, old + end - new), slice(new, end)
 
     totals = scores.take(columns, axis=1)
-    for earlier, later in moves:
+    for earlier, later in map(move, range(1, len(running))):
         before = totals[:, earlier]
         totals[:, later] += np.maximum(before - np.maximum.reduce(before), -penalty)
 
@@ -131,7 +135,7 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
     may_stay = totals - totals.max(axis=0) >= -penalty
     leads_to = np.where(may_stay, np.arange(len(scores), dtype=np.int16)[:, None], states)
     places = np.arange(len(states))
-    for earlier, later in reversed(moves):
+    for earlier, later in map(move, range(len(running) - 1, 0, -1)):
         states[earlier] = leads_to[states[later], places[earlier]]
     path = np.empty(len(states), np.int64)
     path[columns] = states
