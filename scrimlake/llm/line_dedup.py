@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named, record
-from scrimlake.llm.corpus import KEY, document_key, packed, unpacked
+from scrimlake.llm.corpus import KEY, document_key, packed, per_document, unpacked
 from scrimlake.operators.joins import lookup
 from scrimlake.sources.scratch import materialize
 
@@ -76,7 +76,8 @@ def _extend(matches: DataFrame, min_run: int, gram: int) -> DataFrame:
     runs = []
     for start in range(min_run - gram + 1):
         lines = [F.col("around")[start + offset] for offset in range(min_run)]
-        runs.append(record(hashes=F.array(*(line["hash"] for line in lines)), first=lines[0]["no"], last=lines[-1]["no"]))
+        hashes = F.array(*(line["hash"] for line in lines))
+        runs.append(record(hashes=hashes, first=lines[0]["no"], last=lines[-1]["no"]))
     return matches.select(*KEY, F.inline(F.array(*runs))).dropna(subset=["first", "last"])
 
 
@@ -86,9 +87,8 @@ def _delete(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     closing = F.filter(runs, lambda run, at: F.coalesce(F.get(runs, at + 1)["first"] > run["last"] + 1, F.lit(True)))
     maximal = F.zip_with(opening, closing, lambda one, other: record(first=one["first"], last=other["last"]))
     deletions = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("runs"))
-    rows = packed(docs, **document_key(), lines=F.split("text", "\n")).join(
-        deletions.select(*KEY, maximal.alias("runs")), KEY, "left"
-    )
+    split = packed(docs, **document_key(), lines=F.split("text", "\n"))
+    rows = per_document(split, deletions.select(*KEY, maximal.alias("runs")))
 
     def lines_before(run_no: Column) -> Column:
         first = F.coalesce(F.get(runs, run_no - 1)["last"] + 1, F.lit(0))
