@@ -26,6 +26,8 @@ _FINDINGS = "id bigint, checksum bigint, start int, end int, content binary"
 _REMAINS = "n_bytes bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
 _FIRST_KEY_BYTES = 24
 _ROWS_AT_ONCE = 1 << 12
+# Beyond this many buckets a task merges several, unless the session asks for more shuffle partitions.
+_MAX_TASKS = 1 << 14
 
 # Hot keys are looked for in a sample. One that is missed makes its bucket slow, never wrong or too large to hold.
 _SAMPLED_SUFFIXES = 1 << 16
@@ -94,7 +96,9 @@ def _sort(fragments: DataFrame, plan: SuffixPass) -> DataFrame:
     parcels = _map_rows(
         fragments, lambda rows: plan.parcels(rows, TaskContext.get().partitionId()), "bucket int, parcel binary"
     )
-    exchanged = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    # Buckets are equally full, so dealing them out in turn gives even tasks where hashing them would not.
+    tasks = min(plan.buckets, max(_MAX_TASKS, int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    exchanged = parcels.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
     return materialize(_map_rows(exchanged, plan.findings, _FINDINGS))
 
 
