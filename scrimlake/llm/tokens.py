@@ -21,8 +21,6 @@ from scrimlake.sources.scratch import materialize
 
 _CHUNKS = "array<struct<chunk_no: int, chunk: struct<text: string, start: int, stop: int>>>"
 _CUT_STATES = "array<struct<chunk_no: int, entry: int, leaving: int>>"
-# Large enough that most words of a slice are repeats.
-_SLICE_BYTES = 4 << 20
 
 
 def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15, verify: bool = False) -> DataFrame:
@@ -44,7 +42,7 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15, verif
         return pa.StructArray.from_arrays([ids, pa.array(checks, pa.bool_())], ["token_ids", "round_trip"])
 
     is_giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    traced = in_slices(trace_whole, "token_ids array<int>, round_trip boolean", _SLICE_BYTES)(whole_text())
+    traced = in_slices(trace_whole, "token_ids array<int>, round_trip boolean")(whole_text())
     single = packed(docs.where(~is_giant), traced=traced).select(ROW, "traced.*")
 
     giants = docs.where(is_giant)
@@ -76,9 +74,9 @@ def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "matrix")))["matrix"]
     scanned = in_slices(_cut_states, _CUT_STATES, 1 << 10)(F.col("matrices"))
     states = chunks.groupBy(*KEY).agg(in_order.alias("matrices")).select(*KEY, scanned.alias("states"))
-    decided = chunks.join(states.select(*KEY, F.inline("states")), [*KEY, "chunk_no"])
+    decided = chunks.join(states.select(*KEY, F.inline("states")).hint("shuffle_hash"), [*KEY, "chunk_no"])
 
-    ids = in_slices(partial(_backtrace, model), "array<int>", _SLICE_BYTES)(F.struct("chunk.*", "entry", "leaving"))
+    ids = in_slices(partial(_backtrace, model), "array<int>")(F.struct("chunk.*", "entry", "leaving"))
     joined = F.flatten(F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))["ids"])
     return decided.select(*KEY, "chunk_no", ids.alias("ids")).groupBy(*KEY).agg(joined.alias("token_ids"))
 
