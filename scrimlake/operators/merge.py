@@ -62,20 +62,20 @@ def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
-def stored_matches(store: Store, name: str, wanted: DataFrame) -> DataFrame:
+def stored_matches(store: Store, name: str, wanted: DataFrame, exact: bool = True) -> DataFrame:
     """The stored rows that agree with a row of `wanted` in all of its columns, each with its FILE.
 
     The range of the first column reaches the scan, which skips the files that lie outside it. If
-    few rows are wanted, their hashes are broadcast and no other stored row is shuffled. `wanted` is
-    read several times.
+    few rows are wanted, their hashes are broadcast and no other stored row is shuffled. Unless the
+    result must be `exact`, it also has the rows that merely share a hash. `wanted` is read several times.
     """
     key = wanted.columns
     count, low, high = wanted.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
     stored = store.read_with_files(name).where(F.col(key[0]).between(low, high))
-    if count <= BROADCAST_ROWS:
-        hashes = F.broadcast(wanted.select(key_hash(key)))
-        stored = stored.select("*", key_hash(key)).join(hashes, KEY_HASH, "left_semi").drop(KEY_HASH)
-    return lookup(stored, wanted.distinct(), key, "left_semi").select(*stored.columns)
+    hashes = wanted.select(key_hash(key))
+    hashes = F.broadcast(hashes) if count <= BROADCAST_ROWS else hashes.distinct()
+    found = stored.select("*", key_hash(key)).join(hashes, KEY_HASH, "left_semi").drop(KEY_HASH)
+    return lookup(found, wanted.distinct(), key, "left_semi").select(*stored.columns) if exact else found
 
 
 def upsert(
@@ -89,7 +89,7 @@ def upsert(
     if not store.has(name):
         store.append(name, clustered(combine(rows), key))
         return
-    with kept_once_computed(stored_matches(store, name, rows.select(*key))) as stored:
+    with kept_once_computed(stored_matches(store, name, rows.select(*key), exact=False)) as stored:
         merged = combine(stored.drop(FILE).unionByName(rows))
         whole = F.struct(*merged.columns)
         compared = lookup(merged, stored.select(*key, FILE, whole.alias("_before")), key)
