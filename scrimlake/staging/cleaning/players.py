@@ -38,7 +38,7 @@ def typed_player_fields(strip_dmg_pct: bool = False) -> list[Column]:
     return texts + [figure(name) for name in PLAYER_FIGURES]
 
 
-def _player_records(texts: DataFrame, strip_dmg_pct: bool = False) -> DataFrame:
+def _player_records(texts: DataFrame, strip_dmg_pct: bool) -> DataFrame:
     """Records from player rows of text columns with `arrival` and `is_broken`."""
     cleaned = with_original(texts).select(*typed_player_fields(strip_dmg_pct), "is_broken", ARRIVAL, ORIGINAL)
     key = ("player_name", "season", "split")
@@ -75,5 +75,6 @@ def archived_player_records(raw_players: DataFrame, strip_dmg_pct: bool = False)
     return _player_records(texts, strip_dmg_pct)
 
 
-def extracted_player_records(rows: DataFrame) -> DataFrame:
-    return _player_records(rows.select("*", F.lit(False).alias("is_broken"), page_arrival(F.col("row_no"))))
+def extracted_player_records(rows: DataFrame, strip_dmg_pct: bool = False) -> DataFrame:
+    texts = rows.select("*", F.lit(False).alias("is_broken"), page_arrival(F.col("row_no")))
+    return _player_records(texts, strip_dmg_pct)
