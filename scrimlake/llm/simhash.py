@@ -3,8 +3,12 @@
 Two fingerprints that differ in d bits at most, cut into b blocks, agree in b - d whole blocks. So
 each choice of b - d blocks is one table, fingerprints meet only where they agree in a table, and
 the bit distance decides there. No close pair is missed.
+
+A huge group of near copies crowds its buckets however the blocks are cut. Its fingerprints meet at
+the points halfway between them instead, which costs the same for each of them in a group of any size.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
@@ -12,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named
@@ -27,6 +31,10 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 20
 _MAX_TABLES = 512
+_BUCKET = ["table", "key"]
+# Shuffling one midpoint takes about as long as comparing this many pairs.
+_PAIRS_PER_MIDPOINT = 64
+_MIDPOINTS_PER_TASK = 1 << 22
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -51,33 +59,70 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
 
 def close_links(
-    fingerprints: DataFrame, max_distance: int, blocks: int | None = None, tile_size: int = 1024
+    fingerprints: DataFrame,
+    max_distance: int,
+    blocks: int | None = None,
+    tile_size: int = 1024,
+    crowd_size: int | None = None,
 ) -> DataFrame:
     """Links (`one`, `other`) that connect distinct fingerprints exactly as all their close pairs would.
 
-    `blocks` and `tile_size` change the cost and never the components. By default there are just enough
-    blocks that unrelated fingerprints seldom meet. A crowded bucket is cut into tiles of about
-    `tile_size`, whose pairings spread over the cluster; each gives a spanning forest of its close pairs.
+    `blocks`, `tile_size` and `crowd_size` change the cost and never the components. By default there are
+    just enough blocks that unrelated fingerprints seldom meet. A bucket is compared in tiles of about
+    `tile_size`. One of over `crowd_size` fingerprints is linked through midpoints, by default as soon as
+    that is cheaper. So the work per fingerprint has a bound that does not depend on the data.
     """
     if not 0 <= max_distance < (blocks or _BITS) <= _BITS:
         raise ValueError("there must be more blocks than differing bits, and at most 64")
     masks = _table_masks(blocks or _enough_blocks(fingerprints.count(), max_distance), max_distance)
     keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks))
-    bucket = ["table", "key"]
-    entries = fingerprints.select("fingerprint", F.posexplode(keys).alias(*bucket))
-    shared = entries.groupBy(*bucket).count().where(F.col("count") > 1)
+    entries = fingerprints.select("fingerprint", F.posexplode(keys).alias(*_BUCKET))
+    shared = entries.groupBy(*_BUCKET).count().where(F.col("count") > 1)
     tile_count = F.ceil(F.col("count") / tile_size)
-    tiles = materialize(
-        lookup(entries, shared, bucket, "inner")
-        .groupBy(*bucket, *named(tile=F.pmod(F.xxhash64("fingerprint"), tile_count), last_tile=tile_count - 1))
-        .agg(F.collect_list("fingerprint").alias("members"))
+    place = named(
+        tile=F.pmod(F.xxhash64("fingerprint"), tile_count),
+        last_tile=tile_count - 1,
+        is_crowded=F.col("count") > float(crowd_size or _PAIRS_PER_MIDPOINT * _midpoints_each(max_distance)),
     )
-    left = tiles.select(*bucket, *named(low="tile", high=F.explode(F.sequence("tile", "last_tile")), left="members"))
-    right = tiles.select(*bucket, *named(low=F.explode(F.sequence(F.lit(0), "tile")), high="tile", right="members"))
-    pairings = left.join(right, [*bucket, "low", "high"]).select("left", "right")
+    members = F.collect_list("fingerprint").alias("members")
+    tiles = materialize(lookup(entries, shared, _BUCKET, "inner").groupBy(*_BUCKET, *place).agg(members))
+
+    links = _tile_links(tiles.where(~F.col("is_crowded")), max_distance)
+    crowd = tiles.where(F.col("is_crowded")).select(F.explode("members").alias("fingerprint")).distinct()
+    tasks = math.ceil(crowd.count() * _midpoints_each(max_distance) / _MIDPOINTS_PER_TASK)
+    return links.union(_midpoint_links(crowd, max_distance, tasks)) if tasks else links
+
+
+def _tile_links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """The pairings of a bucket's tiles spread over the cluster, and give spanning forests of their close pairs."""
+    left = tiles.select(*_BUCKET, *named(low="tile", high=F.explode(F.sequence("tile", "last_tile")), left="members"))
+    right = tiles.select(*_BUCKET, *named(low=F.explode(F.sequence(F.lit(0), "tile")), high="tile", right="members"))
+    pairings = left.join(right, [*_BUCKET, "low", "high"]).select("left", "right")
     return pairings.mapInArrow(lambda batches: _verify(batches, max_distance), "one bigint, other bigint")
 
 
+def _midpoint_links(crowd: DataFrame, max_distance: int, tasks: int) -> DataFrame:
+    """Every fingerprint visits each point within half the distance, and is linked to the visitor nearest to it.
+
+    Both ends of a close pair visit a point halfway between them, and are close to its nearest visitor,
+    so they are connected. A point has no more visitors than a fingerprint has points, so none is hot.
+    """
+    fingerprint, point, bit = map(F.col, ("fingerprint", "point", "bit"))
+    visits = crowd.repartition(tasks, "fingerprint").withColumns({"point": fingerprint, "bit": F.lit(_BITS)})
+    for _ in range(math.ceil(max_distance / 2)):
+        # Bits are flipped from high to low, so each point is reached once. -1 flips no further bit.
+        visits = visits.withColumn("bit", F.explode(F.sequence(F.lit(-1), F.greatest(bit - 1, F.lit(-1)))))
+        visits = visits.withColumn("point", point.bitwiseXOR(F.expr("if(bit < 0, 0L, shiftleft(1L, bit))")))
+    by_distance = Window.partitionBy("point").orderBy(F.bit_count(fingerprint.bitwiseXOR(point)), "fingerprint")
+    nearest = F.first(fingerprint).over(by_distance)
+    links = visits.repartition(tasks, "point").select(*named(one=fingerprint, other=nearest))
+    return links.where(F.bit_count(F.col("one").bitwiseXOR(F.col("other"))).between(1, max_distance))
+
+
+def _midpoints_each(max_distance: int) -> int:
+    return sum(math.comb(_BITS, flips) for flips in range(math.ceil(max_distance / 2) + 1))
+
+
 def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """One row per KEY. Equal fingerprints are one node of the graph, so copies cause no links."""
     if shingle_words < 1:

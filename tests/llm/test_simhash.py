@@ -37,8 +37,11 @@ def test_fingerprints(spark):
     assert [value % 2**64 for value in found] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize(("max_distance", "blocks", "tile_size"), [(4, None, 1024), (4, 7, 16), (2, 3, 5)])
-def test_links_connect_what_all_close_pairs_would(cluster_like, max_distance, blocks, tile_size):
+@pytest.mark.parametrize(
+    ("max_distance", "blocks", "tile_size", "crowd_size"),
+    [(4, None, 1024, None), (4, 7, 16, None), (2, 3, 5, None), (4, None, 4, 10), (4, None, 16, 1), (3, None, 16, 1)],
+)
+def test_links_connect_what_all_close_pairs_would(cluster_like, max_distance, blocks, tile_size, crowd_size):
     chance, values = random.Random(0), set()
     for size in (250, 20, 20, 5, 1, 1):
         cloud = [chance.getrandbits(64)]
@@ -48,11 +51,20 @@ def test_links_connect_what_all_close_pairs_would(cluster_like, max_distance, bl
             )
         values |= {value - 2**63 for value in cloud}
     fingerprints = cluster_like.createDataFrame([(value,) for value in values], "fingerprint bigint")
-    links = tuples(close_links(fingerprints, max_distance, blocks, tile_size))
+    links = tuples(close_links(fingerprints, max_distance, blocks, tile_size, crowd_size))
     close = [pair for pair in combinations(values, 2) if distance(*pair) <= max_distance]
     assert smallest_reachable(values, links) == smallest_reachable(values, close)
 
 
+@pytest.mark.parametrize("max_distance", [1, 3, 4])
+def test_midpoints_link_at_the_distance_and_not_one_bit_beyond(spark, max_distance):
+    near = -(2**63) + 2 ** (max_distance - 1) - 1
+    too_far = sum(1 << 10 + (max_distance + 1) * step for step in range(max_distance + 1))
+    fingerprints = spark.createDataFrame([(0,), (near,), (too_far,)], "fingerprint bigint")
+    links = tuples(close_links(fingerprints, max_distance, crowd_size=1))
+    assert set(map(frozenset, links)) == {frozenset({0, near})}
+
+
 def test_one_row_of_each_component_stays(spark):
     text = prose(2, 3000)
     rows = [(5, text), (5, text), (9, text.upper() + " more"), (None, text), (7, prose(3)), (3, None), (8, " ")]
