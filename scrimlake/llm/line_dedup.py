@@ -8,6 +8,8 @@ Everything here is DataFrame expressions. Matching places are grouped, never pai
 third of all documents share costs no more per document than any other.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from scrimlake.sources.scratch import materialize
 _LINE_BLANKS = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
-    """Delete every line that lies in a run of `min_run` lines which also starts at an earlier place.
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1, gram: int = 1) -> DataFrame:
+    """Delete every line that lies in a run of at least `min_run` lines which also starts at an earlier place.
+
+    By default that is every later repeat of a line, however short the line or its document.
 
     Places are ordered by `doc_id` and then by line, so the earlier run may be in the same document,
     and may overlap the later one. Lines end at line feeds and are compared by a 64-bit hash, without
@@ -61,7 +65,7 @@ def _winnow(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
         return F.array_min(F.array(*grams))["start"]
 
     def described(start: Column) -> Column:
-        around = F.array(*(F.get(lines, start + offset) for offset in range(-slack, min_run)))
+        around = F.array(*(F.get(lines, start + offset) for offset in range(-slack, max(min_run, 2))))
         return record(fingerprint=gram_hash(start), around=around)
 
     chosen = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(lines) - min_run), smallest_gram))
@@ -71,11 +75,12 @@ def _winnow(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
 def _extend(matches: DataFrame, min_run: int, gram: int) -> DataFrame:
     """Grow each matching gram to `min_run` lines, with every division of the new lines between left and right.
 
-    A longer match comes out as a chain of overlapping runs.
+    A longer match comes out as a chain of overlapping runs. Single lines cannot overlap, so they are
+    also grown to two, which takes in the blank lines inside a match.
     """
     runs = []
-    for start in range(min_run - gram + 1):
-        lines = [F.col("around")[start + offset] for offset in range(min_run)]
+    for start, length in product(range(min_run - gram + 1), range(min_run, max(min_run, 2) + 1)):
+        lines = [F.col("around")[start + offset] for offset in range(length)]
         hashes = F.array(*(line["hash"] for line in lines))
         runs.append(record(hashes=hashes, first=lines[0]["no"], last=lines[-1]["no"]))
     return matches.select(*KEY, F.inline(F.array(*runs))).dropna(subset=["first", "last"])

@@ -56,7 +56,7 @@ def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred earlier."""
+    """Every document without the lines that occurred earlier, alone or in runs of any length."""
     cleaned = remove_repeated_lines(read_documents(spark, corpus_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "removed_runs", "text")
 

@@ -50,7 +50,7 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x
 FROM texts LEFT JOIN covered USING (doc_id)
 """
 
-# Each text without the lines that lie in a run of three non-blank lines which also starts at an earlier place.
+# Each text without the non-blank lines that occurred earlier, and without the blank lines inside a repeated run.
 TEXTS_WITHOUT_REPEATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
@@ -60,12 +60,13 @@ WITH lines AS (
     FROM lines
     WHERE content <> ''
 ), runs AS (
-    SELECT doc_id, line_no AS first_no, lead(line_no, 2) OVER onward AS last_no,
-        [content, lead(content) OVER onward, lead(content, 2) OVER onward] AS three
+    SELECT doc_id, line_no AS first_no, line_no AS last_no, [content] AS run FROM filled
+    UNION ALL
+    SELECT doc_id, line_no, lead(line_no) OVER onward, [content, lead(content) OVER onward]
     FROM filled
     WINDOW onward AS (PARTITION BY doc_id ORDER BY line_no)
 ), later AS (
-    FROM runs WHERE last_no IS NOT NULL QUALIFY row_number() OVER (PARTITION BY three ORDER BY doc_id, first_no) > 1
+    FROM runs WHERE last_no IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_no) > 1
 ), staying AS (
     SELECT doc_id, count(*) AS line_count, string_agg(line, chr(10) ORDER BY line_no) AS rest
     FROM lines

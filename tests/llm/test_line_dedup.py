@@ -5,7 +5,7 @@ import pytest
 from scrimlake.llm.line_dedup import remove_repeated_lines
 from scrimlake.llm.queries import line_dedup
 from scrimlake.llm.statements import TEXTS_WITHOUT_REPEATED_LINES
-from tests.llm.support import frame, in_order, sql_rows
+from tests.llm.support import frame, in_order, prose, sql_rows, write_corpus
 from tests.support import assert_same_rows, tuples
 
 
@@ -14,7 +14,8 @@ def brute_force(texts: list[str], min_run: int) -> list[str]:
     for text in texts:
         lines, removed = text.split("\n"), set()
         filled = [no for no, line in enumerate(lines) if line.strip()]
-        for run in zip(*(filled[offset:] for offset in range(min_run))):
+        runs = (filled[start:end] for start in range(len(filled)) for end in range(start + min_run, len(filled) + 1))
+        for run in runs:
             content = tuple(lines[no].strip() for no in run)
             if content in seen:
                 removed.update(range(run[0], run[-1] + 1))
@@ -25,13 +26,22 @@ def brute_force(texts: list[str], min_run: int) -> list[str]:
 
 def test_later_runs_go_and_short_ones_stay(spark):
     texts = ["a\nb\nc\nd", "x\n a\r\n\nb\nc\nd\ny\nb\nc\nd\n", "a\nb\nz", "a\nb\nc", "q\nq\nq\nq\nq", None, ""]
-    rows = in_order(remove_repeated_lines(frame(spark, texts)))
+    rows = in_order(remove_repeated_lines(frame(spark, texts), min_run=3, gram=2))
     assert [row["text"] for row in rows] == ["a\nb\nc\nd", "x\ny\n", "a\nb\nz", "", "q", None, ""]
     assert [row["n_lines"] for row in rows] == [4, 11, 3, 3, 5, 0, 1]
     assert [row["n_removed_lines"] for row in rows] == [0, 8, 0, 3, 4, 0, 0]
     assert rows[1]["removed_runs"] == [{"first": 1, "last": 5}, {"first": 7, "last": 9}]
 
 
+def test_repeats_of_one_or_two_lines_go_even_from_short_documents(spark, tmp_path):
+    paragraph = prose(0, 120)
+    texts = [paragraph, paragraph, f"new\n{paragraph}\nend", "a\nb", "a\n\nb\n\nz", "q\nq", "b\n\na"]
+    rows = in_order(line_dedup(spark, write_corpus(tmp_path, texts)))
+    assert [row["text"] for row in rows] == [paragraph, "", "new\nend", "a\nb", "\nz", "q", ""]
+    assert [row["n_removed_lines"] for row in rows] == [0, 1, 1, 0, 3, 1, 2]
+    assert rows[4]["removed_runs"] == [{"first": 0, "last": 2}]
+
+
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     rows = [{"doc_id": doc_id, "text": "a\nb\nc"} for doc_id in (None, 7, 7)]
     cleaned = remove_repeated_lines(frame(spark, rows))
