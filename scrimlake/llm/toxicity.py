@@ -3,7 +3,8 @@
 Texts are compared by the exact cosine of their TF-IDF vectors. Insults are a few words in a long
 text, so over all words the nearest examples would be those on the same topic. The vectors therefore
 span the terms that the labels single out, the usual companion of nearest-neighbour classification
-(Yang and Pedersen, 1997). A term is a lower-cased word, or its first letters followed by `*`.
+(Yang and Pedersen, 1997). A term that only a few examples speak for is not dropped but weighs less,
+by its relevance. A term is a lower-cased word, or its first letters followed by `*`.
 """
 
 from collections.abc import Iterator
@@ -27,9 +28,10 @@ _NOT_IN_A_WORD = r"[^\pL\pM\pN]+"
 _STEM_LETTERS = (3, 5, 7)
 _SLICE_BYTES = 2 << 20
 
-# A term is chosen if chance would give its counts once in 10,000 times, and it raises the odds tenfold.
-_MIN_LIKELIHOOD_RATIO = 15.1
+# A term is chosen if no clean example has it, or if it raises the odds tenfold.
 _MIN_ODDS_RATIO = 10.0
+# It has full weight if chance would give its counts once in 10,000 times.
+_SURE_LIKELIHOOD_RATIO = 15.1
 
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -62,6 +64,7 @@ class Examples:
 @dataclass(frozen=True)
 class ToxicityModel:
     vocabulary: pa.Array
+    relevance: np.ndarray
     examples: Examples
     neighbours: int
     calibration: Calibration
@@ -76,28 +79,29 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 5000, neighbours: int = 10
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, neighbours: int = 10
 ) -> ToxicityModel:
     """Index at most `max_examples` documents that `labels` (`doc_id`, `label`) marks as toxic (1) or clean (0).
 
-    The model has `max_examples` times `max_terms` weights at the very most. Document frequencies
+    The model grows with the terms of the toxic examples, not with the corpus. Document frequencies
     are counted over all of `docs`. The score is calibrated on a quarter of the examples, by the votes
     that each gets from all the others over the terms that are telling without that quarter.
     """
     sample = materialize(labelled_sample(docs, labels, max_examples))
-    vocabulary, is_confirmed = _telling_terms(sample, max_terms)
+    vocabulary, relevance, trial_relevance = _telling_terms(sample)
     idf = _inverse_frequencies(docs, vocabulary)
     table, counts = _term_counts(sample, vocabulary)
     doc_ids, label, set_aside = (table[name].to_numpy() for name in ("doc_id", "label", "for_calibration"))
 
-    trial_counts = tuple(column[is_confirmed[counts[1]]] for column in counts)
-    trial = Examples(trial_counts, doc_ids, label, idf)
+    trial_counts = tuple(column[trial_relevance[counts[1]] > 0] for column in counts)
+    trial = Examples(trial_counts, doc_ids, label, idf * trial_relevance)
     votes = [
         trial.vote(nearest[nearest != own][:neighbours], cosines[nearest != own][:neighbours])
         for own, (_, nearest, cosines) in enumerate(trial.search(trial_counts, len(table), neighbours + 1))
     ]
     calibration = calibrate(np.array(votes), label, set_aside)
-    return ToxicityModel(vocabulary, Examples(counts, doc_ids, label, idf), neighbours, calibration)
+    examples = Examples(counts, doc_ids, label, idf * relevance)
+    return ToxicityModel(vocabulary, relevance, examples, neighbours, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -142,8 +146,8 @@ class _Terms:
         return *np.divmod(cells, width), times
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that go with toxic texts, most telling first; and which of them do without the calibration quarter."""
+def _telling_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms that go with toxic texts, most telling first; their relevance with and without those set aside."""
     kinds = ["clean", "toxic", "clean_aside", "toxic_aside"]
     examples = sample.select("text", (F.col("label") + 2 * F.col("for_calibration").cast("int")).alias("kind"))
 
@@ -163,11 +167,17 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
     clean, toxic, clean_aside, toxic_aside = map(F.sum, kinds)
     evidence = named(
         strength=_strength(clean + clean_aside, toxic + toxic_aside, sum(totals[::2]), sum(totals[1::2])),
-        is_confirmed=_strength(clean, toxic, *totals[:2]).isNotNull(),
+        trial_strength=_strength(clean, toxic, *totals[:2]),
     )
-    telling = tallies.groupBy("term").agg(*evidence).dropna()
-    chosen = telling.orderBy(F.desc("strength"), "term").limit(max_terms).toArrow()
-    return chosen["term"].combine_chunks().cast(pa.string()), chosen["is_confirmed"].to_numpy()
+    telling = tallies.groupBy("term").agg(*evidence).dropna(subset="strength")
+    chosen = telling.toArrow().sort_by([("strength", "descending"), ("term", "ascending")])
+    vocabulary = chosen["term"].combine_chunks().cast(pa.string())
+    return vocabulary, _relevance(chosen["strength"]), _relevance(chosen["trial_strength"])
+
+
+def _relevance(strengths: pa.ChunkedArray) -> np.ndarray:
+    """Each term's likelihood relative to that of a sure term, 1 at most; 0 for a term without strength."""
+    return np.exp(np.minimum(strengths.fill_null(-np.inf).to_numpy() - _SURE_LIKELIHOOD_RATIO, 0) / 2)
 
 
 def _strength(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:
@@ -181,7 +191,7 @@ def _strength(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> C
     before = entropy(F.lit(all_clean), F.lit(all_toxic))
     ratio = 2 * (before - entropy(clean, toxic) - entropy(other_clean, other_toxic))
     odds = (toxic + 0.5) * (other_clean + 0.5) / ((clean + 0.5) * (other_toxic + 0.5))
-    return F.when((odds >= _MIN_ODDS_RATIO) & (ratio >= _MIN_LIKELIHOOD_RATIO), ratio)
+    return F.when((toxic > 0) & ((clean == 0) | (odds >= _MIN_ODDS_RATIO)), ratio)
 
 
 def _term_counts(sample: DataFrame, vocabulary: pa.Array) -> tuple[pa.Table, Counts]:

@@ -43,6 +43,8 @@ def test_neighbours_are_those_of_a_brute_force_cosine(spark):
     model = train_toxicity_model(docs, labels_frame(spark, LABELS[:160]), neighbours=4)
     vocabulary = set(model.vocabulary.to_pylist())
     assert {"grumph", "zon*", "plix"} <= vocabulary
+    relevance = dict(zip(model.vocabulary.to_pylist(), model.relevance))
+    assert [relevance[term] for term in ("grumph", "zon*", "plix")] == [1, 1, 1]
 
     def terms_of(text: str) -> Counter:
         words = re.findall(r"\w+", text.lower())
@@ -53,7 +55,7 @@ def test_neighbours_are_those_of_a_brute_force_cosine(spark):
 
     def vector(text: str) -> dict[str, float]:
         weights = {
-            term: (1 + math.log(times)) * (1 + math.log(201 / (1 + frequencies[term])))
+            term: (1 + math.log(times)) * (1 + math.log(201 / (1 + frequencies[term]))) * relevance[term]
             for term, times in terms_of(text).items()
         }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
@@ -70,6 +72,16 @@ def test_neighbours_are_those_of_a_brute_force_cosine(spark):
     assert [score >= 0.3 for score in in_order(score_toxicity(unseen, model), "score")] == [True, False]
 
 
+def test_an_insult_of_only_one_or_two_examples_finds_them(spark):
+    # Made-up insults of a language with few labels.
+    rare = [f"{prose(seed, 30)} {insult}" for seed, insult in enumerate(["vroxhund", "vroxhund", "quyzz"], 200)]
+    model = train_toxicity_model(frame(spark, TEXTS + rare), labels_frame(spark, [*LABELS, 1, 1, 1]))
+    twice, once, never = in_order(score_toxicity(frame(spark, ["ach vroxhund", "ach quyzz", "ach"]), model))
+    assert [{near["doc_id"] for near in row["neighbours"]} for row in (twice, once)] == [{200, 201}, {202}]
+    assert twice["score"] >= 0.3
+    assert once["score"] > never["score"]
+
+
 def test_held_out_labels_languages_and_sources_change_no_score(spark, tmp_path_factory):
     def scores(is_tampered: bool) -> dict:
         flipped = [is_tampered and zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in range(200)]
