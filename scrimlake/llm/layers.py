@@ -8,11 +8,13 @@ import binascii
 import bz2
 import html
 import lzma
+import math
 import re
 import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 Span = tuple[int, int]
@@ -55,6 +57,23 @@ _STREAMS = {
 }
 _STREAM_START = re.compile("|".join(map(re.escape, _STREAMS)))
 _FEED_BYTES = 1024
+# More than zlib can make of one feed, so it never hands input back.
+_CHUNK_BYTES = 2 << 20
+_PIECE_BYTES = 32 << 20
+_OVERLAP_BYTES = 1 << 20
+
+# Streams inside streams multiply their ratios without bound. Those within one outermost stream
+# share so many bytes, and so many more for each byte that it unpacks to.
+_FREE_NESTED_BYTES = 256 << 20
+_NESTED_BYTES_PER_BYTE = 32
+
+
+@dataclass
+class _Stream:
+    """A stream being read: the bytes left for streams inside it, and how much of its piece they need again."""
+
+    nested_allowance: int
+    carry: int = 0
 
 
 class Layer(NamedTuple):
@@ -64,6 +83,7 @@ class Layer(NamedTuple):
     encoding: str = ""
     outer: "Layer | None" = None
     in_outer: Callable[[int, int], Span] | None = None
+    stream: _Stream | None = None
 
     def in_original(self, start: int, end: int) -> Span:
         for layer in self._outwards():
@@ -151,33 +171,77 @@ def _base64_layer(outer: Layer, lines: _Patchwork, skipped: int, padded_end: int
 
 
 class Inflater:
-    """Unpacks the compressed streams of one document, up to an allowance of bytes for them all."""
+    """Unpacks the compressed streams of one document in overlapping pieces, each up to `allowance` bytes if given."""
 
-    def __init__(self, allowance: int) -> None:
-        self._allowance = allowance
-        self.unpacked = 0
+    def __init__(self, allowance: int | None) -> None:
+        self._allowance = math.inf if allowance is None else allowance
         self.refused = False
 
     def layers(self, layer: Layer) -> Iterator[Layer]:
-        """Every gzip, zlib, bzip2 or xz stream; of one that is cut off or damaged, what can be read."""
+        """The pieces of every gzip, zlib, bzip2 or xz stream; of one that is cut off or damaged, what can be read.
+
+        The streams inside a piece must be read before the next piece is taken, which repeats those left unfinished.
+        """
         for opening in _STREAM_START.finditer(layer.text):
             encoding, reader = _STREAMS[opening[0]]
-            content, end = self._read(reader(), layer.text, opening.start())
-            yield Layer(content.decode("latin-1"), encoding, layer, lambda *_, span=(opening.start(), end): span)
-
-    def _read(self, reader, text: str, place: int) -> tuple[bytearray, int]:
-        content = bytearray()
-        while place < len(text) and not reader.eof:
-            feed = text[place : place + _FEED_BYTES].encode("latin-1", "replace")
-            try:
-                unpacked = reader.decompress(feed, self._allowance + 1)
-            except (zlib.error, lzma.LZMAError, OSError):
+            start = opening.start()
+            size, end = self._measure(reader(), layer, start)
+            stream = _Stream(_FREE_NESTED_BYTES + _NESTED_BYTES_PER_BYTE * size)
+            for piece in self._pieces(_chunks(reader(), layer.text, start), size, stream):
+                yield Layer(piece, encoding, layer, lambda *_, span=(start, end): span, stream)
+
+    def _measure(self, reader, layer: Layer, start: int) -> tuple[int, int]:
+        """How many bytes of a stream to scan, and where it ends, which the span of its first piece already needs."""
+        enclosing = [outer.stream for outer in layer._outwards() if outer.stream]
+        # A nested stream may take half of what is left, so that a bomb leaves room for the streams beside it.
+        limit = min(self._allowance, enclosing[-1].nested_allowance // 2) if enclosing else self._allowance
+        size, end = 0, start
+        for chunk, end in _chunks(reader, layer.text, start):
+            size += len(chunk)
+            if size > limit:
+                size, self.refused = limit, True
                 break
-            if len(unpacked) > self._allowance:
-                self._allowance, self.refused = 0, True
-                return bytearray(), place
-            self._allowance -= len(unpacked)
-            content += unpacked
-            place += len(feed) - len(reader.unused_data)
-        self.unpacked += len(content)
-        return content, place
+        if enclosing:
+            enclosing[-1].nested_allowance -= size
+            if end == len(layer.text) and not reader.eof:
+                _carry_over(layer, start, end)
+        return size, end
+
+    def _pieces(self, chunks: Iterator[tuple[bytes, int]], size: int, stream: _Stream) -> Iterator[str]:
+        content, carried = bytearray(), 0
+        while size:
+            if len(content) - carried >= _PIECE_BYTES:
+                stream.carry = 0
+                yield content.decode("latin-1")
+                if stream.carry > _PIECE_BYTES:
+                    stream.carry, self.refused = 0, True
+                del content[: -stream.carry - _OVERLAP_BYTES]
+                carried = len(content)
+            chunk = next(chunks)[0][:size]
+            content += chunk
+            size -= len(chunk)
+        if content:
+            yield content.decode("latin-1")
+
+
+def _chunks(reader, text: str, place: int) -> Iterator[tuple[bytes, int]]:
+    """What a stream unpacks to, a little at a time, each with the place up to which the text has been read."""
+    has_more = False
+    while not reader.eof and (has_more or place < len(text)):
+        feed = b"" if has_more else text[place : place + _FEED_BYTES].encode("latin-1", "replace")
+        try:
+            chunk = reader.decompress(feed, _CHUNK_BYTES)
+        except (zlib.error, lzma.LZMAError, OSError):
+            return
+        place += len(feed) - len(reader.unused_data)
+        has_more = len(chunk) == _CHUNK_BYTES
+        yield chunk, place
+
+
+def _carry_over(layer: Layer, start: int, end: int) -> None:
+    """Have the next piece of the enclosing stream repeat a span, if it reaches the end of the present one."""
+    while not layer.stream:
+        start, end = layer.in_outer(start, end)
+        layer = layer.outer
+    if end > len(layer.text) - _OVERLAP_BYTES:
+        layer.stream.carry = max(layer.stream.carry, len(layer.text) - start)

@@ -5,9 +5,11 @@ decoded into a further layer, until nothing new appears. A layer knows where eac
 came from, so a match at any depth is reported as a span of the original text.
 """
 
+import hashlib
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -48,7 +50,7 @@ RULES = (
 )
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_inflated_bytes: int = 32 << 20) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_inflated_bytes: int | None = None) -> DataFrame:
     """Add `secrets`, ordered by start, then by the order of the rules, then by end. Nothing is shuffled.
 
     A secret has its `kind`, its `start` and exclusive `end` in code points of the original text,
@@ -56,9 +58,12 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_inflated_by
     on several ways is listed once, with the fewest layers. Inside compressed data a secret's span
     is that of the whole stream.
 
-    A text is marked `too_large` if it is a bomb: its compressed streams unpack to more than
-    `max_inflated_bytes`, or its layers add up to over a million characters plus 32 times its unpacked
-    size. The layers that fit, shallow ones first, are still scanned, and the text itself always is.
+    A compressed stream is scanned to its end in overlapping pieces, or up to `max_inflated_bytes` if
+    given. A text is marked `too_large` if a stream exceeds that, or if a part of it is a bomb:
+    - the layers of one encoded stretch add up to over a million characters plus 32 times the text around it;
+    - a stream inside a stream takes over half of what those have left of 256 MB plus 32 times the outermost;
+    - a stream inside a stream is still unfinished where a piece ends, after more than 32 MB of that piece.
+    Only the rest of that part is given up. What was decoded of it is scanned, and so is everything beside it.
 
     Null and empty texts have no secrets. Repeated rows are scanned each on its own.
     """
@@ -66,35 +71,64 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_inflated_by
     return with_measures(docs, scan(whole_text()))
 
 
-def _scan(text: str, rules: Sequence[Rule], max_inflated_bytes: int) -> tuple[list[tuple], bool]:
-    inflater = Inflater(max_inflated_bytes)
+def _scan(text: str, rules: Sequence[Rule], max_inflated_bytes: int | None) -> tuple[list[tuple], bool]:
+    inflater, abandoned = Inflater(max_inflated_bytes), []
     found: dict[tuple[int, int, int], list[str]] = {}
-    work, too_large = 0, False
-    for layer in _layers(text, inflater):
+    for layer in _layers(text, inflater, lambda: abandoned.append(True)):
         encodings = layer.encodings()
-        work += len(layer.text) + _WORK_PER_LEVEL * len(encodings)
-        if too_large := work > _FREE_WORK + _WORK_PER_CHARACTER * (len(text) + inflater.unpacked):
-            break
         for rank, rule in enumerate(rules):
             for span in rule.spans(layer.text):
                 start, end = layer.in_original(*span)
-                found.setdefault((start, rank, end), encodings)
+                found[start, rank, end] = min(found.get((start, rank, end), encodings), encodings, key=len)
     secrets = [(rules[rank].kind, start, end, layers) for (start, rank, end), layers in sorted(found.items())]
-    return secrets, too_large or inflater.refused
+    return secrets, bool(abandoned) or inflater.refused
 
 
-def _layers(text: str, inflater: Inflater) -> Iterator[Layer]:
-    """The text and all that can be decoded from it, shallow layers first.
+def _layers(text: str, inflater: Inflater, on_abandon: Callable[[], None] = lambda: None) -> Iterator[Layer]:
+    """The text and all that can be decoded from it.
+
+    A piece of a stream is followed to its end before the next is unpacked, so one per level is held at a time.
+    """
+    pending, seen = [_decodings(Layer(text), on_abandon)], {}
+    while pending:
+        if layer := next(pending[-1], None):
+            yield layer
+            pieces = _unseen(inflater.layers(layer), seen)
+            pending.append(inner for piece in pieces for inner in _decodings(piece, on_abandon))
+        else:
+            pending.pop()
+
+
+def _decodings(top: Layer, on_abandon: Callable[[], None]) -> Iterator[Layer]:
+    """A layer and all that escapes and base64 hide in it. Each encoded stretch has a worklist and limit of its own."""
+    seen = {}
+
+    def inside(layer: Layer) -> list[Layer]:
+        return list(_unseen(chain(unescaped_layers(layer), base64_layers(layer)), seen))
+
+    yield top
+    for branch in inside(top):
+        worklist, allowance = deque([branch]), _FREE_WORK + _WORK_PER_CHARACTER * len(top.text)
+        while worklist:
+            layer = worklist.popleft()
+            yield layer
+            allowance -= len(layer.text) + _WORK_PER_LEVEL * len(layer.encodings())
+            if allowance < 0:
+                on_abandon()
+            else:
+                worklist.extend(inside(layer))
+
+
+def _unseen(layers: Iterable[Layer], seen: dict[tuple, int]) -> Iterator[Layer]:
+    """The layers that are new, or were so far only reached through more encodings.
 
     A stretch of the original that decodes to the same content twice is not followed again. That
     ends cycles, such as an archive that contains itself, and merges different orders of decoding.
     """
-    worklist, seen = deque([Layer(text)]), set()
-    while worklist:
-        layer = worklist.popleft()
-        yield layer
-        for decoder in (unescaped_layers, base64_layers, inflater.layers):
-            for inner in decoder(layer):
-                if inner.text and (identity := (inner.in_original(0, len(inner.text)), inner.text)) not in seen:
-                    seen.add(identity)
-                    worklist.append(inner)
+    for layer in layers:
+        if layer.text:
+            digest = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest()
+            identity, depth = (layer.in_original(0, len(layer.text)), digest), len(layer.encodings())
+            if depth < seen.get(identity, depth + 1):
+                seen[identity] = depth
+                yield layer
