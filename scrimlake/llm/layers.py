@@ -20,8 +20,15 @@ from typing import NamedTuple
 Span = tuple[int, int]
 
 # The shortest secret, `token=` and eight characters, takes 19 characters of base64.
-_BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
-_BASE64_LINE = re.compile(r"[^\r\n=]+")
+_MIN_BASE64 = 16
+_BASE64 = re.compile(rf"[\w+/-]{{{_MIN_BASE64},}}(?:(?<=[\w+/-]{{60}})\r?\n[\w+/-]+)*={{0,2}}", re.ASCII)
+# Lines of any width and indentation. A sentence that opens the second line is prose and no continuation.
+_BASE64_BLOCK = re.compile(
+    r"""(?<![\w+/-]) [\w+/-]++ (?=[ \t]*+[\r\n]) (?!\s++[A-Z]?[a-z]++,?\ \w)
+    (?:[ \t]*+ (?:\r\n?|\n) [ \t]*+ [\w+/-]++)++ ={0,2}""",
+    re.ASCII | re.VERBOSE,
+)
+_BASE64_LINE = re.compile(r"[\w+/-]+", re.ASCII)
 _URL_SAFE = str.maketrans("-_", "+/")
 
 # Soft hyphen, zero-width and direction marks, word joiner and byte order mark; NUL pads ASCII in UTF-16.
@@ -147,16 +154,20 @@ def unescaped_layers(layer: Layer) -> Iterator[Layer]:
 
 
 def base64_layers(layer: Layer) -> Iterator[Layer]:
-    """Every run of standard or URL-safe base64, wrapped or not.
+    """Every run of standard or URL-safe base64, on one line or wrapped at any width and indentation.
 
     Other characters of the alphabet may be stuck to its front, so it is read at all four alignments.
+    Narrow or indented lines may be separate values, so they are read each alone as well as joined.
     """
-    for run in _BASE64.finditer(layer.text):
+    runs = (run.span() for pattern in (_BASE64, _BASE64_BLOCK) for run in pattern.finditer(layer.text))
+    for start, end in dict.fromkeys(runs):
+        if end - start < _MIN_BASE64:
+            continue
         lines = _Patchwork()
-        for line in _BASE64_LINE.finditer(layer.text, *run.span()):
+        for line in _BASE64_LINE.finditer(layer.text, start, end):
             lines.add(line[0], line.span())
         for skipped in range(4):
-            yield _base64_layer(layer, lines, skipped, run.end())
+            yield _base64_layer(layer, lines, skipped, end)
 
 
 def _base64_layer(outer: Layer, lines: _Patchwork, skipped: int, padded_end: int) -> Layer:

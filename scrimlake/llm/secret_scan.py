@@ -80,10 +80,20 @@ def _scan(text: str, rules: Sequence[Rule], max_inflated_bytes: int | None) -> t
             for span in rule.spans(layer.text):
                 start, end = layer.in_original(*span)
                 found[start, rank, end] = min(found.get((start, rank, end), encodings), encodings, key=len)
-    secrets = [(rules[rank].kind, start, end, layers) for (start, rank, end), layers in sorted(found.items())]
+    secrets = [(rules[rank].kind, start, end, found[start, rank, end]) for start, rank, end in sorted(_whole(found))]
     return secrets, bool(abandoned) or inflater.refused
 
 
+def _whole(found: dict[tuple[int, int, int], list[str]]) -> Iterator[tuple[int, int, int]]:
+    """The finds that lie in no other of the same rule and encodings, as one line of a wrapped secret does."""
+    reached: dict[tuple, int] = {}
+    for start, rank, end in sorted(found, key=lambda find: (find[0], -find[2])):
+        way = (rank, *found[start, rank, end])
+        if end > reached.get(way, -1):
+            reached[way] = end
+            yield start, rank, end
+
+
 def _layers(text: str, inflater: Inflater, on_abandon: Callable[[], None] = lambda: None) -> Iterator[Layer]:
     """The text and all that can be decoded from it.
 
