@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from scrimlake.session import build_session
 
@@ -80,3 +81,16 @@ def input_dir(request) -> str:
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of everything that is written during the test."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def recording_writer(writer, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        create_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
+    return plans

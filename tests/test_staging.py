@@ -147,3 +147,11 @@ def test_reports_read_a_warehouse_as_they_read_the_archive(spark, hostile_dir, w
         job(spark, hostile_dir, warehouse)
     for report in (champion_win_rates, game_fetch_batches):
         assert_same_rows(report(spark, warehouse), sql_rows(hostile_dir, report.__name__))
+
+
+@pytest.mark.parametrize(("broadcast_rows", "most_found"), [(merge.BROADCAST_ROWS, 5450), (2, 50_000)])
+def test_sifting_loses_no_match_however_crowded_the_filter(spark, monkeypatch, broadcast_rows, most_found):
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", broadcast_rows)
+    found, others = map(tuples, merge.sift(spark.range(50_000), spark.range(0, 50_000, 10), 5000))
+    assert sorted(found + others) == [(number,) for number in range(50_000)]
+    assert all(number % 10 for (number,) in others) and len(found) <= most_found
