@@ -155,3 +155,18 @@ def test_sifting_loses_no_match_however_crowded_the_filter(spark, monkeypatch, b
     found, others = map(tuples, merge.sift(spark.range(50_000), spark.range(0, 50_000, 10), 5000))
     assert sorted(found + others) == [(number,) for number in range(50_000)]
     assert all(number % 10 for (number,) in others) and len(found) <= most_found
+
+
+def test_rows_copied_around_a_correction_are_not_new_and_hide_no_earlier_one(spark, tmp_path, warehouse, monkeypatch):
+    def store_after(day, games):
+        lines = [ANA | {"game_url": f"g{game}", "scraped_at": at(days=day), "kills": day} for game in games]
+        load.stage_game_players(spark, write_inputs(tmp_path / str(day), raw_game_players=lines), warehouse)
+        return Store(spark, warehouse)
+
+    monkeypatch.setattr(merge, "_RESORTED_ROWS", 0)
+    known = store_after(0, range(9)).folders(LINES.name)
+    assert tuples(store_after(1, [3, 4]).read_since(LINES.name, known), "game_url") == [("g3",), ("g4",)]
+    store = store_after(2, [4])
+    assert {("g3", 1), ("g4", 2)} <= set(tuples(store.read_since(LINES.name, known), "game_url", "kills"))
+    expected = [(f"g{game}", {3: 1, 4: 2}.get(game, 0)) for game in range(9)]
+    assert tuples(store.read(LINES.name), "game_url", "kills") == expected
