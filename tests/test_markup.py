@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 
 from scrimlake.operators.markup import TEXT, attribute, each, first, nth, read_markup
@@ -34,3 +35,13 @@ def test_reading(spark, name):
     html, shape, found = CASES[name]
     pages = spark.createDataFrame([(7, html)], "page_id int, html string")
     assert rows_of(read_markup(pages, found=shape)) == [{"page_id": 7, "found": found}]
+
+
+def test_a_large_batch_of_pages_is_read_a_few_pages_at_a_time(spark, monkeypatch):
+    pages = spark.createDataFrame([], "page_id bigint, html string")
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda _, function, schema: function)
+    texts = ["a" * size for size in (0, 3_000_000, *[400_000] * 10)]
+    batch = pa.record_batch({"page_id": range(len(texts)), "html": [text and f"<p>{text}" for text in texts]})
+    results = list(read_markup(pages, found=TEXT)(iter([batch])))
+    assert max(map(len, results)) <= 3
+    assert pa.Table.from_batches(results).to_pydict() == {"page_id": list(range(len(texts))), "found": texts}
