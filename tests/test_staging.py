@@ -170,3 +170,10 @@ def test_rows_copied_around_a_correction_are_not_new_and_hide_no_earlier_one(spa
     assert {("g3", 1), ("g4", 2)} <= set(tuples(store.read_since(LINES.name, known), "game_url", "kills"))
     expected = [(f"g{game}", {3: 1, 4: 2}.get(game, 0)) for game in range(9)]
     assert tuples(store.read(LINES.name), "game_url", "kills") == expected
+
+
+@pytest.mark.parametrize("table", [SIDES, LINES], ids=lambda table: table.name)
+def test_a_game_table_is_seeded_with_one_shuffle(spark, hostile_dir, warehouse, written_plans, table):
+    load.seed(Store(spark, warehouse), hostile_dir, [table])
+    (plan,) = [plan for plan in written_plans if "rangepartitioning" in plan]
+    assert plan.count("Exchange") == 1
