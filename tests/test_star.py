@@ -1,5 +1,6 @@
 import pytest
 
+from scrimlake.operators.keys import with_new_ids
 from scrimlake.sources.store import Store
 from scrimlake.warehouse import load
 from scrimlake.warehouse.facts import player_game_facts
@@ -144,3 +145,20 @@ def test_one_season_of_the_facts_is_read_from_its_own_files(spark, hostile_dir):
     season = player_game_facts(spark, hostile_dir).where("season = 'S15'")
     files = tuples(season.selectExpr("input_file_name()").distinct())
     assert files and all("/season=S15/" in file for (file,) in files)
+
+
+def test_a_sound_warehouse_is_checked_without_joining_its_rows(star):
+    assert "Join" not in load.star_inventory(star)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["bans", "player_game_stats"])
+def test_facts_get_the_ids_of_their_lanes(star, name):
+    table = STAR_TABLES[name]
+    stored = star.read(name).unionByName(star.read(f"{name}_rejects"), allowMissingColumns=True)
+    expected = with_new_ids(stored.select(*table.key), table.key, table.id_column)
+    assert_same_rows(stored.select(*expected.columns), expected)
+
+
+def test_one_shuffle_brings_bans_their_game_their_id_and_their_file(spark, tiny_dir, written_plans):
+    assert load.star_bans(spark, tiny_dir).count() > 0
+    assert written_plans[-1].partition("Union")[0].count("Exchange") == 1
