@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named
-from scrimlake.operators.joins import lookup, stack
+from scrimlake.operators.joins import lookup, never_broadcast, stack
+from scrimlake.operators.merge import sift
 from scrimlake.registry import job
 from scrimlake.session import side_by_side
 from scrimlake.sources.scratch import materialize
@@ -40,12 +41,14 @@ def stage_games_atomic(spark: SparkSession, input_dir: str, warehouse: str | Non
         .withColumn("is_committed", F.col("bad_records") == 0)
     )
     voided = batches.where(~F.col("is_committed")).select("scraped_at", F.lit("voided_batch").alias("batch_reason"))
+    voided_count = voided.count()
 
     store = open_store(spark, warehouse)
     with side_by_side(spark) as start:
         for table, rows in records.items():
-            judged = lookup(rows, voided, "scraped_at").withColumn(REASON, F.coalesce(REASON, "batch_reason"))
-            start(load, store, table, judged)
+            suspects, sound = sift(rows, voided.select("scraped_at"), voided_count)
+            judged = stack([sound, lookup(suspects, never_broadcast(voided), "scraped_at")])
+            start(load, store, table, judged.withColumn(REASON, F.coalesce(REASON, "batch_reason")))
     store.commit()
 
     first_batch = F.col(FIRST_SEEN).at.alias("scraped_at")

@@ -177,3 +177,17 @@ def test_a_game_table_is_seeded_with_one_shuffle(spark, hostile_dir, warehouse,
     load.seed(Store(spark, warehouse), hostile_dir, [table])
     (plan,) = [plan for plan in written_plans if "rangepartitioning" in plan]
     assert plan.count("Exchange") == 1
+
+
+def test_records_of_sound_batches_stay_out_of_the_join_with_the_voided_ones(spark, tmp_path, monkeypatch):
+    joined = []
+
+    def recording_lookup(rows, *arguments):
+        joined.extend(tuples(rows, "game_url"))
+        return merge.lookup(rows, *arguments)
+
+    monkeypatch.setattr("scrimlake.staging.batches.lookup", recording_lookup)
+    lines = [*(ANA | {"game_url": f"g{game}"} for game in range(20)), {"game_url": "bad"}]
+    report = stage_games_atomic(spark, write_inputs(tmp_path, raw_game_players=lines))
+    assert tuples(report, "is_committed", "lines_inserted") == [(False, 0), *[(True, 1)] * 20]
+    assert joined == [("bad",)]
