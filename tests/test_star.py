@@ -162,3 +162,8 @@ def test_facts_get_the_ids_of_their_lanes(star, name):
 def test_one_shuffle_brings_bans_their_game_their_id_and_their_file(spark, tiny_dir, written_plans):
     assert load.star_bans(spark, tiny_dir).count() > 0
     assert written_plans[-1].partition("Union")[0].count("Exchange") == 1
+
+
+def test_one_shuffle_brings_lines_their_game_their_id_and_their_file(spark, tiny_dir, written_plans):
+    assert load.star_player_game_stats(spark, tiny_dir).count() > 0
+    assert written_plans[-1].partition("Union")[0].count("Exchange") == 1
