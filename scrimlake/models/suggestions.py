@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scrimlake.functions.expressions import named
 from scrimlake.functions.text import non_empty
 from scrimlake.models.training import HOLD_OUT_FROM, publish_score
-from scrimlake.operators.joins import lookup
+from scrimlake.operators.joins import lookup, never_broadcast
 from scrimlake.registry import job
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
@@ -59,7 +59,7 @@ def _hit_share(plays: DataFrame, suggestions: DataFrame) -> DataFrame:
     for column in ("player_name", "champion"):
         taken_up = lookup(taken_up, history.select(column).distinct(), column, "left_semi")
     players = (
-        taken_up.join(suggestions, ["player_name", "champion"], "left")
+        taken_up.join(never_broadcast(suggestions), ["player_name", "champion"], "left")
         .groupBy("player_name")
         .agg((F.count("suggestion_no") > 0).cast("double").alias("is_hit"))
     )
@@ -79,7 +79,7 @@ def champion_recommendations(
     Only games before `hold_out_from` are learned from. `suggest_champions` explains the ranking.
     """
     plays = materialize(
-        line_facts(Staging(spark, data_dir), "player_name", "champion", "match_date")
+        line_facts(Staging(spark, data_dir), "player_name", "champion", "match_date", in_order=True)
         .where(non_empty("champion") & F.col("match_date").isNotNull())
         .groupBy("player_name", "champion")
         .agg(F.count_if(F.col("match_date") < hold_out_from).alias("games"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import named, record
 from scrimlake.functions.text import non_empty
-from scrimlake.operators.joins import lookup, lookup_in_order, stack
+from scrimlake.operators.joins import lookup, lookup_in_order, never_broadcast, stack
 from scrimlake.operators.merge import aggregate_by
 from scrimlake.registry import job
 from scrimlake.sources.store import open_store
@@ -122,7 +122,7 @@ def line_facts(staging: Staging, *columns: str, in_order: bool = False) -> DataF
         if in_order:
             lines = lookup_in_order(lines, key, staging.size(LINES), game=games).select("*", "game.*")
         else:
-            lines = lookup(lines, games, "game_url")
+            lines = lookup(lines, never_broadcast(games), "game_url")
     own_side = F.try_element_at("sides", F.col("team_side"))
     return lines.select(*(own_side[name].alias(name) if name in of_side else name for name in columns))
 

@@ -31,3 +31,9 @@ def test_references_are_counted_in_tasks_of_a_fixed_size(spark, hostile_dir, tas
     report = JOBS["dq_references"](spark, hostile_dir)
     assert steps_before_shuffle(plan_of(report), tasks) <= {"Project", "Filter"}
     assert_same_rows(report, sql_rows(hostile_dir, "dq_references"))
+
+
+def test_no_task_holds_all_games_to_join_them_to_the_lines(spark, hostile_dir, tasks, written_plans):
+    JOBS["champion_recommendations"](spark, hostile_dir)
+    assert "Broadcast" not in written_plans[0]
+    assert re.search(rf"rangepartitioning\(game_url#\d+ ASC NULLS FIRST, {tasks}\)", written_plans[0])
