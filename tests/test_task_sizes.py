@@ -37,3 +37,8 @@ def test_no_task_holds_all_games_to_join_them_to_the_lines(spark, hostile_dir, t
     JOBS["champion_recommendations"](spark, hostile_dir)
     assert "Broadcast" not in written_plans[0]
     assert re.search(rf"rangepartitioning\(game_url#\d+ ASC NULLS FIRST, {tasks}\)", written_plans[0])
+
+
+def test_the_column_profile_sorts_no_whole_split_of_lines(spark, hostile_dir, tasks):
+    report = JOBS["dq_column_profile"](spark, hostile_dir)
+    assert steps_before_shuffle(plan_of(report), tasks) <= {"Project", "Filter"}
