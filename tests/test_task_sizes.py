@@ -42,3 +42,9 @@ def test_no_task_holds_all_games_to_join_them_to_the_lines(spark, hostile_dir, t
 def test_the_column_profile_sorts_no_whole_split_of_lines(spark, hostile_dir, tasks):
     report = JOBS["dq_column_profile"](spark, hostile_dir)
     assert steps_before_shuffle(plan_of(report), tasks) <= {"Project", "Filter"}
+
+
+@pytest.mark.parametrize("job", ["stage_game_players"])
+def test_a_first_load_sorts_no_whole_split_of_lines(spark, hostile_dir, tasks, written_plans, job):
+    assert_same_rows(JOBS[job](spark, hostile_dir), sql_rows(hostile_dir, job))
+    assert steps_before_shuffle("".join(written_plans), tasks) <= {"Project", "Filter"}
