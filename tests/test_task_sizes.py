@@ -44,7 +44,7 @@ def test_the_column_profile_sorts_no_whole_split_of_lines(spark, hostile_dir, ta
     assert steps_before_shuffle(plan_of(report), tasks) <= {"Project", "Filter"}
 
 
-@pytest.mark.parametrize("job", ["stage_game_players"])
+@pytest.mark.parametrize("job", ["stage_game_players", "stream_game_players_upsert"])
 def test_a_first_load_sorts_no_whole_split_of_lines(spark, hostile_dir, tasks, written_plans, job):
     assert_same_rows(JOBS[job](spark, hostile_dir), sql_rows(hostile_dir, job))
     assert steps_before_shuffle("".join(written_plans), tasks) <= {"Project", "Filter"}
