@@ -21,7 +21,7 @@ from scrimlake.registry import job
 from scrimlake.session import side_by_side
 from scrimlake.sources.scratch import materialize
 from scrimlake.sources.store import open_store
-from scrimlake.staging.tables import PLAYERS
+from scrimlake.staging.tables import LINES, PLAYERS
 from scrimlake.staging.views import Staging
 from scrimlake.vocabulary import KILL_LINE
 from scrimlake.warehouse.facts import line_facts
@@ -76,6 +76,17 @@ def performance(lines: DataFrame, subject: str) -> DataFrame:
     )
 
 
+def _lines_in_order(staging: Staging) -> DataFrame:
+    """The line facts that the pages need, in the order of their games.
+
+    Neighbouring games tend to share their tournament and players, so their sums shrink before a shuffle.
+    """
+    columns = dict.fromkeys([*PERFORMANCE_PAGES.values(), *FILTERS, *_FIGURES, *LANE_COLUMNS])
+    staging.merge_once(LINES, *(name for name in columns if name in LINES.values))
+    facts = line_facts(staging, *columns, in_order=True)
+    return materialize(facts.withColumn("player_role", valid_role("player_role")))
+
+
 @job
 def bi_report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh all dashboard tables in one commit, and return the rows of the performance pages.
@@ -86,9 +97,8 @@ def bi_report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None
     """
     staging = Staging(spark, data_dir)
     store = open_store(spark, warehouse)
-    facts = line_facts(staging, *dict.fromkeys([*PERFORMANCE_PAGES.values(), *FILTERS, *_FIGURES, *LANE_COLUMNS]))
     with side_by_side(spark) as start:
-        lines = start(materialize, facts.withColumn("player_role", valid_role("player_role")))
+        lines = start(_lines_in_order, staging)
         start(store.write, report_table("team_comparison"), rival_comparisons(staging))
         start(store.write, report_table("tournament_trends"), regional_trends(staging))
         staging.merge_once(PLAYERS)

@@ -48,3 +48,9 @@ def test_the_column_profile_sorts_no_whole_split_of_lines(spark, hostile_dir, ta
 def test_a_first_load_sorts_no_whole_split_of_lines(spark, hostile_dir, tasks, written_plans, job):
     assert_same_rows(JOBS[job](spark, hostile_dir), sql_rows(hostile_dir, job))
     assert steps_before_shuffle("".join(written_plans), tasks) <= {"Project", "Filter"}
+
+
+def test_the_dashboards_sum_up_lines_that_are_in_the_order_of_their_games(spark, hostile_dir, written_plans):
+    JOBS["bi_report_refresh"](spark, hostile_dir)
+    (facts,) = [plan for plan in written_plans if "collect_list(entry" in plan]
+    assert facts.partition("Exchange ")[2].startswith("rangepartitioning(game_url")
