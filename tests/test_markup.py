@@ -1,8 +1,9 @@
 import pyarrow as pa
 import pytest
 
+from scrimlake.extract.games import extract_game_players
 from scrimlake.operators.markup import TEXT, attribute, each, first, nth, read_markup
-from tests.support import rows_of
+from tests.support import game_page, rows_of, tuples, write_inputs
 
 # The pages are made up, and most are malformed on purpose.
 CASES = {
@@ -45,3 +46,9 @@ def test_a_large_batch_of_pages_is_read_a_few_pages_at_a_time(spark, monkeypatch
     results = list(read_markup(pages, found=TEXT)(iter([batch])))
     assert max(map(len, results)) <= 3
     assert pa.Table.from_batches(results).to_pydict() == {"page_id": list(range(len(texts))), "found": texts}
+
+
+def test_lines_stay_with_their_page_when_pages_are_read_in_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("scrimlake.operators.markup._PORTION_BYTES", 500)
+    folder = write_inputs(tmp_path, site_pages=[game_page(f"g{game}", {"Ana": game}) for game in range(200)])
+    assert tuples(extract_game_players(spark, folder), "kills", "game_url") == [(n, f"g{n}") for n in range(200)]
