@@ -1,6 +1,6 @@
 """Checks that the staging tables agree with each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.expressions import first_true, named, record
@@ -11,13 +11,24 @@ from scrimlake.staging.tables import LINES, MATCHES, PLAYERS, SIDES, TEAMS, TOUR
 from scrimlake.staging.views import Staging
 from scrimlake.vocabulary import LINES_PER_SIDE, TEAM_SIDES
 
+# Each reference, with the kind of value that it refers to.
+_REFERENCES = {
+    "match_tournament": "tournament",
+    "match_team": "team",
+    "match_winner": "team",
+    "side_team": "team",
+    "side_game": "listed_game",
+    "line_game": "staged_game",
+    "line_player": "player",
+}
 
-def _refers(name: str | None, domain: str, value: Column | str) -> Column:
-    return record(domain=F.lit(domain), value=value, reference_name=F.lit(name).cast("string"))
+
+def _refers(name: str, value: Column | str) -> Column:
+    return record(domain=F.lit(_REFERENCES[name]), value=value, reference_name=F.lit(name))
 
 
 def _defines(domain: str, value: Column | str) -> Column:
-    return _refers(None, domain, value)
+    return record(domain=F.lit(domain), value=value, reference_name=F.lit(None).cast("string"))
 
 
 @job
@@ -29,20 +40,20 @@ def dq_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging = Staging(spark, data_dir)
     match_links = F.array(
-        _refers("match_tournament", "tournament", "tournament_name"),
-        _refers("match_team", "team", "team1"),
-        _refers("match_team", "team", "team2"),
-        _refers("match_winner", "team", "winner"),
+        _refers("match_tournament", "tournament_name"),
+        _refers("match_team", "team1"),
+        _refers("match_team", "team2"),
+        _refers("match_winner", "winner"),
     )
     listed_games = F.transform("game_urls", lambda url: _defines("listed_game", url))
     side_links = F.array(
-        _refers("side_team", "team", "team"),
-        _refers("side_game", "listed_game", "game_url"),
+        _refers("side_team", "team"),
+        _refers("side_game", "game_url"),
         _defines("staged_game", "game_url"),
     )
     line_links = F.array(
-        _refers("line_game", "staged_game", "game_url"),
-        _refers("line_player", "player", "player_name"),
+        _refers("line_game", "game_url"),
+        _refers("line_player", "player_name"),
     )
     matches = staging.read(MATCHES, "tournament_name", "team1", "team2", "winner", "game_urls")
     links = [
@@ -54,11 +65,11 @@ def dq_references(spark: SparkSession, data_dir: str) -> DataFrame:
         (staging.read(LINES, "game_url", "player_name"), line_links),
     ]
     mentions = stack(rows.select(F.inline(link)) for rows, link in links).where(F.col("value").isNotNull())
-    counts = mentions.groupBy("domain", "value", "reference_name").count()
-    # After counting, a value has one row per kind of link.
-    is_defined = F.bool_or(F.isnull("reference_name")).over(Window.partitionBy("domain", "value"))
-    dangling = counts.withColumn("is_defined", is_defined).where(~F.col("is_defined"))
-    return dangling.select("reference_name", *named(missing_value="value", mentions="count"))
+    # With one row per value, the sound ones are dropped where they are counted and never sorted.
+    counts = {name: F.count_if(F.col("reference_name") == name) for name in _REFERENCES}
+    values = mentions.groupBy("domain", "value").agg(*named(is_defined=F.bool_or(F.isnull("reference_name")), **counts))
+    dangling = values.where(~F.col("is_defined")).unpivot("value", list(_REFERENCES), "reference_name", "mentions")
+    return dangling.where(F.col("mentions") > 0).select("reference_name", *named(missing_value="value"), "mentions")
 
 
 @job

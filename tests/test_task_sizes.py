@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrimlake.jobs import JOBS
 from scrimlake.operators import partitions
@@ -54,3 +55,16 @@ def test_the_dashboards_sum_up_lines_that_are_in_the_order_of_their_games(spark,
     JOBS["bi_report_refresh"](spark, hostile_dir)
     (facts,) = [plan for plan in written_plans if "collect_list(entry" in plan]
     assert facts.partition("Exchange ")[2].startswith("rangepartitioning(game_url")
+
+
+def test_rows_for_a_few_tasks_are_not_merged_into_one(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1000)
+    dealt = partitions.by_key(spark.range(1500), ["id"], 1500)
+    sizes = [size for (size,) in dealt.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 1500 and max(sizes) <= 1000
+
+
+def test_counted_references_are_neither_shuffled_again_nor_sorted(spark, hostile_dir):
+    plan = plan_of(JOBS["dq_references"](spark, hostile_dir))
+    steps = re.findall(r"\+- (\w+)", plan.partition("+- Union")[0])
+    assert steps.count("Exchange") == 1 and "Sort" not in steps
