@@ -96,7 +96,5 @@ class Staging:
         if self.store.tables():
             return _merged(self.store.read(table.name))
         records = table.archived_records(self.spark, self._data_dir)
-        rows, size = table.stamped(records), cache(records.count)
-        if table.come_typed:
-            return _Source(rows, size, lambda wanted, **how: table.merged_records(records, size(), wanted, **how))
-        return _Source(rows, size, partial(table.merged_batch, rows))
+        rows, size = table.stamped(records), cache(partial(table.archived_count, self.spark, self._data_dir))
+        return _Source(rows, size, lambda wanted, **how: table.merged_records(records, size(), wanted, **how))

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from scrimlake.jobs import JOBS
 from scrimlake.operators import partitions
+from scrimlake.staging.tables import STAGING_TABLES
+from scrimlake.staging.views import Staging
 from tests.support import assert_same_rows, input_rows, sql_rows
 
+# The steps that hold no rows in memory.
+ROW_BY_ROW = {"Project", "Filter", "Generate"}
+
 
 @pytest.fixture
 def tasks(spark, hostile_dir, monkeypatch) -> int:
@@ -68,3 +73,22 @@ def test_counted_references_are_neither_shuffled_again_nor_sorted(spark, hostile
     plan = plan_of(JOBS["dq_references"](spark, hostile_dir))
     steps = re.findall(r"\+- (\w+)", plan.partition("+- Union")[0])
     assert steps.count("Exchange") == 1 and "Sort" not in steps
+
+
+def steps_on_whole_splits(plan: str) -> set[str]:
+    """What happens to the rows of any table between their scan and their first shuffle."""
+    chains = re.findall(r"- Exchange ((?:(?!- Exchange ).)*?)- \w*Scan", plan, re.DOTALL)
+    assert chains
+    return set(re.findall(r"[+:]- (\w+)", "".join(chains)))
+
+
+def test_the_column_profile_sorts_no_whole_split_of_any_table(spark, hostile_dir):
+    assert steps_on_whole_splits(plan_of(JOBS["dq_column_profile"](spark, hostile_dir))) <= ROW_BY_ROW
+
+
+@pytest.mark.parametrize("table", STAGING_TABLES, ids=lambda table: table.name)
+def test_every_archive_is_merged_in_tasks_of_a_fixed_size(spark, hostile_dir, monkeypatch, table):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1)
+    needed = max(table.archived_records(spark, hostile_dir).count() + 1, spark.sparkContext.defaultParallelism)
+    last_shuffle = re.search("Exchange .*", plan_of(Staging(spark, hostile_dir).read(table)))[0]
+    assert f", {needed}), REPARTITION_BY_NUM" in last_shuffle
