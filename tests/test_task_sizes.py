@@ -92,3 +92,9 @@ def test_every_archive_is_merged_in_tasks_of_a_fixed_size(spark, hostile_dir, mo
     needed = max(table.archived_records(spark, hostile_dir).count() + 1, spark.sparkContext.defaultParallelism)
     last_shuffle = re.search("Exchange .*", plan_of(Staging(spark, hostile_dir).read(table)))[0]
     assert f", {needed}), REPARTITION_BY_NUM" in last_shuffle
+
+
+@pytest.mark.parametrize("job", ["stage_game_players", "stage_teams", "stage_matches"])
+def test_a_first_load_holds_no_whole_split_of_records_or_rejects(spark, hostile_dir, written_plans, job):
+    assert_same_rows(JOBS[job](spark, hostile_dir), sql_rows(hostile_dir, job))
+    assert steps_on_whole_splits("".join(written_plans)) <= ROW_BY_ROW
