@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrimlake.jobs import JOBS
-from scrimlake.operators import partitions
-from scrimlake.staging.tables import STAGING_TABLES
+from scrimlake.operators import merge, partitions
+from scrimlake.sources.store import Store
+from scrimlake.staging.tables import LINES, STAGING_TABLES
 from scrimlake.staging.views import Staging
-from tests.support import assert_same_rows, input_rows, sql_rows
+from tests.support import assert_same_rows, input_rows, sql_rows, write_inputs
 
 # The steps that hold no rows in memory.
 ROW_BY_ROW = {"Project", "Filter", "Generate"}
@@ -98,3 +99,27 @@ def test_every_archive_is_merged_in_tasks_of_a_fixed_size(spark, hostile_dir, mo
 def test_a_first_load_holds_no_whole_split_of_records_or_rejects(spark, hostile_dir, written_plans, job):
     assert_same_rows(JOBS[job](spark, hostile_dir), sql_rows(hostile_dir, job))
     assert steps_on_whole_splits("".join(written_plans)) <= ROW_BY_ROW
+
+
+def test_a_backlog_of_the_stream_is_merged_in_tasks_of_a_fixed_size(spark, tmp_path, warehouse, monkeypatch):
+    def deliver(games, kills):
+        lines = [{"game_url": f"g{game}", "player_name": "Ana", "champion": "Axe", "kills": kills} for game in games]
+        return JOBS["stream_game_players_upsert"](spark, write_inputs(tmp_path, raw_game_players=lines), warehouse)
+
+    def recording_fold(rows, *arguments):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return merge.fold(rows, *arguments)
+
+    sizes = []
+    deliver(range(10), kills=1)
+    monkeypatch.setattr(partitions, "TASK_ROWS", 100)
+    monkeypatch.setattr("scrimlake.staging.tables.fold", recording_fold)
+    assert_same_rows(deliver(range(5, 1000), kills=2), sql_rows(str(tmp_path), "stream_game_players_upsert"))
+    assert max(sizes) < 150
+
+
+def test_stored_rows_are_found_without_holding_a_whole_split_of_keys(spark, hostile_dir, warehouse):
+    keys = JOBS["stage_game_players"](spark, hostile_dir, warehouse).select(*LINES.key)
+    found = merge.stored_matches(Store(spark, warehouse), LINES.name, keys.union(keys))
+    assert "Aggregate" not in plan_of(found).rpartition("- Exchange ")[2]
+    assert_same_rows(found.select(*LINES.key), keys)
